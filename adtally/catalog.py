@@ -1,4 +1,4 @@
-"""The ready-made queries: the public functions of ``(spark, data_dir)`` in each package's ``queries``."""
+"""Find ready-made queries and stored tables by name."""
 
 import inspect
 from collections.abc import Callable
@@ -7,12 +7,33 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.plans import corrections, ingest, upserts
+from adtally.reports import estimates
+from adtally.sources.warehouse import Warehouse
+from adtally.streaming import live_totals, messages, windows
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("sources", "operators", "plans", "streaming", "audits", "reports", "models")
 
+_KEYED_TABLES = {
+    table.name: table
+    for table in (ingest.PREPARED_EVENTS, ingest.SOURCE_EVENTS, messages.RECEIVED_EVENTS, live_totals.STANDING_WRITES)
+}
+# Tables that are stored in a mergeable form, and the function that finishes each for reading.
+_FINISHED_BY = {
+    corrections.CAMPAIGN_TOTALS: corrections.campaign_totals,
+    corrections.DAILY_TOTALS: corrections.daily_totals,
+    upserts.JOB_LIFETIMES: upserts.lifetime_averages,
+    estimates.JOB_SKETCHES: estimates.active_jobs,
+    live_totals.CORRECTED_TOTALS: live_totals.corrected_totals,
+    windows.PUBLISHER_HOURS.name: windows.publisher_hours,
+    windows.CAMPAIGN_DAYS.name: windows.campaign_days,
+}
+
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` in each package's ``queries`` module."""
     modules = [import_module(f"adtally.{package}.queries") for package in _PACKAGES]
     return {
         name: member
@@ -26,3 +47,10 @@ def equivalent_sql(query: Query) -> str | None:
     """The query's result, stated plainly in DuckDB SQL over the input tables, where SQL can state it."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def stored_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """Any table that a job maintains, in the form that is meant for readers."""
+    if name in _KEYED_TABLES:
+        return _KEYED_TABLES[name].read(warehouse.snapshot())
+    return _FINISHED_BY[name](warehouse) if name in _FINISHED_BY else warehouse.read(name)

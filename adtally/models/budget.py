@@ -1,12 +1,17 @@
 """Propose how a campaign could gain applications by moving spend between its publishers."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, finite, ratio
 from adtally.functions.totals import traffic_totals
 from adtally.session import materialize
 
+_LEAST_YIELD = 1e-30
+_HALVINGS = 45
+
 
 def reallocate_budgets(
     events: DataFrame,
@@ -18,41 +23,58 @@ def reallocate_budgets(
     """A ``proposed_cost`` for each campaign and paid publisher, and the applications it should gain.
 
     Each campaign's total stays the same, and no publisher's spend moves by more than ``max_shift``.
-    Applications are taken to grow with spend to the power ``elasticity``, so returns diminish. Spend
-    moves towards the split at which all marginal returns are equal and never beyond it, which makes
-    every campaign's expected gain at least zero. Publishers that are no longer listed are left alone.
+    Applications are taken to grow with spend to the power ``elasticity``, so returns diminish, and the
+    best split gives the same marginal return to all publishers that are not at a limit. Publishers that
+    are no longer listed are left alone.
     """
     if not (0 < elasticity < 1 and 0 <= max_shift <= 1):
         raise ValueError("elasticity must lie strictly between 0 and 1, and max_shift from 0 to 1")
-    cost, campaign = F.col("cost"), Window.partitionBy("campaign_id")
-    listed = publishers.select("publisher_id", "publisher_name", F.lit(True).alias("listed"))
-    placements = _expected_yields(events, prior_applies).join(listed, "publisher_id", "left")
 
-    movable = F.when(F.col("listed"), cost)
-    pull = F.pow("yield", 1 / (1 - elasticity))
-    ideal_growth = ratio(pull * F.sum(movable).over(campaign), F.sum(movable * pull).over(campaign), 1.0) - 1
-    wish = F.coalesce(movable * F.least(F.greatest(ideal_growth, F.lit(-max_shift)), F.lit(max_shift)), F.lit(0.0))
+    def growth(pull: Column, margin: Column) -> Column:
+        """The factor on a publisher's spend at which its marginal return falls to ``margin``."""
+        return F.least(F.greatest(F.exp(pull - margin), F.lit(1 - max_shift)), F.lit(1 + max_shift))
 
-    # The limit leaves raises and cuts unequal, so the larger side is scaled down to the smaller.
-    raised, cut = F.greatest("wish", F.lit(0.0)), F.greatest(-F.col("wish"), F.lit(0.0))
-    all_raises, all_cuts = F.sum(raised).over(campaign), F.sum(cut).over(campaign)
-    shift = F.least(all_raises, all_cuts) * (ratio(raised, all_raises) - ratio(cut, all_cuts))
+    def overspend(margin: Column) -> Column:
+        return F.aggregate("options", F.lit(0.0), lambda extra, one: extra + one.cost * (growth(one.pull, margin) - 1))
 
-    expected = F.col("yield") * cost
-    return (
-        placements.withColumn("wish", wish)
-        .withColumn("proposed_cost", F.greatest(cost + shift, F.lit(0.0)))
-        .select(
-            "campaign_id",
-            "publisher_id",
-            "publisher_name",
-            "applies",
-            cost.alias("current_cost"),
-            "proposed_cost",
-            expected.alias("expected_applies"),
-            (expected * (F.pow(F.col("proposed_cost") / cost, elasticity) - 1)).alias("expected_gain"),
+    listed = publishers.select("publisher_id", "publisher_name", F.lit(True).alias("listed"))
+    pull = F.when(F.col("listed"), F.log(F.greatest("yield", F.lit(_LEAST_YIELD))) / (1 - elasticity))
+    placements = materialize(
+        _expected_yields(events, prior_applies).join(listed, "publisher_id", "left").withColumn("pull", pull)
+    )
+    # A campaign has one option per listed publisher at most.
+    margins = (
+        placements.where("listed")
+        .groupBy("campaign_id")
+        .agg(
+            F.collect_list(F.struct("cost", "pull")).alias("options"),
+            F.min("pull").alias("weakest"),
+            F.max("pull").alias("strongest"),
         )
+        .select("campaign_id", _bisect(overspend, F.col("weakest"), F.col("strongest")).alias("margin"))
     )
+    factor = F.when(F.col("listed"), growth(F.col("pull"), F.col("margin"))).otherwise(1.0)
+    expected = F.col("yield") * F.col("cost")
+    return placements.join(margins, "campaign_id", "left").select(
+        "campaign_id",
+        "publisher_id",
+        "publisher_name",
+        "applies",
+        F.col("cost").alias("current_cost"),
+        (F.col("cost") * factor).alias("proposed_cost"),
+        expected.alias("expected_applies"),
+        (expected * (F.pow(factor, elasticity) - 1)).alias("expected_gain"),
+    )
+
+
+def _bisect(falling: Callable[[Column], Column], low: Column, high: Column) -> Column:
+    """Where between ``low`` and ``high`` a falling function reaches zero."""
+
+    def narrow(lower_end: Column, halvings: Column) -> Column:
+        middle = lower_end + (high - low) * F.pow(0.5, halvings)
+        return F.when(falling(middle) > 0, middle).otherwise(lower_end)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), low, narrow)
 
 
 def _expected_yields(events: DataFrame, prior_applies: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bring outside data into the declared schema, and find what does not fit it."""
 
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -7,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType, VariantType
 
-from adtally.functions.times import zoned_to_utc
+from adtally.functions.times import within, zoned_to_utc
 from adtally.operators.summaries import SUMMARIES
-from adtally.schemas import BIGINT, DOUBLE, EVENT, EVENT_COLUMNS, INT, TEXT, TEXT_WIDTHS, TIME, declare
+from adtally.schemas import EVENT, EVENT_COLUMNS, INT, TEXT, TEXT_WIDTHS, TIME, declare
 
 ACCEPTED = "ok"
 
@@ -22,9 +23,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_ENVELOPE = declare(
-    content=ArrayType(declare(**dict.fromkeys(EVENT_COLUMNS, VariantType()))), seal=TEXT, unparsed=TEXT
-)
+# The parser is strict about numbers but turns anything into text, so text keeps its JSON type for now.
+_SENT_AS_TEXT = [field.name for field in EVENT if field.dataType in (TEXT, TIME)]
+_SENT = declare(**{f.name: VariantType() if f.name in _SENT_AS_TEXT else f.dataType for f in EVENT}, seal=TEXT)
+_ENVELOPE = declare(content=ArrayType(_SENT), unparsed=TEXT)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -52,48 +54,48 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     (a field does not fit its column) or ``ok``; only then are the event columns filled. Nothing is
     coerced: ``"7"`` and ``7.0`` are not integers, and ``7`` is not text. Unknown fields are ignored.
     """
-    # Spark's parser stops after the first value and ignores what follows. A seal that the payload cannot
-    # contain is therefore put behind it: the parser only gets there if the payload is well formed.
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit('{"content":['), "payload", F.lit('],"seal":"'), seal, F.lit('"}'))
-    envelope = F.col("_envelope")
-    is_single_value = (envelope["seal"] == seal) & (F.size(envelope["content"]) == 1)
     sent = F.col("_sent")
-    parsed = (
-        messages.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
-        .withColumn("_sent", F.when(is_single_value, F.get(envelope["content"], 0)))
-        .withColumns({field.name: _typed(sent[field.name], field.dataType) for field in EVENT})
+    texts = {
+        name: F.when(F.schema_of_variant(sent[name]) == "STRING", sent[name].try_cast(TEXT)) for name in _SENT_AS_TEXT
+    }
+    typed = (
+        _parse_whole_payload(messages)
+        .withColumns({name: texts.get(name, sent[name]) for name in EVENT_COLUMNS})
+        .withColumns({"event_id": F.lower("event_id"), "ts": _utc_time(F.col("ts"))})
     )
-
-    misfits = [F.col(name).isNull() & sent[name].isNotNull() & ~F.is_variant_null(sent[name]) for name in EVENT_COLUMNS]
+    lost_texts = [F.isnull(name) & sent[name].isNotNull() & ~F.is_variant_null(sent[name]) for name in texts]
     status = (
         F.when(sent.isNull(), "malformed")
-        .when(~F.coalesce(F.col("event_id").rlike(_UUID), F.lit(False)), "bad_key")
-        .when(reduce(or_, misfits, envelope["unparsed"].isNotNull()), "bad_type")
+        .when(F.isnull("event_id") | ~F.col("event_id").rlike(_UUID), "bad_key")
+        .when(reduce(or_, lost_texts, F.col("_has_misfit")), "bad_type")
         .otherwise(ACCEPTED)
     )
-    judged = parsed.withColumns({"status": status, "event_id": F.lower("event_id")})
     accepted = F.col("status") == ACCEPTED
-    return judged.select(
+    return typed.withColumn("status", status).select(
         *messages.columns, "status", *[F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS]
     )
 
 
-def _typed(value: Column, kind: DataType) -> Column:
-    """A JSON value as ``kind``, or null if JSON gave it another type or it is out of range."""
-    json_type = F.schema_of_variant(value)
-    if kind in (INT, BIGINT):
-        return F.when(json_type == "BIGINT", value.try_cast(kind))
-    if kind == DOUBLE:
-        return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(kind))
-    text = F.when(json_type == "STRING", value.try_cast(TEXT))
-    return _utc_time(text) if kind == TIME else text
+def _parse_whole_payload(messages: DataFrame) -> DataFrame:
+    """Add ``_sent``, null unless the payload is one JSON object, and whether a field failed to convert.
+
+    Spark's parser stops after the first value and ignores whatever follows. So the payload is parsed
+    between two seals that it cannot contain, and is whole only if it comes back alone between them.
+    """
+    seal = F.md5("payload")
+    sealed = F.concat(F.lit('{"content":[{"seal":"'), seal, F.lit('"},'), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    before, sent, after = (F.get("_envelope.content", position) for position in range(3))
+    is_whole = (F.size("_envelope.content") == 3) & (before["seal"] == seal) & (after["seal"] == seal)
+    return messages.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON)).withColumns(
+        {"_sent": F.when(is_whole, sent), "_has_misfit": F.col("_envelope.unparsed").isNotNull()}
+    )
 
 
 def _utc_time(text: Column) -> Column:
     clock_reading = F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
     offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(6)))
-    return clock_reading - offset.try_cast("interval hour to minute")
+    utc = clock_reading - offset.try_cast("interval hour to minute")
+    return F.when(within(utc, datetime.min, datetime.max), utc)
 
 
 def too_wide() -> Column:

@@ -25,6 +25,7 @@ _DAILY_KEYS = ("event_date", "publisher_id")
 
 
 def store_campaign_totals(warehouse: Warehouse, events: DataFrame) -> bool:
+    """Start the correctable campaign totals from the events so far."""
     return import_table(warehouse, CAMPAIGN_TOTALS, _by_campaign(events.withColumn("sign", F.lit(1))))
 
 
@@ -45,6 +46,7 @@ def campaign_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def store_daily_totals(warehouse: Warehouse, events: DataFrame) -> bool:
+    """Start the daily publisher totals from the events so far, with a folder for each date."""
     totals = _by_day(events.withColumn("sign", F.lit(1))).withColumn("restated", F.lit(False))
     return import_table(warehouse, DAILY_TOTALS, totals, by_date=F.col("event_date"))
 

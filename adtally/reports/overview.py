@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,20 +50,18 @@ def period_kpis(events: DataFrame, end: datetime, days: Sequence[int] = (1, 7, 2
 def segment_subtotals(events: DataFrame) -> DataFrame:
     """Totals by industry, location and device, with every subtotal. A flag marks a rolled-up column.
 
-    Events are reduced to one row per job and segment before the cube multiplies them by eight.
+    Events are reduced to one row per job and segment before the subtotals multiply them.
     """
     flags = {"industry": "all_industries", "location": "all_locations", "device": "all_devices"}
-    return (
-        events.groupBy(*flags, "job_id")
-        .agg(*traffic_totals())
-        .cube(*flags)
-        .agg(
-            *[(F.grouping(name) == 1).alias(flag) for name, flag in flags.items()],
-            F.count_distinct("job_id").alias("job_count"),
-            *sum_each(*TRAFFIC),
-        )
-        .select(*flags.values(), *flags, "event_count", "job_count", *TRAFFIC[1:])
-    )
+    jobs = events.groupBy(*flags, "job_id").agg(*traffic_totals())
+    measures = [F.count_distinct("job_id").alias("job_count"), *sum_each(*TRAFFIC)]
+    subsets = [subset for size in (1, 2, 3) for subset in combinations(flags, size)]
+    rolled_up = [(F.grouping(name) == 1).alias(flag) for name, flag in flags.items()]
+    subtotals = jobs.groupingSets(subsets, *flags).agg(*rolled_up, *measures)
+    # Unlike a grouping set, a plain aggregate has a row even when there are no events.
+    grand_total = jobs.agg(*[F.lit(True).alias(flag) for flag in flags.values()], *measures)
+    cube = subtotals.unionByName(grand_total, allowMissingColumns=True)
+    return cube.select(*flags.values(), *flags, "event_count", "job_count", *TRAFFIC[1:])
 
 
 def quality_funnel(events: DataFrame) -> DataFrame:

@@ -57,6 +57,12 @@ class Warehouse:
     def commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
+    def writes_until(self, version: int) -> list[str]:
+        """The folders written on the way to commits up to ``version``, by failed attempts too."""
+        names = self.files.names_in(f"{self.root}/data") if self.files.exists(f"{self.root}/data") else []
+        found = [re.fullmatch(r"(\d{10})-.+", name) for name in names]
+        return [f"data/{match[0]}" for match in found if match and int(match[1]) <= version]
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing years of commits."""
         newest, stride = 0, 1
@@ -90,6 +96,9 @@ class Snapshot:
         """The dates that a table laid out by date has folders for."""
         return {day for folder in self.folders(table) if (day := _date_of(folder))}
 
+    def undated_folders(self, table: str) -> list[str]:
+        return [folder for folder in self.folders(table) if _date_of(folder) is None]
+
     def read(
         self, table: str, if_missing: StructType | None = None, dates: Collection[date] | None = None
     ) -> DataFrame:
@@ -165,6 +174,13 @@ class Transaction:
             self._check_columns(table, schema)
             self._add(table, schema, tuple(folder for folder in written if folder.endswith(f"/table={table}")))
 
+    def gather(self, table: str, folders: Sequence[str]) -> None:
+        """Rewrite some undated folders of a table as one. Its rows stay the same."""
+        schema = self._tables[table].schema
+        gathered = self._write(table, self.base.scan(folders, schema).hint("rebalance"))
+        others = sorted(set(self._folders(table)) - set(folders))
+        self._tables[table] = StoredTable(schema, (*others, *gathered))
+
     def clear(self, table: str, schema: StructType) -> None:
         """Make a table empty, with the given columns."""
         self._tables[table] = StoredTable(schema, ())

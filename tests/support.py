@@ -1,14 +1,17 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +45,12 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def tracking_frame(data_dir: str) -> pd.DataFrame:
+    """A folder's events in pandas, with integers that stay exact beside nulls."""
+    integers = dict.fromkeys([pa.int32(), pa.int64()], pd.Int64Dtype())
+    return pq.read_table(f"{data_dir}/tracking.parquet").to_pandas(types_mapper=integers.get)
+
+
 def event(event_id: str, **changes) -> dict:
     """An ordinary event, but for ``changes``."""
     return {"event_id": event_id, **_ORDINARY_EVENT, **changes}
@@ -65,7 +74,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
