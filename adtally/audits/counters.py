@@ -55,25 +55,30 @@ def reconcile_campaigns(events: DataFrame, writes: DataFrame) -> DataFrame:
         "full",
     )
 
-    def version(row: Column, **flags: Column) -> Column:
-        return F.struct(*[row[name].alias(name) for name in figures], *[flag.alias(name) for name, flag in flags.items()])
+    def version(row: Column, counted: Column, current: Column, recounted: Column) -> Column:
+        flags = [counted.alias("counted"), current.alias("current"), recounted.alias("recounted")]
+        return F.struct(row.alias("version"), *flags)
+
+    def summed(flag: str, name: str) -> Column:
+        return total(F.when(F.col(flag), F.col("version")[name]))
 
     versions = F.array(
-        version(original, counted=F.lit(True), source=write.isNull(), again=F.lit(False)),
-        version(write, counted=is_new, source=F.lit(True), again=is_new & original.isNotNull()),
+        version(original, counted=F.lit(True), current=write.isNull(), recounted=F.lit(False)),
+        version(write, counted=is_new, current=F.lit(True), recounted=is_new & original.isNotNull()),
     )
-    sums = [
-        total(F.when(F.col(side), F.col(column))).alias(f"{side}_{name}")
-        for name, column in (("clicks", "clicks"), ("applies", "apply_count"))
-        for side in ("counted", "source")
-    ]
-    balanced = (F.col("counted_clicks") == F.col("source_clicks")) & (F.col("counted_applies") == F.col("source_applies"))
     return (
         paired.select(F.inline(versions))
-        .where(all_present("campaign_id"))
-        .groupBy("campaign_id")
-        .agg(*sums, F.count_if("again").alias("recounted"), F.count_if(~F.col("counted")).alias("missed"))
-        .withColumn("balanced", balanced)
+        .where(all_present("version.campaign_id"))
+        .groupBy("version.campaign_id")
+        .agg(
+            summed("counted", "clicks").alias("counted_clicks"),
+            summed("current", "clicks").alias("source_clicks"),
+            summed("counted", "apply_count").alias("counted_applies"),
+            summed("current", "apply_count").alias("source_applies"),
+            F.count_if("recounted").alias("recounted"),
+            F.count_if(~F.col("counted")).alias("missed"),
+        )
+        .withColumn("balanced", F.expr("counted_clicks = source_clicks AND counted_applies = source_applies"))
     )
 
 
@@ -94,13 +99,13 @@ def counter_overflows(events: DataFrame, opening: DataFrame, limit: int = INT_MA
         .select("campaign_id", opening_total, (opening_total + F.col("net")).alias("final_total"))
     )
     order = ["written_at", "event_id"]
-    counted = over_ordered_groups(
-        arrivals.join(at_risk, "campaign_id"), ["campaign_id"], order, added=running_sum("impressions")
-    )
+    candidates = materialize(arrivals.join(at_risk, "campaign_id"))
+    crossing = ["first.event_id", "first.written_at", "first.total_at_overflow"]
     return (
-        counted.withColumn("total_at_overflow", opening_total + F.col("added"))
+        over_ordered_groups(candidates, ["campaign_id"], order, added=running_sum("impressions"))
+        .withColumn("total_at_overflow", opening_total + F.col("added"))
         .where(F.col("total_at_overflow") > limit)
         .groupBy("campaign_id", "opening_total", "final_total")
         .agg(F.min(F.struct(*order, "total_at_overflow")).alias("first"))
-        .select("campaign_id", "opening_total", "first.event_id", "first.written_at", "first.total_at_overflow", "final_total")
+        .select("campaign_id", "opening_total", *crossing, "final_total")
     )

@@ -15,7 +15,8 @@ from adtally.session import materialize
 
 def attribute_drift(events: DataFrame, publishers: DataFrame, jobs: DataFrame) -> DataFrame:
     """Where attributes copied onto events differ from the present dimensions, or an id is ``unlisted``."""
-    return _drift(events, "publisher", publishers, PUBLISHER_ATTRIBUTES).union(_drift(events, "job", jobs, JOB_ATTRIBUTES))
+    of_publishers = _drift(events, "publisher", publishers, PUBLISHER_ATTRIBUTES)
+    return of_publishers.union(_drift(events, "job", jobs, JOB_ATTRIBUTES))
 
 
 def _drift(events: DataFrame, dimension: str, present: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -71,7 +72,9 @@ def publisher_versions(events: DataFrame) -> DataFrame:
     )
 
 
-def unshown_jobs(jobs: DataFrame, events: DataFrame, now: datetime, idle_after: timedelta = timedelta(weeks=2)) -> DataFrame:
+def unshown_jobs(
+    jobs: DataFrame, events: DataFrame, now: datetime, idle_after: timedelta = timedelta(weeks=2)
+) -> DataFrame:
     """The listed jobs whose adverts were never shown before ``now``, or not within ``idle_after`` of it."""
     last_shown = F.col("last_shown")
     showings = (

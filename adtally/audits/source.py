@@ -7,10 +7,11 @@ from adtally.functions.metrics import all_present, click_spend, ratio
 from adtally.functions.times import time_buckets
 from adtally.functions.totals import AMOUNTS
 from adtally.operators.joins import attach
-from adtally.schemas import DEVICES, EVENT_COLUMNS, TIERS
+from adtally.schemas import DEVICES, EVENT, TEXT, TIERS
 from adtally.session import materialize
 
-_CONTENT = [name for name in EVENT_COLUMNS if name != "event_id"]
+_CONTENT = [name for name in EVENT.names if name != "event_id"]
+_NUMBERS = [field.name for field in EVENT if field.dataType != TEXT]
 
 
 def quality_rules() -> dict[str, Column]:
@@ -44,10 +45,10 @@ def rule_violations(events: DataFrame, publishers: DataFrame) -> DataFrame:
 def double_sent(events: DataFrame) -> DataFrame:
     """The events that repeat an earlier one under a new id, each with the id of that original.
 
-    Only hashes are shuffled to find the few suspects. Those are then compared column by column, so a
-    collision of hashes cannot make two events equal.
+    Only hashes of the time and the numbers are shuffled to find the few suspects. Those are then
+    compared in all columns, so equal hashes alone never make two events copies.
     """
-    timed = events.where(all_present("ts")).withColumn("content_hash", F.xxhash64(*_CONTENT))
+    timed = events.where(all_present("ts")).withColumn("content_hash", F.xxhash64(*_NUMBERS))
     repeated = materialize(timed.groupBy("content_hash").count().where(F.col("count") > 1))
     suspects = materialize(timed.join(repeated, "content_hash", "semi"))
     originals = suspects.groupBy(*_CONTENT).agg(

@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import as_column, finite
+from adtally.schemas import TRAFFIC_TOTALS
 
 AMOUNTS = ("impressions", "clicks", "apply_count", "cost")
-TRAFFIC = ("event_count", "impressions", "clicks", "applies", "cost")
+TRAFFIC = tuple(TRAFFIC_TOTALS.names)
 
 COST_PARTS = ("cost_ordinary", "cost_outsized", "cost_unbounded_up", "cost_unbounded_down")
 _OUTSIZED = 1e12

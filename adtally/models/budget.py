@@ -83,9 +83,11 @@ def _expected_yields(events: DataFrame, prior_applies: float) -> DataFrame:
     A few lucky clicks should not attract money. So the estimate starts from the publisher's overall
     yield, scaled by how the campaign does elsewhere, and follows the pair's own record as that grows.
     """
-    reported = events.withColumn("cost", finite("cost")).where(all_present("campaign_id", "publisher_id", "apply_count", "cost"))
     placements = materialize(
-        reported.groupBy("campaign_id", "publisher_id").agg(*traffic_totals("applies", "cost")).where(F.col("cost") > 0)
+        events.where(all_present("campaign_id", "publisher_id", "apply_count") & finite("cost").isNotNull())
+        .groupBy("campaign_id", "publisher_id")
+        .agg(*traffic_totals("applies", "cost"))
+        .where(F.col("cost") > 0)
     )
     applies, campaign = F.greatest("applies", F.lit(0)), Window.partitionBy("campaign_id")
     expected = F.col("yield") * F.col("cost")

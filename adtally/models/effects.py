@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, ratio
 from adtally.functions.totals import sum_each, traffic_totals
+from adtally.operators.joins import attach
 from adtally.session import materialize
 
 # Two numbers per publisher: a broadcast of a few megabytes at most.
@@ -19,7 +20,9 @@ def adjusted_effects(events: DataFrame, iterations: int = 10) -> DataFrame:
     too many publishers to broadcast.
     """
     usable = all_present("publisher_id", "campaign_id") & (F.col("clicks") > 0) & (F.col("apply_count") >= 0)
-    cells = materialize(events.where(usable).groupBy("campaign_id", "publisher_id").agg(*traffic_totals("clicks", "applies")))
+    cells = materialize(
+        events.where(usable).groupBy("campaign_id", "publisher_id").agg(*traffic_totals("clicks", "applies"))
+    )
     publishers = cells.groupBy("publisher_id").agg(*sum_each("clicks", "applies"))
     can_broadcast = publishers.count() <= MAX_BROADCAST_PUBLISHERS
     by_campaign = cells.repartition("campaign_id") if can_broadcast else cells
@@ -32,7 +35,7 @@ def adjusted_effects(events: DataFrame, iterations: int = 10) -> DataFrame:
     for _ in range(iterations):
         effects = fitted.select("publisher_id", "effect")
         fitted = (
-            by_campaign.join(F.broadcast(effects) if can_broadcast else effects, "publisher_id")
+            attach(by_campaign, F.broadcast(effects) if can_broadcast else effects, ["publisher_id"])
             .withColumn("campaign_rate", campaign_rate)
             .groupBy("publisher_id")
             .agg(*sum_each("clicks", "applies"), effect.alias("effect"))

@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, ratio
-from adtally.functions.totals import or_zero, total
+from adtally.functions.totals import or_zero
 from adtally.session import materialize
 
 Factor = Sequence[str]
 
 # From broad to narrow, so that a new job falls back on its campaign, and a new campaign on its industry.
-CLICK_FACTORS = (["publisher_id"], ["device"], ["industry"], ["publisher_id", "bid"], ["campaign_id"], ["job_id"])
-APPLICATION_FACTORS = (["publisher_id"], ["device"], ["industry"], ["campaign_id"], ["job_id"])
+_CONTEXT = (["publisher_id"], ["device"], ["industry"])
+_ADVERT = (["campaign_id"], ["job_id"])
+CLICK_TIERS = ((*_CONTEXT, ["publisher_id", "bid"]), _ADVERT)
+APPLICATION_TIERS = (_CONTEXT, _ADVERT)
 
 
 @dataclass(frozen=True)
@@ -27,43 +31,50 @@ class RateModel:
 
     @classmethod
     def fit(
-        cls, events: DataFrame, successes: str, trials: str, factors: Sequence[Factor], prior_events: float = 5.0
+        cls,
+        events: DataFrame,
+        successes: str,
+        trials: str,
+        tiers: Sequence[Sequence[Factor]],
+        prior_events: float = 5.0,
     ) -> "RateModel":
         """Fit the factors in turn, each to what those before it leave unexplained.
 
         An effect is a level's observed over its expected successes, shrunk towards 1 as if the level had
-        ``prior_events`` more events of average size. The events are read once, into sums per combination
-        of levels. Effects stay in tables, since there is one for every job.
+        ``prior_events`` more events of average size. For each tier of factors the events are scanned
+        once, into sums per combination of its levels. Effects stay in tables, as every job has one.
         """
-        columns = dict.fromkeys(name for factor in factors for name in factor)
-        cells = materialize(
-            events.groupBy(*columns).agg(
-                total(successes).alias("successes"), total(trials).alias("trials"), F.count("*").alias("events")
-            )
-        )
-        observed = F.sum("successes")
-        overall, per_event = cells.agg(ratio(observed, F.sum("trials")), ratio(observed, F.sum("events"))).first()
+        observed = F.sum(successes)
+        overall, per_event = events.agg(ratio(observed, F.sum(trials)), ratio(observed, F.count("*"))).first()
         prior = prior_events * per_event
-        effect = ratio(observed + prior, F.sum(F.col("trials") * F.col("rate")) + prior, otherwise=1.0)
+        expected = F.sum(F.col(trials) * F.col("rate"))
+        effect = ratio(observed + prior, expected + prior, otherwise=1.0).alias("effect")
 
         model = cls(overall)
-        for factor in factors:
-            levels = model.apply(cells.where(all_present(*factor))).groupBy(*factor).agg(effect.alias("effect"))
-            model = cls(overall, (*model.effects, (factor, materialize(levels))))
+        for factors in tiers:
+            columns = dict.fromkeys(name for factor in factors for name in factor)
+            # In the cells a trial stands for one success that the earlier tiers expect.
+            sums = [observed.alias(successes), expected.alias(trials)]
+            cells = materialize(model.apply(events).groupBy(*columns).agg(*sums))
+            tier = cls(1.0)
+            for factor in factors:
+                levels = tier.apply(cells.where(all_present(*factor))).groupBy(*factor).agg(effect)
+                tier = cls(1.0, (*tier.effects, (factor, materialize(levels))))
+            model = cls(overall, model.effects + tier.effects)
         return model
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add the predicted ``rate``."""
-        rated = events.withColumn("rate", F.lit(self.overall))
-        for factor, levels in self.effects:
-            rated = rated.join(levels, list(factor), "left")
-            rated = rated.withColumn("rate", F.col("rate") * F.coalesce("effect", F.lit(1.0))).drop("effect")
-        return rated
+        rated, terms = events, [F.lit(self.overall)]
+        for number, (factor, levels) in enumerate(self.effects):
+            rated = rated.join(levels.withColumnRenamed("effect", f"effect_{number}"), list(factor), "left")
+            terms.append(F.coalesce(f"effect_{number}", F.lit(1.0)))
+        return rated.select(*events.columns, reduce(mul, terms).alias("rate"))
 
 
 def predict_click_rates(training: DataFrame, adverts: DataFrame) -> DataFrame:
     """Add ``predicted_ctr`` to ``adverts``, from nothing but what is known before an advert runs."""
-    rated = RateModel.fit(training, "clicks", "impressions", CLICK_FACTORS).apply(adverts)
+    rated = RateModel.fit(training, "clicks", "impressions", CLICK_TIERS).apply(adverts)
     return rated.withColumn("predicted_ctr", F.least("rate", F.lit(1.0))).drop("rate")
 
 
@@ -73,7 +84,7 @@ def predict_applications(training: DataFrame, events: DataFrame) -> DataFrame:
     Independent clicks would make that a Poisson chance. Real ones are not, so an isotonic regression over
     a hundred bands of that chance corrects it towards what the training events did.
     """
-    model = RateModel.fit(training, "apply_count", "clicks", APPLICATION_FACTORS)
+    model = RateModel.fit(training, "apply_count", "clicks", APPLICATION_TIERS)
 
     def with_chance(rows: DataFrame) -> DataFrame:
         return model.apply(rows).withColumn("chance", -F.expm1(-F.col("rate") * or_zero("clicks"))).drop("rate")
@@ -88,5 +99,7 @@ def predict_applications(training: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(F.floor(F.col("chance") * 100).alias("band"))
         .agg(F.avg("chance").alias("chance"), share.alias("share"), weight.cast("double").alias("weight"))
     )
-    calibration = IsotonicRegression(featuresCol="chance", labelCol="share", weightCol="weight", predictionCol="probability")
+    calibration = IsotonicRegression(
+        featuresCol="chance", labelCol="share", weightCol="weight", predictionCol="probability"
+    )
     return calibration.fit(bands).transform(with_chance(events)).drop("chance")

@@ -18,34 +18,19 @@ def recommend_publishers(events: DataFrame, places: int = 5, prior_campaigns: fl
     ones among the first ``n + places`` of its industry's ranking and of the overall ranking, because a
     publisher that is new to the industry is scored by its overall share alone.
     """
-    usage = materialize(
-        events.where(all_present("campaign_id", "publisher_id")).groupBy("campaign_id", "publisher_id", "industry").count()
-    )
+    identified = events.where(all_present("campaign_id", "publisher_id"))
+    usage = materialize(identified.groupBy("campaign_id", "publisher_id", "industry").count())
     used = usage.select("campaign_id", "publisher_id").distinct()
-    main_industries = (
-        usage.groupBy("campaign_id", "industry")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("campaign_id")
-        .agg(F.max(F.struct("count", "industry"))["industry"].alias("industry"))
-    )
-    campaigns = materialize(main_industries.join(used.groupBy("campaign_id").agg(F.count("*").alias("used")), "campaign_id"))
-
-    users = materialize(used.join(campaigns, "campaign_id").groupBy("industry", "publisher_id").agg(F.count("*").alias("users")))
-    prior = F.sum("users") * prior_campaigns / max(campaigns.count(), 1)
-    overall = users.groupBy("publisher_id").agg(prior.alias("support"))
-    by_industry = users.join(overall, "publisher_id").select(
-        "industry", "publisher_id", (F.col("support") + F.col("users")).alias("support")
-    )
+    campaigns = materialize(_describe_campaigns(usage))
+    overall, by_industry = _rankings(used, campaigns, prior_campaigns)
 
     peers = campaigns.groupBy("industry").agg((F.count("*") + prior_campaigns).alias("peers"))
-    slots = attach(campaigns, peers, ["industry"]).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), (F.col("used") + places).cast("int")))
-    )
-    shortlist = attach(slots, _ranked(by_industry, "support", "industry"), ["industry", "place"]).unionByName(
-        slots.join(_ranked(overall, "support"), "place")
-    )
+    depth = (F.col("used") + places).cast("int")
+    slots = attach(campaigns, peers, ["industry"]).withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
     candidates = (
-        shortlist.groupBy("campaign_id", "publisher_id")
+        attach(slots, by_industry, ["industry", "place"])
+        .unionByName(slots.join(overall, "place"))
+        .groupBy("campaign_id", "publisher_id")
         .agg(F.max(F.col("support") / F.col("peers")).alias("score"))
         .join(used, ["campaign_id", "publisher_id"], "anti")
     )
@@ -53,6 +38,27 @@ def recommend_publishers(events: DataFrame, places: int = 5, prior_campaigns: fl
     return best.select("campaign_id", "place", "publisher_id", "score")
 
 
+def _describe_campaigns(usage: DataFrame) -> DataFrame:
+    """Each campaign's main ``industry``, the one with most of its events, and how many publishers it ``used``."""
+    main_industries = (
+        usage.groupBy("campaign_id", "industry")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("campaign_id")
+        .agg(F.max(F.struct("count", "industry"))["industry"].alias("industry"))
+    )
+    reach = usage.groupBy("campaign_id").agg(F.count_distinct("publisher_id").alias("used"))
+    return main_industries.join(reach, "campaign_id")
+
+
+def _rankings(used: DataFrame, campaigns: DataFrame, prior_campaigns: float) -> tuple[DataFrame, DataFrame]:
+    """Publishers ranked by ``support``: overall that of the prior alone, and per industry with its users added."""
+    users = materialize(used.join(campaigns, "campaign_id").groupBy("industry", "publisher_id").count())
+    prior = F.sum("count") * prior_campaigns / max(campaigns.count(), 1)
+    overall = users.groupBy("publisher_id").agg(prior.alias("support"))
+    by_industry = users.join(overall, "publisher_id").withColumn("support", F.col("support") + F.col("count"))
+    return _ranked(overall, "support"), _ranked(by_industry.drop("count"), "support", "industry")
+
+
 def _ranked(publishers: DataFrame, merit: str, *keys: str) -> DataFrame:
     """Number the publishers of each list. A list has one row per publisher at most."""
     ranking = Window.partitionBy(*keys).orderBy(F.desc(merit), "publisher_id")

@@ -37,14 +37,17 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in order and with their types. Zoned timestamps become UTC."""
-    found = {field.name.lower(): field.dataType for field in rows.schema}
+    named = rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def converted(name: str, kind: DataType) -> Column:
-        if kind == TIME and found.get(name) == TimestampType():
-            return zoned_to_utc(name)
-        return F.col(name).cast(kind)
+    def converted(name: str, found: DataType, declared: DataType) -> Column:
+        return zoned_to_utc(name) if (found, declared) == (TimestampType(), TIME) else F.col(name).cast(declared)
 
-    return rows.select(*[converted(field.name, field.dataType).alias(field.name) for field in schema])
+    conversions = {
+        field.name: converted(field.name, found.dataType, field.dataType)
+        for field, found in zip(schema, named.schema, strict=True)
+        if found.dataType != field.dataType
+    }
+    return named.withColumns(conversions) if conversions else named
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ def _parse_whole_payload(messages: DataFrame) -> DataFrame:
     between two seals that it cannot contain, and is whole only if it comes back alone between them.
     """
     seal = F.md5("payload")
-    sealed = F.concat(F.lit('{"content":[{"seal":"'), seal, F.lit('"},'), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"content":['), F.concat_ws(",", marker, "payload", marker), F.lit("]}"))
     before, sent, after = (F.get("_envelope.content", position) for position in range(3))
     is_whole = (F.size("_envelope.content") == 3) & (before["seal"] == seal) & (after["seal"] == seal)
     return messages.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON)).withColumns(
@@ -114,5 +118,7 @@ def load_problems() -> Column:
     null_keys = [
         problem(F.col(summary.key).isNull(), summary.key, "null_key", F.lit(None).cast(INT)) for summary in SUMMARIES
     ]
-    overlong = [problem(F.length(name) > width, name, "too_long", F.length(name)) for name, width in TEXT_WIDTHS.items()]
+    overlong = [
+        problem(F.length(name) > width, name, "too_long", F.length(name)) for name, width in TEXT_WIDTHS.items()
+    ]
     return F.array_compact(F.array(*null_keys, *overlong))

@@ -1,27 +1,18 @@
 """Merge a batch into a keyed table."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.totals import sum_each
 
-Rule = Callable[[Column, Column], Column]
-"""Combines a column's stored value with its incoming one, for a key that both sides hold."""
-
-
-def add(stored: Column, incoming: Column) -> Column:
-    """A null adds nothing; the result is null only if both are."""
-    return F.coalesce(stored + incoming, stored, incoming)
-
-
-def overwrite(stored: Column, incoming: Column) -> Column:
-    return incoming
-
-
-def keep(stored: Column, incoming: Column) -> Column:
-    return stored
+# A rule is SQL that combines a column's stored value with its incoming one, for a key that both hold.
+ADD = "COALESCE({old} + {new}, {old}, {new})"
+OVERWRITE = "{new}"
+KEEP = "{old}"
+LEAST = "LEAST({old}, {new})"
+GREATEST = "GREATEST({old}, {new})"
 
 
 def merge_keyed(
@@ -30,40 +21,46 @@ def merge_keyed(
     keys: Sequence[str],
     additive: Iterable[str] = (),
     *,
-    rules: Mapping[str, Rule] | None = None,
+    rules: Mapping[str, str] | None = None,
     action_column: str | None = None,
     mark_unchanged: bool = False,
 ) -> DataFrame:
     """Upsert ``incoming`` into ``stored``; each side holds at most one row per key.
 
-    A key on one side only keeps that side's row. For a key on both, ``additive`` columns add up, columns
-    in ``rules`` follow their rule, and the others take the incoming value, even a null. A null key
-    fails the job. The result has the columns of ``incoming``, and on request an ``action_column`` that
-    says ``kept``, ``inserted``, ``updated`` or, with ``mark_unchanged``, ``unchanged``.
+    A key on one side only keeps that side's row. For a key on both, ``additive`` columns add up, with
+    null adding nothing; columns in ``rules`` follow their rule; and the others take the incoming value,
+    even a null. A null key fails the job. The result has the columns of ``incoming``, and on request an
+    ``action_column`` that says ``kept``, ``inserted``, ``updated`` or, with ``mark_unchanged``,
+    ``unchanged``.
     """
     values = [name for name in incoming.columns if name not in keys]
-    rules = {**dict.fromkeys(additive, add), **(rules or {})}
+    rules = {**dict.fromkeys(additive, ADD), **(rules or {})}
     if unknown := rules.keys() - set(values):
         raise ValueError(f"Not value columns of the incoming rows: {sorted(unknown)}")
 
     # Packing each side's values tells an absent row from a row of nulls.
-    old, new = F.col("_stored"), F.col("_incoming")
-    paired = stored.select(*keys, F.struct(*values).alias("_stored")).join(
-        incoming.select(*keys, F.struct(*values).alias("_incoming")), list(keys), "full"
+    packed = F.struct(*values)
+    paired = stored.select(*keys, packed.alias("_old")).join(
+        incoming.select(*keys, packed.alias("_new")), list(keys), "full"
     )
 
-    merged = {key: F.coalesce(key, F.raise_error(f"Cannot merge a row with a null {key}")) for key in keys}
-    for name in values:
-        combined = rules.get(name, overwrite)(old[name], new[name])
-        merged[name] = F.when(new.isNull(), old[name]).when(old.isNull(), new[name]).otherwise(combined)
-    columns = [merged[name].alias(name) for name in incoming.columns]
+    def merged(name: str) -> str:
+        if name in keys:
+            return f"COALESCE(`{name}`, raise_error('Cannot merge a row with a null {name}')) AS `{name}`"
+        old, new = f"_old.`{name}`", f"_new.`{name}`"
+        return _by_presence(old, new, rules.get(name, OVERWRITE).format(old=old, new=new), name)
 
+    columns = [merged(name) for name in incoming.columns]
     if action_column:
-        action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted")
-        if mark_unchanged:
-            action = action.when(old == F.struct(*[merged[name].alias(name) for name in values]), "unchanged")
-        columns.append(action.otherwise("updated").alias(action_column))
-    return paired.select(*columns)
+        is_unchanged = f"_old = struct({', '.join(map(merged, values))})" if mark_unchanged else "false"
+        on_match = f"IF({is_unchanged}, 'unchanged', 'updated')"
+        columns.append(_by_presence("'kept'", "'inserted'", on_match, action_column))
+    return paired.selectExpr(*columns)
+
+
+def _by_presence(only_stored: str, only_incoming: str, both: str, name: str) -> str:
+    cases = f"WHEN _new IS NULL THEN {only_stored} WHEN _old IS NULL THEN {only_incoming} ELSE {both}"
+    return f"CASE {cases} END AS `{name}`"
 
 
 def accumulate(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

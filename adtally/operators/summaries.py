@@ -53,8 +53,8 @@ class Summary:
     def aggregate(self, enriched: DataFrame) -> DataFrame:
         """Summarise one batch: a row per key and caption, the null key included."""
         return enriched.groupBy(*self.group_columns).agg(
-            *[F.sum(source).alias(name) for source, name in self.counters.items()],
-            *[F.avg(source).alias(name) for source, name in self.averages.items()],
+            *[F.expr(f"sum({source}) AS {name}") for source, name in self.counters.items()],
+            *[F.expr(f"avg({source}) AS {name}") for source, name in self.averages.items()],
         )
 
     def delta(self, enriched: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ class Summary:
         if not self.caption:
             return groups
         collapsed = groups.groupBy(self.key).agg(
-            *[F.sum(name).alias(name) for name in self.additive],
+            *[F.expr(f"sum({name}) AS {name}") for name in self.additive],
             F.max(F.struct(*self.overwritten)).alias("winner"),
         )
         return collapsed.select("*", "winner.*").select(*self.schema.names)

@@ -11,11 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import utc_date
-from adtally.functions.totals import or_zero, total
+from adtally.functions.totals import AMOUNTS, or_zero, total
 from adtally.operators.batches import split_at, written_by
 from adtally.operators.conform import ACCEPTED
 from adtally.operators.joins import attach
-from adtally.operators.summaries import CAMPAIGN, HOURLY, INDUSTRY, PUBLISHER, SUMMARIES, WEEKDAY, Summary, stack_summaries
+from adtally.operators.summaries import (
+    CAMPAIGN,
+    HOURLY,
+    INDUSTRY,
+    PUBLISHER,
+    SUMMARIES,
+    WEEKDAY,
+    Summary,
+    stack_summaries,
+)
 from adtally.period import LAST_FORTNIGHT, LAST_WEEK, PERIOD_END
 from adtally.plans import corrections, drills, ingest, raw_log, relational, upserts
 from adtally.plans.refresh import RAW_EVENTS, backfill, refresh, reset
@@ -73,7 +82,7 @@ def incremental_run_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that each of three refreshes appends while the source's events are being rewritten."""
     store, warehouse = Warehouse.scratch(spark), _empty_outputs(spark)
     writes = read_table(spark, data_dir, "tracking_writes")
-    shown = ["event_id", "ts", "campaign_id", "impressions", "clicks", "apply_count", "cost", "ctr", "cpc", "cpa", "roi"]
+    shown = ["event_id", "ts", "campaign_id", *AMOUNTS, "ctr", "cpc", "cpa", "roi"]
 
     def run(number: int, source: Snapshot) -> DataFrame:
         before = warehouse.snapshot()
@@ -203,10 +212,11 @@ def merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign table's opening balances with all events merged in, in 64-bit counters."""
+    """The campaign table's opening balances plus a batch of all events, which is delivered twice."""
     warehouse = Warehouse.scratch(spark)
     upserts.import_summary(warehouse, CAMPAIGN, read_table(spark, data_dir, "campaign_state"))
-    upserts.merge_summary(warehouse, CAMPAIGN, "all events", read_tracking(spark, data_dir))
+    for _ in range(2):
+        upserts.merge_summary(warehouse, CAMPAIGN, "all events", read_tracking(spark, data_dir))
     return warehouse.read(CAMPAIGN.table)
 
 

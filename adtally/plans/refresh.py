@@ -11,7 +11,7 @@ from adtally.functions.times import instant
 from adtally.operators.batches import batch_extent, newer_than
 from adtally.operators.conform import conform
 from adtally.operators.enrich import enrich
-from adtally.operators.merge import keep, merge_keyed
+from adtally.operators.merge import KEEP, merge_keyed
 from adtally.operators.summaries import SUMMARIES, UNKEYED_GROUP, Summary, unkeyed_groups
 from adtally.schemas import EVENT, RAW_EVENT
 from adtally.session import run_concurrently
@@ -76,13 +76,13 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
 
 
 def reset(warehouse: Warehouse) -> Snapshot:
-    """Empty the output tables and forget all progress, in one step. The next refresh is a full load."""
+    """Empty the refresh's tables and forget its cursor, in one step. The next refresh is a full load."""
     transaction = warehouse.begin()
     transaction.clear(RAW_EVENTS, RAW_EVENT)
     transaction.clear(SET_ASIDE, UNKEYED_GROUP)
     for summary in SUMMARIES:
         transaction.clear(summary.table, summary.schema)
-    transaction.progress.clear()
+    transaction.progress.update(cursor_record(None))
     return transaction.commit()
 
 
@@ -115,6 +115,6 @@ def stage_summary(
         summary.delta(enriched),
         [summary.key],
         summary.additive,
-        rules=None if update_averages else dict.fromkeys(summary.overwritten, keep),
+        rules=None if update_averages else dict.fromkeys(summary.overwritten, KEEP),
     )
     transaction.replace(summary.table, merged)

@@ -11,7 +11,7 @@ def gather_small_batches(warehouse: Warehouse, small_bytes: int = 128 << 20) ->
         table: [
             folder
             for folder in before.undated_folders(table)
-            if warehouse.files.size(f"{warehouse.root}/{folder}") < small_bytes
+            if warehouse.files.size(warehouse.path(folder)) < small_bytes
         ]
         for table in before.tables
     }
@@ -37,8 +37,8 @@ def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
     expired = []
     for write in warehouse.writes_until(newest):
         if write in partly_needed:
-            children = warehouse.files.names_in(f"{warehouse.root}/{write}")
+            children = warehouse.files.names_in(warehouse.path(write))
             expired += [f"{write}/{child}" for child in children if "=" in child]
         else:
             expired.append(write)
-    return [f"{warehouse.root}/{folder}" for folder in expired if folder not in needed]
+    return [warehouse.path(folder) for folder in expired if folder not in needed]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import all_present, ratio
 from adtally.operators.conform import conform
 from adtally.operators.enrich import enrich
-from adtally.operators.merge import merge_keyed
+from adtally.operators.merge import GREATEST, LEAST, merge_keyed
 from adtally.operators.summaries import Summary, unkeyed_groups
 from adtally.operators.versions import WRITE_ORDER, latest_by_key
 from adtally.plans.refresh import SET_ASIDE, stage_summary
@@ -27,12 +27,11 @@ _LIFETIME_MEANS = {"quality": "quality_score", "ctr": "ctr", "cpc": "cpc", "cpa"
 def deliver_once(warehouse: Warehouse, table: str, batch_id: str, stage: Callable[[Transaction], Any]) -> bool:
     """Commit what ``stage`` writes together with the batch's id; ``False`` if the table already had it."""
     transaction = warehouse.begin()
-    receipts = f"delivered to {table}"
-    delivered = transaction.progress.get(receipts, [])
+    delivered = transaction.progress.get(table, {}).get("batch_ids", [])
     if batch_id in delivered:
         return False
     stage(transaction)
-    transaction.progress[receipts] = [*delivered, batch_id]
+    transaction.progress[table] = {"batch_ids": [*delivered, batch_id]}
     transaction.commit()
     return True
 
@@ -149,7 +148,7 @@ def merge_job_lifetimes(warehouse: Warehouse, batch_id: str, events: DataFrame)
             *[aggregate.alias(name) for name, aggregate in additive.items()],
         )
     )
-    rules = {"first_ts": F.least, "last_ts": F.greatest}
+    rules = {"first_ts": LEAST, "last_ts": GREATEST}
     return upsert(warehouse, JOB_LIFETIMES, batch_id, delta, ["job_id"], additive, rules=rules)
 
 

@@ -102,7 +102,9 @@ def families(events: DataFrame, jobs: DataFrame) -> DataFrame:
         jobs.select("job_id", "campaign_id"), allowMissingColumns=True
     )
     memberships = materialize(
-        sightings.where(all_present("campaign_id")).groupBy("job_id", "campaign_id").agg(*traffic_totals("applies", "cost"))
+        sightings.where(all_present("campaign_id"))
+        .groupBy("job_id", "campaign_id")
+        .agg(*traffic_totals("applies", "cost"))
     )
     moved_jobs = (
         memberships.where(all_present("job_id"))

@@ -25,7 +25,8 @@ def update_job_sketches(warehouse: Warehouse, batch_id: str, events: DataFrame)
         .agg(F.count("*").alias("event_count"), F.hll_sketch_agg("job_id", _SKETCH_BITS).alias("jobs"))
     )
     keys = ["publisher_id", "week_start"]
-    return upsert(warehouse, JOB_SKETCHES, batch_id, sketches, keys, ["event_count"], rules={"jobs": F.hll_union})
+    rules = {"jobs": "hll_union({old}, {new})"}
+    return upsert(warehouse, JOB_SKETCHES, batch_id, sketches, keys, ["event_count"], rules=rules)
 
 
 def active_jobs(warehouse: Warehouse) -> DataFrame:

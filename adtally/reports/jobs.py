@@ -21,9 +21,8 @@ def cheapest_publishers(events: DataFrame, publishers: DataFrame) -> DataFrame:
         "candidates": F.count("*").over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
     winners = _with_cpa(_paid_totals(events, "job_id", "publisher_id")).withColumns(standing).where(F.col("place") == 1)
-    return winners.join(publishers, "publisher_id", "left").select(
-        "job_id", "publisher_id", "publisher_name", "applies", "cost", "cpa", "runner_up_id", "runner_up_cpa", "candidates"
-    )
+    named = winners.join(publishers, "publisher_id", "left")
+    return named.select("job_id", "publisher_id", "publisher_name", "applies", "cost", "cpa", *standing).drop("place")
 
 
 def cpa_against_peers(events: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def head_to_head(events: DataFrame) -> DataFrame:
 
 
 def ctr_anomalies(events: DataFrame, lookback_days: int = 14, min_days: int = 7, factor: float = 2.0) -> DataFrame:
-    """Judge each publisher's daily click-through rate against the median of its preceding days."""
+    """Compare each publisher's daily click-through rate with the median of its preceding days."""
     usable = all_present("publisher_id", "ts") & (F.col("impressions") > 0) & (F.col("clicks") >= 0)
     recent = Window.partitionBy("publisher_id").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
     ctr, baseline, days = F.col("ctr"), F.col("baseline_ctr"), F.col("baseline_days")

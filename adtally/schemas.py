@@ -1,4 +1,4 @@
-"""Declared columns and types of the input tables and of the raw event table.
+"""Declared columns and types of the input tables and of what several jobs store.
 
 Every timestamp is a ``timestamp_ntz`` that means UTC, so no result depends on the session's time zone.
 """
@@ -91,6 +91,7 @@ CAMPAIGN_STATE = declare(
     avg_cpa=DOUBLE,
     avg_roi=DOUBLE,
 )
+TRAFFIC_TOTALS = declare(event_count=BIGINT, impressions=BIGINT, clicks=BIGINT, applies=BIGINT, cost=DOUBLE)
 
 INPUT_TABLES = {
     "tracking": TRACKING,

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task route rows to an accepted table and a quarantine without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A refresh generates more than the default 100 classes, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -78,4 +78,4 @@ class KeyedTable:
 
 def _bytes_in(snapshot: Snapshot, table: str) -> int:
     warehouse = snapshot.warehouse
-    return sum(warehouse.files.size(f"{warehouse.root}/{folder}") for folder in snapshot.folders(table))
+    return sum(warehouse.files.size(warehouse.path(folder)) for folder in snapshot.folders(table))

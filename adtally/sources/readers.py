@@ -37,18 +37,18 @@ class Source:
         rows = reader.load(self.path)
         if after is not None:
             rows = self._newer_rows(rows, after)
-        return rows if rows.schema == schema else conform(rows, schema)
+        return conform(rows, schema)
 
     def stream(self, spark: SparkSession, schema: StructType = EVENT) -> DataFrame:
-        """The files of the table, present and future, as a stream in the declared schema."""
+        """The rows of the table, present and future, as a stream in the declared schema."""
         reader = spark.readStream.format(self.format).options(**self._reader_options())
         path = self.path
-        if Files(spark, path).is_file(path):
+        if path and Files(spark, path).is_file(path):
             # A stream watches a folder or a pattern, so a single file is given as a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        rows = reader.schema(self._file_schema(schema) or schema).load(path)
-        return rows if rows.schema == schema else conform(rows, schema)
+        rows = reader.schema(self._file_schema(schema) or schema).load(path) if path else reader.load()
+        return conform(rows, schema)
 
     def _reader_options(self) -> dict[str, str]:
         defaults = {"mode": "FAILFAST", "timeZone": "UTC"} if self.format in _TEXT_FORMATS else {}

@@ -54,12 +54,15 @@ class Warehouse:
     def begin(self) -> "Transaction":
         return Transaction(self.snapshot())
 
+    def path(self, relative: str) -> str:
+        return f"{self.root}/{relative}"
+
     def commit_path(self, version: int) -> str:
-        return f"{self.root}/commits/{version:010d}.json"
+        return self.path(f"commits/{version:010d}.json")
 
     def writes_until(self, version: int) -> list[str]:
         """The folders written on the way to commits up to ``version``, by failed attempts too."""
-        names = self.files.names_in(f"{self.root}/data") if self.files.exists(f"{self.root}/data") else []
+        names = self.files.names_in(self.path("data")) if self.files.exists(self.path("data")) else []
         found = [re.fullmatch(r"(\d{10})-.+", name) for name in names]
         return [f"data/{match[0]}" for match in found if match and int(match[1]) <= version]
 
@@ -122,10 +125,10 @@ class Snapshot:
         return self.scan([f for f in self.folders(table) if f not in known], self.tables[table].schema)
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        spark, root = self.warehouse.spark, self.warehouse.root
+        spark = self.warehouse.spark
         if not folders:
             return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+        return spark.read.schema(schema).parquet(*map(self.warehouse.path, folders))
 
 
 class Transaction:
@@ -182,8 +185,9 @@ class Transaction:
         self._tables[table] = StoredTable(schema, (*others, *gathered))
 
     def clear(self, table: str, schema: StructType) -> None:
-        """Make a table empty, with the given columns."""
+        """Make a table empty, with the given columns, and forget the progress kept under its name."""
         self._tables[table] = StoredTable(schema, ())
+        self.progress.pop(table, None)
 
     def commit(self) -> Snapshot:
         """Publish all changes. Raises ``FileExistsError`` if another writer has committed meanwhile."""
@@ -212,7 +216,7 @@ class Transaction:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, ...]:
         folder = f"data/{self.version:010d}-{name}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._warehouse.root}/{folder}"
+        path = self._warehouse.path(folder)
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return (folder,)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,7 +68,10 @@ def _stage(transaction: Transaction, batch: DataFrame) -> None:
 
 def _compare(writes: DataFrame, originals: DataFrame) -> DataFrame:
     delay = F.col("new.written_at") - F.col("old.written_at")
-    changes = {"click_change": "clicks", "apply_change": "apply_count"}
+
+    def change(name: str) -> Column:
+        return or_zero(f"new.{name}").cast(BIGINT) - or_zero(f"old.{name}")
+
     return (
         writes.alias("new")
         .join(originals.alias("old"), "event_id")
@@ -76,7 +79,11 @@ def _compare(writes: DataFrame, originals: DataFrame) -> DataFrame:
         .select(
             "new.write_id",
             "event_id",
-            *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("campaign_id", "cost") for side in ("old", "new")],
-            *[(or_zero(f"new.{source}").cast(BIGINT) - or_zero(f"old.{source}")).alias(name) for name, source in changes.items()],
+            F.col("old.campaign_id").alias("old_campaign_id"),
+            F.col("new.campaign_id").alias("new_campaign_id"),
+            F.col("old.cost").alias("old_cost"),
+            F.col("new.cost").alias("new_cost"),
+            change("clicks").alias("click_change"),
+            change("apply_count").alias("apply_change"),
         )
     )

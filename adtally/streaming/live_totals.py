@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.metrics import all_present, click_spend
 from adtally.functions.times import within
-from adtally.functions.totals import AMOUNTS, TRAFFIC, sum_each, traffic_totals
+from adtally.functions.totals import AMOUNTS, TRAFFIC, traffic_totals
 from adtally.operators.enrich import with_job_attributes, with_publisher_attributes
 from adtally.operators.merge import accumulate
 from adtally.operators.versions import LEDGER, WRITE_ORDER, contribution, latest_by_key, settle
-from adtally.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TRACKING_WRITE, declare, pick
+from adtally.schemas import BIGINT, BOOLEAN, EVENT, TRACKING_WRITE, TRAFFIC_TOTALS, declare, pick
 from adtally.session import cached, run_concurrently
 from adtally.sources.keyed import KeyedTable
 from adtally.sources.warehouse import Transaction, Warehouse
@@ -21,7 +21,7 @@ from adtally.streaming.runner import run_stream
 REPORT_TOTALS = "report_totals"
 COUNTED_REPORTS = "counted_reports"
 _REPORT_KEYS = ("industry", "publisher_quality")
-_REPORT_TOTAL = declare(**dict.fromkeys(_REPORT_KEYS, TEXT), **dict.fromkeys(TRAFFIC, BIGINT) | {"cost": DOUBLE})
+_REPORT_TOTAL = declare(pick(EVENT, *_REPORT_KEYS), TRAFFIC_TOTALS)
 
 CORRECTED_TOTALS = "corrected_publisher_totals"
 _CORRECTED_TOTAL = declare(declare(publisher_id=BIGINT, rewritten_events=BIGINT), LEDGER)

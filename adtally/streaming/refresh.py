@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.conform import conform
-from adtally.plans.refresh import stage_batch
+from adtally.plans.refresh import RAW_EVENTS, stage_batch
 from adtally.schemas import EVENT
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import run_stream
@@ -15,4 +15,4 @@ def stream_refresh(warehouse: Warehouse, events: DataFrame, every: str | None =
 
     Progress follows the source's files or offsets rather than event time, so late rows count too.
     """
-    return run_stream(warehouse, "refresh", conform(events, EVENT), stage_batch, every)
+    return run_stream(warehouse, RAW_EVENTS, conform(events, EVENT), stage_batch, every)

@@ -7,17 +7,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.plans.upkeep import gather_small_batches
 from adtally.sources.warehouse import Transaction, Warehouse
 
+GATHER_EVERY = 100
+
 
 def run_stream(
     warehouse: Warehouse,
-    name: str,
+    table: str,
     rows: DataFrame,
     stage: Callable[[Transaction, DataFrame], Any],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Commit what ``stage`` writes for each micro-batch of ``rows``, resuming where ``name`` left off.
+    """Commit what ``stage`` writes for each micro-batch of ``rows``; progress is kept with ``table``.
 
     Without ``every``, catch up with the source and return when done. With an interval such as
     ``"1 minute"``, keep running in the background.
@@ -26,19 +29,22 @@ def run_stream(
     the same progress, Spark delivers that batch again, and it is skipped. Spark cannot push filters or
     projections from ``stage`` into the scan, so apply them to ``rows``.
     """
-    position_key = f"last batch of {name}"
+    checkpoint = _checkpoint_folder(warehouse, table)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         transaction = warehouse.begin()
-        if number > transaction.progress.get(position_key, -1):
-            stage(transaction, batch)
-            transaction.progress[position_key] = number
-            transaction.commit()
-
-    checkpoint = _checkpoint_folder(warehouse, name)
-    if position_key in warehouse.snapshot().progress and not warehouse.files.exists(checkpoint):
-        raise RuntimeError(f"The checkpoint {checkpoint} is missing, so {name} cannot tell what it has read")
-    writer = rows.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
+        position = transaction.progress.get(table, {})
+        if position.get("checkpoint") != checkpoint:
+            raise RuntimeError(f"{table} was reset while its stream ran; start the stream again")
+        if number <= position["last_batch"]:
+            return
+        stage(transaction, batch)
+        transaction.progress[table] = {**position, "last_batch": number}
+        transaction.commit()
+        if (number + 1) % GATHER_EVERY == 0:
+            gather_small_batches(warehouse)
+
+    writer = rows.writeStream.foreachBatch(commit_batch).option("checkpointLocation", warehouse.path(checkpoint))
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
@@ -46,12 +52,14 @@ def run_stream(
     return query
 
 
-def _checkpoint_folder(warehouse: Warehouse, name: str) -> str:
-    """The folder's name is part of the warehouse's progress, so a reset also starts the stream afresh."""
-    key = f"checkpoint of {name}"
-    snapshot = warehouse.snapshot()
-    if key not in snapshot.progress:
-        registration = Transaction(snapshot)
-        registration.progress[key] = f"streams/{name}-{uuid.uuid4().hex[:12]}"
-        snapshot = registration.commit()
-    return f"{warehouse.root}/{snapshot.progress[key]}"
+def _checkpoint_folder(warehouse: Warehouse, table: str) -> str:
+    """The folder's name is part of the table's progress, so clearing the table starts the stream afresh."""
+    transaction = warehouse.begin()
+    position = transaction.progress.get(table)
+    if position is None:
+        position = {"checkpoint": f"streams/{table}-{uuid.uuid4().hex[:12]}", "last_batch": -1}
+        transaction.progress[table] = position
+        transaction.commit()
+    elif position["last_batch"] >= 0 and not warehouse.files.exists(warehouse.path(position["checkpoint"])):
+        raise RuntimeError(f"The checkpoint of {table} is missing, so its stream cannot tell what it has read")
+    return position["checkpoint"]

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adtally.functions.metrics import all_present, ratio
 from adtally.functions.times import week_start
 from adtally.functions.totals import AMOUNTS, TRAFFIC, traffic_totals
-from adtally.operators.conform import empty_table
 from adtally.operators.merge import accumulate
-from adtally.schemas import EVENT
+from adtally.schemas import EVENT, TIME, TRAFFIC_TOTALS, declare, pick
 from adtally.session import cached
 from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.streaming.runner import run_stream
@@ -27,24 +27,26 @@ class WindowTable:
     slide: str
     measures: tuple[str, ...]
 
+    @property
+    def schema(self) -> StructType:
+        return declare(declare(pick(EVENT, self.key), window_start=TIME), pick(TRAFFIC_TOTALS, *self.measures))
+
     def maintain(self, warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
         timed = events.where(all_present("ts")).select(self.key, "ts", *AMOUNTS)
         return run_stream(warehouse, self.name, timed, self._stage, every)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.snapshot().read(self.name, self._totals(empty_table(warehouse.spark, EVENT)).schema)
-
-    def _totals(self, events: DataFrame) -> DataFrame:
-        start = F.window("ts", self.length, self.slide)["start"]
-        windowed = events.withColumn("window_start", start)
-        return windowed.groupBy(self.key, "window_start").agg(*traffic_totals(*self.measures))
+        return warehouse.snapshot().read(self.name, self.schema)
 
     def _stage(self, transaction: Transaction, events: DataFrame) -> None:
+        """Events are summed per slide first, so overlapping windows multiply sums and not events."""
         week = week_start("window_start")
-        with cached(self._totals(events)) as changes:
-            touched = [monday for (monday,) in changes.select(week).distinct().collect()]
-            stored = transaction.base.read(self.name, changes.schema, dates=touched)
-            totals = accumulate(stored, changes, [self.key, "window_start"])
+        slide_start = F.window("ts", self.slide)["start"].alias("ts")
+        with cached(events.groupBy(self.key, slide_start).agg(*traffic_totals(*self.measures))) as slides:
+            windowed = slides.withColumn("window_start", F.window("ts", self.length, self.slide)["start"])
+            touched = [monday for (monday,) in windowed.select(week).distinct().collect()]
+            stored = transaction.base.read(self.name, self.schema, dates=touched)
+            totals = accumulate(stored, windowed.select(*self.schema.names), [self.key, "window_start"])
             transaction.replace_dates(self.name, totals, week, touched)
 
 

@@ -14,6 +14,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",

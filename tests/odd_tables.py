@@ -22,9 +22,10 @@ INT_MAX = 2**31 - 1
 NAN, INFINITY = float("nan"), float("inf")
 TICK = timedelta(microseconds=1)
 SKIPPED_IN_NEW_YORK = datetime(2023, 3, 12, 2, 30)
+LOOK_ALIKES = ["IT", "it", "IT ", " IT", "", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}"]
 
 _EDGES = [edge + nudge for edge in (LAST_FORTNIGHT, LAST_WEEK, PERIOD_END) for nudge in (-TICK, 0 * TICK, TICK)]
-_INDUSTRIES = ["IT", "it", "IT ", " IT", "", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}", "O'Brien \\ :x", "\U0001f600" * 100, "x" * 101]
+_INDUSTRIES = [*LOOK_ALIKES, "O'Brien \\ :x", "\U0001f600" * 100, "x" * 101]
 _NAMES = ["Board", "board", "Zed", "\uff5e", "\U0001f600", "n" * 200, "n" * 201]
 _TIERS = ["LOW", "MED", "HIGH", "high", "HIGH "]
 
@@ -124,7 +125,8 @@ class _Maker:
         }
 
     def publisher(self, number: int) -> dict:
-        return {**self.event(), "publisher_id": number, "bid_lo": self.skewed([None, 2]), "bid_hi": self.skewed([4, None])}
+        bids = {"bid_lo": self.skewed([None, 2]), "bid_hi": self.skewed([4, None])}
+        return {**self.event(), "publisher_id": number, **bids}
 
     def job(self, number: int) -> dict:
         return {**self.event(), "job_id": number, "campaign_id": self.rarely(100 + number // 2, None, 99, chance=0.15)}

@@ -10,7 +10,7 @@ _UUID = re.compile("-".join(f"[0-9a-fA-F]{{{digits}}}" for digits in (8, 4, 4, 4
 _TIME = re.compile(r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)", re.ASCII)
 
 
-def judge(payload: str | None) -> tuple[str, dict]:
+def read_payload(payload: str | None) -> tuple[str, dict]:
     """A payload's status and event columns."""
     nothing = dict.fromkeys(EVENT.names)
     try:

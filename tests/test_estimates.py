@@ -18,7 +18,8 @@ def test_active_job_estimates_are_close(spark, folder):
     truth = pd.concat([weekly, events.assign(week="None")]).groupby(["publisher_id", "week"]).job_id
     sizes, jobs = truth.size().to_dict(), truth.nunique().to_dict()
 
-    found = {(row.publisher_id, str(row.week_start)): row for row in queries.approx_active_jobs(spark, folder).collect()}
+    rows = queries.approx_active_jobs(spark, folder).collect()
+    found = {(row.publisher_id, str(row.week_start)): row for row in rows}
     assert {key: row.event_count for key, row in found.items()} == sizes
     assert all(abs(row.job_estimate - jobs[key]) <= max(0.03 * jobs[key], 1) for key, row in found.items())
 
@@ -32,7 +33,8 @@ def test_a_job_seen_in_several_batches_counts_once(spark, warehouse):
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     events = tracking_frame(folder).dropna(subset=["ts"])
     seconds = (events.written_at - events.ts) / pd.Timedelta(microseconds=1) / 1e6
-    truth = {None if pd.isna(key) else key: sorted(lags) for key, lags in seconds.groupby(events.publisher_id, dropna=False)}
+    by_publisher = seconds.groupby(events.publisher_id, dropna=False)
+    truth = {None if pd.isna(key) else key: sorted(lags) for key, lags in by_publisher}
 
     rows = queries.approx_arrival_lag(spark, folder).collect()
     assert len(rows) == len(truth)

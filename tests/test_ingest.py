@@ -7,16 +7,18 @@ from adtally.operators.conform import parse_messages
 from adtally.plans import ingest, queries
 from adtally.schemas import AD_REPORT, EVENT_COLUMNS, EVENT_MESSAGE, JOB_POSTING, PUBLISHER, TRACKING_WRITE
 from adtally.sources.readers import read_table, read_tracking
-from tests.plain_json import judge
+from tests.plain_json import read_payload
 from tests.support import assert_rows, data_folder, event, frame, settings
 
 # Every payload here is made up for the tests, and most are damaged on purpose.
 KEY = '"event_id": "0123ABCD-0000-4000-8000-00000000abcd"'
+SOUND = f"{{{KEY}}}"
 WHOLE_PAYLOADS = [
-    *[None, "", " ", "null", "7", '"text"', "[]", "{}", "timed out", f"{{{KEY}", f"{{{KEY},}}"],
-    *[f"[{{{KEY}}}]", f"{{{KEY}}} x", f"{{{KEY}}}]", f"{{{KEY}}},{{}}", f"{{{KEY}}}{{}}", f" {{{KEY}}}\n"],
-    *[f'{{{KEY}}}],"seal":"x"}}', f'{{{KEY}}}],"other":[', f'{{}}],"content":[{{}},{{{KEY}}}', f"{{{KEY}}}".replace('"', "'"), f"\ufeff{{{KEY}}}"],
-    *[f"{{{KEY.upper()}}}", f'{{{KEY[:-1]}\\n"}}', '{"event_id": 7, "bid": "x"}', f'{{"inner": {{{KEY}}}}}'],
+    *[None, "", " ", "null", "7", '"text"', "[]", "{}", "timed out", '{"event_id": 7, "bid": "x"}'],
+    *[SOUND + tail for tail in ("\n", " x", "]", ",{}", "{}", '],"other":[', ',{"seal":"x"}]}')],
+    *[head + SOUND for head in (" ", "\ufeff", '{}],"content":[{},')],
+    *[SOUND[:-2] + ending for ending in ('"', '",}', '\\n"}')],
+    *[f"[{SOUND}]", f'{{"inner": {SOUND}}}', SOUND.upper(), SOUND.replace('"', "'")],
 ]
 NUMBERS = [
     *["0", "-0", "7", "7.0", "7e0", "07", "+7", "2147483647", "2147483648", "-2147483648", "-2147483649"],
@@ -33,32 +35,34 @@ TIMES = [
     *["2024-01-01T24:00:00Z", "2024-01-01T23:59:60Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00"],
     *["2024-01-01T00:00:00Z\\n", "0000-01-01T00:00:00Z", "1500-06-01T00:00:00Z", "0001-01-01T00:00:00+01:00"],
 ]
+NAMES = ["bid", "job_id", "cost", "device", "ts", "extra", "seal", "unparsed"]
 FIELDS = [
-    *[f'"{name}": {value}' for name in ("bid", "job_id", "cost", "device", "ts", "extra") for value in NUMBERS + OTHER_VALUES],
+    *[f'"{name}": {value}' for name in NAMES for value in NUMBERS + OTHER_VALUES],
     *[f'"ts": "{time}"' for time in TIMES],
     *['"bid": 3, "bid": 3', '"extra": 1, "extra": 2', '"Bid": "x"', '"b\\u0069d": 4', '"inner": {"bid": "x"}'],
 ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_payloads_are_judged_as_a_strict_parser_would(spark, ansi):
+def test_payloads_are_read_as_a_strict_parser_would(spark, ansi):
     payloads = [*WHOLE_PAYLOADS, *(f"{{{KEY}, {f}}}" for f in FIELDS), *(f"{{{f}, {KEY}}}" for f in FIELDS)]
     messages = frame(spark, [{"payload": payload} for payload in payloads], EVENT_MESSAGE)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         rows = parse_messages(messages).collect()
     found = {row.payload: (row.status, {name: row[name] for name in EVENT_COLUMNS}) for row in rows}
-    assert {payload: found[payload][0] for payload in payloads if found[payload] != judge(payload)} == {}
+    assert {payload: found[payload][0] for payload in payloads if found[payload] != read_payload(payload)} == {}
 
 
-def test_whole_message_tables_are_judged_as_a_strict_parser_would(spark, odd_folder):
+def test_whole_message_tables_are_read_as_a_strict_parser_would(spark, odd_folder):
     for folder in (data_folder("sf0.01"), odd_folder):
-        verdicts = {row.message_id: judge(row.payload) for row in read_table(spark, folder, "event_messages").collect()}
+        messages = read_table(spark, folder, "event_messages").collect()
+        verdicts = {row.message_id: read_payload(row.payload) for row in messages}
         expected = [(number, status, *fields.values()) for number, (status, fields) in verdicts.items()]
         assert_rows(queries.conform_schema(spark, folder), expected)
 
 
 def test_rejected_messages_keep_payload_and_reason(spark, warehouse):
-    rows = [{"message_id": number, "payload": payload} for number, payload in enumerate(["{", "{}", f"{{{KEY}}}"])]
+    rows = [{"message_id": number, "payload": payload} for number, payload in enumerate(["{", "{}", SOUND])]
     stored = ingest.check_messages(warehouse, frame(spark, rows, EVENT_MESSAGE))
     assert_rows(stored.read(ingest.REJECTED_MESSAGES), [(0, None, "{", "malformed"), (1, None, "{}", "bad_key")])
     assert_rows(stored.read(ingest.ACCEPTED_MESSAGES).select("message_id"), [(2,)])

@@ -63,7 +63,8 @@ def test_sliced_windows_equal_plain_windows(spark, keys):
 
 def test_a_hot_group_is_sorted_in_many_tasks_even_when_its_times_tie(spark):
     rows = a_third_on_one_job(spark).withColumn("ts", F.expr("timestamp_ntz '2024-01-01 00:00:00.000001'"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
         numbered = ordered.over_ordered_groups(rows, ["job_id"], ["ts", "tag"], position=ordered.running_count())
         placed = numbered.select("position", F.spark_partition_id().alias("task")).collect()
     assert max(row.position for row in placed) == 20_000
@@ -109,14 +110,16 @@ def test_shared_totals_equal_the_sums_over_all_pairs(spark, block_cells):
         for a, b in combinations_with_replacement(sorted(job), 2):
             expected[a, b].update(shared=1, a=job[a], b=job[b])
 
-    cells = [{"job": number, "site": site, "cost": cost} for number, job in enumerate(jobs) for site, cost in job.items()]
+    cells = [{"job": number, "site": site, "cost": job[site]} for number, job in enumerate(jobs) for site in job]
     table = frame(spark, cells, declare(job=BIGINT, site=BIGINT, cost=DOUBLE))
     totals = shared_totals(table, "job", "site", ["cost"], block_cells)
     assert_rows(totals, [(*pair, sums["shared"], sums["a"], sums["b"]) for pair, sums in expected.items()])
 
 
 def test_heavy_keys_stay_within_their_error_among_many_light_ones(spark):
-    rows = spark.range(0, 90_000, 1, 3).selectExpr("IF(id % 4 = 0, -floor(log2(id + 1)), id) AS key", "1 + id % 7 AS weight")
+    rows = spark.range(0, 90_000, 1, 3).selectExpr(
+        "IF(id % 4 = 0, -floor(log2(id + 1)), id) AS key", "1 + id % 7 AS weight"
+    )
     truth = dict(rows.groupBy("key").sum("weight").collect())
     grand_total, share, error = sum(truth.values()), 0.02, 0.005
     found = heavy_keys(rows, ["key"], "weight", share, error).collect()

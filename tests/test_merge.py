@@ -2,10 +2,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from adtally.operators.enrich import enrich
-from adtally.operators.merge import keep, merge_keyed
+from adtally.operators.merge import GREATEST, KEEP, merge_keyed
 from adtally.operators.summaries import CAMPAIGN, PUBLISHER
 from adtally.plans import upserts
 from adtally.plans.refresh import SET_ASIDE
@@ -42,7 +41,7 @@ def test_merge_agrees_with_a_dictionary(spark, stored, incoming):
 def test_rules_and_unchanged_rows(spark):
     stored = table(spark, (1, "a", 5, None), (2, "a", 5, 1.0))
     incoming = table(spark, (1, "a", 3, 7.0), (2, "a", 9, 7.0))
-    rules = {"clicks": F.greatest, "mean": keep}
+    rules = {"clicks": GREATEST, "mean": KEEP}
     merged = merge_keyed(stored, incoming, KEYS, rules=rules, action_column="action", mark_unchanged=True)
     assert_rows(merged, [(1, "a", 5, None, "unchanged"), (2, "a", 9, 1.0, "updated")])
 

@@ -59,7 +59,7 @@ def test_predictions_on_odd_tables_are_probabilities(spark, odd_folder):
 
 def test_unseen_and_null_levels_get_the_overall_rate(spark):
     training = frame(spark, [event("a", job_id=1, clicks=10)] * 50 + [event("b", job_id=2, clicks=90)] * 50)
-    model = rates.RateModel.fit(training, "clicks", "impressions", [["job_id"]], prior_events=50)
+    model = rates.RateModel.fit(training, "clicks", "impressions", [[["job_id"]]], prior_events=50)
     adverts = frame(spark, [event("new", job_id=job, clicks=None) for job in (1, 2, 3, None)])
     assert_rows(model.apply(adverts).select("job_id", "rate"), [(1, 0.03), (2, 0.07), (3, 0.05), (None, 0.05)])
 
@@ -154,7 +154,8 @@ def test_few_or_identical_campaigns_still_get_segments(spark, clicks, segment_co
 def test_recommendations_are_taken_up_more_often_than_popular_publishers(spark):
     training, later = split(tracking_frame(data_folder("sf0.1")).dropna(subset=["campaign_id", "publisher_id"]))
     taken_up = set(zip(later.campaign_id, later.publisher_id, strict=True))
-    popular = list(training.groupby("publisher_id").campaign_id.nunique().sort_values(ascending=False, kind="stable").index)
+    users = training.groupby("publisher_id").campaign_id.nunique()
+    popular = list(users.sort_values(ascending=False, kind="stable").index)
     obvious = {
         (campaign, publisher)
         for campaign, used in training.groupby("campaign_id").publisher_id.agg(frozenset).items()
@@ -183,7 +184,9 @@ def test_the_shortlist_finds_what_scoring_every_publisher_would(spark):
         best = sorted(support, key=support.get, reverse=True)[:5]
         expected += [(campaign, place, site, support[site] / (len(peers) + 20)) for place, site in enumerate(best, 1)]
 
-    rows = [event("e", campaign_id=key, publisher_id=site, industry=industry[key]) for key in used for site in used[key]]
+    rows = [
+        event("e", campaign_id=key, publisher_id=site, industry=industry[key]) for key in used for site in used[key]
+    ]
     assert_rows(recommendations.recommend_publishers(frame(spark, rows)), expected)
 
 
@@ -221,7 +224,8 @@ def test_invalid_traffic_stands_out_against_its_own_publishers_norm(spark):
         usual = {"impressions": 10_000, "apply_count": clicks // 10, "cost": 2.0 * clicks}
         return event(name, publisher_id=publisher, clicks=clicks, **usual | changes)
 
-    honest = [clicked("honest", site, int(level * chance.uniform(0.7, 1.3))) for site, level in {1: 300, 2: 3000}.items() for _ in range(300)]
+    levels = [(1, 300), (2, 3000)] * 300
+    honest = [clicked("honest", site, int(level * chance.uniform(0.7, 1.3))) for site, level in levels]
     harmless = [{"event_id": "empty"}, clicked("refund", 1, -300), clicked("corrupt cost", 1, 300, cost=NAN)]
     # Made-up abuse, each named after the reason that it should be flagged for.
     invalid = [

@@ -30,7 +30,8 @@ def files_in(warehouse):
 def test_counters_add_up_and_averages_follow_the_last_batch(spark, warehouse):
     first = refresh(warehouse, frame(spark, FIRST_RUN))
     assert (first.event_count, first.cursor) == (3, datetime(2024, 1, 1, 10))
-    assert_rows(warehouse.read(CAMPAIGN.table).where("campaign_id = 101"), [(101, 1100, 50, 5, 0.025, 1.0, 10.0, 0.025)])
+    campaign = warehouse.read(CAMPAIGN.table).where("campaign_id = 101")
+    assert_rows(campaign, [(101, 1100, 50, 5, 0.025, 1.0, 10.0, 0.025)])
 
     source = frame(spark, FIRST_RUN + SECOND_RUN)
     second = refresh(warehouse, source)

@@ -66,7 +66,7 @@ def test_replacing_dates_leaves_the_other_folders_alone(spark, warehouse):
     assert_rows(after.read("days").select(F.day("ts")), [(1,), (3,), (3,), (4,)])
     assert set(before.folders("days")) & set(after.folders("days")) == {before.folders("days")[0]}
     assert len(after.read("days", dates=[date(2024, 1, 1)]).inputFiles()) == 1
-    assert expired_folders(warehouse, 1) == [f"{warehouse.root}/{folder}" for folder in before.folders("days")[1:]]
+    assert expired_folders(warehouse, 1) == [warehouse.path(folder) for folder in before.folders("days")[1:]]
     with pytest.raises(ValueError, match="outside"):
         warehouse.begin().replace_dates("days", on_days(spark, 1), utc_date("ts"), touched)
 
