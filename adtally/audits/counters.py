@@ -1,10 +1,13 @@
 """Can the cumulative counters be trusted? What a timestamp cursor loses, recounts and overflows."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, ratio
-from adtally.functions.times import ceil_hour, instant
+from adtally.functions.times import instant
 from adtally.functions.totals import or_zero, total
 from adtally.operators.batches import batch_extent
 from adtally.operators.ordered import over_ordered_groups, running_sum
@@ -17,18 +20,12 @@ INT_MAX = 2**31 - 1
 def lost_to_cursor(events: DataFrame) -> DataFrame:
     """Per publisher, the events that refreshes at every whole hour would never count.
 
-    An event is lost if, when a run first sees it, earlier runs have moved the cursor to its ``ts`` or
-    beyond. The runs, one row per hour of history, are all that is put in order.
+    An event is lost if, when a run first sees it, earlier runs have moved the cursor to its ``ts`` or beyond.
     """
-    seen = events.withColumn("run", ceil_hour("written_at"))
-    earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = seen.groupBy("run").agg(F.max("ts").alias("last_ts"))
-    cursors = materialize(runs.select("run", F.max("last_ts").over(earlier_runs).alias("cursor")))
-
-    is_lost = F.col("cursor").isNotNull() & (F.col("ts").isNull() | (F.col("ts") <= F.col("cursor")))
+    is_lost = _is_lost(timedelta(0))
     losses = {"lost_clicks": "clicks", "lost_applies": "apply_count", "lost_cost": "cost"}
     return (
-        seen.join(cursors, "run")
+        _with_cursor_at_first_sight(events)
         .groupBy("publisher_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -39,6 +36,36 @@ def lost_to_cursor(events: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_lookback(events: DataFrame, minutes: Sequence[int] = (0, 5, 60, 360, 1440, 4320, 10080)) -> DataFrame:
+    """What hourly refreshes would still lose if each also recovered events up to so many minutes behind its cursor."""
+
+    def losses(lookback: int) -> Column:
+        is_lost = _is_lost(timedelta(minutes=lookback))
+        return F.struct(
+            F.lit(lookback).alias("lookback_minutes"),
+            F.count_if(is_lost).alias("lost_events"),
+            ratio(F.count_if(is_lost), F.count("*")).alias("lost_share"),
+            total(F.when(is_lost, F.col("cost"))).alias("lost_cost"),
+        )
+
+    choices = _with_cursor_at_first_sight(events).agg(F.array(*map(losses, minutes)).alias("choices"))
+    return choices.select(F.inline("choices"))
+
+
+def _with_cursor_at_first_sight(events: DataFrame) -> DataFrame:
+    """Add the ``cursor`` of the hourly run that first sees the event. Only the runs are put in order."""
+    # The offset gives a row that is written exactly on the hour to the run of that hour.
+    seen = events.withColumn("run", F.window("written_at", "1 hour", startTime="1 microsecond")["end"])
+    earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = seen.groupBy("run").agg(F.max("ts").alias("last_ts"))
+    return seen.join(materialize(runs.select("run", F.max("last_ts").over(earlier_runs).alias("cursor"))), "run")
+
+
+def _is_lost(lookback: timedelta) -> Column:
+    ts, cursor = F.col("ts"), F.col("cursor")
+    return F.when(ts <= cursor, cursor - ts >= F.lit(lookback)).otherwise(ts.isNull() & cursor.isNotNull())
+
+
 def reconcile_campaigns(events: DataFrame, writes: DataFrame) -> DataFrame:
     """Each campaign's counters after refreshes before and after the ``writes``, against the source.
 

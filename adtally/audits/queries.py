@@ -17,11 +17,21 @@ def double_sent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.double_sent(read_tracking(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ from their usual spelling only in case, outer spaces or Unicode form."""
+    return source.stray_spellings(read_tracking(spark, data_dir))
+
+
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher, the events and spend that hourly refreshes with a cursor would never count."""
     return counters.lost_to_cursor(read_tracking(spark, data_dir))
 
 
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and spend still lost for each distance that refreshes look back behind their cursor."""
+    return counters.losses_by_lookback(read_tracking(spark, data_dir))
+
+
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's cumulative counters against the source as it now stands."""
     writes = read_table(spark, data_dir, "tracking_writes")

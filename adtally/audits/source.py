@@ -1,4 +1,6 @@
-"""Is the source sound? Broken producer guarantees, and events that were sent twice."""
+"""Is the source sound? Broken producer guarantees, events that were sent twice, and stray spellings."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +62,27 @@ def double_sent(events: DataFrame) -> DataFrame:
         .where(F.col("event_id") != F.col("original_event_id"))
         .select("event_id", "original_event_id", "copies", "campaign_id", "cost")
     )
+
+
+def stray_spellings(
+    events: DataFrame, columns: Sequence[str] = ("publisher_name", "industry", "location", "device")
+) -> DataFrame:
+    """Values that differ from a more usual one only in case, outer spaces or Unicode form.
+
+    Summaries compare text exactly, so each such spelling splits off a row of its own. Of spellings that
+    are equally frequent, the greatest counts as the usual one.
+    """
+    spellings = materialize(
+        events.unpivot([], list(columns), "column_name", "spelling")
+        .where(all_present("spelling"))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("event_count"))
+    ).withColumn("meaning", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = spellings.groupBy("column_name", "meaning").agg(
+        F.max(F.struct("event_count", "spelling"))["spelling"].alias("usual_spelling")
+    )
+    return (
+        spellings.join(usual, ["column_name", "meaning"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("column_name", "spelling", "usual_spelling", "event_count")
+    )

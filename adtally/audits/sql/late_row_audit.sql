@@ -5,7 +5,7 @@ WITH seen AS (
 ), cursors AS (
   SELECT *, max(ts) OVER (ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS last_ts
   FROM seen
-), judged AS (
+), marked AS (
   SELECT *, last_ts IS NOT NULL AND NOT coalesce(ts > last_ts, false) AS lost FROM cursors
 )
 SELECT publisher_id, count(*) AS event_count, count(*) FILTER (lost) AS lost_events,
@@ -13,5 +13,5 @@ SELECT publisher_id, count(*) AS event_count, count(*) FILTER (lost) AS lost_eve
        coalesce(sum(clicks) FILTER (lost), 0)::BIGINT AS lost_clicks,
        coalesce(sum(apply_count) FILTER (lost), 0)::BIGINT AS lost_applies,
        coalesce(sum(cost) FILTER (lost), 0) AS lost_cost
-FROM judged
+FROM marked
 GROUP BY publisher_id

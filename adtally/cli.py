@@ -115,6 +115,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     add("status", _status, _warehouse_flags, _output_flags)
+    add("recount", _recount, _warehouse_flags, _output_flags)
     add("show", _show, _warehouse_flags, _output_flags).add_argument("table")
     expired = add("list-expired", _list_expired, _warehouse_flags, about=upkeep.expired_folders)
     expired.add_argument("--keep-versions", type=int, default=10)
@@ -146,7 +147,10 @@ def _input_flags(inputs: Inputs, command: ArgumentParser) -> None:
 
 
 def _output_flags(command: ArgumentParser) -> None:
-    command.add_argument("--output", help="new folder for all rows, as Parquet; by default a few are shown")
+    command.add_argument("--output", help="new folder for all rows; by default a few are shown")
+    command.add_argument("--output-format", default="parquet", help="Spark data source to write with")
+    command.add_argument("--output-option", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+    command.add_argument("--append", action="store_true", help="add to an output that already exists")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -226,6 +230,11 @@ def _status(spark: SparkSession, args: Namespace) -> DataFrame:
     return status.output_figures({snapshot.version: snapshot}).withColumnRenamed("stage", "version")
 
 
+def _recount(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the summary counters that differ from a recount of the raw table."""
+    return status.counter_mismatches(Warehouse(spark, args.warehouse).snapshot())
+
+
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show or export a stored table."""
     return catalog.stored_table(Warehouse(spark, args.warehouse), args.table)
@@ -246,8 +255,9 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(outcome: Any, args: Namespace) -> None:
     match outcome:
-        case DataFrame() if args.output:
-            outcome.write.parquet(args.output)
+        case DataFrame() if args.output or args.output_option:
+            writer = outcome.write.format(args.output_format).options(**dict(args.output_option))
+            writer.mode("append" if args.append else "errorifexists").save(args.output)
         case DataFrame():
             outcome.show(truncate=40)
         case refresh.RunResult():

@@ -58,14 +58,6 @@ def week_start(ts: Column | str) -> Column:
     return F.date_sub(utc_date(ts), F.weekday(utc_date(ts)))
 
 
-def floor_hour(ts: Column | str) -> Column:
-    return F.timestamp_add("HOUR", F.hour(ts), utc_date(ts).cast("timestamp_ntz"))
-
-
-def ceil_hour(ts: Column | str) -> Column:
-    return floor_hour(as_column(ts) + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(20, 6)").cast("double")

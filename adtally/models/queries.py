@@ -12,14 +12,15 @@ from adtally.sources.readers import read_table, read_tracking
 
 def click_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted click-through rate of each advert of the last two weeks, learned from earlier ones."""
-    scored = rates.predict_click_rates(*_hold_out(read_tracking(spark, data_dir).where(has_plausible_clicks())))
+    training, later = _hold_out(read_tracking(spark, data_dir))
+    scored = rates.predict_click_rates(rates.fit_click_rates(training), later.where(has_plausible_clicks()))
     return scored.select("event_id", "impressions", "clicks", "predicted_ctr")
 
 
 def application_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each clicked event of the last two weeks brings an application, and whether it did."""
-    clicked = read_tracking(spark, data_dir).where((F.col("clicks") > 0) & (F.col("apply_count") >= 0))
-    scored = rates.predict_applications(*_hold_out(clicked))
+    training, later = _hold_out(read_tracking(spark, data_dir))
+    scored = rates.ApplicationModel.fit(training).apply(later.where(rates.has_known_outcome()))
     return scored.select("event_id", (F.col("apply_count") > 0).alias("applied"), "probability")
 
 

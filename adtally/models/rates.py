@@ -1,17 +1,19 @@
 """Predict clicks from views, and applications from clicks."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import mul
+from typing import Self
 
-from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import all_present, ratio
-from adtally.functions.totals import or_zero
+from adtally.functions.metrics import all_present, has_plausible_clicks, ratio
 from adtally.session import materialize
+from adtally.sources.files import Files
 
 Factor = Sequence[str]
 
@@ -37,7 +39,7 @@ class RateModel:
         trials: str,
         tiers: Sequence[Sequence[Factor]],
         prior_events: float = 5.0,
-    ) -> "RateModel":
+    ) -> Self:
         """Fit the factors in turn, each to what those before it leave unexplained.
 
         An effect is a level's observed over its expected successes, shrunk towards 1 as if the level had
@@ -71,35 +73,80 @@ class RateModel:
             terms.append(F.coalesce(f"effect_{number}", F.lit(1.0)))
         return rated.select(*events.columns, reduce(mul, terms).alias("rate"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. Its description comes last, so half a model cannot be loaded."""
+        for number, (_, levels) in enumerate(self.effects):
+            levels.write.parquet(f"{folder}/effects-{number}")
+        description = {"overall": self.overall, "factors": [factor for factor, _ in self.effects]}
+        Files(spark, folder).publish_text(f"{folder}/model.json", json.dumps(description))
 
-def predict_click_rates(training: DataFrame, adverts: DataFrame) -> DataFrame:
-    """Add ``predicted_ctr`` to ``adverts``, from nothing but what is known before an advert runs."""
-    rated = RateModel.fit(training, "clicks", "impressions", CLICK_TIERS).apply(adverts)
-    return rated.withColumn("predicted_ctr", F.least("rate", F.lit(1.0))).drop("rate")
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        description = json.loads(Files(spark, folder).read_text(f"{folder}/model.json"))
+        factors = enumerate(description["factors"])
+        effects = tuple((factor, spark.read.parquet(f"{folder}/effects-{number}")) for number, factor in factors)
+        return cls(description["overall"], effects)
+
+
+def fit_click_rates(events: DataFrame) -> RateModel:
+    """Learn clicks per view from nothing but what is known before an advert runs."""
+    return RateModel.fit(events.where(has_plausible_clicks()), "clicks", "impressions", CLICK_TIERS)
+
+
+def predict_click_rates(model: RateModel, adverts: DataFrame) -> DataFrame:
+    """Add ``predicted_ctr``, from 0 to 1."""
+    return model.apply(adverts).withColumn("predicted_ctr", F.least("rate", F.lit(1.0))).drop("rate")
 
 
-def predict_applications(training: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the ``probability`` that an event's clicks bring at least one application.
+def has_known_outcome() -> Column:
+    """The event was clicked, and its number of applications has been reported."""
+    return (F.col("clicks") > 0) & (F.col("apply_count") >= 0)
+
+
+@dataclass(frozen=True)
+class ApplicationModel:
+    """The chance that an event's clicks bring at least one application.
 
     Independent clicks would make that a Poisson chance. Real ones are not, so an isotonic regression over
     a hundred bands of that chance corrects it towards what the training events did.
     """
-    model = RateModel.fit(training, "apply_count", "clicks", APPLICATION_TIERS)
-
-    def with_chance(rows: DataFrame) -> DataFrame:
-        return model.apply(rows).withColumn("chance", -F.expm1(-F.col("rate") * or_zero("clicks"))).drop("rate")
-
-    if model.overall == 0:
-        return events.withColumn("probability", F.lit(0.0))
-    prior_events = 20
-    weight = F.count("*") + prior_events
-    share = (F.count_if(F.col("apply_count") > 0) + prior_events * F.avg("chance")) / weight
-    bands = materialize(
-        with_chance(training)
-        .groupBy(F.floor(F.col("chance") * 100).alias("band"))
-        .agg(F.avg("chance").alias("chance"), share.alias("share"), weight.cast("double").alias("weight"))
-    )
-    calibration = IsotonicRegression(
-        featuresCol="chance", labelCol="share", weightCol="weight", predictionCol="probability"
-    )
-    return calibration.fit(bands).transform(with_chance(events)).drop("chance")
+
+    rates: RateModel
+    calibration: IsotonicRegressionModel
+
+    @classmethod
+    def fit(cls, events: DataFrame, prior_events: float = 20.0) -> Self:
+        """Learn from the events whose outcome is known. A band with few of them keeps its Poisson chance."""
+        training = events.where(has_known_outcome())
+        rates = RateModel.fit(training, "apply_count", "clicks", APPLICATION_TIERS)
+        weight = F.count("*") + float(prior_events)
+        share = (F.count_if(F.col("apply_count") > 0) + prior_events * F.avg("chance")) / weight
+        bands = materialize(
+            _with_poisson_chance(rates, training)
+            .groupBy(F.floor(F.col("chance") * 100).alias("band"))
+            .agg(F.avg("chance").alias("chance"), share.alias("share"), weight.alias("weight"))
+            .drop("band")
+        )
+        # No clicks bring no application. That anchors the curve, also when there is nothing to learn from.
+        origin = events.sparkSession.sql("SELECT 0D AS chance, 0D AS share, 1D AS weight")
+        regression = IsotonicRegression(
+            featuresCol="chance", labelCol="share", weightCol="weight", predictionCol="probability"
+        )
+        return cls(rates, regression.fit(bands.union(origin)))
+
+    def apply(self, events: DataFrame) -> DataFrame:
+        """Add the ``probability``. An event's own ``apply_count`` plays no part."""
+        return self.calibration.transform(_with_poisson_chance(self.rates, events)).drop("chance")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.calibration.save(f"{folder}/calibration")
+        self.rates.save(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(RateModel.load(spark, folder), IsotonicRegressionModel.load(f"{folder}/calibration"))
+
+
+def _with_poisson_chance(rates: RateModel, events: DataFrame) -> DataFrame:
+    expected = F.col("rate") * F.greatest("clicks", F.lit(0))
+    return rates.apply(events).withColumn("chance", -F.expm1(-expected)).drop("rate")

@@ -48,7 +48,8 @@ def shared_totals(
         a, b = np.nonzero(np.triu(shared))
         found = [members[a], members[b], shared[a, b].astype(np.int64)]
         for name in measures:
-            product = matrix(entries.field(name).to_numpy()).T @ incidence
+            values = entries.field(name).to_numpy()
+            product = matrix(values).T @ incidence if values.any() else np.zeros_like(shared)
             found += [product[a, b], product[b, a]]
         yield pa.record_batch(found, names=schema.names)
 

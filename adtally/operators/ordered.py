@@ -89,65 +89,62 @@ def over_ordered_groups(
     The rows are shuffled once but scanned several times, so pass a stored table or a cheap view of one.
     Without ``keys`` the whole table is one group.
     """
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    positioned = rows.withColumn("_group", F.xxhash64(*keys) if keys else F.lit(0))
+    positioned = positioned.withColumn("_position", F.struct("_group", *order))
+    big_groups, cuts = _choose_cuts(positioned)
+    if not cuts:
         groups = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
             {name: part.combine(part.within_slice(groups), F.lit(None)) for name, part in measures.items()}
         )
 
-    is_cut, number = slice_number
+    sliced = _number_slices(positioned.withColumn("_is_cut", F.col("_group").isin(big_groups)), cuts)
     slice_keys = [*keys, "_slice"]
     slices = Window.partitionBy(*keys).orderBy("_slice")
+    carriers = {f"_carried_{name}": part for name, part in measures.items()}
     carried = (
-        rows.where(is_cut)
-        .groupBy(*keys, number.alias("_slice"))
-        .agg(*[part.slice_summary(F.struct(*order)).alias(name) for name, part in measures.items()])
-        .select(
-            *slice_keys,
-            *[part.across_slices(F.col(name), slices).alias(f"_carried_{name}") for name, part in measures.items()],
-        )
+        sliced.where("_is_cut")
+        .groupBy(*slice_keys)
+        .agg(*[part.slice_summary(F.col("_position")).alias(name) for name, part in carriers.items()])
+        .withColumns({name: part.across_slices(F.col(name), slices) for name, part in carriers.items()})
     )
     one_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-    local = rows.withColumn("_slice", F.when(is_cut, number).otherwise(0)).withColumns(
-        {name: part.within_slice(one_slice) for name, part in measures.items()}
-    )
+    local = sliced.withColumns({name: part.within_slice(one_slice) for name, part in measures.items()})
     # Each cut adds one slice and each cut group one more, so this is under 2 * MAX_CUTS rows.
-    return attach(local, F.broadcast(carried), slice_keys, "left").select(
-        *rows.columns,
-        *[part.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, part in measures.items()],
+    return (
+        attach(local, F.broadcast(carried), slice_keys, "left")
+        .withColumns({name: part.combine(F.col(name), F.col(f"_carried_{name}")) for name, part in measures.items()})
+        .select(*rows.columns, *measures)
     )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
-    """Whether a row's group is cut, and the slice that it falls in; ``None`` if no group needs cutting."""
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _choose_cuts(positioned: DataFrame) -> tuple[list[int], list[str]]:
+    """The groups that would fill half a task or more, and positions within them, in order and as JSON."""
+    tasks = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_TASK * tasks, MAX_CUTS // 2)
-    positions = rows.select(group.alias("group"), position.alias("position"))
     sample = (
-        positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-        .select("group", F.to_json("position", _EXACT_TIMES).alias("position"))
+        positioned.select("_group", "_position")
+        .sample(min(1.0, wanted / max(positioned.count(), 1)), seed=0)
+        .orderBy("_position")
+        .limit(MAX_CUTS)
+        .select("_group", F.to_json("_position", _EXACT_TIMES))
         .collect()
-    )[:MAX_CUTS]
-    sampled_rows = Counter(row.group for row in sample)
-    big_groups = {group_hash for group_hash, count in sampled_rows.items() if count >= SLICES_PER_TASK / 2}
-    if not big_groups:
-        return None
-
-    chosen = [row.position for row in sample if row.group in big_groups]
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type, _EXACT_TIMES))
-    return group.isin(sorted(big_groups)), _cuts_passed(cuts, len(chosen), position)
-
-
-def _cuts_passed(cuts: Column, cut_count: int, position: Column) -> Column:
-    """Binary search: how many of the sorted ``cuts`` lie at or before ``position``."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
     )
+    sampled_rows = Counter(group for group, _ in sample)
+    big_groups = {group for group, count in sampled_rows.items() if count >= SLICES_PER_TASK / 2}
+    return sorted(big_groups), [position for group, position in sample if group in big_groups]
+
+
+def _number_slices(positioned: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: for a row of a cut group, how many cuts lie at or before it; otherwise 0.
+
+    This is a binary search with one projection per step, so it stays in generated code.
+    """
+    cut_type = ArrayType(positioned.schema["_position"].dataType)
+    sliced = positioned.withColumn("_slice", F.lit(0))
+    for step in reversed(range(len(cuts).bit_length())):
+        stride = 2**step
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _EXACT_TIMES)
+        is_past = F.col("_is_cut") & (F.get(pivots, F.col("_slice")) <= F.col("_position"))
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(is_past, 1).otherwise(0))
+    return sliced

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from adtally.functions.times import utc_date
 from adtally.operators.enrich import enrich
 from adtally.plans.refresh import RAW_EVENTS
-from adtally.schemas import EVENT_COLUMNS
+from adtally.schemas import EVENT_COLUMNS, RAW_EVENT
 from adtally.sources.warehouse import Snapshot, Warehouse
 
 
@@ -19,10 +19,13 @@ def append_raw(warehouse: Warehouse, events: DataFrame) -> Snapshot:
 def compact_raw(warehouse: Warehouse) -> Snapshot:
     """Keep one of each set of identical rows, and lay the table out by event date.
 
-    Different versions of an event all stay. The ratios follow from the event columns, so they are
-    computed again rather than shuffled.
+    Different versions of an event all stay. Only the dates that gained rows since the last compaction
+    are rewritten. The ratios follow from the event columns, so they are computed again, not shuffled.
     """
     transaction = warehouse.begin()
-    distinct = transaction.base.read(RAW_EVENTS).select(*EVENT_COLUMNS).distinct()
-    transaction.replace(RAW_EVENTS, enrich(distinct), by_date=utc_date("ts"))
+    before, event_date = transaction.base, utc_date("ts")
+    appended = before.scan(before.undated_folders(RAW_EVENTS), RAW_EVENT)
+    touched = {None, *(day for (day,) in appended.select(event_date).distinct().collect())}
+    distinct = before.read(RAW_EVENTS, dates=touched).select(*EVENT_COLUMNS).distinct()
+    transaction.replace_dates(RAW_EVENTS, enrich(distinct), event_date, touched)
     return transaction.commit()

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.metrics import all_present
 from adtally.functions.totals import sum_each
-from adtally.operators.summaries import CAMPAIGN, SUMMARIES
+from adtally.operators.summaries import CAMPAIGN, SUMMARIES, Summary
 from adtally.plans.refresh import RAW_EVENTS
-from adtally.schemas import TIME
+from adtally.schemas import BIGINT, TEXT, TIME
 from adtally.sources.warehouse import Snapshot
 
 _CLICK_COLUMNS = {RAW_EVENTS: "clicks"} | {summary.table: summary.counters["clicks"] for summary in SUMMARIES}
@@ -45,3 +46,24 @@ def campaign_control_totals(snapshot: Snapshot) -> DataFrame:
     )
     counters = snapshot.read(CAMPAIGN.table).select("campaign_id", *CAMPAIGN.additive)
     return raw.join(counters, "campaign_id", "left")
+
+
+def counter_mismatches(snapshot: Snapshot) -> DataFrame:
+    """Each stored counter that differs from a recount of the raw table, and by how much.
+
+    Refreshes and backfills keep this empty. Opening balances show up in it, and so do repeated rows that
+    were counted before a compaction removed them. It reads the whole raw table.
+    """
+
+    def differences(summary: Summary) -> DataFrame:
+        stored = snapshot.read(summary.table).select(summary.key, *summary.additive)
+        recount = snapshot.read(RAW_EVENTS).where(all_present(summary.key))
+        recount = recount.select(summary.key, *[-F.col(source).cast(BIGINT) for source in summary.counters])
+        return (
+            stored.union(recount)
+            .groupBy(F.lit(summary.table).alias("table_name"), F.col(summary.key).cast(TEXT).alias("summary_key"))
+            .agg(*sum_each(*summary.additive))
+            .unpivot(["table_name", "summary_key"], summary.additive, "counter", "surplus")
+        )
+
+    return reduce(DataFrame.union, map(differences, SUMMARIES)).where(F.col("surplus") != 0)

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ class Warehouse:
         self.files = Files(spark, self.root)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
@@ -103,7 +103,7 @@ class Snapshot:
         return [folder for folder in self.folders(table) if _date_of(folder) is None]
 
     def read(
-        self, table: str, if_missing: StructType | None = None, dates: Collection[date] | None = None
+        self, table: str, if_missing: StructType | None = None, dates: Collection[date | None] | None = None
     ) -> DataFrame:
         """Read a table; one that was never written reads as empty if ``if_missing`` gives its schema.
 
@@ -156,8 +156,8 @@ class Transaction:
         folders = self._write(table, rows) if by_date is None else self._write_by_date(table, rows, by_date)
         self._tables[table] = StoredTable(rows.schema, folders)
 
-    def replace_dates(self, table: str, rows: DataFrame, by_date: Column, dates: Collection[date]) -> None:
-        """Swap the given dates of a table laid out by date. One that gets no rows is dropped."""
+    def replace_dates(self, table: str, rows: DataFrame, by_date: Column, dates: Collection[date | None]) -> None:
+        """Swap the folders of the given dates, ``None`` for the undated. A date without rows is dropped."""
         self._check_columns(table, rows.schema)
         replaced = set(dates)
         written = self._write_by_date(table, rows, by_date)

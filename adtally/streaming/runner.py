@@ -38,6 +38,8 @@ def run_stream(
             raise RuntimeError(f"{table} was reset while its stream ran; start the stream again")
         if number <= position["last_batch"]:
             return
+        # Lets a small cached batch shrink to few partitions. The batch's session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         stage(transaction, batch)
         transaction.progress[table] = {**position, "last_batch": number}
         transaction.commit()

@@ -68,6 +68,12 @@ def test_a_query_never_overwrites_its_output(run):
         run("query hourly_stats --data {data} --output {out}")
 
 
+def test_rows_can_be_appended_in_another_format(spark, run, tmp_path):
+    for _ in range(2):
+        run("query high_water_mark --data {data} --append --output-format json --output-option path={out}")
+    assert spark.read.json(str(tmp_path / "out")).count() == 2
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = [line.split(maxsplit=1) for line in run("list").splitlines()]
     assert [name for name, _ in lines] == list(all_queries())

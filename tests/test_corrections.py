@@ -44,3 +44,12 @@ def test_compaction_keeps_each_version_once_and_the_table_still_takes_appends(sp
 
     assert raw_log.append_raw(warehouse, frame(spark, versions)).read(RAW_EVENTS).count() == 2 * len(versions)
     assert_rows(raw_log.compact_raw(warehouse).read(RAW_EVENTS), compacted.read(RAW_EVENTS))
+
+
+def test_compaction_rewrites_only_the_dates_that_gained_rows(spark, warehouse):
+    raw_log.append_raw(warehouse, frame(spark, [on_day("a", 1), on_day("b", 2)]))
+    first_day, second_day = raw_log.compact_raw(warehouse).folders(RAW_EVENTS)
+    raw_log.append_raw(warehouse, frame(spark, [on_day("b", 2)]))
+    again = raw_log.compact_raw(warehouse)
+    assert again.read(RAW_EVENTS).count() == 2
+    assert first_day in again.folders(RAW_EVENTS) and second_day not in again.folders(RAW_EVENTS)

@@ -59,9 +59,6 @@ def test_calendar_ignores_the_session_zone(spark):
     ts = times.instant(SKIPPED_IN_NEW_YORK)
     two, three = datetime(2023, 3, 12, 2), datetime(2023, 3, 12, 3)
     expected = [
-        (times.floor_hour(ts), two),
-        (times.ceil_hour(times.instant(two)), two),
-        (times.ceil_hour(times.instant(two + TICK)), three),
         (times.iso_weekday(ts), 7),
         (times.week_start(ts), date(2023, 3, 6)),
         (times.seconds_between(ts, times.instant(three + TICK)), 1800.000001),

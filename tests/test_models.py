@@ -64,6 +64,14 @@ def test_unseen_and_null_levels_get_the_overall_rate(spark):
     assert_rows(model.apply(adverts).select("job_id", "rate"), [(1, 0.03), (2, 0.07), (3, 0.05), (None, 0.05)])
 
 
+def test_a_saved_model_scores_alike_without_seeing_the_outcome(spark, odd_folder, tmp_path):
+    events = read_tracking(spark, odd_folder)
+    model = rates.ApplicationModel.fit(events)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = rates.ApplicationModel.load(spark, str(tmp_path / "model"))
+    assert_rows(loaded.apply(events.drop("apply_count")), model.apply(events).drop("apply_count"))
+
+
 def fitted_row_by_row(events):
     usable = events.dropna(subset=["publisher_id", "campaign_id"]).query("clicks > 0 and apply_count >= 0")
     rows = usable.to_dict("records")

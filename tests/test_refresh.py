@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from adtally.operators.summaries import CAMPAIGN, SUMMARIES
-from adtally.plans import drills
+from adtally.plans import drills, raw_log
 from adtally.plans.refresh import RAW_EVENTS, SET_ASIDE, backfill, refresh, reset
-from adtally.plans.status import output_figures
+from adtally.plans.status import counter_mismatches, output_figures
 from adtally.schemas import RAW_EVENT
 from adtally.sources.cursor import load_cursor
 from adtally.sources.readers import Source
@@ -91,6 +91,14 @@ def test_groups_without_a_key_are_set_aside(spark, warehouse):
     assert stored.read(RAW_EVENTS).count() == 3
 
 
+def test_a_recount_finds_raw_rows_that_the_summaries_lack(spark, warehouse):
+    in_step = refresh(warehouse, frame(spark, [*FIRST_RUN, {"event_id": "bare", "clicks": 3}])).snapshot
+    assert counter_mismatches(in_step).isEmpty()
+    uncounted = frame(spark, [{"event_id": "uncounted", "industry": "Mining", "hour": 3, "clicks": 7}])
+    expected = [("industry_summary", "Mining", "clicks", -7), ("hourly_stats", "3", "clicks", -7)]
+    assert_rows(counter_mismatches(raw_log.append_raw(warehouse, uncounted)), expected)
+
+
 def test_a_reset_leaves_typed_empty_tables_and_no_cursor(spark, warehouse):
     loaded = refresh(warehouse, frame(spark, FIRST_RUN)).snapshot
     emptied = reset(warehouse)
