@@ -1,5 +1,7 @@
 """The audits over the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.audits import counters, dimensions, source
@@ -55,7 +57,7 @@ def publisher_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.publisher_versions(read_tracking(spark, data_dir))
 
 
-def idle_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_jobs(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """The present jobs whose adverts were never shown, or not in the last two weeks."""
     jobs = read_table(spark, data_dir, "job_postings")
-    return dimensions.unshown_jobs(jobs, read_tracking(spark, data_dir), PERIOD_END)
+    return dimensions.unshown_jobs(jobs, read_tracking(spark, data_dir), as_of)

@@ -1,5 +1,6 @@
 """Run the jobs and queries from a shell or from any scheduler. A failure ends with a non-zero status."""
 
+import inspect
 import json
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -93,10 +94,11 @@ def build_parser() -> ArgumentParser:
         return command
 
     events = partial(_input_flags, _EVENTS)
-    add("refresh", _refresh, _warehouse_flags, events, about=refresh.refresh)
+    add("refresh", _refresh, _warehouse_flags, events, _takeover_flags, about=refresh.refresh)
     backfill = add("backfill", _backfill, _warehouse_flags, events, about=refresh.backfill)
     backfill.add_argument("--since", type=parse_utc, help="look only at events after this ISO-8601 time")
-    add("refresh-database", _refresh_database, _database_flags, events, about=relational.refresh_database)
+    database_flags = [_database_flags, events, _takeover_flags]
+    add("refresh-database", _refresh_database, *database_flags, about=relational.refresh_database)
     add("reset-database", _reset_database, _database_flags, about=relational.reset_database)
     opening = add("import-summary", _import_summary, _warehouse_flags, events, about=upserts.import_summary)
     opening.add_argument("table", choices=_SUMMARIES)
@@ -124,6 +126,7 @@ def build_parser() -> ArgumentParser:
     query = add("query", _query, _output_flags)
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the input tables, as NAME.parquet")
+    query.add_argument("--as-of", type=parse_utc, help="end of the period, for reports and models that have one")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -137,6 +140,10 @@ def _database_flags(command: ArgumentParser) -> None:
     command.add_argument("--properties", type=Path, help="JSON file with user, password and other settings")
 
 
+def _takeover_flags(command: ArgumentParser) -> None:
+    command.add_argument("--start-after", type=parse_utc, help="ISO-8601 cursor to use until one is saved")
+
+
 def _input_flags(inputs: Inputs, command: ArgumentParser) -> None:
     for name in inputs:
         command.add_argument(f"--{name}", required=name != "source", help="a path, or WAREHOUSE#TABLE")
@@ -172,13 +179,20 @@ def _source(args: Namespace, name: str = "source") -> Source:
     return Source(args.source, args.format, dict(args.option), args.date_column)
 
 
-def _locate(spark: SparkSession, args: Namespace, name: str = "source") -> Source | DataFrame:
+def _locate(
+    spark: SparkSession, args: Namespace, name: str = "source", schema: StructType = schemas.EVENT
+) -> Source | DataFrame:
     folder, mark, table = (getattr(args, name) or "").rpartition("#")
-    return catalog.stored_table(Warehouse(spark, folder), table) if mark else _source(args, name)
+    if mark:
+        return catalog.stored_table(Warehouse(spark, folder), table)
+    source = _source(args, name)
+    if missing := source.missing_columns(spark, schema):
+        sys.exit(f"adtally: --{name} lacks the columns {', '.join(missing)}")
+    return source
 
 
 def _read(spark: SparkSession, args: Namespace, name: str, schema: StructType) -> DataFrame:
-    found = _locate(spark, args, name)
+    found = _locate(spark, args, name, schema)
     return found.read(spark, schema) if isinstance(found, Source) else conform(found, schema)
 
 
@@ -203,7 +217,7 @@ def _run_streaming_job(job: Callable, inputs: Inputs, spark: SparkSession, args:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> refresh.RunResult:
-    return refresh.refresh(Warehouse(spark, args.warehouse), _locate(spark, args))
+    return refresh.refresh(Warehouse(spark, args.warehouse), _locate(spark, args), args.start_after)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> refresh.RunResult:
@@ -211,7 +225,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> refresh.RunResult:
 
 
 def _refresh_database(spark: SparkSession, args: Namespace) -> bool:
-    return relational.refresh_database(_database(spark, args), _locate(spark, args))
+    return relational.refresh_database(_database(spark, args), _locate(spark, args), args.start_after)
 
 
 def _reset_database(spark: SparkSession, args: Namespace) -> None:
@@ -250,7 +264,12 @@ def _scan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
-    return catalog.all_queries()[args.name](spark, args.data)
+    query = catalog.all_queries()[args.name]
+    if args.as_of is None:
+        return query(spark, args.data)
+    if "as_of" not in inspect.signature(query).parameters:
+        sys.exit(f"adtally: {args.name} does not take --as-of")
+    return query(spark, args.data, as_of=args.as_of)
 
 
 def _report(outcome: Any, args: Namespace) -> None:

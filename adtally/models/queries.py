@@ -1,37 +1,39 @@
 """The models over the tables of a data folder. Predictions are made for a period that was held out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import has_plausible_clicks
 from adtally.functions.times import instant
 from adtally.models import budget, effects, forecast, rates, recommendations, segments, traffic
-from adtally.period import LAST_FORTNIGHT, LAST_WEEK
+from adtally.period import FORTNIGHT, PERIOD_END, WEEK
 from adtally.sources.readers import read_table, read_tracking
 
 
-def click_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_rate_model(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """The predicted click-through rate of each advert of the last two weeks, learned from earlier ones."""
-    training, later = _hold_out(read_tracking(spark, data_dir))
+    training, later = _hold_out(read_tracking(spark, data_dir), as_of - FORTNIGHT)
     scored = rates.predict_click_rates(rates.fit_click_rates(training), later.where(has_plausible_clicks()))
     return scored.select("event_id", "impressions", "clicks", "predicted_ctr")
 
 
-def application_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_model(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """The chance that each clicked event of the last two weeks brings an application, and whether it did."""
-    training, later = _hold_out(read_tracking(spark, data_dir))
+    training, later = _hold_out(read_tracking(spark, data_dir), as_of - FORTNIGHT)
     scored = rates.ApplicationModel.fit(training).apply(later.where(rates.has_known_outcome()))
     return scored.select("event_id", (F.col("apply_count") > 0).alias("applied"), "probability")
 
 
-def hourly_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_click_forecast(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Each publisher's forecast and actual clicks for every hour of the last week."""
-    return forecast.forecast_week(read_tracking(spark, data_dir), LAST_WEEK)
+    return forecast.forecast_week(read_tracking(spark, data_dir), as_of - WEEK)
 
 
-def publisher_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Five publishers for each campaign to try, as they would have been suggested two weeks ago."""
-    training, _ = _hold_out(read_tracking(spark, data_dir))
+    training, _ = _hold_out(read_tracking(spark, data_dir), as_of - FORTNIGHT)
     return recommendations.recommend_publishers(training)
 
 
@@ -56,7 +58,7 @@ def suspicious_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.score_traffic(read_tracking(spark, data_dir))
 
 
-def _hold_out(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events before the last two weeks, and those since. Events without a time are in neither."""
-    is_earlier = F.col("ts") < instant(LAST_FORTNIGHT)
+def _hold_out(events: DataFrame, start: datetime) -> tuple[DataFrame, DataFrame]:
+    """The events before ``start``, and those since. Events without a time are in neither."""
+    is_earlier = F.col("ts") < instant(start)
     return events.where(is_earlier), events.where(~is_earlier)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import finite
+from adtally.functions.times import utc_date
 from adtally.functions.totals import or_zero
 from adtally.session import materialize
 
@@ -11,7 +12,7 @@ from adtally.session import materialize
 _NORMAL_IQR = 1.349
 # Signals are logarithms, so no publisher is taken to vary by less than about 15%.
 _MIN_SPREAD = 0.15
-# A publisher's own norm and the typical one weigh equally at this many events.
+# What a publisher or one of its days shows is given half its weight at this many events.
 _PRIOR_EVENTS = 10
 
 
@@ -20,26 +21,33 @@ def score_traffic(events: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     A publisher's norm is the median and spread of three log ratios, which the invalid traffic itself
     hardly moves. The score is the distance from that norm in standard deviations, counting only
-    directions that someone could profit from. Impossible counts are always suspicious. Refunds and
-    missing values are no evidence.
+    directions that someone could profit from. Such traffic comes in bursts, so a click rate that is high
+    for the publisher's whole day counts too. Impossible counts are always suspicious. Refunds and missing
+    values are no evidence.
     """
     signals = _signals()
-    measured = events.withColumns(signals)
+    measured = events.withColumns({**signals, "day": utc_date("ts")})
     norms = materialize(measured.groupBy("publisher_id").agg(*[part for name in signals for part in _norm(name)]))
+    days = materialize(
+        measured.groupBy("publisher_id", "day").agg(
+            F.avg("click_rate").alias("day_click_rate"), F.count("click_rate").alias("day_events")
+        )
+    )
     statistics = [f"{name}_{statistic}" for name in signals for statistic in ("centre", "spread")]
     typical = norms.agg(*[F.percentile_approx(name, 0.5).alias(name) for name in statistics]).first()
 
-    def deviation(signal: str) -> Column:
-        trust = or_zero(f"{signal}_events") / (or_zero(f"{signal}_events") + _PRIOR_EVENTS)
+    def deviation(signal: str, value: str | None = None) -> Column:
+        trust = _trust(f"{signal}_events")
         centre, spread = (
             trust * or_zero(name) + (1 - trust) * (typical[name] or 0.0)
             for name in (f"{signal}_centre", f"{signal}_spread")
         )
-        return (F.col(signal) - centre) / F.greatest(spread, F.lit(_MIN_SPREAD))
+        return (F.col(value or signal) - centre) / F.greatest(spread, F.lit(_MIN_SPREAD))
 
     impressions, clicks, applies = map(_amount, ("impressions", "clicks", "apply_count"))
     evidence = {
         "too_many_clicks": deviation("click_rate"),
+        "click_burst": deviation("click_rate", "day_click_rate") * _trust("day_events"),
         "too_few_applications": -deviation("apply_rate"),
         "too_many_applications": deviation("apply_rate"),
         "overpriced_clicks": deviation("click_price"),
@@ -49,6 +57,7 @@ def score_traffic(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     is_suspicious = F.col("score") >= threshold
     return (
         measured.join(norms, "publisher_id", "left")
+        .join(days, ["publisher_id", "day"], "left")
         .withColumns({name: F.greatest(size, F.lit(0.0)) for name, size in evidence.items()})
         .withColumn("score", F.sqrt(sum(F.col(name) * F.col(name) for name in evidence)))
         .select(
@@ -62,6 +71,10 @@ def score_traffic(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def _trust(event_count: str) -> Column:
+    return or_zero(event_count) / (or_zero(event_count) + _PRIOR_EVENTS)
+
+
 def _amount(name: str) -> Column:
     value = finite(F.col(name).cast("double"))
     return F.when(value >= 0, value)

@@ -1,7 +1,10 @@
-"""The reporting period of the ready-made queries, in UTC. The jobs behind them take any dates."""
+"""The default reporting period of the ready-made queries, in UTC. The code behind them takes any dates."""
 
 from datetime import datetime, timedelta
 
+WEEK = timedelta(weeks=1)
+FORTNIGHT = timedelta(weeks=2)
+
 PERIOD_END = datetime(2024, 2, 26)
-LAST_WEEK = PERIOD_END - timedelta(weeks=1)
-LAST_FORTNIGHT = PERIOD_END - timedelta(weeks=2)
+LAST_WEEK = PERIOD_END - WEEK
+LAST_FORTNIGHT = PERIOD_END - FORTNIGHT

@@ -1,7 +1,8 @@
 """Keep stored totals right when events are rewritten, from the changed events alone.
 
 Both corrections take ``counted``, the versions that the stored totals hold, and a log of ``writes`` that
-are newer than those. An event's old version is taken back and its standing write is added.
+are newer than those. An event's old version is taken back and its standing write is added. Where
+logs overlap or arrive out of order, pass each through ``ingest.effective_writes`` first.
 """
 
 from collections.abc import Sequence

@@ -35,14 +35,15 @@ class RunResult:
         return cursor_of(self.snapshot.progress)
 
 
-def refresh(warehouse: Warehouse, source: Source | DataFrame) -> RunResult:
+def refresh(warehouse: Warehouse, source: Source | DataFrame, start_after: datetime | None = None) -> RunResult:
     """Load the events whose ``ts`` is after the saved cursor; on the first run, all events.
 
     The outputs and the new cursor are published together, so after a failure just run it again. With
     nothing new, nothing is written. An event that arrives behind the cursor is left for ``backfill``.
+    ``start_after`` stands in for the cursor until one is saved, to take over from another system.
     """
     transaction = warehouse.begin()
-    batch = pending_events(warehouse.spark, source, cursor_of(transaction.base.progress))
+    batch = pending_events(warehouse.spark, source, cursor_of(transaction.base.progress) or start_after)
     if batch.isEmpty():
         return RunResult(0, transaction.base)
     return RunResult(stage_batch(transaction, batch), transaction.commit())
@@ -59,8 +60,8 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
     """Recover the events that the cursor has passed but the raw table lacks, those without a time too.
 
     They add to the counters. Stored averages describe a newer batch and stay, and so does the cursor.
-    ``since`` confines the search of both tables to events after that time. Use it only if no rewrite
-    moves an event's ``ts`` across it, or that event is taken again.
+    ``since`` confines the search of both tables to events after that time; after taking over from another
+    system it must be at least ``start_after``. An event whose ``ts`` a rewrite moved across it counts again.
     """
     transaction = warehouse.begin()
     cursor = cursor_of(transaction.base.progress)
@@ -68,9 +69,8 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
         return RunResult(0, transaction.base)
 
     ts = F.col("ts")
-    in_reach = F.lit(True) if since is None else ts.isNull() | (ts > instant(since))
-    passed = pending_events(warehouse.spark, source, None).where(in_reach & (ts.isNull() | (ts <= instant(cursor))))
-    loaded = transaction.base.read(RAW_EVENTS).where(in_reach).select("event_id")
+    passed = pending_events(warehouse.spark, source, since).where(ts.isNull() | (ts <= instant(cursor)))
+    loaded = newer_than(transaction.base.read(RAW_EVENTS), since).select("event_id")
     recovered = stage_batch(transaction, passed.join(loaded, "event_id", "anti"), update_averages=False)
     return RunResult(recovered, transaction.commit() if recovered else transaction.base)
 

@@ -1,5 +1,7 @@
 """The reports over the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.period import PERIOD_END
@@ -8,9 +10,9 @@ from adtally.sources.readers import read_table, read_tracking
 from adtally.sources.warehouse import Warehouse
 
 
-def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_overview(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Volumes, spend and pooled efficiency for the last day, week, four weeks and all time."""
-    return overview.period_kpis(read_tracking(spark, data_dir), PERIOD_END)
+    return overview.period_kpis(read_tracking(spark, data_dir), as_of)
 
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from adtally.schemas import EVENT, INPUT_TABLES, TIME, declare
 from adtally.sources.files import Files
 
 _TEXT_FORMATS = ("csv", "json")
+# Fail on a bad record or a header that differs from the schema, and take times without an offset as UTC.
+_STRICT_TEXT = {"mode": "FAILFAST", "enforceSchema": "false", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,15 @@ class Source:
         rows = reader.schema(self._file_schema(schema) or schema).load(path) if path else reader.load()
         return conform(rows, schema)
 
+    def missing_columns(self, spark: SparkSession, schema: StructType) -> list[str]:
+        """The declared columns that Parquet files lack, and that would therefore be read as null."""
+        if self.format != "parquet":
+            return []
+        found = {name.lower() for name in spark.read.options(**self.options).load(self.path, self.format).columns}
+        return [name for name in schema.names if name not in found]
+
     def _reader_options(self) -> dict[str, str]:
-        defaults = {"mode": "FAILFAST", "timeZone": "UTC"} if self.format in _TEXT_FORMATS else {}
-        return {**defaults, **self.options}
+        return {**(_STRICT_TEXT if self.format in _TEXT_FORMATS else {}), **self.options}
 
     def _file_schema(self, schema: StructType) -> StructType | None:
         """The schema to read with, or ``None`` where the source brings its own."""

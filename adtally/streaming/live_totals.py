@@ -43,6 +43,7 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
 
 def _stage_reports(publishers: DataFrame, jobs: DataFrame, transaction: Transaction, reports: DataFrame) -> None:
     # A repeat is an exact copy, so only ids from the batch's own span of event time need to be read.
+    # They are stored in order of time, which lets the scan skip the rest.
     identity = reports.select("event_id", "ts")
     in_span = F.col("ts").isNull() | within("ts", *identity.agg(F.min("ts"), F.max("ts")).first())
     counted = transaction.base.read(COUNTED_REPORTS, identity.schema).where(in_span)
@@ -54,7 +55,7 @@ def _stage_reports(publishers: DataFrame, jobs: DataFrame, transaction: Transact
         totals = accumulate(stored, described.select(*_REPORT_TOTAL.names), _REPORT_KEYS)
         steps = [
             lambda: transaction.replace(REPORT_TOTALS, totals),
-            lambda: transaction.append(COUNTED_REPORTS, fresh.select(*identity.columns)),
+            lambda: transaction.append(COUNTED_REPORTS, fresh.select(*identity.columns).sortWithinPartitions("ts")),
         ]
         run_concurrently(reports.sparkSession, steps)
 

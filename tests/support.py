@@ -94,12 +94,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The result has the columns, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         expected = database.sql(sql).to_arrow_table()
+    assert may_be_empty or expected.num_rows > 0
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))

@@ -79,6 +79,20 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert [name for name, _ in lines] == list(all_queries())
 
 
-def test_a_missing_source_is_a_usage_error(run):
-    with pytest.raises(SystemExit, match="--source"):
-        run("refresh --warehouse {warehouse}")
+def test_a_report_can_be_run_for_another_date(spark, run, tmp_path):
+    run("query kpi_overview --data {data} --as-of 1990-01-01 --output {out}")
+    periods = spark.read.parquet(str(tmp_path / "out")).where("event_count > 0").collect()
+    assert [row.period_name for row in periods] == ["all"]
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("refresh --warehouse {warehouse}", "give --source"),
+        ("refresh --warehouse {warehouse} --source @ad_reports", "lacks the columns publisher_name"),
+        ("query daily_stats --data {data} --as-of 2024-01-01", "does not take --as-of"),
+    ],
+)
+def test_usage_errors(run, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(line)

@@ -247,6 +247,14 @@ def test_invalid_traffic_stands_out_against_its_own_publishers_norm(spark):
     assert_rows(scores.where("suspicious").select("event_id", "reason"), [(row["event_id"],) * 2 for row in invalid])
 
 
+def test_a_raised_click_rate_is_suspicious_when_it_lasts_all_day(spark):
+    usual = [event("usual", clicks=clicks) for clicks in range(40, 61)] * 20
+    # A made-up burst, and one event just like its events on an ordinary day.
+    raised = {"clicks": 90, "apply_count": 9, "cost": 180.0}
+    rows = [*usual, event("lone", **raised), *[event("burst", ts=LAST_WEEK, **raised)] * 40]
+    assert_rows(traffic.score_traffic(frame(spark, rows)).where("suspicious").select("event_id"), [("burst",)] * 40)
+
+
 def test_every_event_gets_a_finite_score_and_few_are_flagged(spark, odd_folder):
     for folder, most_flagged in ((data_folder("sf0.01"), 0.05), (odd_folder, 0.2)):
         scores = as_pandas(queries.suspicious_traffic_scores(spark, folder))

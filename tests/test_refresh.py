@@ -83,6 +83,11 @@ def test_events_that_arrive_during_a_run_are_left_whole_for_the_next(spark, ware
     assert_worked_example(warehouse)
 
 
+def test_a_cursor_from_another_system_holds_until_one_is_saved(spark, warehouse):
+    taken_over = datetime(2024, 1, 1, 9, 30)
+    assert [refresh(warehouse, frame(spark, FIRST_RUN), taken_over).event_count for _ in range(2)] == [1, 0]
+
+
 def test_groups_without_a_key_are_set_aside(spark, warehouse):
     rows = [event("a"), event("b", campaign_id=None, hour=None), event("c", hour=None)]
     stored = refresh(warehouse, frame(spark, rows)).snapshot
