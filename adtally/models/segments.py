@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, finite, ratio
-from adtally.functions.totals import traffic_totals
+from adtally.functions.totals import or_zero, traffic_totals
 from adtally.session import materialize
 
 FEATURES = ("ctr", "apply_rate", "cpc")
@@ -35,7 +35,7 @@ def segment_campaigns(events: DataFrame, segments: int = 5, min_clicks: int = 10
         *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
     ).first()
     scaled = [
-        (F.col(name) - mean) / deviation
+        or_zero(finite(ratio(F.col(name) - mean, F.lit(deviation))))
         for name, (mean, deviation, varies) in zip(FEATURES, moments, strict=True)
         if varies
     ]

@@ -19,6 +19,11 @@ def batch_extent(events: DataFrame) -> DataFrame:
     return events.agg(F.count("*").alias("event_count"), F.max("ts").alias("last_ts"))
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[datetime | None, datetime | None]:
+    """The least and the greatest time in a column, to narrow the scan of a table that the rows will meet."""
+    return tuple(rows.agg(F.min(column), F.max(column)).first())
+
+
 def written_by(rows: DataFrame, moment: datetime) -> DataFrame:
     """The rows that the store held at ``moment``."""
     return rows.where(F.col("written_at") <= instant(moment))

@@ -1,32 +1,11 @@
-"""Bring outside data into the declared schema, and find what does not fit it."""
-
-from datetime import datetime
-from functools import reduce
-from operator import or_
+"""Give a table its declared columns and types."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType, VariantType
-
-from adtally.functions.times import within, zoned_to_utc
-from adtally.operators.summaries import SUMMARIES
-from adtally.schemas import EVENT, EVENT_COLUMNS, INT, TEXT, TEXT_WIDTHS, TIME, declare
-
-ACCEPTED = "ok"
+from pyspark.sql.types import DataType, StructType, TimestampType
 
-_UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|[+-]{_CLOCK})\z"
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-# The parser is strict about numbers but turns anything into text, so text keeps its JSON type for now.
-_SENT_AS_TEXT = [field.name for field in EVENT if field.dataType in (TEXT, TIME)]
-_SENT = declare(**{f.name: VariantType() if f.name in _SENT_AS_TEXT else f.dataType for f in EVENT}, seal=TEXT)
-_ENVELOPE = declare(content=ArrayType(_SENT), unparsed=TEXT)
+from adtally.functions.times import zoned_to_utc
+from adtally.schemas import TIME
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,77 +27,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         if found.dataType != field.dataType
     }
     return named.withColumns(conversions) if conversions else named
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add a ``status`` and the 19 event columns to messages with a JSON ``payload``. No payload can fail.
-
-    The status is ``malformed`` (not a JSON object), ``bad_key`` (``event_id`` is not a UUID), ``bad_type``
-    (a field does not fit its column) or ``ok``; only then are the event columns filled. Nothing is
-    coerced: ``"7"`` and ``7.0`` are not integers, and ``7`` is not text. Unknown fields are ignored.
-    """
-    sent = F.col("_sent")
-    texts = {
-        name: F.when(F.schema_of_variant(sent[name]) == "STRING", sent[name].try_cast(TEXT)) for name in _SENT_AS_TEXT
-    }
-    typed = (
-        _parse_whole_payload(messages)
-        .withColumns({name: texts.get(name, sent[name]) for name in EVENT_COLUMNS})
-        .withColumns({"event_id": F.lower("event_id"), "ts": _utc_time(F.col("ts"))})
-    )
-    lost_texts = [F.isnull(name) & sent[name].isNotNull() & ~F.is_variant_null(sent[name]) for name in texts]
-    status = (
-        F.when(sent.isNull(), "malformed")
-        .when(F.isnull("event_id") | ~F.col("event_id").rlike(_UUID), "bad_key")
-        .when(reduce(or_, lost_texts, F.col("_has_misfit")), "bad_type")
-        .otherwise(ACCEPTED)
-    )
-    accepted = F.col("status") == ACCEPTED
-    return typed.withColumn("status", status).select(
-        *messages.columns, "status", *[F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS]
-    )
-
-
-def _parse_whole_payload(messages: DataFrame) -> DataFrame:
-    """Add ``_sent``, null unless the payload is one JSON object, and whether a field failed to convert.
-
-    Spark's parser stops after the first value and ignores whatever follows. So the payload is parsed
-    between two seals that it cannot contain, and is whole only if it comes back alone between them.
-    """
-    seal = F.md5("payload")
-    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"content":['), F.concat_ws(",", marker, "payload", marker), F.lit("]}"))
-    before, sent, after = (F.get("_envelope.content", position) for position in range(3))
-    is_whole = (F.size("_envelope.content") == 3) & (before["seal"] == seal) & (after["seal"] == seal)
-    return messages.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON)).withColumns(
-        {"_sent": F.when(is_whole, sent), "_has_misfit": F.col("_envelope.unparsed").isNotNull()}
-    )
-
-
-def _utc_time(text: Column) -> Column:
-    clock_reading = F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
-    offset = F.when(text.endswith("Z"), "+00:00").otherwise(F.right(text, F.lit(6)))
-    utc = clock_reading - offset.try_cast("interval hour to minute")
-    return F.when(within(utc, datetime.min, datetime.max), utc)
-
-
-def too_wide() -> Column:
-    """Whether any text of an event exceeds its column in the relational raw table."""
-    excess = [F.length(name) - width for name, width in TEXT_WIDTHS.items()]
-    return F.greatest(*excess, F.lit(0)) > 0
-
-
-def load_problems() -> Column:
-    """Every reason for which the reporting tables would refuse an event; empty for a sound one."""
-
-    def problem(applies: Column, column: str, name: str, length: Column) -> Column:
-        found = F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("problem"), length.alias("text_length"))
-        return F.when(applies, found)
-
-    null_keys = [
-        problem(F.col(summary.key).isNull(), summary.key, "null_key", F.lit(None).cast(INT)) for summary in SUMMARIES
-    ]
-    overlong = [
-        problem(F.length(name) > width, name, "too_long", F.length(name)) for name, width in TEXT_WIDTHS.items()
-    ]
-    return F.array_compact(F.array(*null_keys, *overlong))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.conform import ACCEPTED, load_problems, parse_messages
 from adtally.operators.enrich import complete_reports
+from adtally.operators.payloads import ACCEPTED, parse_messages
+from adtally.operators.screening import load_problems
 from adtally.operators.versions import WRITE_ORDER, latest_by_key
 from adtally.schemas import BIGINT, EVENT, EVENT_COLUMNS, EVENT_MESSAGE, TRACKING_WRITE
 from adtally.sources.keyed import KeyedTable

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from adtally.functions.times import utc_date
 from adtally.functions.totals import AMOUNTS, or_zero, total
 from adtally.operators.batches import split_at, written_by
-from adtally.operators.conform import ACCEPTED
 from adtally.operators.joins import attach
+from adtally.operators.payloads import ACCEPTED
 from adtally.operators.summaries import (
     CAMPAIGN,
     HOURLY,

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.times import instant
-from adtally.operators.batches import batch_extent, newer_than
+from adtally.functions.times import instant, within
+from adtally.operators.batches import batch_extent, newer_than, time_span
 from adtally.operators.conform import conform
 from adtally.operators.enrich import enrich
 from adtally.operators.merge import KEEP, merge_keyed
 from adtally.operators.summaries import SUMMARIES, UNKEYED_GROUP, Summary, unkeyed_groups
 from adtally.schemas import EVENT, RAW_EVENT
-from adtally.session import run_concurrently
+from adtally.session import materialize, run_concurrently
 from adtally.sources.cursor import cursor_of, cursor_record
 from adtally.sources.readers import Source
 from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -46,7 +46,8 @@ def refresh(warehouse: Warehouse, source: Source | DataFrame, start_after: datet
     batch = pending_events(warehouse.spark, source, cursor_of(transaction.base.progress) or start_after)
     if batch.isEmpty():
         return RunResult(0, transaction.base)
-    return RunResult(stage_batch(transaction, batch), transaction.commit())
+    event_count = stage_batch(transaction, batch)
+    return RunResult(event_count, transaction.commit())
 
 
 def pending_events(spark: SparkSession, source: Source | DataFrame, cursor: datetime | None) -> DataFrame:
@@ -71,8 +72,13 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
     ts = F.col("ts")
     passed = pending_events(warehouse.spark, source, since).where(ts.isNull() | (ts <= instant(cursor)))
     loaded = newer_than(transaction.base.read(RAW_EVENTS), since).select("event_id")
-    recovered = stage_batch(transaction, passed.join(loaded, "event_id", "anti"), update_averages=False)
-    return RunResult(recovered, transaction.commit() if recovered else transaction.base)
+    # Only ids are compared. Whole rows are then fetched just from the span of time in which some are missing.
+    missing = materialize(passed.select("event_id", "ts").join(loaded, "event_id", "anti"))
+    if missing.isEmpty():
+        return RunResult(0, transaction.base)
+    skipped = passed.where(ts.isNull() | within(ts, *time_span(missing, "ts"))).join(missing, "event_id", "semi")
+    event_count = stage_batch(transaction, skipped, update_averages=False)
+    return RunResult(event_count, transaction.commit())
 
 
 def reset(warehouse: Warehouse) -> Snapshot:

@@ -23,6 +23,9 @@ class Files:
         return self._system.getContentSummary(self._path(folder)).getLength()
 
     def names_in(self, folder: str) -> list[str]:
+        """The folder's entries; none if it does not exist."""
+        if not self.exists(folder):
+            return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:

@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.operators.conform import empty_table
+from adtally.schemas import pick
 from adtally.session import scratch_folder
 from adtally.sources.files import Files
 
 
 class Warehouse:
+    """The tables below ``root``. Read them through a ``snapshot``, and change them with ``begin``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,8 +65,7 @@ class Warehouse:
 
     def writes_until(self, version: int) -> list[str]:
         """The folders written on the way to commits up to ``version``, by failed attempts too."""
-        names = self.files.names_in(self.path("data")) if self.files.exists(self.path("data")) else []
-        found = [re.fullmatch(r"(\d{10})-.+", name) for name in names]
+        found = [re.fullmatch(r"(\d{10})-.+", name) for name in self.files.names_in(self.path("data"))]
         return [f"data/{match[0]}" for match in found if match and int(match[1]) <= version]
 
     def _newest_version(self) -> int:
@@ -74,11 +76,15 @@ class Warehouse:
                 newest, stride = newest + stride, stride * 2
             else:
                 stride //= 2
+        if newest == 0 and any(not name.startswith(f"{1:010d}") for name in self.files.names_in(self.path("commits"))):
+            raise RuntimeError(f"The first commit records of {self.root} are missing; all must be kept")
         return newest
 
 
 @dataclass(frozen=True)
 class StoredTable:
+    """A table's columns, and its folders relative to the warehouse."""
+
     schema: StructType
     folders: tuple[str, ...]
 
@@ -146,10 +152,7 @@ class Transaction:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns the stored copy, which no longer changes with the source."""
-        self._check_columns(table, rows.schema)
-        folders = self._write(table, rows)
-        self._add(table, rows.schema, folders)
-        return self.base.scan(folders, rows.schema)
+        return self._add(table, rows.schema, self._write(table, rows))
 
     def replace(self, table: str, rows: DataFrame, by_date: Column | None = None) -> None:
         """Swap a table's whole content; with ``by_date``, lay it out in a folder for each date."""
@@ -166,16 +169,16 @@ class Transaction:
         untouched = tuple(folder for folder in self._folders(table) if _date_of(folder) not in replaced)
         self._tables[table] = StoredTable(rows.schema, untouched + written)
 
-    def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+    def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> list[DataFrame]:
         """Append each row to the table that ``destination`` names, in a single pass over ``rows``.
 
-        ``columns`` lists the columns of each possible destination.
+        ``columns`` lists the columns of each possible destination. Returns the stored copies, in that order.
         """
         written = self._write("+".join(columns), rows.withColumn("table", destination), "table")
-        for table, names in columns.items():
-            schema = rows.select(*names).schema
-            self._check_columns(table, schema)
-            self._add(table, schema, tuple(folder for folder in written if folder.endswith(f"/table={table}")))
+        return [
+            self._add(table, pick(rows.schema, *names), [one for one in written if one.endswith(f"/table={table}")])
+            for table, names in columns.items()
+        ]
 
     def gather(self, table: str, folders: Sequence[str]) -> None:
         """Rewrite some undated folders of a table as one. Its rows stay the same."""
@@ -202,8 +205,10 @@ class Transaction:
     def _folders(self, table: str) -> tuple[str, ...]:
         return self._tables[table].folders if table in self._tables else ()
 
-    def _add(self, table: str, schema: StructType, folders: tuple[str, ...]) -> None:
-        self._tables[table] = StoredTable(schema, self._folders(table) + folders)
+    def _add(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        self._check_columns(table, schema)
+        self._tables[table] = StoredTable(schema, (*self._folders(table), *folders))
+        return self.base.scan(folders, schema)
 
     def _check_columns(self, table: str, schema: StructType) -> None:
         stored = self._tables.get(table)

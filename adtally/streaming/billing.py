@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import within
 from adtally.functions.totals import or_zero
+from adtally.operators.batches import time_span
 from adtally.schemas import BIGINT, DOUBLE, TEXT, TRACKING_WRITE, declare, pick
-from adtally.session import run_concurrently
 from adtally.sources.warehouse import Transaction, Warehouse
 from adtally.streaming.runner import run_stream
 
@@ -48,22 +48,16 @@ def corrections(warehouse: Warehouse) -> DataFrame:
 
 
 def _stage(transaction: Transaction, batch: DataFrame) -> None:
-    is_write = F.col("write_id").isNotNull()
-    times = [F.when(side, F.col("written_at")) for side in (~is_write, is_write)]
-    originals_span, writes_span = batch.agg(*[F.struct(F.min(time), F.max(time)) for time in times]).first()
+    """New writes meet all originals, and earlier writes meet the new originals, so each pair meets once."""
+    side = F.when(F.col("write_id").isNull(), _ORIGINALS).otherwise(_WRITES)
     old_originals, old_writes = (transaction.base.read(table, _VERSION) for table in (_ORIGINALS, _WRITES))
+    new_originals, new_writes = transaction.route(batch, side, dict.fromkeys((_ORIGINALS, _WRITES), _VERSION.names))
+    originals_span, writes_span = (time_span(rows, "written_at") for rows in (new_originals, new_writes))
 
-    redelivered = old_writes.where(within("written_at", *writes_span))
-    unseen = batch.where(is_write).distinct().join(redelivered, "write_id", "anti")
-    new_originals, new_writes = run_concurrently(
-        batch.sparkSession,
-        [lambda: transaction.append(_ORIGINALS, batch.where(~is_write)), lambda: transaction.append(_WRITES, unseen)],
-    )
-
-    correctable = old_originals.where(within("written_at", *writes_span, before=CORRECTION_PERIOD))
-    waiting = old_writes.where(within("written_at", *originals_span, after=CORRECTION_PERIOD))
-    found = _compare(new_writes, new_originals.union(correctable)).union(_compare(waiting, new_originals))
-    transaction.append(CORRECTIONS, found)
+    unseen = new_writes.distinct().join(old_writes.where(within("written_at", *writes_span)), "write_id", "anti")
+    correctable = new_originals.union(old_originals).where(within("written_at", *writes_span, before=CORRECTION_PERIOD))
+    waiting = old_writes.where(within("written_at", *originals_span, after=CORRECTION_PERIOD)).distinct()
+    transaction.append(CORRECTIONS, _compare(unseen, correctable).union(_compare(waiting, new_originals)))
 
 
 def _compare(writes: DataFrame, originals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.metrics import all_present, click_spend
 from adtally.functions.times import within
 from adtally.functions.totals import AMOUNTS, TRAFFIC, traffic_totals
+from adtally.operators.batches import time_span
 from adtally.operators.enrich import with_job_attributes, with_publisher_attributes
 from adtally.operators.merge import accumulate
 from adtally.operators.versions import LEDGER, WRITE_ORDER, contribution, latest_by_key, settle
@@ -45,7 +46,7 @@ def _stage_reports(publishers: DataFrame, jobs: DataFrame, transaction: Transact
     # A repeat is an exact copy, so only ids from the batch's own span of event time need to be read.
     # They are stored in order of time, which lets the scan skip the rest.
     identity = reports.select("event_id", "ts")
-    in_span = F.col("ts").isNull() | within("ts", *identity.agg(F.min("ts"), F.max("ts")).first())
+    in_span = F.col("ts").isNull() | within("ts", *time_span(identity, "ts"))
     counted = transaction.base.read(COUNTED_REPORTS, identity.schema).where(in_span)
 
     with cached(reports.dropDuplicates(["event_id"]).join(counted, "event_id", "anti")) as fresh:

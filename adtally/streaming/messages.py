@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators.conform import ACCEPTED, parse_messages
+from adtally.operators.payloads import ACCEPTED, parse_messages
 from adtally.operators.versions import latest_by_key
 from adtally.plans.ingest import REJECTED_MESSAGES, REJECTION_COLUMNS
 from adtally.schemas import BIGINT, EVENT, TIME, declare

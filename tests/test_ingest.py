@@ -1,9 +1,10 @@
+import random
 from datetime import datetime
 from itertools import permutations
 
 import pytest
 
-from adtally.operators.conform import parse_messages
+from adtally.operators.payloads import parse_messages
 from adtally.plans import ingest, queries
 from adtally.schemas import AD_REPORT, EVENT_COLUMNS, EVENT_MESSAGE, JOB_POSTING, PUBLISHER, TRACKING_WRITE
 from adtally.sources.readers import read_table, read_tracking
@@ -43,14 +44,34 @@ FIELDS = [
 ]
 
 
+def misread(spark, payloads):
+    """The payloads on which Spark and Python's parser disagree, with the status that Spark gave."""
+    rows = parse_messages(frame(spark, [{"payload": payload} for payload in payloads], EVENT_MESSAGE)).collect()
+    found = {row.payload: (row.status, {name: row[name] for name in EVENT_COLUMNS}) for row in rows}
+    return {payload: found[payload][0] for payload in payloads if found[payload] != read_payload(payload)}
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_payloads_are_read_as_a_strict_parser_would(spark, ansi):
     payloads = [*WHOLE_PAYLOADS, *(f"{{{KEY}, {f}}}" for f in FIELDS), *(f"{{{f}, {KEY}}}" for f in FIELDS)]
-    messages = frame(spark, [{"payload": payload} for payload in payloads], EVENT_MESSAGE)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        rows = parse_messages(messages).collect()
-    found = {row.payload: (row.status, {name: row[name] for name in EVENT_COLUMNS}) for row in rows}
-    assert {payload: found[payload][0] for payload in payloads if found[payload] != read_payload(payload)} == {}
+        assert misread(spark, payloads) == {}
+
+
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_would(spark):
+    chance = random.Random(9)
+    intact = [
+        f'{{"bid": 12, "ts": "2024-02-29T10:20:30.5+01:00", "cost": 1.5e2, "x": [{{"y": null}}], {KEY}}}',
+        f'{{"bid": [1, {{"a": 2}}], "device": {{"a": [1], "a": {{}}}}, "cost": "x", {KEY}, "hour": {{}}}}',
+    ]
+
+    def damaged(text):
+        for _ in range(chance.randint(1, 2)):
+            spot = chance.randrange(len(text) + 1)
+            text = text[:spot] + chance.choice(["", *'{}[]",:\\-+.e09 \t']) + text[spot + chance.randrange(3) :]
+        return text
+
+    assert misread(spark, [damaged(text) for text in intact * 4000]) == {}
 
 
 def test_whole_message_tables_are_read_as_a_strict_parser_would(spark, odd_folder):

@@ -159,6 +159,23 @@ def test_few_or_identical_campaigns_still_get_segments(spark, clicks, segment_co
     assert (len(result), len({row.segment for row in result})) == (len(clicks), segment_count)
 
 
+def test_odd_campaigns_get_one_segment_each(spark, odd_folder):
+    rows = queries.campaign_segments(spark, odd_folder).collect()
+    assert len({row.campaign_id for row in rows} - {None}) == len(rows)
+    assert {row.segment for row in rows} == {0, 1, 2, 3, 4}
+
+
+def test_odd_campaigns_get_only_unused_publishers_in_order(spark, odd_folder):
+    training, _ = split(tracking_frame(odd_folder).dropna(subset=["campaign_id", "publisher_id"]))
+    rows = queries.publisher_recommendations(spark, odd_folder).orderBy("place").collect()
+    for campaign, used in training.groupby("campaign_id").publisher_id:
+        unused = set(training.publisher_id) - set(used)
+        suggested = [row for row in rows if row.campaign_id == campaign]
+        assert [row.place for row in suggested] == list(range(1, min(len(unused), 5) + 1))
+        assert len({row.publisher_id for row in suggested} & unused) == len(suggested)
+        assert suggested == sorted(suggested, key=lambda row: -row.score)
+
+
 def test_recommendations_are_taken_up_more_often_than_popular_publishers(spark):
     training, later = split(tracking_frame(data_folder("sf0.1")).dropna(subset=["campaign_id", "publisher_id"]))
     taken_up = set(zip(later.campaign_id, later.publisher_id, strict=True))

@@ -50,6 +50,12 @@ def test_the_newest_of_many_commits_is_found(warehouse):
     assert [warehouse.begin().commit().version for _ in range(20)] == list(range(1, 21))
 
 
+def test_a_warehouse_without_its_first_commit_is_not_taken_for_empty(warehouse):
+    warehouse.files.publish_text(warehouse.commit_path(5), "{}")
+    with pytest.raises(RuntimeError, match="missing"):
+        warehouse.snapshot()
+
+
 def test_missing_tables_and_other_columns_are_refused(spark, warehouse):
     with pytest.raises(KeyError, match="log"):
         warehouse.read("log")
