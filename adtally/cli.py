@@ -81,54 +81,59 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One command per job. Its help is the job's own docstring."""
     parser = ArgumentParser(prog="adtally", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, handler: Handler, *flags: Callable, about: Callable | None = None) -> ArgumentParser:
         about = about or handler
-        command = commands.add_parser(name, help=_headline(about), description=about.__doc__)
+        command = commands.add_parser(name, help=_headline(about), description=about.__doc__.replace("``", ""))
         command.set_defaults(handler=handler)
         for add_flags in flags:
             add_flags(command)
         return command
 
-    events = partial(_input_flags, _EVENTS)
-    add("refresh", _refresh, _warehouse_flags, events, _takeover_flags, about=refresh.refresh)
-    backfill = add("backfill", _backfill, _warehouse_flags, events, about=refresh.backfill)
+    _add_refresh_commands(add)
+    _add_job_commands(add)
+    _add_reading_commands(add)
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser
+
+
+def _add_refresh_commands(add: Callable[..., ArgumentParser]) -> None:
+    add("refresh", _refresh, _warehouse_flags, _input_flags, _takeover_flags, about=refresh.refresh)
+    backfill = add("backfill", _backfill, _warehouse_flags, _input_flags, about=refresh.backfill)
     backfill.add_argument("--since", type=parse_utc, help="look only at events after this ISO-8601 time")
-    database_flags = [_database_flags, events, _takeover_flags]
+    opening = add("import-summary", _import_summary, _warehouse_flags, _input_flags, about=upserts.import_summary)
+    opening.add_argument("table", choices=_SUMMARIES)
+    database_flags = [_database_flags, _input_flags, _takeover_flags]
     add("refresh-database", _refresh_database, *database_flags, about=relational.refresh_database)
     add("reset-database", _reset_database, _database_flags, about=relational.reset_database)
-    opening = add("import-summary", _import_summary, _warehouse_flags, events, about=upserts.import_summary)
-    opening.add_argument("table", choices=_SUMMARIES)
 
-    def add_job(name: str, run: Callable, job: Callable, inputs: Inputs) -> ArgumentParser:
-        flags = [_warehouse_flags, partial(_input_flags, inputs)]
-        return add(name, partial(run, job, inputs), *flags, about=job)
 
-    for name, (job, inputs) in _BATCH_JOBS.items():
-        add_job(name, _run_batch_job, job, inputs)
-    for name, (job, inputs) in _NAMED_BATCH_JOBS.items():
-        command = add_job(name, _run_batch_job, job, inputs)
-        command.add_argument("--batch-id", required=True, help="a batch with a known id is skipped")
-    for name, (job, inputs) in _STREAMING_JOBS.items():
-        command = add_job(name, _run_streaming_job, job, inputs)
-        command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+def _add_job_commands(add: Callable[..., ArgumentParser]) -> None:
+    for name, (job, inputs) in (_BATCH_JOBS | _NAMED_BATCH_JOBS | _STREAMING_JOBS).items():
+        handler = partial(_run_streaming_job if name in _STREAMING_JOBS else _run_batch_job, job, inputs)
+        command = add(name, handler, _warehouse_flags, partial(_input_flags, inputs=inputs), about=job)
+        if name in _NAMED_BATCH_JOBS:
+            command.add_argument("--batch-id", required=True, help="a batch with a known id is skipped")
+        if name in _STREAMING_JOBS:
+            command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+
 
+def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     add("status", _status, _warehouse_flags, _output_flags)
     add("recount", _recount, _warehouse_flags, _output_flags)
     add("show", _show, _warehouse_flags, _output_flags).add_argument("table")
     expired = add("list-expired", _list_expired, _warehouse_flags, about=upkeep.expired_folders)
     expired.add_argument("--keep-versions", type=int, default=10)
-    scan = add("scan", _scan, events, _output_flags, about=scan_from_cursor)
+    scan = add("scan", _scan, _input_flags, _output_flags, about=scan_from_cursor)
     scan.add_argument("--cursor", required=True, help="JSON file with last_ts")
     query = add("query", _query, _output_flags)
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the input tables, as NAME.parquet")
     query.add_argument("--as-of", type=parse_utc, help="end of the period, for reports and models that have one")
-    commands.add_parser("list", help="List the ready-made queries.")
-    return parser
 
 
 def _warehouse_flags(command: ArgumentParser) -> None:
@@ -144,7 +149,7 @@ def _takeover_flags(command: ArgumentParser) -> None:
     command.add_argument("--start-after", type=parse_utc, help="ISO-8601 cursor to use until one is saved")
 
 
-def _input_flags(inputs: Inputs, command: ArgumentParser) -> None:
+def _input_flags(command: ArgumentParser, inputs: Inputs = _EVENTS) -> None:
     for name in inputs:
         command.add_argument(f"--{name}", required=name != "source", help="a path, or WAREHOUSE#TABLE")
     if inputs:

@@ -14,10 +14,12 @@ _OUTSIZED = 1e12
 
 
 def total(value: Column | str) -> Column:
+    """The sum, or 0 where Spark's would be null."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with null as 0."""
     return F.coalesce(value, F.lit(0))
 
 

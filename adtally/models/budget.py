@@ -29,33 +29,15 @@ def reallocate_budgets(
     """
     if not (0 < elasticity < 1 and 0 <= max_shift <= 1):
         raise ValueError("elasticity must lie strictly between 0 and 1, and max_shift from 0 to 1")
-
-    def growth(pull: Column, margin: Column) -> Column:
-        """The factor on a publisher's spend at which its marginal return falls to ``margin``."""
-        return F.least(F.greatest(F.exp(pull - margin), F.lit(1 - max_shift)), F.lit(1 + max_shift))
-
-    def overspend(margin: Column) -> Column:
-        return F.aggregate("options", F.lit(0.0), lambda extra, one: extra + one.cost * (growth(one.pull, margin) - 1))
-
     listed = publishers.select("publisher_id", "publisher_name", F.lit(True).alias("listed"))
-    pull = F.when(F.col("listed"), F.log(F.greatest("yield", F.lit(_LEAST_YIELD))) / (1 - elasticity))
+    # Marginal returns are equal when each spend is scaled in proportion to the exponential of its pull.
+    pull = F.log(F.greatest("yield", F.lit(_LEAST_YIELD))) / (1 - elasticity)
     placements = materialize(
         _expected_yields(events, prior_applies).join(listed, "publisher_id", "left").withColumn("pull", pull)
     )
-    # A campaign has one option per listed publisher at most.
-    margins = (
-        placements.where("listed")
-        .groupBy("campaign_id")
-        .agg(
-            F.collect_list(F.struct("cost", "pull")).alias("options"),
-            F.min("pull").alias("weakest"),
-            F.max("pull").alias("strongest"),
-        )
-        .select("campaign_id", _bisect(overspend, F.col("weakest"), F.col("strongest")).alias("margin"))
-    )
-    factor = F.when(F.col("listed"), growth(F.col("pull"), F.col("margin"))).otherwise(1.0)
+    factor = F.when(F.col("listed"), _growth(F.col("pull"), F.col("margin"), max_shift)).otherwise(1.0)
     expected = F.col("yield") * F.col("cost")
-    return placements.join(margins, "campaign_id", "left").select(
+    return placements.join(_break_even_margins(placements.where("listed"), max_shift), "campaign_id", "left").select(
         "campaign_id",
         "publisher_id",
         "publisher_name",
@@ -67,6 +49,27 @@ def reallocate_budgets(
     )
 
 
+def _growth(pull: Column, margin: Column, max_shift: float) -> Column:
+    """The factor on a publisher's spend: above 1 if its pull exceeds the campaign's ``margin``."""
+    return F.least(F.greatest(F.exp(pull - margin), F.lit(1 - max_shift)), F.lit(1 + max_shift))
+
+
+def _break_even_margins(placements: DataFrame, max_shift: float) -> DataFrame:
+    """Per campaign, the ``margin`` at which raises and cuts cancel. It has one option per listed publisher at most."""
+
+    def overspend(margin: Column) -> Column:
+        return F.aggregate(
+            "options", F.lit(0.0), lambda extra, one: extra + one.cost * (_growth(one.pull, margin, max_shift) - 1)
+        )
+
+    campaigns = placements.groupBy("campaign_id").agg(
+        F.collect_list(F.struct("cost", "pull")).alias("options"),
+        F.min("pull").alias("weakest"),
+        F.max("pull").alias("strongest"),
+    )
+    return campaigns.select("campaign_id", _bisect(overspend, F.col("weakest"), F.col("strongest")).alias("margin"))
+
+
 def _bisect(falling: Callable[[Column], Column], low: Column, high: Column) -> Column:
     """Where between ``low`` and ``high`` a falling function reaches zero."""
 

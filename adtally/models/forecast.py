@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +23,34 @@ def forecast_week(
     that of all publishers weigh equally once it has ``prior_events`` events. Nothing from ``start`` on
     influences the forecast.
     """
-    ts, clicks, week, slot = F.col("ts"), F.col("clicks"), F.col("week"), F.col("slot")
+    cells = materialize(_hours_of_week(events, start, history_weeks, decay))
+    clicks_by_slot = dict(cells.groupBy("slot").sum("past_clicks").collect())
+    common_week = np.array([clicks_by_slot.get(slot, 0) for slot in range(HOURS_PER_WEEK)]).reshape(7, 24)
+
+    slot, publisher = F.col("slot"), Window.partitionBy("publisher_id")
+    day_share = _blended_share((slot / 24).cast("int"), common_week.sum(axis=1), prior_events)
+    hour_share = _blended_share(slot % 24, common_week.sum(axis=0), prior_events)
+    return (
+        fill_week(cells, "publisher_id")
+        .withColumn("evidence", F.sum("past_events").over(publisher))
+        .where(F.col("evidence") > 0)
+        .select(
+            "publisher_id",
+            F.timestamp_add("HOUR", slot, instant(start)).alias("hour_start"),
+            "actual_clicks",
+            (F.sum("level").over(publisher) * day_share * hour_share).alias("forecast_clicks"),
+        )
+    )
+
+
+def _hours_of_week(events: DataFrame, start: datetime, history_weeks: int, decay: float) -> DataFrame:
+    """Per publisher and ``slot``, the hour of a week that begins like ``start``: its history and its actual clicks."""
+    ts, clicks, week = F.col("ts"), F.col("clicks"), F.col("week")
     in_range = (ts >= instant(start - timedelta(weeks=history_weeks))) & (ts < instant(start + timedelta(weeks=1)))
     hours = F.floor(seconds_between(instant(start), ts) / 3600)
     is_past = week < 0
     week_weight = F.pow(decay, -week - 1) / sum(decay**age for age in range(history_weeks))
-    cells = materialize(
+    return (
         events.where(all_present("publisher_id") & (clicks >= 0) & in_range)
         .withColumn("week", F.floor(hours / HOURS_PER_WEEK))
         .groupBy("publisher_id", F.pmod(hours, HOURS_PER_WEEK).cast("int").alias("slot"))
@@ -38,28 +61,13 @@ def forecast_week(
             total(F.when(~is_past, clicks)).alias("actual_clicks"),
         )
     )
-    clicks_by_slot = dict(cells.groupBy("slot").sum("past_clicks").collect())
-    common_week = [clicks_by_slot.get(number, 0) for number in range(HOURS_PER_WEEK)]
-
-    publisher = Window.partitionBy("publisher_id")
-    evidence = F.col("evidence")
 
-    def share(part: Column, common_clicks: list[int]) -> Column:
-        common = F.get(F.lit([count / max(sum(common_clicks), 1) for count in common_clicks]), part)
-        own_clicks = F.sum("past_clicks").over(Window.partitionBy("publisher_id", part))
-        own = ratio(own_clicks, F.sum("past_clicks").over(publisher))
-        return (own * evidence + common * prior_events) / (evidence + prior_events)
 
-    day_share = share((slot / 24).cast("int"), [sum(common_week[day * 24 : day * 24 + 24]) for day in range(7)])
-    hour_share = share(slot % 24, [sum(common_week[hour::24]) for hour in range(24)])
-    return (
-        fill_week(cells, "publisher_id")
-        .withColumn("evidence", F.sum("past_events").over(publisher))
-        .where(evidence > 0)
-        .select(
-            "publisher_id",
-            F.timestamp_add("HOUR", slot, instant(start)).alias("hour_start"),
-            "actual_clicks",
-            (F.sum("level").over(publisher) * day_share * hour_share).alias("forecast_clicks"),
-        )
+def _blended_share(part: Column, common_clicks: np.ndarray, prior_events: int) -> Column:
+    """The share of a publisher's clicks that falls on this day or hour, drawn towards that of all publishers."""
+    common = F.get(F.lit((common_clicks / max(common_clicks.sum(), 1)).tolist()), part)
+    own = ratio(
+        F.sum("past_clicks").over(Window.partitionBy("publisher_id", part)),
+        F.sum("past_clicks").over(Window.partitionBy("publisher_id")),
     )
+    return (own * F.col("evidence") + common * prior_events) / (F.col("evidence") + prior_events)

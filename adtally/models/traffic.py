@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import finite
 from adtally.functions.times import utc_date
 from adtally.functions.totals import or_zero
+from adtally.operators.joins import attach
 from adtally.session import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -25,52 +26,45 @@ def score_traffic(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     for the publisher's whole day counts too. Impossible counts are always suspicious. Refunds and missing
     values are no evidence.
     """
-    signals = _signals()
-    measured = events.withColumns({**signals, "day": utc_date("ts")})
-    norms = materialize(measured.groupBy("publisher_id").agg(*[part for name in signals for part in _norm(name)]))
-    days = materialize(
-        measured.groupBy("publisher_id", "day").agg(
-            F.avg("click_rate").alias("day_click_rate"), F.count("click_rate").alias("day_events")
-        )
+    measured = events.withColumns({**_signals(), "day": utc_date("ts")})
+    days = measured.groupBy("publisher_id", "day").agg(
+        F.avg("click_rate").alias("day_click_rate"), F.count("click_rate").alias("day_events")
     )
-    statistics = [f"{name}_{statistic}" for name in signals for statistic in ("centre", "spread")]
-    typical = norms.agg(*[F.percentile_approx(name, 0.5).alias(name) for name in statistics]).first()
-
-    def deviation(signal: str, value: str | None = None) -> Column:
-        trust = _trust(f"{signal}_events")
-        centre, spread = (
-            trust * or_zero(name) + (1 - trust) * (typical[name] or 0.0)
-            for name in (f"{signal}_centre", f"{signal}_spread")
-        )
-        return (F.col(value or signal) - centre) / F.greatest(spread, F.lit(_MIN_SPREAD))
-
     impressions, clicks, applies = map(_amount, ("impressions", "clicks", "apply_count"))
     evidence = {
-        "too_many_clicks": deviation("click_rate"),
-        "click_burst": deviation("click_rate", "day_click_rate") * _trust("day_events"),
-        "too_few_applications": -deviation("apply_rate"),
-        "too_many_applications": deviation("apply_rate"),
-        "overpriced_clicks": deviation("click_price"),
+        "too_many_clicks": _deviation("click_rate"),
+        "click_burst": _deviation("click_rate", "day_click_rate") * _trust("day_events"),
+        "too_few_applications": -_deviation("apply_rate"),
+        "too_many_applications": _deviation("apply_rate"),
+        "overpriced_clicks": _deviation("click_price"),
         "impossible_counts": F.when((clicks > impressions) | (applies > clicks), threshold),
     }
     strongest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in evidence])
     is_suspicious = F.col("score") >= threshold
     return (
-        measured.join(norms, "publisher_id", "left")
-        .join(days, ["publisher_id", "day"], "left")
+        attach(measured, materialize(_publisher_norms(measured)), ["publisher_id"])
+        .join(materialize(days), ["publisher_id", "day"], "left")
         .withColumns({name: F.greatest(size, F.lit(0.0)) for name, size in evidence.items()})
         .withColumn("score", F.sqrt(sum(F.col(name) * F.col(name) for name in evidence)))
-        .select(
-            "event_id",
-            "publisher_id",
-            "cost",
-            "score",
-            is_suspicious.alias("suspicious"),
-            F.when(is_suspicious, strongest["name"]).alias("reason"),
-        )
+        .withColumns({"suspicious": is_suspicious, "reason": F.when(is_suspicious, strongest["name"])})
+        .select("event_id", "publisher_id", "cost", "score", "suspicious", "reason")
     )
 
 
+def _publisher_norms(measured: DataFrame) -> DataFrame:
+    """Each signal's centre and spread per publisher. One with few events is drawn towards the typical publisher."""
+    own = materialize(measured.groupBy("publisher_id").agg(*[part for name in _signals() for part in _norm(name)]))
+    trust = {f"{name}_{part}": _trust(f"{name}_events") for name in _signals() for part in ("centre", "spread")}
+    typical = own.agg(*[or_zero(F.percentile_approx(name, 0.5)).alias(name) for name in trust]).first()
+    blended = {name: weight * or_zero(name) + (1 - weight) * typical[name] for name, weight in trust.items()}
+    return own.withColumns(blended).select("publisher_id", *blended)
+
+
+def _deviation(signal: str, value: str | None = None) -> Column:
+    """How many standard deviations the signal, or another ``value`` of its kind, lies above the norm."""
+    return (F.col(value or signal) - F.col(f"{signal}_centre")) / F.greatest(f"{signal}_spread", F.lit(_MIN_SPREAD))
+
+
 def _trust(event_count: str) -> Column:
     return or_zero(event_count) / (or_zero(event_count) + _PRIOR_EVENTS)
 

@@ -40,10 +40,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     texts = {
         name: F.when(F.schema_of_variant(sent[name]) == "STRING", sent[name].try_cast(TEXT)) for name in _SENT_AS_TEXT
     }
+    # Only hexadecimal digits matter, and lower() would spend seconds loading Unicode tables in each JVM.
+    lower_case_id = F.translate("event_id", "ABCDEF", "abcdef")
     typed = (
         _parse_whole_payload(messages)
         .withColumns({name: texts.get(name, sent[name]) for name in EVENT_COLUMNS})
-        .withColumns({"event_id": F.lower("event_id"), "ts": _utc_time(F.col("ts"))})
+        .withColumns({"event_id": lower_case_id, "ts": _utc_time(F.col("ts"))})
     )
     lost_texts = [F.isnull(name) & sent[name].isNotNull() & ~F.is_variant_null(sent[name]) for name in texts]
     status = (

@@ -36,10 +36,12 @@ class Summary:
 
     @property
     def additive(self) -> list[str]:
+        """The columns that a merge adds up."""
         return list(self.counters.values())
 
     @property
     def overwritten(self) -> list[str]:
+        """The columns that a merge replaces, the caption first."""
         return [*self.group_columns[1:], *self.averages.values()]
 
     @property

@@ -15,6 +15,8 @@ class DrillFailure(RuntimeError):
 
 
 class FailsAfterRawWrite(Transaction):
+    """Stops with the raw rows written, and no summary yet."""
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         stored = super().append(table, rows)
         if table == RAW_EVENTS:
@@ -23,11 +25,15 @@ class FailsAfterRawWrite(Transaction):
 
 
 class FailsBeforeCommit(Transaction):
+    """Stops with every table written, and nothing published."""
+
     def commit(self) -> Snapshot:
         raise DrillFailure("stopped before saving the cursor")
 
 
 class FailsAfterCommit(Transaction):
+    """Stops with everything published, before the caller learns of it."""
+
     def commit(self) -> Snapshot:
         super().commit()
         raise DrillFailure("stopped after publishing the outputs")

@@ -153,5 +153,6 @@ def merge_job_lifetimes(warehouse: Warehouse, batch_id: str, events: DataFrame)
 
 
 def lifetime_averages(warehouse: Warehouse) -> DataFrame:
+    """The stored job lifetimes, with each sum and count turned into a mean."""
     means = [ratio(f"{name}_sum", f"{name}_count", None).alias(f"avg_{name}") for name in _LIFETIME_MEANS]
     return warehouse.read(JOB_LIFETIMES).select("job_id", "event_count", "first_ts", "last_ts", *means)

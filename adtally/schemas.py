@@ -30,6 +30,7 @@ def declare(*parts: StructType, **columns: DataType) -> StructType:
 
 
 def pick(schema: StructType, *names: str) -> StructType:
+    """The named fields of a schema, in the given order."""
     return StructType([schema[name] for name in names])
 
 

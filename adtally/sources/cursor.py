@@ -13,11 +13,13 @@ from adtally.sources.readers import Source
 
 
 def cursor_of(record: Mapping[str, Any]) -> datetime | None:
+    """The cursor that a record holds, if any."""
     text = record.get("last_ts")
     return parse_utc(text) if text else None
 
 
 def cursor_record(cursor: datetime | None) -> dict[str, str | None]:
+    """The record that holds a cursor, to the microsecond."""
     return {"last_ts": cursor.isoformat() if cursor else None}
 
 

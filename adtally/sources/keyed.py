@@ -33,6 +33,7 @@ class KeyedTable:
         return declare(self.schema, changed_in=BIGINT)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current row of every key."""
         return self._overlay(self._settled(snapshot), self._changes(snapshot))
 
     def versions(self, snapshot: Snapshot) -> DataFrame:

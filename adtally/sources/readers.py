@@ -85,10 +85,12 @@ def input_table(data_dir: str, name: str) -> Source:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of a data folder, in its declared schema."""
     return input_table(data_dir, name).read(spark, INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of a data folder, as a stream of its files."""
     return input_table(data_dir, name).stream(spark, INPUT_TABLES[name])
 
 

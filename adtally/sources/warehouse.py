@@ -55,6 +55,7 @@ class Warehouse:
         return self.snapshot().read(table)
 
     def begin(self) -> "Transaction":
+        """Start changing the newest version."""
         return Transaction(self.snapshot())
 
     def path(self, relative: str) -> str:
@@ -106,6 +107,7 @@ class Snapshot:
         return {day for folder in self.folders(table) if (day := _date_of(folder))}
 
     def undated_folders(self, table: str) -> list[str]:
+        """The folders of a table that may hold rows of any date, or without one."""
         return [folder for folder in self.folders(table) if _date_of(folder) is None]
 
     def read(
@@ -131,6 +133,7 @@ class Snapshot:
         return self.scan([f for f in self.folders(table) if f not in known], self.tables[table].schema)
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Read some folders of one table."""
         spark = self.warehouse.spark
         if not folders:
             return empty_table(spark, schema)

@@ -44,6 +44,7 @@ def publish_corrections(
 
 
 def corrections(warehouse: Warehouse) -> DataFrame:
+    """The feed so far."""
     return warehouse.snapshot().read(CORRECTIONS, CORRECTION)
 
 

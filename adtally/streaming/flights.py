@@ -36,6 +36,7 @@ def maintain_flights(warehouse: Warehouse, events: DataFrame, every: str | None
 
 
 def flights(warehouse: Warehouse) -> DataFrame:
+    """The stored flights, unfinished ones included."""
     return warehouse.snapshot().read(FLIGHTS, FLIGHT)
 
 

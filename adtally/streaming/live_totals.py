@@ -39,6 +39,7 @@ def maintain_report_totals(
 
 
 def report_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals by industry and publisher tier."""
     return warehouse.snapshot().read(REPORT_TOTALS, _REPORT_TOTAL)
 
 
@@ -67,6 +68,7 @@ def maintain_corrected_totals(warehouse: Warehouse, writes: DataFrame, every: st
 
 
 def corrected_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored publisher totals; ``rewritten_events`` counts the events with more than one write."""
     totals = settle(warehouse.snapshot().read(CORRECTED_TOTALS, _CORRECTED_TOTAL))
     return totals.select("publisher_id", "event_count", "rewritten_events", *TRAFFIC[1:])
 

@@ -62,6 +62,7 @@ def maintain_publisher_hours(warehouse: Warehouse, events: DataFrame, every: str
 
 
 def publisher_hours(warehouse: Warehouse) -> DataFrame:
+    """The stored hours, each with its click-through rate."""
     return PUBLISHER_HOURS.read(warehouse).withColumn("ctr", ratio("clicks", "impressions"))
 
 
