@@ -5,39 +5,33 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, ratio
 from adtally.functions.totals import sum_each, traffic_totals
-from adtally.operators.joins import attach
-from adtally.session import materialize
-
-# Two numbers per publisher: a broadcast of a few megabytes at most.
-MAX_BROADCAST_PUBLISHERS = 200_000
+from adtally.session import cached, materialize
 
 
 def adjusted_effects(events: DataFrame, iterations: int = 10) -> DataFrame:
     """Fit applications = clicks x campaign rate x publisher effect by iterative proportional fitting.
 
-    The events are reduced to one row per campaign and publisher, and those are shuffled by campaign
-    once. Every iteration reuses that shuffle and exchanges only sums per publisher, unless there are
-    too many publishers to broadcast.
+    The events are reduced to one row per campaign and publisher, and those are gathered by campaign once.
+    Each iteration stores its effects, so while that table is small enough for Spark to broadcast, an
+    iteration shuffles nothing but sums per publisher.
     """
     usable = all_present("publisher_id", "campaign_id") & (F.col("clicks") > 0) & (F.col("apply_count") >= 0)
     cells = materialize(
         events.where(usable).groupBy("campaign_id", "publisher_id").agg(*traffic_totals("clicks", "applies"))
     )
-    publishers = cells.groupBy("publisher_id").agg(*sum_each("clicks", "applies"))
-    can_broadcast = publishers.count() <= MAX_BROADCAST_PUBLISHERS
-    by_campaign = cells.repartition("campaign_id") if can_broadcast else cells
+    # A cache keeps its partitions, so take as many as adaptive execution chose for writing the cells.
+    partitions = max(len(cells.inputFiles()), 1)
+    with cached(cells.repartition(partitions, "campaign_id").sortWithinPartitions("campaign_id")) as by_campaign:
+        fitted = _refit(by_campaign.withColumn("effect", F.lit(1.0)))
+        for _ in range(iterations - 1):
+            fitted = _refit(by_campaign.join(fitted.select("publisher_id", "effect"), "publisher_id"))
+    return fitted.select("publisher_id", "clicks", "applies", ratio("applies", "clicks").alias("raw_rate"), "effect")
 
-    clicks, campaign = F.col("clicks"), Window.partitionBy("campaign_id")
-    campaign_rate = ratio(F.sum("applies").over(campaign), F.sum(clicks * F.col("effect")).over(campaign))
-    effect = ratio(F.sum("applies"), F.sum(clicks * F.col("campaign_rate")))
 
-    fitted = publishers.withColumn("effect", F.lit(1.0))
-    for _ in range(iterations):
-        effects = fitted.select("publisher_id", "effect")
-        fitted = (
-            attach(by_campaign, F.broadcast(effects) if can_broadcast else effects, ["publisher_id"])
-            .withColumn("campaign_rate", campaign_rate)
-            .groupBy("publisher_id")
-            .agg(*sum_each("clicks", "applies"), effect.alias("effect"))
-        )
-    return fitted.select("publisher_id", "clicks", "applies", ratio("applies", "clicks").alias("raw_rate"), "effect")
+def _refit(cells: DataFrame) -> DataFrame:
+    """One iteration: campaign rates from the publishers' effects, then new effects from those rates."""
+    clicks, campaign = F.col("clicks"), Window.partitionBy("campaign_id")
+    rate = ratio(F.sum("applies").over(campaign), F.sum(clicks * F.col("effect")).over(campaign))
+    effect = ratio(F.sum("applies"), F.sum(clicks * F.col("rate")))
+    publishers = cells.withColumn("rate", rate).groupBy("publisher_id")
+    return materialize(publishers.agg(*sum_each("clicks", "applies"), effect.alias("effect")))

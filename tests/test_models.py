@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions.times import instant
-from adtally.models import budget, effects, forecast, queries, rates, recommendations, segments, traffic
+from adtally.models import budget, forecast, queries, rates, recommendations, segments, traffic
 from adtally.period import LAST_FORTNIGHT, LAST_WEEK
 from adtally.schemas import PUBLISHER
 from adtally.sources.readers import read_table, read_tracking
 from tests.odd_tables import NAN
-from tests.support import assert_rows, data_folder, event, frame, tracking_frame
+from tests.support import assert_rows, data_folder, event, frame, settings, tracking_frame
 
 
 def as_pandas(result):
@@ -100,9 +100,10 @@ def test_publisher_effects_equal_a_fit_row_by_row(spark, odd_folder):
         assert_rows(queries.publisher_adjusted_effects(spark, folder), fitted_row_by_row(tracking_frame(folder)))
 
 
-def test_publisher_effects_are_the_same_with_too_many_publishers_to_broadcast(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(effects, "MAX_BROADCAST_PUBLISHERS", 2)
-    assert_rows(queries.publisher_adjusted_effects(spark, odd_folder), fitted_row_by_row(tracking_frame(odd_folder)))
+def test_publisher_effects_are_the_same_with_too_many_publishers_to_broadcast(spark, odd_folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        fitted = queries.publisher_adjusted_effects(spark, odd_folder)
+    assert_rows(fitted, fitted_row_by_row(tracking_frame(odd_folder)))
 
 
 def test_the_forecast_beats_last_week_and_the_flat_mean(spark):
