@@ -53,7 +53,7 @@ def losses_by_lookback(events: DataFrame, minutes: Sequence[int] = (0, 5, 60, 36
 
 
 def _with_cursor_at_first_sight(events: DataFrame) -> DataFrame:
-    """Add the ``cursor`` of the hourly run that first sees the event. Only the runs are put in order."""
+    """Add the ``cursor`` of the hourly run that first sees the event. Only the runs, one an hour, are sorted."""
     # The offset gives a row that is written exactly on the hour to the run of that hour.
     seen = events.withColumn("run", F.window("written_at", "1 hour", startTime="1 microsecond")["end"])
     earlier_runs = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)

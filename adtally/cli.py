@@ -24,7 +24,7 @@ from adtally.sources.database import Database
 from adtally.sources.readers import Source
 from adtally.sources.warehouse import Snapshot, Warehouse
 from adtally.streaming import billing, flights, live_totals, messages, windows
-from adtally.streaming.refresh import stream_refresh
+from adtally.streaming.refresh import stream_refresh, stream_to_database
 
 Inputs = Mapping[str, StructType]
 Handler = Callable[[SparkSession, Namespace], Any]
@@ -107,8 +107,10 @@ def _add_refresh_commands(add: Callable[..., ArgumentParser]) -> None:
     backfill.add_argument("--since", type=parse_utc, help="look only at events after this ISO-8601 time")
     opening = add("import-summary", _import_summary, _warehouse_flags, _input_flags, about=upserts.import_summary)
     opening.add_argument("table", choices=_SUMMARIES)
-    database_flags = [_database_flags, _input_flags, _takeover_flags]
-    add("refresh-database", _refresh_database, *database_flags, about=relational.refresh_database)
+    loading = [_database_flags, _input_flags]
+    add("refresh-database", _refresh_database, *loading, _takeover_flags, about=relational.refresh_database)
+    live = add("stream-database", _stream_database, *loading, _interval_flags, about=stream_to_database)
+    live.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     add("reset-database", _reset_database, _database_flags, about=relational.reset_database)
 
 
@@ -119,7 +121,7 @@ def _add_job_commands(add: Callable[..., ArgumentParser]) -> None:
         if name in _NAMED_BATCH_JOBS:
             command.add_argument("--batch-id", required=True, help="a batch with a known id is skipped")
         if name in _STREAMING_JOBS:
-            command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+            _interval_flags(command)
 
 
 def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
@@ -145,6 +147,10 @@ def _database_flags(command: ArgumentParser) -> None:
     command.add_argument("--properties", type=Path, help="JSON file with user, password and other settings")
 
 
+def _interval_flags(command: ArgumentParser) -> None:
+    command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+
+
 def _takeover_flags(command: ArgumentParser) -> None:
     command.add_argument("--start-after", type=parse_utc, help="ISO-8601 cursor to use until one is saved")
 
@@ -233,6 +239,11 @@ def _refresh_database(spark: SparkSession, args: Namespace) -> bool:
     return relational.refresh_database(_database(spark, args), _locate(spark, args), args.start_after)
 
 
+def _stream_database(spark: SparkSession, args: Namespace) -> None:
+    events = _source(args).stream(spark)
+    stream_to_database(_database(spark, args), events, args.checkpoint, args.every).awaitTermination()
+
+
 def _reset_database(spark: SparkSession, args: Namespace) -> None:
     relational.reset_database(_database(spark, args))
 

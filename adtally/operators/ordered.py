@@ -18,6 +18,7 @@ from adtally.functions.totals import or_zero
 from adtally.operators.joins import attach
 
 SLICES_PER_TASK = 8
+MIN_SLICE_ROWS = 1000
 MAX_CUTS = 100_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -119,12 +120,12 @@ def over_ordered_groups(
 
 
 def _choose_cuts(positioned: DataFrame) -> tuple[list[int], list[str]]:
-    """The groups that would fill half a task or more, and positions within them, in order and as JSON."""
+    """The groups that are big and would fill half a task or more, and positions within them, in order and as JSON."""
     tasks = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_TASK * tasks, MAX_CUTS // 2)
     sample = (
         positioned.select("_group", "_position")
-        .sample(min(1.0, wanted / max(positioned.count(), 1)), seed=0)
+        .sample(min(1 / MIN_SLICE_ROWS, wanted / max(positioned.count(), 1)), seed=0)
         .orderBy("_position")
         .limit(MAX_CUTS)
         .select("_group", F.to_json("_position", _EXACT_TIMES))

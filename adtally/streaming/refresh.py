@@ -5,9 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.conform import conform
 from adtally.plans.refresh import RAW_EVENTS, stage_batch
+from adtally.plans.relational import deliver_batch
 from adtally.schemas import EVENT
+from adtally.sources.database import Database
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.runner import run_stream
+from adtally.streaming.runner import run_stream, start_batches
 
 
 def stream_refresh(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -16,3 +18,19 @@ def stream_refresh(warehouse: Warehouse, events: DataFrame, every: str | None =
     Progress follows the source's files or offsets rather than event time, so late rows count too.
     """
     return run_stream(warehouse, RAW_EVENTS, conform(events, EVENT), stage_batch, every)
+
+
+def stream_to_database(
+    database: Database, events: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a reporting database current as events arrive, late ones included.
+
+    The database logs each batch under the stream's id, so a repeated batch has no effect. That id lives
+    in the shared ``checkpoint`` folder: a new folder is a new stream, which loads the whole source again.
+    """
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        deliver_batch(database, f"stream {stream_id} batch {number}", batch)
+
+    return start_batches(conform(events, EVENT), deliver, checkpoint, every)

@@ -46,7 +46,14 @@ def run_stream(
         if (number + 1) % GATHER_EVERY == 0:
             gather_small_batches(warehouse)
 
-    writer = rows.writeStream.foreachBatch(commit_batch).option("checkpointLocation", warehouse.path(checkpoint))
+    return start_batches(rows, commit_batch, warehouse.path(checkpoint), every)
+
+
+def start_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], Any], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Pass each micro-batch and its number to ``handle``, at least once; ``every`` is as for ``run_stream``."""
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from adtally.operators import ordered
 from adtally.session import build_session
 from adtally.sources.warehouse import Warehouse
 from tests.odd_tables import odd_rows, write_tables
@@ -27,6 +28,14 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def slice_even_tiny_groups():
+    """Small tables take the same path through the ordered operators as large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
