@@ -29,27 +29,35 @@ def cpa_against_peers(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each job's cost per application against that of the other jobs listed in its industry."""
     listed = jobs.where(all_present("industry")).select("job_id", "industry")
     priced = materialize(listed.join(_with_cpa(_paid_totals(events, "job_id")), "job_id"))
-    ranked = over_ordered_groups(
-        priced,
-        ["industry"],
-        ["cpa", "job_id"],
-        position=running_count(),
-        all_jobs=group_sum(F.lit(1)),
-        all_applies=group_sum("applies"),
-        all_cost=group_sum("cost"),
-    )
-    price_levels = ranked.groupBy("industry", "cpa").agg(
-        (F.min("position") - 1).alias("cheaper"),
-        (F.min("all_jobs") - 1).alias("peer_count"),
-        F.min("all_applies").alias("all_applies"),
-        F.min("all_cost").alias("all_cost"),
+    price_levels = (
+        over_ordered_groups(priced, ["industry"], ["cpa", "job_id"], position=running_count())
+        .groupBy("industry", "cpa")
+        .agg((F.min("position") - 1).alias("cheaper"))
     )
-    peer_cost, peer_applies = F.col("all_cost") - F.col("cost"), F.col("all_applies") - F.col("applies")
-    return attach(priced, price_levels, ["industry", "cpa"]).select(
+    compared = attach(attach(priced, price_levels, ["industry", "cpa"]), _industry_totals(priced), ["industry"])
+    peer_count, peer_applies = F.col("all_jobs") - 1, F.col("all_applies") - F.col("applies")
+    is_dearest = F.col("job_id") == F.col("dearest_job")
+    peer_cost = F.when(is_dearest, F.col("cost_of_others")).otherwise(F.col("all_cost") - F.col("cost"))
+    return compared.select(
         *priced.columns,
-        "peer_count",
+        peer_count.alias("peer_count"),
         ratio(peer_cost, peer_applies, None).alias("peer_cpa"),
-        ratio("cheaper", "peer_count", None).alias("cheaper_share"),
+        ratio("cheaper", peer_count, None).alias("cheaper_share"),
+    )
+
+
+def _industry_totals(priced: DataFrame) -> DataFrame:
+    """Subtracting a cost that dwarfs the rest would leave only rounding error, so that rest is summed apart."""
+    dearest = priced.groupBy("industry").agg(F.max(F.struct("cost", "job_id"))["job_id"].alias("dearest_job"))
+    return (
+        attach(priced, dearest, ["industry"])
+        .groupBy("industry", "dearest_job")
+        .agg(
+            F.count("*").alias("all_jobs"),
+            F.sum("applies").alias("all_applies"),
+            F.sum("cost").alias("all_cost"),
+            F.sum(F.when(F.col("job_id") != F.col("dearest_job"), F.col("cost"))).alias("cost_of_others"),
+        )
     )
 
 

@@ -25,7 +25,7 @@ def table(spark, *rows):
     return frame(spark, [dict(zip(TABLE.names, row, strict=True)) for row in rows], TABLE)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(stored=contents, incoming=contents)
 def test_merge_agrees_with_a_dictionary(spark, stored, incoming):
     expected = {key: (*values, "kept") for key, values in stored.items()}

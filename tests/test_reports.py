@@ -53,6 +53,13 @@ def test_equally_priced_jobs_are_not_cheaper_than_each_other(spark):
     assert_rows(benchmark, [(1, 20.0, 0.0), (2, 15.0, 0.5), (3, 15.0, 0.5)])
 
 
+def test_a_cost_that_dwarfs_its_industry_does_not_erase_its_peers(spark):
+    costs = {1: 1e30, 2: 0.1, 3: 0.2}
+    events = frame(spark, [event("e", job_id=job, apply_count=1, cost=cost) for job, cost in costs.items()])
+    listed = frame(spark, [{"job_id": job, "industry": "IT"} for job in costs], JOB_POSTING)
+    assert_rows(jobs.cpa_against_peers(events, listed).select("job_id", "peer_cpa"), [(1, 0.15), (2, 5e29), (3, 5e29)])
+
+
 def test_a_target_counts_when_first_reached_even_if_the_total_falls_back(spark):
     rows = [event("e", ts=day(1) + timedelta(minutes=90 * n), apply_count=count) for n, count in enumerate([4, 6, -8])]
     progress = jobs.time_to_applications(frame(spark, rows), target=10)
