@@ -41,6 +41,7 @@ _BATCH_JOBS = {
     "reset": (refresh.reset, {}),
     "prepare": (ingest.prepare_events, _REPORTS | _DIMENSIONS),
     "import-source": (ingest.import_source, {"source": schemas.TRACKING}),
+    "import-jobs": (upserts.import_jobs, {"source": schemas.JOB_POSTING}),
     "apply-writes": (ingest.apply_writes, _WRITES),
     "check-messages": (ingest.check_messages, _MESSAGES),
     "screen-events": (ingest.screen_events, _EVENTS),
@@ -127,7 +128,7 @@ def _add_job_commands(add: Callable[..., ArgumentParser]) -> None:
 def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     add("status", _status, _warehouse_flags, _output_flags)
     add("recount", _recount, _warehouse_flags, _output_flags)
-    add("show", _show, _warehouse_flags, _output_flags).add_argument("table")
+    add("show", _show, _warehouse_flags, _output_flags).add_argument("table", nargs="?")
     expired = add("list-expired", _list_expired, _warehouse_flags, about=upkeep.expired_folders)
     expired.add_argument("--keep-versions", type=int, default=10)
     scan = add("scan", _scan, _input_flags, _output_flags, about=scan_from_cursor)
@@ -265,9 +266,10 @@ def _recount(spark: SparkSession, args: Namespace) -> DataFrame:
     return status.counter_mismatches(Warehouse(spark, args.warehouse).snapshot())
 
 
-def _show(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show or export a stored table."""
-    return catalog.stored_table(Warehouse(spark, args.warehouse), args.table)
+def _show(spark: SparkSession, args: Namespace) -> DataFrame | list[str]:
+    """Show or export a stored table, or list the tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return catalog.stored_table(warehouse, args.table) if args.table else sorted(warehouse.snapshot().tables)
 
 
 def _list_expired(spark: SparkSession, args: Namespace) -> list[str]:

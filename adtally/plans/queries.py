@@ -206,7 +206,7 @@ def merge_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job dimension, brought up to date from each job's newest write."""
     warehouse = Warehouse.scratch(spark)
-    upserts.import_table(warehouse, upserts.JOBS, read_table(spark, data_dir, "job_postings"))
+    upserts.import_jobs(warehouse, read_table(spark, data_dir, "job_postings"))
     upserts.merge_job_attributes(warehouse, "writes", read_table(spark, data_dir, "tracking_writes"))
     return warehouse.read(upserts.JOBS)
 

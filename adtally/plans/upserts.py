@@ -13,7 +13,7 @@ from adtally.operators.merge import GREATEST, LEAST, merge_keyed
 from adtally.operators.summaries import Summary, unkeyed_groups
 from adtally.operators.versions import WRITE_ORDER, latest_by_key
 from adtally.plans.refresh import SET_ASIDE, stage_summary
-from adtally.schemas import JOB_ATTRIBUTES
+from adtally.schemas import JOB_ATTRIBUTES, JOB_POSTING
 from adtally.session import run_concurrently
 from adtally.sources.warehouse import Transaction, Warehouse
 
@@ -124,6 +124,11 @@ def merge_placements(warehouse: Warehouse, batch_id: str, events: DataFrame) ->
     return deliver_once(warehouse, PLACEMENTS, batch_id, stage)
 
 
+def import_jobs(warehouse: Warehouse, jobs: DataFrame) -> bool:
+    """Start the job dimension from the present postings."""
+    return import_table(warehouse, JOBS, conform(jobs, JOB_POSTING))
+
+
 def merge_job_attributes(warehouse: Warehouse, batch_id: str, writes: DataFrame) -> bool:
     """Overwrite each job's campaign, industry and location with those of its last write in the batch."""
     described = writes.where(all_present("job_id")).select("job_id", *JOB_ATTRIBUTES, *WRITE_ORDER)

@@ -118,7 +118,7 @@ class Snapshot:
         With ``dates``, folders that belong to other dates are not opened.
         """
         if table not in self.tables and if_missing is None:
-            raise KeyError(f"No table {table} in {self.warehouse.root}")
+            raise KeyError(f"No table {table} in {self.warehouse.root}, which holds {sorted(self.tables)}")
         folders = self.folders(table)
         if dates is not None:
             wanted = {*dates, None}

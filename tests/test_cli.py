@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from adtally import cli
 from adtally.catalog import all_queries, equivalent_sql
 from adtally.plans.refresh import RAW_EVENTS
+from adtally.sources.database import embedded_database
 from tests.support import assert_matches_sql, data_folder
 
 
@@ -58,10 +59,59 @@ def test_one_jobs_table_feeds_the_next(run, warehouse):
     assert run(f"refresh {source}").startswith(f"Took {warehouse.read(RAW_EVENTS).count()} events")
     assert run(f"backfill {source}").startswith("Took 0 events")
     assert "publisher_summary" in run("status --warehouse {warehouse}")
+    assert "prepared_events" in run("show --warehouse {warehouse}").split()
     run("reset --warehouse {warehouse}")
     assert RAW_EVENTS in run("list-expired --warehouse {warehouse} --keep-versions 1")
 
 
+@pytest.mark.parametrize(
+    ("table", "commands"),
+    [
+        ("source_events", ["import-source --source @tracking", "apply-writes --source @tracking_writes"]),
+        ("rejected_messages", ["check-messages --source @event_messages"]),
+        ("quarantined_events", ["screen-events --source @tracking", "gather-small-batches"]),
+        ("placement_summary", ["merge-placements --batch-id a --source @tracking"]),
+        ("job_lifetimes", ["merge-job-lifetimes --batch-id a --source @tracking"]),
+        ("active_job_sketches", ["merge-job-sketches --batch-id a --source @tracking"]),
+        ("received_events", ["stream-messages --source @event_messages"]),
+        ("corrected_publisher_totals", ["stream-corrected-totals --source @tracking_writes"]),
+        ("campaign_sliding_days", ["stream-campaign-days --source @tracking"]),
+        ("job_flights", ["stream-flights --source @tracking"]),
+        ("correction_feed", ["stream-corrections --source @tracking --writes @tracking_writes"]),
+        (
+            "job_postings",
+            ["import-jobs --source @job_postings", "merge-job-attributes --batch-id a --source @tracking_writes"],
+        ),
+        (
+            "daily_publisher_totals",
+            [
+                "store-daily-totals --source @tracking",
+                "restate-days --batch-id a --source @tracking --writes @tracking_writes",
+            ],
+        ),
+    ],
+)
+def test_the_remaining_commands_reach_their_jobs(spark, run, tmp_path, table, commands):
+    for command in (*commands, f"show {table} --output {{out}}"):
+        run(f"{command} --warehouse {{warehouse}}")
+    assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+def test_database_commands(spark, run):
+    with embedded_database(spark) as database:
+        target = f"--url {database.url}"
+        run(f"stream-database {target} --source @tracking --checkpoint {{out}}")
+        assert run(f"refresh-database {target} --source @tracking") == "Nothing new to do.\n"
+        run(f"reset-database {target}")
+        assert run(f"refresh-database {target} --source @tracking") == "Done.\n"
+
+
+def test_a_scan_without_a_saved_cursor_exports_everything(spark, run, tmp_path):
+    run("scan --source @tracking --cursor {warehouse}/cursor.json --output {out}")
+    exported = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(exported, equivalent_sql(all_queries()["scan_tracking"]), data_folder("sf0.001"))
+
+
 def test_a_query_never_overwrites_its_output(run):
     run("query daily_stats --data {data} --output {out}")
     with pytest.raises(AnalysisException, match="already exists"):
