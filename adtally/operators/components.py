@@ -1,7 +1,7 @@
 """Connected components, by the alternating star operations of Kiveris et al.
 
-See "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of passes grows with the
-logarithm of the longest chain, and the number of links never grows.
+See "Connected Components in MapReduce and Beyond" (SoCC 2014). For n nodes it needs about log n passes,
+at worst the square of that, and the number of links never grows.
 """
 
 from pyspark.sql import DataFrame

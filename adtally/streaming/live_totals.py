@@ -74,6 +74,7 @@ def corrected_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _stage_writes(transaction: Transaction, writes: DataFrame) -> None:
+    """Each touched event's stored write competes with the new ones; it is taken back, and the winner added."""
     counted = STANDING_WRITES.lookup(transaction.base, writes).withColumn("counted", F.struct("*"))
     outcome = latest_by_key(
         writes.withColumn("rewritten", F.lit(False)).unionByName(counted, allowMissingColumns=True),
