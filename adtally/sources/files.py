@@ -12,6 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, as it holds on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -36,11 +40,14 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
