@@ -81,15 +81,15 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     sketches, nodes = _link(documents, similarity)
     chosen = nodes.groupBy("root").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")).select("key")
-    chosen = chosen.union(sketches.where("n_shingles = 0").select("key"))
-    chosen = store(sketches.groupBy("key").count().join(chosen, "key", "semi"))
+    chosen = chosen.union(sketches.where("n_shingles = 0").select("key").distinct()).withColumn("is_chosen", F.lit(True))
+    keys = sketches.groupBy("key").count().join(chosen, "key", "left")
+    surplus = store(keys.where("is_chosen IS NULL OR count > 1"))
 
     key = unused_name(documents, "_key")
     keyed = documents.withColumn(key, document_key())
-    single, repeated = (chosen.where(rows).select(F.col("key").alias(key)) for rows in ("count = 1", "count > 1"))
-    kept = keyed.join(single, key, "semi")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, key, "semi").dropDuplicates([key]))
+    kept = keyed.join(surplus.select(F.col("key").alias(key)), key, "anti")
+    if not (repeated := surplus.where("is_chosen").select(F.col("key").alias(key))).isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
@@ -119,11 +119,13 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in slices(batch["text"], _SLICE_BYTES):
             sets = hyperminhash.shingle_sets(batch["text"][rows], similarity.shingle_words)
+            stored_bytes = pc.binary_length(batch["text"][rows]).to_numpy() + BUCKETS * REGISTER.itemsize
             yield {
                 "key": batch["key"][rows],
                 "n_shingles": sets.sizes,
                 "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets.each()],
-                "weight": pc.binary_length(batch["text"][rows]).to_numpy() + BUCKETS * REGISTER.itemsize,
+                # A text cannot be split, so more blocks for a very long one would only copy it more often.
+                "weight": np.minimum(stored_bytes, similarity.block_bytes // 4),
                 "sketch": to_binary(hyperminhash.sketch(sets)),
             }
 
