@@ -18,6 +18,8 @@ from adtally.llm.runtime import Columns, text_measure, whole_text, with_fields
 
 SMOOTHING_LINES = 1.0
 MAX_LINK_SHARE = 0.5
+# How much more a line counts if it is dense, and a container if it is an article or holds a main heading.
+EVIDENCE = 4
 
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 
@@ -95,12 +97,22 @@ def _in_furniture(lines: list[Line]) -> np.ndarray:
 
 
 def _content_region(lines: list[Line], is_dense: np.ndarray, may_stay: np.ndarray) -> range:
-    """The lines of the container with most dense text, of its like siblings with some, and of the title above."""
-    scores, containers = Counter(), {}
-    for number in np.flatnonzero(is_dense):
-        scores[_container_of(lines[number].block, containers)] += len(lines[number].text)
-    best = max(scores, key=lambda element: (element.article is element, scores[element]))
-    parts = [part for part in scores if (part.parent, part.tag, part.name) == (best.parent, best.tag, best.name)]
+    """The lines of the container with most dense text, of its like siblings, and of the title above.
+
+    Siblings without a name are alike only if they have dense text too.
+    """
+    scores, containers, titled, dense = Counter(), {}, set(), set()
+    for number in np.flatnonzero(may_stay):
+        line = lines[number]
+        container = _container_of(line.block, containers)
+        scores[container] += len(line.text) * (EVIDENCE if is_dense[number] else 1)
+        if is_dense[number]:
+            dense.add(container)
+        if line.block.tag == "h1":
+            titled.add(container)
+    best = max(scores, key=lambda part: scores[part] * EVIDENCE ** ((part.article is part) + (part in titled)))
+    alike = [part for part in scores if (part.parent, part.tag, part.name) == (best.parent, best.tag, best.name)]
+    parts = [part for part in alike if part is best or part.name or part in dense]
     if best.parent and best.parent.tag == "main" and best.article is None:
         parts = [best.parent]
     first, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
