@@ -1,15 +1,21 @@
 """Session settings, the cluster's shared scratch folder, and running independent actions side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -26,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_supplied_contexts = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -48,6 +56,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package, also where it is installed only beside the submitting program."""
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    # A package that is itself imported from an archive came with --py-files.
+    if context in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'library')}.zip"
+    files = Files(spark, path)
+    files.publish(path, content.getvalue())
+    context.addPyFile(files.uri(path))
+    _supplied_contexts.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
