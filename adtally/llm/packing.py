@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.ragged import owners, ranges, to_binary
-from adtally.llm.runtime import Columns, map_batches, ship_library, slices, unused_name, whole_text
+from adtally.llm.runtime import Columns, map_batches, slices, unused_name, whole_text
 from adtally.llm.tokens import SLICE_BYTES, CompiledTokenizer
-from adtally.session import materialize
+from adtally.session import materialize, ship_library
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_POOL = 20_000

@@ -1,11 +1,7 @@
 """How the corpus operators hand Arrow batches to numpy, and keep the tables between their steps."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adtally.llm.ragged import run_starts
-from adtally.session import materialize, scratch_folder
-from adtally.sources.files import Files
+from adtally.session import materialize, ship_library
 
 SLICE_BYTES = 2 << 20
 DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
@@ -25,7 +20,6 @@ DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied_contexts = WeakSet()
 
 
 def whole_text(name: str = "text") -> Column:
@@ -134,19 +128,3 @@ def each_group(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.Record
 
 def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return run_starts(*(batch[key].to_numpy() for key in keys))
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package, also where it is installed only beside the submitting program."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    Files(spark, path).publish(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
