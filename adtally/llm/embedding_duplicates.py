@@ -94,7 +94,8 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
         .withColumn("node", F.monotonically_increasing_id())
     )
     described = materialize(_described(nodes, index))
-    tiles = mutual_tiles(described.withColumn("pivot", F.explode("pivots")), _TILE[:2], index.block_rows)
+    lists = described.select("node", "dimension", F.explode("pivots").alias("pivot"))
+    tiles = mutual_tiles(lists, ["dimension", "pivot"], index.block_rows).join(described.drop("dimension"), "node")
 
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
         found = [_search_tile(tile, index) for tile in each_group(batch, _TILE)]
@@ -139,7 +140,8 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for alike in each_group(batch.sort_by("dimension"), ["dimension"]):
             vectors = _vectors_of(alike)
-            pivots = pa.FixedSizeListArray.from_arrays(index.describe(vectors, counts[vectors.shape[1]]).ravel(), index.nearest)
+            nearest = index.describe(vectors, counts[vectors.shape[1]])
+            pivots = pa.FixedSizeListArray.from_arrays(nearest.ravel(), index.nearest)
             yield {name: alike[name] for name in alike.column_names} | {"pivots": pivots.cast(pa.list_(pa.int32()))}
 
     schema = "node long, dimension int, copies long, vector binary, pivots array<int>"

@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         texts = [main_text(html) for html in sources.to_pylist()]
         return {"text": texts, "n_chars": [len(text) for text in texts]}
 
-    return with_fields(pages, text_measure(pages.sparkSession, extract, "text string, n_chars long")(whole_text("html")))
+    article = text_measure(pages.sparkSession, extract, "text string, n_chars long")
+    return with_fields(pages, article(whole_text("html")))
 
 
 def main_text(html: str) -> str:

@@ -55,11 +55,12 @@ class Mix:
     columns: Sequence[str]
 
     def ledger(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, its source's size and target, the words ``taken`` and the shards."""
+        """Each input row's ``doc_id`` and ``size``, its source's size and target, and what is ``taken``, and where."""
         copies = self.draws.groupBy("row").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array().cast("array<long>"))
+        taken = F.col("size") * F.size(shards)
         return attach(self.rows.join(copies, "row", "left"), self.sources, ["source"]).select(
-            "doc_id", "size", "source_size", "target", (F.col("size") * F.size(shards)).alias("taken"), shards.alias("shards")
+            "doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards")
         )
 
     def documents(self) -> DataFrame:
@@ -70,7 +71,8 @@ class Mix:
         """``shard``, ``position`` in it from 0, ``epoch`` of the copy from 0, and the input row as ``document``."""
         position = F.row_number().over(Window.partitionBy("shard").orderBy("place", "row", "epoch")) - 1
         fields = [F.col(f"content.c{number}").alias(name) for number, name in enumerate(self.columns)]
-        return self._shuffled().select("shard", position.alias("position"), "epoch", F.struct(*fields).alias("document"))
+        document = F.struct(*fields).alias("document")
+        return self._shuffled().select("shard", position.alias("position"), "epoch", document)
 
     def _shuffled(self) -> DataFrame:
         drawn = self.draws.join(self.rows.select("row", "content"), "row")
@@ -147,7 +149,8 @@ def _copies(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataF
     """The copies whose middle lies before the target in their source's stream, each with the block it starts in."""
     lot = F.xxhash64(F.lit(settings.seed), "doc_id", "size")
     filled = rows.where("size > 0").select("row", "source", "size", lot.alias("lot"))
-    streamed = attach(over_ordered_groups(filled, ["source"], ["lot", "row"], end=running_sum("size")), sources, ["source"])
+    in_order = over_ordered_groups(filled, ["source"], ["lot", "row"], end=running_sum("size"))
+    streamed = attach(in_order, sources, ["source"])
     start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size")
     return (
         streamed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
@@ -164,7 +167,8 @@ def _blocks_of_shards(sources: DataFrame, settings: MixSettings) -> DataFrame:
     def descend(batch: pa.RecordBatch) -> Iterator[Columns]:
         for node in each_group(batch, ["shard"]):
             node = node.sort_by("source_number")
-            yield from _split({name: node[name].to_numpy() for name in node.column_names}, settings.seed, LEVELS_PER_STAGE)
+            columns = {name: node[name].to_numpy() for name in node.column_names}
+            yield from _split(columns, settings.seed, LEVELS_PER_STAGE)
 
     def draw(batch: pa.RecordBatch) -> Iterator[Columns]:
         counts = batch["count"].to_numpy()
@@ -181,7 +185,7 @@ def _blocks_of_shards(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _split(node: dict[str, np.ndarray], seed: int, levels: int) -> Iterator[Columns]:
-    """The nodes ``levels`` further down. A node has ``shards`` from ``shard`` on, and a range of each source's blocks."""
+    """The nodes ``levels`` down. A node has ``shards`` from ``shard`` on, and a range of each source's blocks."""
     node = {name: values[node["count"] > 0] for name, values in node.items()}
     if not len(node["count"]):
         return

@@ -74,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: i
         return table.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     placed = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long")))
-    return stored.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(pools))).groupBy(pool).applyInArrow(pack, placed.schema)
+    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(pools)))
+    return dealt.groupBy(pool).applyInArrow(pack, placed.schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

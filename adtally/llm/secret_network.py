@@ -67,7 +67,8 @@ def encode(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
     for _, before, value, after in findings:
         last = max(len(value) - VALUE_CHARS, 0)
         starts = [*range(0, last, VALUE_CHARS), last]
-        before, after = before[-CONTEXT_CHARS:].rjust(CONTEXT_CHARS, "\0"), after[:CONTEXT_CHARS].ljust(CONTEXT_CHARS, "\0")
+        before = before[-CONTEXT_CHARS:].rjust(CONTEXT_CHARS, "\0")
+        after = after[:CONTEXT_CHARS].ljust(CONTEXT_CHARS, "\0")
         windows += [before + value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0") + after for start in starts]
         counts.append(len(starts))
     codes = np.minimum(np.frombuffer("".join(windows).encode("utf-32-le"), "<u4"), _CODES - 1).astype(np.uint8)
@@ -117,7 +118,8 @@ class Pass:
         for shift in range(WIDTH):
             at_characters[:, shift : shift + at_patches.shape[1]] += at_patches[:, :, shift]
         columns = at_characters.reshape(-1, EMBEDDING).T
-        gradients = {"embedding": np.column_stack([np.bincount(self._padded.ravel(), each, _CODES) for each in columns])}
+        by_code = [np.bincount(self._padded.ravel(), column, _CODES) for column in columns]
+        gradients = {"embedding": np.column_stack(by_code)}
         for layer, inputs, gradient in (
             ("filters", self._patches, at_filters),
             ("hidden", self._pooled, at_hidden),

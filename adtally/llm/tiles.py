@@ -44,7 +44,8 @@ def mutual_tiles(rows: DataFrame, group: Sequence[str], capacity: int) -> DataFr
     return (
         attach(rows, blocks, group)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"host_block": F.least(own, other), "guest_block": F.greatest(own, other), "is_guest": own > other})
+        .withColumns({"host_block": F.least(own, other), "guest_block": F.greatest(own, other)})
+        .withColumn("is_guest", own > other)
         .select(*rows.columns, *BLOCKS, "is_guest")
     )
 

@@ -113,10 +113,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def restore_pages(records: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of the sound responses and revisits. ``html`` is null without the response."""
     records = records.where("status = 'ok' AND record_type IN ('response', 'revisit')")
-    records = materialize(records.withColumn("html", F.make_valid_utf8(F.col("payload").cast("string"))).drop("payload"))
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    records = materialize(records.withColumn("html", html).drop("payload"))
     responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), "html").dropDuplicates(["refers_to_record"])
-    revisits = attach(records.where("record_type = 'revisit'").drop("html"), originals.dropna(), ["refers_to_record"], "left")
+    originals = responses.select("record_id", "html").dropna().dropDuplicates(["record_id"])
+    originals = originals.withColumnRenamed("record_id", "refers_to_record")
+    revisits = attach(records.where("record_type = 'revisit'").drop("html"), originals, ["refers_to_record"], "left")
     return responses.unionByName(revisits).select("page_id", "url", "html")
 
 

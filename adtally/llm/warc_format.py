@@ -32,7 +32,8 @@ class Record:
 
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member. Its block's length and digest are added, and headers without a value left out."""
-    headers = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    headers = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
     return zlib.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 

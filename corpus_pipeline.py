@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before kept, and the data folder.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from adtally.llm.mixing import cyclic_weights, mix_sources, word_count
 from adtally.llm.near_duplicates import drop_near_duplicates
 from adtally.llm.packing import cut_pieces, pack_pieces
 from adtally.llm.quality import drop_low_quality
-from adtally.session import materialize
+from adtally.session import build_session, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

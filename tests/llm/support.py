@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tests.support import data_folder, frame
 
 ODD_TEXTS = [
-    *[None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "x", " padded \n", "a\x00b", "no\xa0break space \x1c\x85"],
-    *["ÉTÉ été İ ǅ ß", "é ́", "\U0001f600 漢字 \U0001f468‍\U0001f469", "#*$%&|<> a|b"],
+    *[None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "x", " padded \n", "a\x00b", "no\xa0break\u2003space \x1c\x85"],
+    *["ÉTÉ été İ ǅ ß", "e\u0301 \u0301", "\U0001f600 漢字 \U0001f468\u200d\U0001f469", "#*$%&|<> a|b"],
 ]
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

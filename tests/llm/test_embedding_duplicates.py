@@ -22,7 +22,8 @@ def plain_groups(rows):
     np.fill_diagonal(links, False)
     groups = linked_groups(len(rows), lambda one, other: links[one, other])
     firsts = [least_id(rows[member][0] for member in group) for group in groups]
-    return [(row[0], int(own.sum()), first, row[0] == first) for row, own, first in zip(rows, links, firsts, strict=True)]
+    degrees = links.sum(axis=1).tolist()
+    return [(row[0], degree, first, row[0] == first) for row, degree, first in zip(rows, degrees, firsts, strict=True)]
 
 
 def turned(random, vectors, cosine):

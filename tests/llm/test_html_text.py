@@ -13,14 +13,15 @@ from tests.llm.support import sample_rows, table, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
 COLUMNS = "page_id long, url string, html string"
-FIRST, SECOND = ("The river rose overnight and the old bridge was closed. " * 6).strip(), "Nobody was hurt. " * 14 + "End."
+FIRST = ("The river rose overnight and the old bridge was closed. " * 6).strip()
+SECOND = "Nobody was hurt. " * 14 + "End."
 ARTICLE = ["Bridge closed", FIRST, "Short.", SECOND, "Ok."]
 BODY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><p>{}</p>".format(*ARTICLE)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "<p>" + "I read all of this twice and have much to say about it. " * 20 + "</p>"
 
 LAYOUTS = {
-    "named by tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
+    "named by tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}",
     "named by classes": (
         f'<div id="cookieBanner">{CHATTER}</div><div class="post">{BODY}<div class="ad-slot">Buy now</div></div>'
         f'<section id="comments"><h2>Replies</h2><article>{CHATTER}</article></section>'
@@ -35,10 +36,12 @@ LAYOUTS = {
     ),
     "in a table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Sale<tr><td>Made by us</table>",
     "in a form": f'<form><div class="with-sidebar"><div>{BODY}</div><div class="sidebar">Sale</div></div></form>',
-    "title apart": "<div><h1>{}</h1><p class=byline>By me<div class=x><p>{}<p>{}<p>{}<p>{}</div></div>".format(*ARTICLE),
+    "title apart": "<div><h1>{}</h1><p class=byline>By me<div class=x><p>{}<p>{}<p>{}<p>{}</div>".format(*ARTICLE),
     "header in the article": "<article><header><h1><a href=/>{}</a></h1></header>{}<br>{}<br>{}<p>{}".format(*ARTICLE),
     "blocks as divs": f"<div>{LINKS}</div><div>" + "".join(f'<div class="para">{text}</div>' for text in ARTICLE),
-    "split by an advert": "<div class=t><h1>{}</h1><p>{}<p>{}</div><aside>Sale</aside><div class=t><p>{}<p>{}".format(*ARTICLE),
+    "split by an advert": (
+        "<div class=t><h1>{}</h1><p>{}<p>{}</div><aside>Sale</aside><div class=t><p>{}<p>{}".format(*ARTICLE)
+    ),
     "beside a teaser": f"<div>{BODY}</div><article><h2>Read next</h2><p>Another story, in brief.</p></article>",
     "beside longer text": f"<div>{CHATTER * 2}</div><section><article>{BODY}</article></section>",
     "unseen parts": (
@@ -54,7 +57,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a\n\t&lt;b&gt;&nbsp;&amp;amp; &#233;&#x1F600; un<b>bro</b>ken <span class=share>Tell</span><ul><li>x<li>y"
+    page = "<article><p> a\n\t&lt;b&gt;&nbsp;&amp;amp; &#233;&#x1F600; "
+    page += "un<b>bro</b>ken <span class=share>Tell</span><ul><li>x<li>y"
     assert main_text(page) == "a <b> &amp; é\U0001f600 unbroken\nx\ny"
 
 
@@ -65,8 +69,8 @@ def test_smoothing_and_the_threshold():
 
 
 def test_broken_markup_never_fails():
-    parts = [*"<p> </p> <div> </div> <li> <td> <a href> </a> <b hidden> <br/> <div/> <nav> <article> </article>".split()]
-    parts += [*"<form> <h1> </h1> <main> <button> </button> <svg> </html> <![x <!-- <? < > &# &#x110000; \x00 text".split()]
+    parts = "<p> </p> <div> </div> <li> <td> <a href> </a> <b hidden> <br/> <div/> <nav> <article> </article>".split()
+    parts += "<form> <h1> </h1> <main> <button> </button> <svg> </html> <![x <!-- <? < > &# &#x110000; \x00 a".split()
     parts += ["<p hidden>", "<span class=ad>", "<p class=ad>", " some more words "]
     random = Random(1)
     for _ in range(3000):
@@ -75,7 +79,8 @@ def test_broken_markup_never_fails():
 
 def test_odd_rows(spark):
     texts = {None: "", "": "", "plain  words": "plain words", f"<nav>{LINKS}</nav><footer>Made by us</footer>": ""}
-    texts |= {"<div>" * 30_000 + "deep": "deep", "<article>" + "<p>long page" * 30_000: "\n".join(["long page"] * 30_000)}
+    texts["<div>" * 30_000 + "deep"] = "deep"
+    texts["<article>" + "<p>long page" * 30_000] = "\n".join(["long page"] * 30_000)
     pages = table(spark, [(None, None, page) for page in texts] * 2, COLUMNS)
     found = extract_main_text(with_clashing_columns(pages, "text")).select("text", "n_chars")
     assert_rows(found, [(text, len(text)) for text in texts.values()] * 2)
@@ -85,7 +90,8 @@ def test_odd_rows(spark):
 def test_the_query_returns_the_blocks_of_each_article_element(spark):
     def plain_text(page):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("</?b>", "", block)).split()) for block in blocks)))
+        decoded = (html.unescape(re.sub("</?b>", "", block)) for block in blocks)
+        return "\n".join(" ".join(block.split()) for block in decoded if block.strip())
 
     texts = [(row["page_id"], row["url"], plain_text(row["html"])) for row in sample_rows("pages", "sf0.01")]
     assert_rows(queries.page_texts(spark, data_folder("sf0.01")), [(*row, len(row[2])) for row in texts])

@@ -52,14 +52,15 @@ def test_hypergeometric_draws_have_the_right_sum_mean_and_spread():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_block_orders_are_permutations_that_differ_by_key(size):
-    one, other = (permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)).tolist() for key in (1, 2))
+    indices, sizes = np.arange(size), np.full(size, size)
+    one, other = (permute(indices, sizes, np.full(size, key, np.uint64)).tolist() for key in (1, 2))
     assert sorted(one) == sorted(other) == list(range(size))
     assert size < 16 or one != other != sorted(other)
 
 
 def test_odd_rows_meet_their_targets_and_a_rerun_agrees(spark):
     random = Random(2)
-    names = ["hot"] * 12 + ["Z", "a", "", None, "～", "\U0001f600"]
+    names = ["hot"] * 12 + ["Z", "a", "", None, "\uff5e", "\U0001f600"]
     rows = [(number, prose(random, random.randrange(60)), random.choice(names)) for number in range(600)]
     rows += [(1000 + number, text, "tiny") for number, text in enumerate(ODD_TEXTS)]
     rows += [(-1, None, "wordless"), (-2, "long " * 30_000, "hot"), *[(None, "no id", "a"), (-3, "a copy", "Z")] * 5]

@@ -74,7 +74,8 @@ def test_groups_equal_those_from_all_pairs_however_small_the_blocks(spark, thres
         *[edited(random, loose, random.randint(1, 2)) for _ in range(80)],
         *[f"{shared} {prose(random, random.randrange(5, 40))}" for _ in range(40)],
         *[" ".join(f"{word}-{kept}" for word in counted[:end]) for kept in (83, 84, 88, 89) for end in (kept, 104)],
-        *[*chain, long, edited(random, long, 500), *ODD_TEXTS * 2, "Three SMALL words", "three small\nwords", "ÉTÉ", "été"],
+        *[*chain, long, edited(random, long, 500)],
+        *[*ODD_TEXTS * 2, "Three SMALL words", "three small\nwords", "ÉTÉ", "été"],
     ]
     random.shuffle(texts)
     rows = [*enumerate(texts), (None, tight), (None, "no id"), (None, None), (3, "another text"), (4, texts[4])]

@@ -57,7 +57,7 @@ def test_context_is_learnt_and_thresholds_keep_the_recall_despite_noisy_labels()
     def labelled(count):
         """Digits are mostly secret after one word, and mostly harmless after another."""
         cases = [random.choice([("pin ", 0.85), ("ref ", 0.15)]) for _ in range(count)]
-        return {Finding("cued", cue, str(random.getrandbits(40)), ""): random.random() < chance for cue, chance in cases}
+        return {Finding("cued", cue, str(random.getrandbits(40)), ""): random.random() < odds for cue, odds in cases}
 
     fitted, unseen = fit(labelled(4000), labelled(2000), 0.95, np.random.default_rng(2)), labelled(2000)
     findings, labels = list(unseen), np.array(list(unseen.values()))
@@ -70,10 +70,11 @@ def test_context_is_learnt_and_thresholds_keep_the_recall_despite_noisy_labels()
 def test_unseen_kinds_of_key_are_added_and_harmless_strings_are_not(spark, model):
     random, alphabet = Random(3), string.ascii_letters + string.digits
     shapes = ["xq_{}", "Authorization: Bearer {}", "db://admin:{}@host", "PASSPHRASE: '{}'", "zz-live-{}", "{}"]
-    secrets = [shape.format("".join(random.choices(alphabet, k=size))) for shape in shapes for size in range(24, 120, 6)]
+    sizes = range(24, 120, 6)
+    secrets = [shape.format("".join(random.choices(alphabet, k=size))) for shape in shapes for size in sizes]
     harmless = [
         *["readAllRecordsFromDisk", "maximum_retry_count_limit", "docs/guides/getting-started", "4111222233334444"],
-        *["pwd = changeme", "key: optional", "2024-01-01/2024-02-26", "Donaudampfschifffahrt", "ann.93@mail.example.com"],
+        *["pwd = changeme", "key: optional", "2024-01-01/2024-02-26", "Donaudampfschifffahrt", "ann.93@example.com"],
         *["DEFAULT_CONNECTION_TIMEOUT", "annual_report_2023_final", "AbstractSingletonFactory", "the key: patience"],
     ]
     rows = enumerate(f"Some words before {value} and after." for value in secrets + harmless)
@@ -83,7 +84,7 @@ def test_unseen_kinds_of_key_are_added_and_harmless_strings_are_not(spark, model
 
 
 def test_base_spans_of_odd_rows_equal_the_plain_patterns(spark, model):
-    parts = ["password", "API_KEY", "apikey", "Token", "toKen", "=", ":", " ", '"', "\n", "\U0001f600", "abcde", "f"]
+    parts = ["password", "API_KEY", "apikey", "Token", "to\u212aen", "=", ":", " ", '"', "\n", "\U0001f600", "abcde", "f"]
     parts += ["AKIA", "ABCDEFGHIJKLMNO", "P", "0123456789abcdef0123456", "deadbeefdead"]
     random = Random(4)
     texts = ["".join(random.choices(parts, k=30)) for _ in range(1500)]

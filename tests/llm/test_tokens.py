@@ -13,7 +13,7 @@ from tests.support import assert_rows, data_folder, plan_of
 
 FRAGMENTS = [
     *["'", "'s", "'LL", "re", "ve", "t", "the", "ing", "a", "aa", "!", "...", "7", "½", " ", "\n", "\xa0", "</w>"],
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "É", "é", "̸", "İ", "Σ", "\U0001f602"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "É", "e\u0301", "\u0338", "İ", "Σ", "\U0001f602"],
 ]
 
 
@@ -35,7 +35,8 @@ def test_random_mixtures_of_awkward_fragments(compiled, library_ids):
 
 
 def test_characters_from_all_of_unicode(compiled, library_ids):
-    code_points = [*range(0x3400), *range(0x3400, 0xD800, 37), *range(0xE000, 0x20000, 7), *range(0x20000, 0x110000, 997)]
+    code_points = [*range(0x3400), *range(0x3400, 0xD800, 37), *range(0xE000, 0x20000, 7)]
+    code_points += range(0x20000, 0x110000, 997)
     assert_same_ids(compiled, library_ids, [f"a{chr(point)}1 {chr(point)}!" for point in code_points])
 
 
@@ -79,5 +80,6 @@ def test_odd_rows_and_the_limit(spark, library_ids):
 
 def test_the_query_matches_the_library_without_a_shuffle(spark, library_ids):
     result = queries.token_counts(spark, data_folder("sf0.001"))
-    assert_rows(result, expected_counts(library_ids, [(row["doc_id"], row["text"]) for row in sample_rows("documents")]))
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
+    assert_rows(result, expected_counts(library_ids, rows))
     assert "Exchange" not in plan_of(result)

@@ -80,7 +80,8 @@ def test_a_url_cannot_add_a_header(spark, tmp_path):
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     block, digest = b"HTTP/1.0 200 OK\r\n\r\n<p>", base64.b32encode(hashlib.sha1(b"<p>").digest()).decode()
-    head = f"WARC/1.0\r\nwarc-type: response\r\nContent-Type:\r\n application/http\r\nWARC-Payload-Digest: sha1:{digest}"
+    head = "WARC/1.0\r\nwarc-type: response\r\nContent-Type:\r\n application/http"
+    head += f"\r\nWARC-Payload-Digest: sha1:{digest}"
     record = f"{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(record))
     records = read_archives(list_archives(spark, str(tmp_path)))
