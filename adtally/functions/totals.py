@@ -9,8 +9,10 @@ from adtally.schemas import TRAFFIC_TOTALS
 AMOUNTS = ("impressions", "clicks", "apply_count", "cost")
 TRAFFIC = tuple(TRAFFIC_TOTALS.names)
 
-COST_PARTS = ("cost_ordinary", "cost_outsized", "cost_unbounded_up", "cost_unbounded_down")
-_OUTSIZED = 1e12
+COST_PARTS = ("cost_finite", "cost_unbounded_up", "cost_unbounded_down")
+
+# Properties of a double.
+_MANTISSA_BITS, _LEAST_EXPONENT = 53, -1074
 
 
 def total(value: Column | str) -> Column:
@@ -38,15 +40,13 @@ def sum_each(*names: str) -> list[Column]:
 
 
 def cost_parts(cost: Column | str = "cost") -> dict[str, Column]:
-    """Split a cost into ``COST_PARTS``, whose sums stay right when an amount is taken back.
+    """Split a cost into ``COST_PARTS``, which are all finite and so vanish when multiplied by zero.
 
-    Subtraction cannot remove NaN, infinity or an absurdly large amount from a plain sum, so one corrupt
-    event would spoil a stored total for good, even after its correction. NaN counts as both infinities.
+    In a matrix product, one NaN or infinity would otherwise spread to every total. NaN counts as both infinities.
     """
     cost = as_column(cost)
     parts = (
-        F.when(F.abs(cost) < _OUTSIZED, cost),
-        F.when(F.abs(cost) >= _OUTSIZED, finite(cost)),
+        finite(cost),
         F.when(F.isnan(cost) | (cost == float("inf")), 1.0),
         F.when(F.isnan(cost) | (cost == float("-inf")), 1.0),
     )
@@ -55,6 +55,24 @@ def cost_parts(cost: Column | str = "cost") -> dict[str, Column]:
 
 def cost_from_parts(suffix: str = "") -> Column:
     """The total that summed ``COST_PARTS`` stand for."""
-    ordinary, outsized, up, down = (F.col(name + suffix) for name in COST_PARTS)
-    unbounded = F.when(up > 0, float("inf")).otherwise(0.0) + F.when(down > 0, float("-inf")).otherwise(0.0)
-    return ordinary + outsized + unbounded
+    bounded, up, down = (F.col(name + suffix) for name in COST_PARTS)
+    return bounded + F.when(up > 0, float("inf")).otherwise(0.0) + F.when(down > 0, float("-inf")).otherwise(0.0)
+
+
+def in_whole_units(amount: Column | str) -> tuple[Column, Column]:
+    """Any double, exactly, as a unit and a 64-bit number of such units. Null is no units.
+
+    Whole numbers of one unit add and cancel without rounding. The unit is a power of 256 no greater than the
+    amount's last bit, so amounts of like size share it. NaN and each infinity are one of a unit of their own.
+    """
+    amount = or_zero(amount)
+    exponent = F.floor((or_zero(F.log2(F.abs(finite(amount)))) - _MANTISSA_BITS) / 8) * 8
+    unit = F.pow(2.0, F.greatest(exponent, F.lit(_LEAST_EXPONENT)))
+    is_finite = finite(amount).isNotNull()
+    return F.when(is_finite, unit).otherwise(amount), F.coalesce((finite(amount) / unit).cast("bigint"), F.lit(1))
+
+
+def sum_of_units(unit: str, units: str) -> Column:
+    """The total of a group with one row per unit, of which there are under 300, added in a fixed order."""
+    amounts = F.collect_list(F.when(F.col(units) != 0, F.col(units).cast("double") * F.col(unit)))
+    return F.aggregate(F.sort_array(amounts), F.lit(0.0), lambda so_far, amount: so_far + amount)

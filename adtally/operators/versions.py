@@ -4,14 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from adtally.functions.totals import COST_PARTS, cost_from_parts, cost_parts, or_zero
+from adtally.functions.totals import in_whole_units, or_zero, sum_of_units, total
 from adtally.schemas import BIGINT, DOUBLE, declare
 
 WRITE_ORDER = ("written_at", "write_id")
-LEDGER = declare(
-    event_count=BIGINT, impressions=BIGINT, clicks=BIGINT, applies=BIGINT, **dict.fromkeys(COST_PARTS, DOUBLE)
+# A ledger holds totals that stay exact when events are taken back. It has a row for each key and UNIT of cost.
+UNIT = "cost_unit"
+LEDGER_TOTALS = declare(
+    event_count=BIGINT, impressions=BIGINT, clicks=BIGINT, applies=BIGINT, cost_units=DecimalType(38)
 )
+LEDGER = declare(declare(cost_unit=DOUBLE), LEDGER_TOTALS)
 
 
 def latest_by_key(rows: DataFrame, key: str, order: Sequence[Column | str], **extras: Column) -> DataFrame:
@@ -37,17 +41,20 @@ def standing_writes(writes: DataFrame, *columns: str) -> DataFrame:
 
 def contribution(sign: Column | int = 1) -> list[Column]:
     """What one event adds to the columns of a ``LEDGER``, or, with a ``sign`` of -1, takes back from them."""
-    amounts = {
-        "event_count": F.lit(1).cast("bigint"),
-        "impressions": or_zero("impressions").cast("bigint"),
-        "clicks": or_zero("clicks").cast("bigint"),
-        "applies": or_zero("apply_count").cast("bigint"),
-        **cost_parts(),
-    }
-    return [(amount * sign).alias(name) for name, amount in amounts.items()]
-
-
-def settle(ledger: DataFrame) -> DataFrame:
-    """Summed contributions as readers want them, with one ``cost`` column in place of its parts."""
-    first, *rest = COST_PARTS
-    return ledger.withColumn(first, cost_from_parts()).withColumnRenamed(first, "cost").drop(*rest)
+    unit, units = in_whole_units("cost")
+    amounts = F.lit(1), or_zero("impressions"), or_zero("clicks"), or_zero("apply_count"), units
+    signed = [
+        (amount.cast(BIGINT) * sign).cast(field.dataType).alias(field.name)
+        for field, amount in zip(LEDGER_TOTALS, amounts, strict=True)
+    ]
+    return [unit.alias(UNIT), *signed]
+
+
+def settle(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ledger as readers want it: one row for each key that has events, with a plain ``cost``."""
+    totals = [
+        sum_of_units(UNIT, name).alias("cost") if name == "cost_units" else total(name).alias(name)
+        for name in ledger.columns
+        if name not in (*keys, UNIT)
+    ]
+    return ledger.groupBy(*keys).agg(*totals).where(F.col("event_count") > 0)

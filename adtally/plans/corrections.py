@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present
 from adtally.functions.times import utc_date
-from adtally.functions.totals import AMOUNTS, sum_each
+from adtally.functions.totals import AMOUNTS, TRAFFIC, sum_each
 from adtally.operators.merge import accumulate
-from adtally.operators.versions import LEDGER, contribution, settle, standing_writes
+from adtally.operators.versions import LEDGER_TOTALS, UNIT, contribution, settle, standing_writes
 from adtally.plans.upserts import deliver_once, import_table
 from adtally.session import materialize
 from adtally.sources.warehouse import Transaction, Warehouse
@@ -35,15 +35,15 @@ def correct_campaign_totals(warehouse: Warehouse, batch_id: str, counted: DataFr
 
     def stage(transaction: Transaction) -> None:
         changes = _by_campaign(_signed_versions(counted, writes, ["campaign_id"]))
-        corrected = accumulate(transaction.base.read(CAMPAIGN_TOTALS), changes, ["campaign_id"])
-        transaction.replace(CAMPAIGN_TOTALS, corrected.where(F.col("event_count") > 0))
+        corrected = accumulate(transaction.base.read(CAMPAIGN_TOTALS), changes, ["campaign_id", UNIT])
+        transaction.replace(CAMPAIGN_TOTALS, corrected.where("event_count > 0 OR retracted > 0"))
 
     return deliver_once(warehouse, CAMPAIGN_TOTALS, batch_id, stage)
 
 
 def campaign_totals(warehouse: Warehouse) -> DataFrame:
     """The stored totals; ``retracted`` counts the versions that were taken back."""
-    return settle(warehouse.read(CAMPAIGN_TOTALS))
+    return settle(warehouse.read(CAMPAIGN_TOTALS), ["campaign_id"])
 
 
 def store_daily_totals(warehouse: Warehouse, events: DataFrame) -> bool:
@@ -58,7 +58,7 @@ def restate_days(warehouse: Warehouse, batch_id: str, counted: DataFrame, writes
     def stage(transaction: Transaction) -> None:
         changes = materialize(_by_day(_signed_versions(counted, writes, ["ts", "publisher_id"])))
         touched = [row.event_date for row in changes.select("event_date").distinct().collect()]
-        corrected = accumulate(transaction.base.read(DAILY_TOTALS, dates=touched), changes, _DAILY_KEYS)
+        corrected = accumulate(transaction.base.read(DAILY_TOTALS, dates=touched), changes, [*_DAILY_KEYS, UNIT])
         restated = corrected.where(F.col("event_count") > 0).withColumn("restated", F.lit(True))
         transaction.replace_dates(DAILY_TOTALS, restated, F.col("event_date"), touched)
 
@@ -67,7 +67,7 @@ def restate_days(warehouse: Warehouse, batch_id: str, counted: DataFrame, writes
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """The stored totals; ``restated`` marks the dates that have changed since they were first stored."""
-    return settle(warehouse.read(DAILY_TOTALS))
+    return settle(warehouse.read(DAILY_TOTALS), [*_DAILY_KEYS, "restated"]).select(*_DAILY_KEYS, *TRAFFIC, "restated")
 
 
 def _signed_versions(counted: DataFrame, writes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,8 +82,8 @@ def _by_campaign(signed: DataFrame) -> DataFrame:
     return (
         signed.where(all_present("campaign_id"))
         .select("campaign_id", "sign", *contribution(sign))
-        .groupBy("campaign_id")
-        .agg(*sum_each(*LEDGER.names), F.count_if(sign < 0).alias("retracted"))
+        .groupBy("campaign_id", UNIT)
+        .agg(*sum_each(*LEDGER_TOTALS.names), F.count_if(sign < 0).alias("retracted"))
     )
 
 
@@ -91,6 +91,6 @@ def _by_day(signed: DataFrame) -> DataFrame:
     return (
         signed.where(all_present("ts"))
         .select(utc_date("ts").alias("event_date"), "publisher_id", *contribution(F.col("sign")))
-        .groupBy(*_DAILY_KEYS)
-        .agg(*sum_each(*LEDGER.names))
+        .groupBy(*_DAILY_KEYS, UNIT)
+        .agg(*sum_each(*LEDGER_TOTALS.names))
     )

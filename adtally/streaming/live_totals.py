@@ -12,7 +12,7 @@ from adtally.functions.totals import AMOUNTS, TRAFFIC, traffic_totals
 from adtally.operators.batches import time_span
 from adtally.operators.enrich import with_job_attributes, with_publisher_attributes
 from adtally.operators.merge import accumulate
-from adtally.operators.versions import LEDGER, WRITE_ORDER, contribution, latest_by_key, settle
+from adtally.operators.versions import LEDGER, UNIT, WRITE_ORDER, contribution, latest_by_key, settle
 from adtally.schemas import BIGINT, BOOLEAN, EVENT, TRACKING_WRITE, TRAFFIC_TOTALS, declare, pick
 from adtally.session import cached, run_concurrently
 from adtally.sources.keyed import KeyedTable
@@ -69,7 +69,7 @@ def maintain_corrected_totals(warehouse: Warehouse, writes: DataFrame, every: st
 
 def corrected_totals(warehouse: Warehouse) -> DataFrame:
     """The stored publisher totals; ``rewritten_events`` counts the events with more than one write."""
-    totals = settle(warehouse.snapshot().read(CORRECTED_TOTALS, _CORRECTED_TOTAL))
+    totals = settle(warehouse.snapshot().read(CORRECTED_TOTALS, _CORRECTED_TOTAL), ["publisher_id"])
     return totals.select("publisher_id", "event_count", "rewritten_events", *TRAFFIC[1:])
 
 
@@ -86,7 +86,8 @@ def _stage_writes(transaction: Transaction, writes: DataFrame) -> None:
     with cached(outcome) as standing:
         taken_back = standing.where(all_present("counted")).select("counted.*")
         changes = _contributions(standing, 1).union(_contributions(taken_back, -1))
-        totals = accumulate(transaction.base.read(CORRECTED_TOTALS, _CORRECTED_TOTAL), changes, ["publisher_id"])
+        stored = transaction.base.read(CORRECTED_TOTALS, _CORRECTED_TOTAL)
+        totals = accumulate(stored, changes, ["publisher_id", UNIT])
         steps = [
             lambda: transaction.replace(CORRECTED_TOTALS, totals.where(F.col("event_count") > 0)),
             lambda: STANDING_WRITES.upsert(transaction, standing),

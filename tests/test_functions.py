@@ -1,11 +1,16 @@
+import math
+import random
+import struct
+import sys
 from datetime import UTC, date, datetime, timedelta, timezone
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions import times
 from adtally.functions.metrics import click_spend, efficiency_ratios, finite, quality_score
-from adtally.functions.totals import COST_PARTS, cost_from_parts, cost_parts
+from adtally.functions.totals import in_whole_units, sum_of_units
 from adtally.schemas import DOUBLE, INT, TEXT, declare
 from tests.odd_tables import INFINITY, INT_MAX, NAN, SKIPPED_IN_NEW_YORK, TICK
 from tests.support import assert_rows, event, frame, settings
@@ -70,14 +75,25 @@ def test_calendar_ignores_the_session_zone(spark):
 
 
 def test_any_cost_can_be_taken_back_from_a_total(spark):
-    corrupt = {"nan": NAN, "up": INFINITY, "down": -INFINITY, "huge": 1e300}
+    corrupt = {"nan": NAN, "up": INFINITY, "down": -INFINITY, "huge": 1e300, "large": 9e11, "tiny": 5e-324}
     entries = [
         {"case": f"{name} {outcome}", "cost": cost, "sign": sign}
         for name, value in corrupt.items()
         for outcome, undo in (("kept", 0), ("undone", -1))
-        for cost, sign in ((2.5, 1), (value, 1), (value, undo))
+        for cost, sign in ((0.07, 1), (value, 1), (value, undo))
     ]
-    ledger = frame(spark, entries, declare(case=TEXT, cost=DOUBLE, sign=INT)).withColumns(cost_parts())
-    sums = ledger.groupBy("case").agg(*[F.sum(F.col(part) * F.col("sign")).alias(part) for part in COST_PARTS])
-    expected = [(f"{name} kept", value) for name, value in corrupt.items()]
-    assert_rows(sums.select("case", cost_from_parts()), expected + [(f"{name} undone", 2.5) for name in corrupt])
+    unit, units = in_whole_units("cost")
+    ledger = frame(spark, entries, declare(case=TEXT, cost=DOUBLE, sign=INT)).groupBy("case", unit.alias("unit"))
+    totals = ledger.agg(F.sum(units * F.col("sign")).alias("units")).groupBy("case").agg(sum_of_units("unit", "units"))
+    expected = {f"{name} kept": repr(value + 0.07) for name, value in corrupt.items()}
+    expected |= {f"{name} undone": "0.07" for name in corrupt}
+    assert {case: repr(cost) for case, cost in totals.collect()} == expected
+
+
+def test_every_finite_double_is_a_whole_number_of_its_unit(spark):
+    amounts = list(filter(math.isfinite, struct.unpack("3000d", random.Random(1).randbytes(8 * 3000))))
+    powers = [2.0**exponent for exponent in range(-1074, 1024)]
+    amounts += [0.0, -0.0, sys.float_info.max, *powers, *(power * (1 - 2**-53) for power in powers)]
+    costs = frame(spark, [{"cost": amount} for amount in amounts], declare(cost=DOUBLE))
+    split = costs.select("cost", *in_whole_units("cost"))
+    assert all(Fraction(cost) == Fraction(unit) * units for cost, unit, units in split.collect())
