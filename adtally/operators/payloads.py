@@ -1,4 +1,4 @@
-"""Read events from unchecked JSON text, strictly and with built-in functions only."""
+"""Read events from unchecked JSON text, strictly. All but outsized payloads take only built-in functions."""
 
 from datetime import datetime
 from functools import reduce
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from adtally.functions.times import within
+from adtally.operators.outsized_json import simplified
 from adtally.schemas import EVENT, EVENT_COLUMNS, TEXT, TIME, declare
 
 ACCEPTED = "ok"
@@ -34,11 +35,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The status is ``malformed`` (not a JSON object), ``bad_key`` (``event_id`` is not a UUID), ``bad_type``
     (a field does not fit its column) or ``ok``; only then are the event columns filled. Nothing is
-    coerced: ``"7"`` and ``7.0`` are not integers, and ``7`` is not text. Unknown fields are ignored.
+    coerced: ``"7"`` and ``7.0`` are not integers, and ``7`` is not text. Unknown fields are ignored, whatever
+    their size. Text with half a surrogate pair cannot be stored unchanged, and so does not fit.
     """
     sent = F.col("_sent")
     texts = {
-        name: F.when(F.schema_of_variant(sent[name]) == "STRING", sent[name].try_cast(TEXT)) for name in _SENT_AS_TEXT
+        name: F.coalesce(
+            F.col("_simplified.texts")[name],
+            F.when(F.schema_of_variant(sent[name]) == "STRING", sent[name].try_cast(TEXT)),
+        )
+        for name in _SENT_AS_TEXT
     }
     # Only hexadecimal digits matter, and lower() would spend seconds loading Unicode tables in each JVM.
     lower_case_id = F.translate("event_id", "ABCDEF", "abcdef")
@@ -66,9 +72,11 @@ def _parse_whole_payload(messages: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores whatever follows. So the payload is parsed
     between two seals that it cannot contain, and is whole only if it comes back alone between them.
     """
-    seal = F.md5("payload")
+    messages = messages.withColumn("_simplified", simplified(messages.sparkSession, F.col("payload"), EVENT_COLUMNS))
+    payload = F.coalesce("_simplified.payload", "payload")
+    seal = F.md5(payload)
     marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"content":['), F.concat_ws(",", marker, "payload", marker), F.lit("]}"))
+    sealed = F.concat(F.lit('{"content":['), F.concat_ws(",", marker, payload, marker), F.lit("]}"))
     before, sent, after = (F.get("_envelope.content", position) for position in range(3))
     is_alone = (F.size("_envelope.content") == 3) & (before["seal"] == seal) & (after["seal"] == seal)
     has_misfit = F.col("_envelope.unparsed").isNotNull()

@@ -9,6 +9,24 @@ from adtally.schemas import BIGINT, DOUBLE, EVENT, INT, TIME
 _UUID = re.compile("-".join(f"[0-9a-fA-F]{{{digits}}}" for digits in (8, 4, 4, 4, 12)))
 _TIME = re.compile(r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)", re.ASCII)
 
+# Made-up fields beyond the limits of common parsers, with the status and the values that they must give.
+OUTSIZED_FIELDS = {
+    '"extra": ' + "[" * 1200 + "]" * 1200 + ', "bid": 3': ("ok", {"bid": 3}),
+    '"extra": ' + '{"a":' * 100_000 + '"]"' + "}" * 100_000: ("ok", {}),
+    '"extra": ' + "[" * 1200 + "1 2" + "]" * 1200: ("malformed", {}),
+    '"extra": ' + "[" * 100_000: ("malformed", {}),
+    '"extra": ' + "7" * 1200: ("ok", {}),
+    '"' + "n" * 60_000 + '": 1, "ts": "2024-01-01T01:00:00+01:00"': ("ok", {"ts": datetime(2024, 1, 1)}),
+    '"cost": 0.25' + "0" * 1200: ("ok", {"cost": 0.25}),
+    '"bid": ' + "7" * 12_000: ("bad_type", {}),
+    '"device": ' + "[" * 1200 + "]" * 1200: ("bad_type", {}),
+    '"device": "' + "d" * 21_000_000 + '"': ("ok", {"device": "d" * 21_000_000}),
+    r'"device": "\u00ıı"': ("malformed", {}),
+    r'"device": "a\ud800b"': ("bad_type", {}),
+    r'"device": "\\ud83d\ude00"': ("bad_type", {}),
+    r'"device": "\\user", "extra": "\ud800"': ("ok", {"device": "\\user"}),
+}
+
 
 def read_payload(payload: str | None) -> tuple[str, dict]:
     """A payload's status and event columns."""

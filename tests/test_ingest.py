@@ -4,11 +4,12 @@ from itertools import permutations
 
 import pytest
 
+from adtally.operators.outsized_json import simplified
 from adtally.operators.payloads import parse_messages
 from adtally.plans import ingest, queries
 from adtally.schemas import AD_REPORT, EVENT_COLUMNS, EVENT_MESSAGE, JOB_POSTING, PUBLISHER, TRACKING_WRITE
 from adtally.sources.readers import read_table, read_tracking
-from tests.plain_json import read_payload
+from tests.plain_json import OUTSIZED_FIELDS, read_payload
 from tests.support import assert_rows, data_folder, event, frame, settings
 
 # Every payload here is made up for the tests, and most are damaged on purpose.
@@ -82,6 +83,19 @@ def test_whole_message_tables_are_read_as_a_strict_parser_would(spark, odd_folde
         assert_rows(queries.conform_schema(spark, folder), expected)
 
 
+def test_no_parser_limit_decides_a_status_and_no_text_is_altered(spark):
+    sent = [{"message_id": number, "payload": f"{{{KEY}, {field}}}"} for number, field in enumerate(OUTSIZED_FIELDS)]
+    rows = parse_messages(frame(spark, sent, EVENT_MESSAGE)).drop("payload").collect()
+    for row, (status, values) in zip(sorted(rows), OUTSIZED_FIELDS.values(), strict=True):
+        found = {name: row[name] for name in EVENT_COLUMNS[1:] if row[name] is not None}
+        assert (row.message_id, row.status, found == values) == (row.message_id, status, True)
+
+
+def test_ordinary_payloads_do_not_go_through_python(spark):
+    messages = read_table(spark, data_folder("sf0.01"), "event_messages").where(r"NOT contains(payload, '\\u')")
+    assert messages.where(simplified(spark, messages.payload, EVENT_COLUMNS).isNotNull()).isEmpty()
+
+
 def test_rejected_messages_keep_payload_and_reason(spark, warehouse):
     rows = [{"message_id": number, "payload": payload} for number, payload in enumerate(["{", "{}", SOUND])]
     stored = ingest.check_messages(warehouse, frame(spark, rows, EVENT_MESSAGE))
