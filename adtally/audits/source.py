@@ -1,7 +1,9 @@
 """Is the source sound? Broken producer guarantees, events that were sent twice, and stray spellings."""
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,14 +72,22 @@ def stray_spellings(
     """Values that differ from a more usual one only in case, outer spaces or Unicode form.
 
     Summaries compare text exactly, so each such spelling splits off a row of its own. Of spellings that
-    are equally frequent, the greatest counts as the usual one.
+    are equally frequent, the greatest counts as the usual one. Only the distinct spellings go through
+    Python, for Unicode's canonical caseless match.
     """
+
+    @F.arrow_udf("string")
+    def meaning(spellings: pa.Array) -> pa.Array:
+        decomposed = (unicodedata.normalize("NFD", spelling.strip()) for spelling in spellings.to_pylist())
+        return pa.array([unicodedata.normalize("NFD", spelling.casefold()) for spelling in decomposed], pa.string())
+
     spellings = materialize(
         events.unpivot([], list(columns), "column_name", "spelling")
         .where(all_present("spelling"))
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("event_count"))
-    ).withColumn("meaning", F.collate(F.trim("spelling"), "UNICODE_CI"))
+        .withColumn("meaning", meaning(F.make_valid_utf8("spelling")))
+    )
     usual = spellings.groupBy("column_name", "meaning").agg(
         F.max(F.struct("event_count", "spelling"))["spelling"].alias("usual_spelling")
     )

@@ -1,6 +1,7 @@
 """The operators that exist for hot keys give exact results, and really spread the work."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations_with_replacement, pairwise
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adtally.models.rates import RateModel
 from adtally.operators import ordered
 from adtally.operators.components import connected_components
 from adtally.operators.cooccurrence import shared_totals
@@ -80,6 +82,16 @@ def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark):
             assert "skew=true" in plan_of(joined)
 
 
+def test_each_join_of_a_rate_model_splits_its_hot_level(spark):
+    counts = ["1 AS clicks", "10 AS impressions"]
+    events = a_third_on_one_job(spark).selectExpr("*", "job_id DIV 2 AS campaign_id", *counts)
+    model = RateModel.fit(events, "clicks", "impressions", [(["campaign_id"], ["job_id"])])
+    with settings(spark, NO_BROADCAST_SMALL_PARTITIONS):
+        rated = model.apply(events)
+        assert rated.toArrow()["rate"].to_pylist() == pytest.approx([0.1] * 60_000)
+        assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan_of(rated), re.MULTILINE)) == 2
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(5)
     edges = [
