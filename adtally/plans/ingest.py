@@ -50,7 +50,7 @@ def apply_writes(warehouse: Warehouse, writes: DataFrame) -> Snapshot:
 def effective_writes(snapshot: Snapshot, writes: DataFrame) -> DataFrame:
     """Each event's last write in a log, unless the source table already has that write or a later one."""
     position = F.struct(*WRITE_ORDER)
-    applied = SOURCE_EVENTS.versions(snapshot).where(F.col("write_id").isNotNull())
+    applied = SOURCE_EVENTS.versions(snapshot, writes).where(F.col("write_id").isNotNull())
     applied = applied.select(F.col("event_id").alias("applied_id"), position.alias("applied_at"))
     is_stale = (F.col("event_id") == F.col("applied_id")) & (position <= F.col("applied_at"))
     return latest_by_key(writes, "event_id", WRITE_ORDER).join(applied, is_stale, "anti")

@@ -38,7 +38,7 @@ def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
     for write in warehouse.writes_until(newest):
         if write in partly_needed:
             children = warehouse.files.names_in(warehouse.path(write))
-            expired += [f"{write}/{child}" for child in children if "=" in child]
+            expired += [f"{write}/{child}" for child in children if "=" in child or child.endswith(".parquet")]
         else:
             expired.append(write)
     return [warehouse.path(folder) for folder in expired if folder not in needed]

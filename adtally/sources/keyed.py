@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.operators.conform import empty_table
 from adtally.operators.versions import latest_by_key
 from adtally.schemas import BIGINT, declare
 from adtally.sources.warehouse import Snapshot, Transaction
@@ -16,7 +17,8 @@ class KeyedTable:
     """An upsert only appends its rows to a table of changes, which readers lay over the settled rows.
 
     After ``tidy_after`` upserts the changes are squashed to one row per key. Once they have grown to a
-    quarter of the settled rows they are folded into them, so a full rewrite is rare at any size.
+    quarter of the settled rows they are folded into them, so a full rewrite is rare at any size. The settled
+    rows are bucketed by the key, so neither a read nor a lookup shuffles them.
     """
 
     name: str
@@ -34,20 +36,28 @@ class KeyedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of every key."""
-        return self._overlay(self._settled(snapshot), self._changes(snapshot))
+        return self._overlay(snapshot, self._changes(snapshot))
 
-    def versions(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows, among superseded ones that are still stored. This is a plain scan."""
-        return self._changes(snapshot).unionByName(self._settled(snapshot), allowMissingColumns=True)
+    def versions(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The current rows for ``keys``, among superseded ones that are still stored.
+
+        The key column is probed first, and other columns are read only from the files with a hit.
+        """
+        keys, found = keys.select(self.key), empty_table(keys.sparkSession, self._changes_schema)
+        for table in (self.name, self._changes_name):
+            if files := snapshot.files_holding(table, keys):
+                rows = snapshot.read(table).where(F.col("_metadata.file_name").isin(files))
+                rows = rows.join(snapshot.aligned(table, keys), self.key, "semi")
+                found = found.unionByName(rows, allowMissingColumns=True)
+        return found
 
     def lookup(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The current rows for ``keys``. Other rows are dropped before versions are compared."""
-        wanted = self.versions(snapshot).join(keys.select(self.key).distinct(), self.key, "semi")
-        return self._newest(wanted).select(*self.schema.names)
+        """The current rows for ``keys``."""
+        return self._newest(self.versions(snapshot, keys)).select(*self.schema.names)
 
     def replace(self, transaction: Transaction, rows: DataFrame) -> None:
         """Swap the whole content for ``rows``, which hold one row per key."""
-        transaction.replace(self.name, rows.select(*self.schema.names))
+        transaction.replace_bucketed(self.name, rows.select(*self.schema.names), self.key)
         transaction.clear(self._changes_name, self._changes_schema)
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
@@ -61,10 +71,7 @@ class KeyedTable:
         elif 4 * _bytes_in(base, self._changes_name) < _bytes_in(base, self.name):
             transaction.replace(self._changes_name, self._newest(self._changes(base).union(stamped)))
         else:
-            self.replace(transaction, self._overlay(self._settled(base), self._changes(base).union(stamped)))
-
-    def _settled(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(self.name, self.schema)
+            self.replace(transaction, self._overlay(base, self._changes(base).union(stamped)))
 
     def _changes(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self._changes_name, self._changes_schema)
@@ -72,8 +79,9 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_by_key(versions, self.key, ["changed_in"])
 
-    def _overlay(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = settled.join(changes.select(self.key), self.key, "anti")
+    def _overlay(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+        changed = snapshot.aligned(self.name, changes.select(self.key))
+        unchanged = snapshot.read(self.name, self.schema).join(changed, self.key, "anti")
         return unchanged.unionByName(self._newest(changes).drop("changed_in")).select(*self.schema.names)
 
 

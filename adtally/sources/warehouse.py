@@ -12,7 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any, Self
 
@@ -24,6 +24,8 @@ from adtally.schemas import pick
 from adtally.session import scratch_folder
 from adtally.sources.files import Files
 
+MAX_RANGE_ROWS = 4_000_000
+
 
 class Warehouse:
     """The tables below ``root``. Read them through a ``snapshot``, and change them with ``begin``."""
@@ -44,10 +46,7 @@ class Warehouse:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         progress = json.loads(self.files.read_text(self.commit_path(version)))
-        tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["folders"]))
-            for name, table in progress.pop("tables").items()
-        }
+        tables = {name: StoredTable.from_record(**table) for name, table in progress.pop("tables").items()}
         return Snapshot(self, version, progress, tables)
 
     def read(self, table: str) -> DataFrame:
@@ -84,10 +83,23 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's columns, and its folders relative to the warehouse."""
+    """A table's columns, and its folders relative to the warehouse.
+
+    With ``keys`` and ``buckets``, its one folder is bucketed and sorted by Spark. With ``keys`` alone, it is
+    listed file by file, and each file holds a range of them.
+    """
 
     schema: StructType
     folders: tuple[str, ...]
+    keys: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @classmethod
+    def from_record(cls, schema: dict, folders: list[str], keys: Sequence[str] = (), buckets: int = 0) -> Self:
+        return cls(StructType.fromJson(schema), tuple(folders), tuple(keys), buckets)
+
+    def record(self) -> dict[str, Any]:
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
 
 @dataclass(frozen=True)
@@ -120,11 +132,26 @@ class Snapshot:
         if table not in self.tables and if_missing is None:
             raise KeyError(f"No table {table} in {self.warehouse.root}, which holds {sorted(self.tables)}")
         folders = self.folders(table)
+        if folders and self.tables[table].buckets:
+            return self._bucketed(self.tables[table])
         if dates is not None:
             wanted = {*dates, None}
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self.scan(folders, self.tables[table].schema if table in self.tables else if_missing)
 
+    def aligned(self, table: str, keys: DataFrame) -> DataFrame:
+        """The distinct ``keys``, dealt like the table's buckets if it has any, so that a join leaves it in place."""
+        buckets = self.tables[table].buckets if table in self.tables else 0
+        return keys.distinct().repartition(buckets, *keys.columns) if buckets else keys.distinct()
+
+    def files_holding(self, table: str, keys: DataFrame, among: Column | None = None) -> list[str]:
+        """The names of the files with any of the ``keys``. Only key columns are read, of the rows ``among``."""
+        if not self.folders(table):
+            return []
+        stored = self.read(table).select(*keys.columns, "_metadata.file_name")
+        hits = (stored if among is None else stored.where(among)).join(self.aligned(table, keys), keys.columns, "semi")
+        return [name for (name,) in hits.select("file_name").distinct().collect()]
+
     def appended_since(self, earlier: "Snapshot", table: str) -> DataFrame:
         """The rows that an append-only table has gained since an earlier snapshot."""
         known = set(earlier.folders(table))
@@ -139,6 +166,18 @@ class Snapshot:
             return empty_table(spark, schema)
         return spark.read.schema(schema).parquet(*map(self.warehouse.path, folders))
 
+    def _bucketed(self, table: StoredTable) -> DataFrame:
+        """Spark knows of buckets only through its catalog, so the folder is entered there as an external table."""
+        spark, (folder,) = self.warehouse.spark, table.folders
+        name, keys = _catalog_name(self.warehouse.path(folder)), ", ".join(f"`{key}`" for key in table.keys)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
+        location = self.warehouse.files.uri(self.warehouse.path(folder)).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {table.buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
 
 class Transaction:
     """Changes on top of ``base`` that stay invisible until ``commit``.
@@ -162,6 +201,23 @@ class Transaction:
         folders = self._write(table, rows) if by_date is None else self._write_by_date(table, rows, by_date)
         self._tables[table] = StoredTable(rows.schema, folders)
 
+    def replace_bucketed(self, table: str, rows: DataFrame, key: str) -> None:
+        """Swap a table's whole content for one sorted file per shuffle partition, bucketed by ``key``."""
+        spark, folder = rows.sparkSession, self._new_folder(table)
+        buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), self._warehouse.path(folder)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(_catalog_name(path), "parquet", path=self._warehouse.files.uri(path))
+        self._tables[table] = StoredTable(rows.schema, (folder,), (key,), buckets)
+
+    def replace_ranges(
+        self, table: str, rows: DataFrame, keys: Sequence[str], files: Collection[str], ranges: int
+    ) -> None:
+        """Swap some files of a table for ``rows``, cut into that many ranges of ``keys``, or more if they are large."""
+        self._check_columns(table, rows.schema)
+        written = self._write_ranges(table, rows.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys))
+        untouched = sorted(set(self._folders(table)) - set(files))
+        self._tables[table] = StoredTable(rows.schema, (*untouched, *written), tuple(keys))
+
     def replace_dates(self, table: str, rows: DataFrame, by_date: Column, dates: Collection[date | None]) -> None:
         """Swap the folders of the given dates, ``None`` for the undated. A date without rows is dropped."""
         self._check_columns(table, rows.schema)
@@ -185,10 +241,13 @@ class Transaction:
 
     def gather(self, table: str, folders: Sequence[str]) -> None:
         """Rewrite some undated folders of a table as one. Its rows stay the same."""
-        schema = self._tables[table].schema
-        gathered = self._write(table, self.base.scan(folders, schema).hint("rebalance"))
-        others = sorted(set(self._folders(table)) - set(folders))
-        self._tables[table] = StoredTable(schema, (*others, *gathered))
+        stored = self._tables[table]
+        rows = self.base.scan(folders, stored.schema)
+        if stored.keys:
+            gathered = self._write_ranges(table, rows.orderBy(*stored.keys))
+        else:
+            gathered = self._write(table, rows.hint("rebalance"))
+        self._tables[table] = replace(stored, folders=(*sorted(set(stored.folders) - set(folders)), *gathered))
 
     def clear(self, table: str, schema: StructType) -> None:
         """Make a table empty, with the given columns, and forget the progress kept under its name."""
@@ -197,10 +256,7 @@ class Transaction:
 
     def commit(self) -> Snapshot:
         """Publish all changes. Raises ``FileExistsError`` if another writer has committed meanwhile."""
-        tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders}
-            for name, table in self._tables.items()
-        }
+        tables = {name: table.record() for name, table in self._tables.items()}
         record = json.dumps({**self.progress, "tables": tables})
         self._warehouse.files.publish_text(self._warehouse.commit_path(self.version), record)
         return Snapshot(self._warehouse, self.version, dict(self.progress), dict(self._tables))
@@ -222,8 +278,17 @@ class Transaction:
         # Rebalancing gathers a date into few files, but splits a date that is too big for one task.
         return self._write(table, rows.withColumn("date", by_date).hint("rebalance", "date"), "date")
 
+    def _write_ranges(self, table: str, sorted_rows: DataFrame) -> list[str]:
+        folder = self._new_folder(table)
+        path = self._warehouse.path(folder)
+        sorted_rows.write.option("maxRecordsPerFile", MAX_RANGE_ROWS).parquet(path)
+        return [f"{folder}/{name}" for name in self._warehouse.files.names_in(path) if name.endswith(".parquet")]
+
+    def _new_folder(self, name: str) -> str:
+        return f"data/{self.version:010d}-{name}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, ...]:
-        folder = f"data/{self.version:010d}-{name}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         path = self._warehouse.path(folder)
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
@@ -232,6 +297,10 @@ class Transaction:
         return tuple(f"{folder}/{child}" for child in children if child.startswith(f"{partition_by}="))
 
 
+def _catalog_name(path: str) -> str:
+    return f"adtally_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+
+
 def _date_of(folder: str) -> date | None:
     found = re.search(r"/date=(\d{4}-\d\d-\d\d)$", folder)
     return date.fromisoformat(found[1]) if found else None

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from adtally.plans.upkeep import expired_folders, gather_small_batches
 from adtally.schemas import BIGINT, TEXT, declare
 from adtally.session import materialize
 from adtally.sources.keyed import KeyedTable
-from tests.support import assert_rows, event, frame
+from tests.support import assert_rows, event, frame, plan_of, settings
 
 NOTES = KeyedTable("notes", "id", declare(id=BIGINT, note=TEXT), tidy_after=2)
 
@@ -114,3 +115,45 @@ def test_a_keyed_table_is_rewritten_only_when_its_changes_are_large(spark, wareh
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def operators_above_scans(plan, above=()):
+    """Each file scan of a physical plan, with the names of the operators between it and the join that it feeds."""
+    if plan.nodeName().startswith("Scan parquet"):
+        yield plan.toString(), above
+    above = () if "Join" in plan.nodeName() else (*above, plan.nodeName())
+    for number in range(plan.children().size()):
+        yield from operators_above_scans(plan.children().apply(number), above)
+
+
+@pytest.mark.parametrize("partitions", ["3", "8", "20"])
+def test_settled_rows_are_never_shuffled(spark, warehouse, partitions):
+    for rows in (spark.range(5000), spark.range(4990, 5010)):
+        stored = commit(warehouse, lambda t, rows=rows: NOTES.upsert(t, rows.withColumn("note", F.lit("a"))))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain | {"spark.sql.shuffle.partitions": partitions}):
+        for result, size in ((NOTES.read(stored), 5010), (NOTES.lookup(stored, spark.range(4000, 6000)), 1010)):
+            scans = operators_above_scans(result._jdf.queryExecution().executedPlan())
+            (above_settled,) = [above for scan, above in scans if "Bucketed: true" in scan]
+            assert "Exchange" not in above_settled and result.count() == size
+
+
+def test_a_lookup_reads_other_columns_only_from_the_files_with_a_hit(spark, warehouse, monkeypatch):
+    stored = commit(warehouse, lambda t: NOTES.upsert(t, spark.range(5000).withColumn("note", F.lit("a"))))
+    probes, collect = [], type(spark.range(0)).collect
+
+    def recording(rows):
+        probes.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", recording)
+    assert NOTES.lookup(stored, spark.range(6000, 7000)).inputFiles() == []
+    assert re.findall("ReadSchema: (.*)", "".join(probes)) == ["struct<id:bigint>"]
+
+    (hit,) = stored.files_holding("notes", spark.range(1))
+    found = NOTES.lookup(stored, spark.range(1))
+    # Damage the other files, which shows that they are not opened.
+    for file in Path(warehouse.root).glob("data/*/*.parquet"):
+        if file.name != hit:
+            file.write_bytes(b"damaged")
+    assert_rows(found, [(0, "a")])
