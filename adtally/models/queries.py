@@ -58,6 +58,12 @@ def suspicious_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.score_traffic(read_tracking(spark, data_dir))
 
 
+def traffic_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and spend that each threshold on the traffic score flags, held against checks by hand."""
+    scores = traffic.score_traffic(read_tracking(spark, data_dir))
+    return traffic.threshold_tradeoff(scores, read_table(spark, data_dir, "traffic_reviews"))
+
+
 def _hold_out(events: DataFrame, start: datetime) -> tuple[DataFrame, DataFrame]:
     """The events before ``start``, and those since. Events without a time are in neither."""
     is_earlier = F.col("ts") < instant(start)

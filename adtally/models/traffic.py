@@ -1,11 +1,11 @@
 """Score events by how much they look like invalid traffic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import finite
+from adtally.functions.metrics import finite, ratio
 from adtally.functions.times import utc_date
-from adtally.functions.totals import or_zero
+from adtally.functions.totals import or_zero, sum_each
 from adtally.operators.joins import attach
 from adtally.session import materialize
 
@@ -51,6 +51,29 @@ def score_traffic(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def threshold_tradeoff(scores: DataFrame, reviews: DataFrame, highest: int = 10) -> DataFrame:
+    """For each whole threshold up to ``highest`` that flags any event: what it flags, and how rightly.
+
+    An event's verdict is the majority of its ``valid`` and ``invalid`` reviews; a tie is no verdict.
+    ``precision`` and ``recall`` are over the events with a verdict. Those are no fair sample, since complaints
+    draw reviews, so use the figures to compare thresholds and not as rates for all traffic.
+    """
+    vote = F.when(F.col("verdict") == "invalid", 1).when(F.col("verdict") == "valid", -1)
+    judged = scores.join(reviews.groupBy("event_id").agg(F.sum(vote).alias("votes")), "event_id", "left")
+    bands = judged.groupBy(F.floor(F.least("score", F.lit(highest))).cast("int").alias("band")).agg(
+        F.count("*").alias("event_count"),
+        F.sum(finite("cost")).alias("cost"),
+        F.count_if(F.col("votes") > 0).alias("invalid"),
+        F.count_if(F.col("votes") < 0).alias("valid"),
+    )
+    flagged = bands.withColumn("threshold", F.explode(F.sequence(F.lit(0), "band"))).groupBy("threshold")
+    # The window spans one row per threshold, and the lowest flags every event.
+    all_invalid = F.max("invalid").over(Window.partitionBy())
+    return flagged.agg(*sum_each("event_count", "cost", "invalid", "valid")).withColumns(
+        {"precision": ratio("invalid", F.expr("invalid + valid"), None), "recall": ratio("invalid", all_invalid, None)}
+    )
+
+
 def _publisher_norms(measured: DataFrame) -> DataFrame:
     """Each signal's centre and spread per publisher. One with few events is drawn towards the typical publisher."""
     own = materialize(measured.groupBy("publisher_id").agg(*[part for name in _signals() for part in _norm(name)]))

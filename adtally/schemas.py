@@ -92,6 +92,7 @@ CAMPAIGN_STATE = declare(
     avg_cpa=DOUBLE,
     avg_roi=DOUBLE,
 )
+TRAFFIC_REVIEW = declare(review_id=BIGINT, event_id=TEXT, reviewed_at=TIME, verdict=TEXT)
 TRAFFIC_TOTALS = declare(event_count=BIGINT, impressions=BIGINT, clicks=BIGINT, applies=BIGINT, cost=DOUBLE)
 
 INPUT_TABLES = {
@@ -102,6 +103,7 @@ INPUT_TABLES = {
     "publishers": PUBLISHER,
     "job_postings": JOB_POSTING,
     "campaign_state": CAMPAIGN_STATE,
+    "traffic_reviews": TRAFFIC_REVIEW,
 }
 
 # What an event copies from its publisher and from its job when it is created.

@@ -278,3 +278,19 @@ def test_every_event_gets_a_finite_score_and_few_are_flagged(spark, odd_folder):
         scores = as_pandas(queries.suspicious_traffic_scores(spark, folder))
         assert sorted(scores.event_id) == sorted(tracking_frame(folder).event_id)
         assert np.isfinite(scores.score).all() and 0 < scores.suspicious.mean() < most_flagged
+
+
+def test_thresholds_are_held_against_the_majority_of_each_events_verdicts(spark):
+    scored = [("a", 0.9, 1.0), ("b", 1.0, 2.0), ("c", 7.0, 4.0), ("tied", 2.0, 8.0), ("unseen", 2.0, None)]
+    verdicts = {"a": ["invalid"], "b": ["valid", "unclear"], "c": ["invalid", "valid", "invalid", None]}
+    verdicts |= {"tied": ["valid", "invalid"], "unknown": ["invalid"]}
+    scores = spark.createDataFrame(scored, "event_id string, score double, cost double")
+    opinions = [(name, verdict) for name in verdicts for verdict in verdicts[name]]
+    reviews = spark.createDataFrame(opinions, ["event_id", "verdict"])
+    expected = [(0, 5, 15.0, 2, 1, 2 / 3, 1.0), (1, 4, 14.0, 1, 1, 0.5, 0.5), (2, 3, 12.0, 1, 0, 1.0, 0.5)]
+    assert_rows(traffic.threshold_tradeoff(scores, reviews, highest=2), expected)
+
+
+def test_flagged_events_are_far_more_often_found_invalid_than_others(spark):
+    rows = {row.threshold: row for row in queries.traffic_threshold_tradeoff(spark, data_folder("sf0.01")).collect()}
+    assert rows[4].precision > 3 * rows[0].precision
