@@ -24,6 +24,7 @@ _KEYED_TABLES = {
 _FINISHED_BY = {
     corrections.CAMPAIGN_TOTALS: corrections.campaign_totals,
     corrections.DAILY_TOTALS: corrections.daily_totals,
+    upserts.PLACEMENTS: upserts.placements,
     upserts.JOB_LIFETIMES: upserts.lifetime_averages,
     estimates.JOB_SKETCHES: estimates.active_jobs,
     live_totals.CORRECTED_TOTALS: live_totals.corrected_totals,

@@ -20,11 +20,12 @@ from adtally.plans import corrections, ingest, raw_log, refresh, relational, sta
 from adtally.reports import estimates
 from adtally.session import build_session
 from adtally.sources.cursor import scan_from_cursor
-from adtally.sources.database import Database
-from adtally.sources.readers import Source
+from adtally.sources.database import Database, UnfitTables
+from adtally.sources.readers import MissingColumns, Source
 from adtally.sources.warehouse import Snapshot, Warehouse
 from adtally.streaming import billing, flights, live_totals, messages, windows
 from adtally.streaming.refresh import stream_refresh, stream_to_database
+from adtally.streaming.runner import AlreadyLoaded
 
 Inputs = Mapping[str, StructType]
 Handler = Callable[[SparkSession, Namespace], Any]
@@ -59,7 +60,6 @@ _NAMED_BATCH_JOBS = {
     "restate-days": (corrections.restate_days, _REWRITES),
 }
 _STREAMING_JOBS = {
-    "stream-refresh": (stream_refresh, _EVENTS),
     "stream-messages": (messages.ingest_messages, _MESSAGES),
     "stream-report-totals": (live_totals.maintain_report_totals, _REPORTS | _DIMENSIONS),
     "stream-corrected-totals": (live_totals.maintain_corrected_totals, _WRITES),
@@ -78,7 +78,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{_headline(query)}")
         return
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    _report(args.handler(spark, args), args)
+    try:
+        _report(args.handler(spark, args), args)
+    except (AlreadyLoaded, MissingColumns, UnfitTables) as refusal:
+        sys.exit(f"adtally: {refusal}")
 
 
 def build_parser() -> ArgumentParser:
@@ -108,9 +111,16 @@ def _add_refresh_commands(add: Callable[..., ArgumentParser]) -> None:
     backfill.add_argument("--since", type=parse_utc, help="look only at events after this ISO-8601 time")
     opening = add("import-summary", _import_summary, _warehouse_flags, _input_flags, about=upserts.import_summary)
     opening.add_argument("table", choices=_SUMMARIES)
+    streaming = [_interval_flags, _loaded_outputs_flags]
+    add("stream-refresh", _stream_refresh, _warehouse_flags, _input_flags, *streaming, about=stream_refresh)
+    expire = add("expire-raw", _expire_raw, _warehouse_flags, about=raw_log.expire_raw)
+    expire.add_argument("--as-of", type=parse_utc, required=True, help="ISO-8601 time of this run")
+    expire.add_argument("--keep-days", type=int, required=True)
+    adopt = add("adopt-database", _adopt_database, _database_flags, about=relational.adopt_database)
+    adopt.add_argument("--widen", action="store_true", help="alter columns that are too narrow")
     loading = [_database_flags, _input_flags]
     add("refresh-database", _refresh_database, *loading, _takeover_flags, about=relational.refresh_database)
-    live = add("stream-database", _stream_database, *loading, _interval_flags, about=stream_to_database)
+    live = add("stream-database", _stream_database, *loading, *streaming, about=stream_to_database)
     live.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     add("reset-database", _reset_database, _database_flags, about=relational.reset_database)
 
@@ -146,6 +156,11 @@ def _warehouse_flags(command: ArgumentParser) -> None:
 def _database_flags(command: ArgumentParser) -> None:
     command.add_argument("--url", required=True, help="JDBC URL of a MySQL or Derby database")
     command.add_argument("--properties", type=Path, help="JSON file with user, password and other settings")
+    command.add_argument("--raw-table", default=refresh.RAW_EVENTS, help="name of the table of enriched events")
+
+
+def _loaded_outputs_flags(command: ArgumentParser) -> None:
+    command.add_argument("--add-to-existing", action="store_true", help="the stored events are not in this source")
 
 
 def _interval_flags(command: ArgumentParser) -> None:
@@ -191,20 +206,13 @@ def _source(args: Namespace, name: str = "source") -> Source:
     return Source(args.source, args.format, dict(args.option), args.date_column)
 
 
-def _locate(
-    spark: SparkSession, args: Namespace, name: str = "source", schema: StructType = schemas.EVENT
-) -> Source | DataFrame:
+def _locate(spark: SparkSession, args: Namespace, name: str = "source") -> Source | DataFrame:
     folder, mark, table = (getattr(args, name) or "").rpartition("#")
-    if mark:
-        return catalog.stored_table(Warehouse(spark, folder), table)
-    source = _source(args, name)
-    if missing := source.missing_columns(spark, schema):
-        sys.exit(f"adtally: --{name} lacks the columns {', '.join(missing)}")
-    return source
+    return catalog.stored_table(Warehouse(spark, folder), table) if mark else _source(args, name)
 
 
 def _read(spark: SparkSession, args: Namespace, name: str, schema: StructType) -> DataFrame:
-    found = _locate(spark, args, name, schema)
+    found = _locate(spark, args, name)
     return found.read(spark, schema) if isinstance(found, Source) else conform(found, schema)
 
 
@@ -236,17 +244,29 @@ def _backfill(spark: SparkSession, args: Namespace) -> refresh.RunResult:
     return refresh.backfill(Warehouse(spark, args.warehouse), _locate(spark, args), args.since)
 
 
+def _stream_refresh(spark: SparkSession, args: Namespace) -> Snapshot:
+    return _run_streaming_job(partial(stream_refresh, add_to_existing=args.add_to_existing), _EVENTS, spark, args)
+
+
+def _expire_raw(spark: SparkSession, args: Namespace) -> Snapshot:
+    return raw_log.expire_raw(Warehouse(spark, args.warehouse), args.as_of, args.keep_days)
+
+
+def _adopt_database(spark: SparkSession, args: Namespace) -> None:
+    relational.adopt_database(_database(spark, args), args.raw_table, args.widen)
+
+
 def _refresh_database(spark: SparkSession, args: Namespace) -> bool:
-    return relational.refresh_database(_database(spark, args), _locate(spark, args), args.start_after)
+    return relational.refresh_database(_database(spark, args), _locate(spark, args), args.start_after, args.raw_table)
 
 
 def _stream_database(spark: SparkSession, args: Namespace) -> None:
-    events = _source(args).stream(spark)
-    stream_to_database(_database(spark, args), events, args.checkpoint, args.every).awaitTermination()
+    settings = args.checkpoint, args.every, args.add_to_existing, args.raw_table
+    stream_to_database(_database(spark, args), _source(args).stream(spark), *settings).awaitTermination()
 
 
 def _reset_database(spark: SparkSession, args: Namespace) -> None:
-    relational.reset_database(_database(spark, args))
+    relational.reset_database(_database(spark, args), args.raw_table)
 
 
 def _import_summary(spark: SparkSession, args: Namespace) -> bool:

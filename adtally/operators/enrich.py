@@ -27,8 +27,8 @@ def with_job_attributes(facts: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def complete_reports(reports: DataFrame, publishers: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Turn bare reports into events, one per ``event_id``: look up attributes and derive the rest."""
-    described = with_publisher_attributes(reports.dropDuplicates(["event_id"]), publishers)
+    """Turn bare reports into events: drop repeats, which are exact copies, look up attributes and derive the rest."""
+    described = with_publisher_attributes(reports.distinct(), publishers)
     derived = {
         "cost": click_spend(),
         "quality_score": quality_score("publisher_quality", "quality_offset"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.totals import sum_each
@@ -25,7 +25,7 @@ def merge_keyed(
     action_column: str | None = None,
     mark_unchanged: bool = False,
 ) -> DataFrame:
-    """Upsert ``incoming`` into ``stored``; each side holds at most one row per key.
+    """Upsert ``incoming`` into ``stored``; each side holds at most one row per key, see ``fold_repeats``.
 
     A key on one side only keeps that side's row. For a key on both, ``additive`` columns add up, with
     null adding nothing; columns in ``rules`` follow their rule; and the others take the incoming value,
@@ -58,6 +58,34 @@ def merge_keyed(
     return paired.selectExpr(*columns)
 
 
+def fold_repeats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    additive: Iterable[str] = (),
+    order: Sequence[str] = (),
+    rules: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per key, whose merge has the effect of merging the key's rows one by one in ``order``.
+
+    The ordering columns are dropped. Rows that tie in them are ordered by their values, so the order within
+    the batch never matters. A repeated key fails the job if a column has a rule other than those named here.
+    """
+    rules = {**dict.fromkeys(additive, ADD), **(rules or {})}
+    values = {name: rules.get(name, OVERWRITE) for name in rows.columns if name not in (*keys, *order)}
+    version = F.struct(*order, *[name for name, rule in values.items() if rule in (OVERWRITE, KEEP)])
+
+    def folded(name: str, rule: str) -> Column:
+        if rule in (OVERWRITE, KEEP):
+            return (F.max if rule == OVERWRITE else F.min)(version)[name]
+        if aggregate := {ADD: F.sum, LEAST: F.min, GREATEST: F.max}.get(rule):
+            return aggregate(name).cast(rows.schema[name].dataType)
+        refusal = F.raise_error(f"Cannot fold {name} of a repeated key")
+        return F.when(F.count("*") == 1, F.first(name)).otherwise(refusal)
+
+    grouped = rows.groupBy(*keys).agg(*[folded(name, rule).alias(name) for name, rule in values.items()])
+    return grouped.select(*[name for name in rows.columns if name not in order])
+
+
 def _by_presence(only_stored: str, only_incoming: str, both: str, name: str) -> str:
     cases = f"WHEN _new IS NULL THEN {only_stored} WHEN _old IS NULL THEN {only_incoming} ELSE {both}"
     return f"CASE {cases} END AS `{name}`"

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,9 +52,9 @@ class Summary:
             **dict.fromkeys(self.averages.values(), DOUBLE),
         )
 
-    def aggregate(self, enriched: DataFrame) -> DataFrame:
-        """Summarise one batch: a row per key and caption, the null key included."""
-        return enriched.groupBy(*self.group_columns).agg(
+    def aggregate(self, enriched: DataFrame, *apart_by: str) -> DataFrame:
+        """Summarise one batch: a row per key, caption and value of ``apart_by``, the null key included."""
+        return enriched.groupBy(*self.group_columns, *apart_by).agg(
             *[F.expr(f"sum({source}) AS {name}") for source, name in self.counters.items()],
             *[F.expr(f"avg({source}) AS {name}") for source, name in self.averages.items()],
         )
@@ -119,6 +119,18 @@ def unkeyed_groups(events: DataFrame, table_keys: Mapping[str, Sequence[str]] |
     )
 
 
+def unkeyed_totals() -> Column:
+    """The same for the five summaries, as one aggregate over all events: a JSON array of the groups."""
+    counters = {"event_count": "1", **{name: source for source, name in HOURLY.counters.items()}}
+
+    def group(summary: Summary) -> str:
+        unkeyed = f"{summary.key} IS NULL"
+        sums = (f"COALESCE(SUM(IF({unkeyed}, {source}, 0)), 0) AS {name}" for name, source in counters.items())
+        return f"struct('{summary.table}' AS table_name, {', '.join(sums)})"
+
+    return F.expr(f"to_json(filter(array({', '.join(map(group, SUMMARIES))}), one -> one.event_count > 0))")
+
+
 def stack_summaries(read: Callable[[str], DataFrame]) -> DataFrame:
     """All five tables, fetched with ``read``, as one long table. A measure that a table lacks is null."""
     layout = (

@@ -5,16 +5,20 @@ A history of several runs is replayed from ``written_at``: each run sees what th
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.metrics import efficiency_ratios
 from adtally.functions.times import utc_date
 from adtally.functions.totals import AMOUNTS, or_zero, total
 from adtally.operators.batches import split_at, written_by
+from adtally.operators.enrich import enrich
 from adtally.operators.joins import attach
 from adtally.operators.payloads import ACCEPTED
+from adtally.operators.screening import too_wide
 from adtally.operators.summaries import (
     CAMPAIGN,
     HOURLY,
@@ -25,11 +29,11 @@ from adtally.operators.summaries import (
     Summary,
     stack_summaries,
 )
-from adtally.period import LAST_FORTNIGHT, LAST_WEEK, PERIOD_END
+from adtally.period import FORTNIGHT, LAST_FORTNIGHT, LAST_WEEK, PERIOD_END, WEEK
 from adtally.plans import corrections, drills, ingest, raw_log, relational, upserts
 from adtally.plans.refresh import RAW_EVENTS, backfill, refresh, reset
 from adtally.plans.status import output_figures
-from adtally.schemas import EVENT_COLUMNS
+from adtally.schemas import CAMPAIGN_STATE, EVENT_COLUMNS
 from adtally.session import materialize
 from adtally.sources.database import Database, embedded_database
 from adtally.sources.readers import input_table, read_table, read_tracking
@@ -107,13 +111,33 @@ def incremental_run_relational(spark: SparkSession, data_dir: str, database: Dat
 
 
 def sink_jdbc_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """A database's campaign table after two batches were upserted into it."""
+    """A database's campaign table after two batches were upserted into it, the second one twice."""
+    first, second = _two_batches(spark, data_dir)
     with _given_or_embedded(spark, database) as target:
-        for _, events in _two_batches(spark, data_dir):
-            relational.upsert_summary(target, CAMPAIGN, events)
+        for batch_id, events in (first, second, second):
+            relational.upsert_summary(target, CAMPAIGN, batch_id, events)
         return materialize(target.read(relational.summary_table(CAMPAIGN)))
 
 
+def adopt_reporting_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Campaign counters and raw row counts after taking over a database with 32-bit counters and its own raw table."""
+    tracking, campaigns = read_tracking(spark, data_dir), relational.summary_table(CAMPAIGN)
+    raw = replace(relational.RAW_TABLE, name="events")
+    history, _ = split_at(tracking.where(~too_wide()), "ts", LAST_FORTNIGHT)
+    inherited = [
+        (replace(campaigns, schema=CAMPAIGN_STATE), relational.storable(read_table(spark, data_dir, "campaign_state"))),
+        (raw, relational.storable(enrich(history))),
+    ]
+    with _given_or_embedded(spark, database) as target:
+        target.create_missing([table for table, _ in inherited])
+        target.load(inherited)
+
+        relational.adopt_database(target, raw.name, widen=True)
+        relational.refresh_database(target, tracking, LAST_FORTNIGHT, raw.name)
+        report = target.read(campaigns).join(relational.raw_rows_by_campaign(target, raw.name), "campaign_id", "left")
+        return materialize(report.select("campaign_id", *CAMPAIGN.additive, or_zero("raw_rows").alias("raw_rows")))
+
+
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, clicks and cursor of each output after a first load, after a reset and after the reload."""
     warehouse, tracking = _empty_outputs(spark), read_tracking(spark, data_dir)
@@ -168,6 +192,15 @@ def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(before, after, ["event_date"])
 
 
+def raw_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily campaign totals from a raw table whose rows were rolled up, in two runs, when older than two weeks."""
+    warehouse = Warehouse.scratch(spark)
+    for table, as_of in (("tracking", PERIOD_END), ("tracking_writes", PERIOD_END + WEEK)):
+        raw_log.append_raw(warehouse, read_table(spark, data_dir, table))
+        raw_log.expire_raw(warehouse, as_of, FORTNIGHT.days)
+    return raw_log.campaign_days(warehouse.snapshot())
+
+
 def prepare_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source events that bare reports become: with attributes, cost, score, hour and weekday."""
     inputs = [read_table(spark, data_dir, name) for name in ("ad_reports", "publishers", "job_postings")]
@@ -200,7 +233,7 @@ def merge_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for batch_id, events in _two_batches(spark, data_dir):
         upserts.merge_placements(warehouse, batch_id, events)
-    return warehouse.read(upserts.PLACEMENTS)
+    return upserts.placements(warehouse)
 
 
 def merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +253,17 @@ def merge_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CAMPAIGN.table)
 
 
+def merge_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign table's opening balances after one upsert of a backlog that has a row per campaign and day."""
+    warehouse, tracking = Warehouse.scratch(spark), read_tracking(spark, data_dir)
+    upserts.import_summary(warehouse, CAMPAIGN, read_table(spark, data_dir, "campaign_state"))
+    dated = tracking.withColumns({**efficiency_ratios(), "day": utc_date("written_at")})
+    backlog = CAMPAIGN.aggregate(dated, "day")
+    upserts.merge_backlog(warehouse, CAMPAIGN, "backlog", backlog, order=["day"])
+    stored = warehouse.read(CAMPAIGN.table).join(backlog.groupBy("campaign_id").count(), "campaign_id", "left")
+    return stored.select(*CAMPAIGN.schema.names, or_zero("count").alias("incoming_rows"))
+
+
 def merge_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher table after two batches: one row per id, also for a renamed publisher."""
     return _merged_in_two_batches(spark, data_dir, PUBLISHER)

@@ -1,11 +1,17 @@
-"""The append-only raw table on its own: add to it, and clean it of repeated rows."""
+"""The append-only raw table on its own: add to it, clean it of repeated rows, and roll up old ones."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.times import utc_date
+from adtally.functions.times import instant, parse_utc, utc_date
+from adtally.functions.totals import TRAFFIC, sum_each, traffic_totals
 from adtally.operators.enrich import enrich
-from adtally.plans.refresh import RAW_EVENTS
+from adtally.operators.merge import accumulate
+from adtally.plans.refresh import EXPIRED_TOTAL, EXPIRED_TOTALS, RAW_EVENTS
 from adtally.schemas import EVENT_COLUMNS, RAW_EVENT
+from adtally.session import run_concurrently
 from adtally.sources.warehouse import Snapshot, Warehouse
 
 
@@ -29,3 +35,42 @@ def compact_raw(warehouse: Warehouse) -> Snapshot:
     distinct = before.read(RAW_EVENTS, dates=touched).select(*EVENT_COLUMNS).distinct()
     transaction.replace_dates(RAW_EVENTS, enrich(distinct), event_date, touched)
     return transaction.commit()
+
+
+def expire_raw(warehouse: Warehouse, as_of: datetime, keep_days: int) -> Snapshot:
+    """Replace the raw rows from more than ``keep_days`` before ``as_of`` by daily totals per campaign.
+
+    Both tables change in one commit, so a row is always in exactly one of them. Rows without a time never
+    expire. What stays is laid out by date, and a later run opens only new rows and the dates that it expires.
+    """
+    transaction = warehouse.begin()
+    before, event_date = transaction.base, utc_date("ts")
+    horizon = parse_utc((as_of - timedelta(days=keep_days)).isoformat())
+    has_expired = F.coalesce(F.col("ts") < instant(horizon), F.lit(False))
+    due = before.read(RAW_EVENTS, RAW_EVENT, dates=[day for day in before.dates(RAW_EVENTS) if day <= horizon.date()])
+    days = dict(due.groupBy(event_date).agg(F.bool_or(has_expired)).collect())
+    expiring = [day for day, has_expired_rows in days.items() if has_expired_rows]
+    if not expiring:
+        return before
+
+    rows = before.read(RAW_EVENTS, dates=days)
+    rolled_up = rows.where(has_expired).groupBy(event_date.alias("event_date"), "campaign_id").agg(*traffic_totals())
+    stored = before.read(EXPIRED_TOTALS, EXPIRED_TOTAL, dates=expiring)
+    totals = accumulate(stored, rolled_up, ["event_date", "campaign_id"])
+    steps = [
+        lambda: transaction.replace_dates(EXPIRED_TOTALS, totals, F.col("event_date"), expiring),
+        lambda: transaction.replace_dates(RAW_EVENTS, rows.where(~has_expired), event_date, {None, *days}),
+    ]
+    run_concurrently(warehouse.spark, steps)
+    earlier = transaction.progress.get(EXPIRED_TOTALS, {}).get("before", "")
+    transaction.progress[EXPIRED_TOTALS] = {"before": max(earlier, horizon.isoformat())}
+    return transaction.commit()
+
+
+def campaign_days(snapshot: Snapshot) -> DataFrame:
+    """Each campaign's daily totals over rolled-up and raw rows together, with the number of rows of each kind."""
+    days = snapshot.read(RAW_EVENTS, RAW_EVENT).groupBy(utc_date("ts").alias("event_date"), "campaign_id")
+    raw = days.agg(*traffic_totals()).withColumnRenamed("event_count", "raw_rows")
+    expired = snapshot.read(EXPIRED_TOTALS, EXPIRED_TOTAL).withColumnRenamed("event_count", "expired_rows")
+    both = expired.unionByName(raw, allowMissingColumns=True)
+    return both.groupBy("event_date", "campaign_id").agg(*sum_each("expired_rows", "raw_rows", *TRAFFIC[1:]))

@@ -4,16 +4,17 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType
 
-from adtally.functions.times import instant, within
-from adtally.operators.batches import batch_extent, newer_than, time_span
+from adtally.functions.times import instant, parse_utc, within
+from adtally.operators.batches import newer_than, time_span
 from adtally.operators.conform import conform
 from adtally.operators.enrich import enrich
 from adtally.operators.merge import KEEP, merge_keyed
-from adtally.operators.summaries import SUMMARIES, UNKEYED_GROUP, Summary, unkeyed_groups
-from adtally.schemas import EVENT, RAW_EVENT
+from adtally.operators.summaries import SUMMARIES, UNKEYED_GROUP, Summary, unkeyed_totals
+from adtally.schemas import BIGINT, EVENT, RAW_EVENT, TRAFFIC_TOTALS, declare
 from adtally.session import materialize, run_concurrently
 from adtally.sources.cursor import cursor_of, cursor_record
 from adtally.sources.readers import Source
@@ -21,6 +22,8 @@ from adtally.sources.warehouse import Snapshot, Transaction, Warehouse
 
 RAW_EVENTS = "raw_events"
 SET_ASIDE = "unkeyed_groups"
+EXPIRED_TOTALS = "expired_campaign_days"
+EXPIRED_TOTAL = declare(declare(event_date=DateType(), campaign_id=BIGINT), TRAFFIC_TOTALS)
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,9 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
     """Recover the events that the cursor has passed but the raw table lacks, those without a time too.
 
     They add to the counters. Stored averages describe a newer batch and stay, and so does the cursor.
-    ``since`` confines the search of both tables to events after that time; after taking over from another
-    system it must be at least ``start_after``. An event whose ``ts`` a rewrite moved across it counts again.
+    ``since`` confines the search of both tables to events after that time or without one; after taking over
+    from another system it must be at least ``start_after``. An event whose ``ts`` a rewrite moved across it counts
+    again. Events old enough to have expired from the raw table are left alone.
     """
     transaction = warehouse.begin()
     cursor = cursor_of(transaction.base.progress)
@@ -70,8 +74,13 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
         return RunResult(0, transaction.base)
 
     ts = F.col("ts")
-    passed = pending_events(warehouse.spark, source, since).where(ts.isNull() | (ts <= instant(cursor)))
-    loaded = newer_than(transaction.base.read(RAW_EVENTS), since).select("event_id")
+    in_span = ts <= instant(cursor)
+    if since is not None:
+        in_span &= ts > instant(since)
+    if retention := transaction.progress.get(EXPIRED_TOTALS):
+        in_span &= ts >= instant(parse_utc(retention["before"]))
+    passed = pending_events(warehouse.spark, source, None).where(ts.isNull() | in_span)
+    loaded = transaction.base.read(RAW_EVENTS).where(ts.isNull() | in_span).select("event_id")
     # Only ids are compared. Whole rows are then fetched just from the span of time in which some are missing.
     missing = materialize(passed.select("event_id", "ts").join(loaded, "event_id", "anti"))
     if missing.isEmpty():
@@ -86,6 +95,8 @@ def reset(warehouse: Warehouse) -> Snapshot:
     transaction = warehouse.begin()
     transaction.clear(RAW_EVENTS, RAW_EVENT)
     transaction.clear(SET_ASIDE, UNKEYED_GROUP)
+    if EXPIRED_TOTALS in transaction.base.tables:
+        transaction.clear(EXPIRED_TOTALS, EXPIRED_TOTAL)
     for summary in SUMMARIES:
         transaction.clear(summary.table, summary.schema)
     transaction.progress.update(cursor_record(None))
@@ -95,21 +106,20 @@ def reset(warehouse: Warehouse) -> Snapshot:
 def stage_batch(transaction: Transaction, events: DataFrame, update_averages: bool = True) -> int:
     """Write one batch's raw rows, summaries and cursor into ``transaction``; returns its number of events.
 
-    The source is read once, into the raw table. Everything else is derived from that copy, so all
-    outputs hold the same events even if more arrive meanwhile, and each reads only its own columns.
+    The source is read once, into the raw table, and the cursor and the null-key counters are taken on the way.
+    The summaries come from that copy, so all outputs hold the same events even if more arrive meanwhile, and
+    each reads only its own columns.
     """
-    stored = transaction.append(RAW_EVENTS, enrich(events))
-    extent, *_ = run_concurrently(
-        stored.sparkSession,
-        [
-            lambda: batch_extent(stored).first(),
-            lambda: transaction.append(SET_ASIDE, unkeyed_groups(stored)),
-            *[partial(stage_summary, transaction, summary, stored, update_averages) for summary in SUMMARIES],
-        ],
-    )
-    known_times = filter(None, [cursor_of(transaction.progress), extent.last_ts])
+    seen = Observation()
+    stored = transaction.append(RAW_EVENTS, enrich(events).observe(seen, F.count("*"), F.max("ts"), unkeyed_totals()))
+    event_count, last_ts, unkeyed = seen.get.values()
+    groups = F.from_json(F.lit(unkeyed), ArrayType(UNKEYED_GROUP))
+    set_aside = stored.sparkSession.range(1, numPartitions=1).select(F.inline(groups))
+    steps = [partial(stage_summary, transaction, summary, stored, update_averages) for summary in SUMMARIES]
+    run_concurrently(stored.sparkSession, [*steps, lambda: transaction.append(SET_ASIDE, set_aside)])
+    known_times = filter(None, [cursor_of(transaction.progress), last_ts])
     transaction.progress.update(cursor_record(max(known_times, default=None)))
-    return extent.event_count
+    return event_count
 
 
 def stage_summary(

@@ -1,37 +1,53 @@
 """Maintain single keyed tables from named batches. A batch that is delivered again has no effect."""
 
-from collections.abc import Callable, Iterable, Sequence
+import hashlib
+import math
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import all_present, ratio
 from adtally.operators.conform import conform
 from adtally.operators.enrich import enrich
-from adtally.operators.merge import GREATEST, LEAST, merge_keyed
+from adtally.operators.merge import GREATEST, KEEP, LEAST, fold_repeats, merge_keyed
 from adtally.operators.summaries import Summary, unkeyed_groups
 from adtally.operators.versions import WRITE_ORDER, latest_by_key
 from adtally.plans.refresh import SET_ASIDE, stage_summary
-from adtally.schemas import JOB_ATTRIBUTES, JOB_POSTING
-from adtally.session import run_concurrently
+from adtally.schemas import BIGINT, JOB_ATTRIBUTES, JOB_POSTING
+from adtally.session import materialize, run_concurrently
 from adtally.sources.warehouse import Transaction, Warehouse
 
 PLACEMENTS = "placement_summary"
 JOBS = "job_postings"
 JOB_LIFETIMES = "job_lifetimes"
+MIN_RANGE_ROWS = 2000
 
 _LIFETIME_MEANS = {"quality": "quality_score", "ctr": "ctr", "cpc": "cpc", "cpa": "cpa", "roi": "roi"}
 
 
 def deliver_once(warehouse: Warehouse, table: str, batch_id: str, stage: Callable[[Transaction], Any]) -> bool:
-    """Commit what ``stage`` writes together with the batch's id; ``False`` if the table already had it."""
+    """Commit what ``stage`` writes together with the batch's id; ``False`` if the table already had it.
+
+    A commit names only its own batch. Each attempt first leaves a note of its version under the batch's name,
+    so a later delivery looks at just those commits, however many batches there have been.
+    """
     transaction = warehouse.begin()
-    delivered = transaction.progress.get(table, {}).get("batch_ids", [])
-    if batch_id in delivered:
+    notes = warehouse.path(f"batches/{table}-{hashlib.sha256(batch_id.encode()).hexdigest()}")
+    since = transaction.progress.get(table, {}).get("since", transaction.version)
+
+    def delivery(version: int) -> dict[str, Any]:
+        return {"batch_id": batch_id, "version": version, "since": since}
+
+    attempts = [int(name) for name in warehouse.files.names_in(notes) if name.isdigit()]
+    past = (version for version in attempts if version < transaction.version)
+    if any(warehouse.snapshot(version).progress.get(table) == delivery(version) for version in past):
         return False
     stage(transaction)
-    transaction.progress[table] = {"batch_ids": [*delivered, batch_id]}
+    if transaction.version not in attempts:
+        warehouse.files.publish_text(f"{notes}/{transaction.version}", batch_id)
+    transaction.progress[table] = delivery(transaction.version)
     transaction.commit()
     return True
 
@@ -41,29 +57,56 @@ def stage_upsert(
     table: str,
     incoming: DataFrame,
     keys: Sequence[str],
-    additive: Iterable[str] = (),
+    additive: Collection[str] = (),
+    order: Sequence[str] = (),
     **merge_options: Any,
 ) -> None:
-    """Merge rows into a stored table, which starts empty, by the rules of ``merge_keyed``."""
+    """Merge rows into a stored table, which starts empty, by the rules of ``fold_repeats`` and ``merge_keyed``."""
+    incoming = fold_repeats(incoming, keys, additive, order, merge_options.get("rules"))
     stored = transaction.base.read(table, incoming.schema)
     transaction.replace(table, merge_keyed(stored, incoming, keys, additive, **merge_options))
 
 
+def stage_range_upsert(
+    transaction: Transaction, table: str, incoming: DataFrame, keys: Sequence[str], additive: Collection[str] = ()
+) -> None:
+    """Merge rows into a large table that is stored in ranges of its keys, rewriting only the files with a match.
+
+    Each row also keeps the versions of the warehouse that it was ``inserted_in`` and last ``changed_in``.
+    """
+    base, version = transaction.base, F.lit(transaction.version).cast(BIGINT)
+    stamped = fold_repeats(incoming, keys, additive).withColumns({"inserted_in": version, "changed_in": version})
+    extent = Observation()
+    delta = materialize(stamped.observe(extent, F.count("*"), F.min(keys[0]), F.max(keys[0])))
+    rows, lowest, highest = extent.get.values()
+
+    hit = set(base.files_holding(table, delta.select(*keys), among=F.col(keys[0]).between(lowest, highest)))
+    touched = [file for file in base.folders(table) if file.rpartition("/")[2] in hit]
+    merged = merge_keyed(base.scan(touched, delta.schema), delta, keys, additive, rules={"inserted_in": KEEP})
+    tasks = int(delta.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(len(touched), min(tasks, math.ceil(rows / MIN_RANGE_ROWS)), 1)
+    transaction.replace_ranges(table, merged, keys, touched, ranges)
+
+
 def upsert(
     warehouse: Warehouse,
     table: str,
     batch_id: str,
     incoming: DataFrame,
     keys: Sequence[str],
-    additive: Iterable[str] = (),
+    additive: Collection[str] = (),
+    order: Sequence[str] = (),
     **merge_options: Any,
 ) -> bool:
-    """Merge one batch into a stored table and commit. A null key fails the job and commits nothing."""
+    """Merge one batch into a stored table and commit. Rows that repeat a key apply one by one in ``order``.
+
+    A null key fails the job and commits nothing.
+    """
     return deliver_once(
         warehouse,
         table,
         batch_id,
-        lambda transaction: stage_upsert(transaction, table, incoming, keys, additive, **merge_options),
+        lambda transaction: stage_upsert(transaction, table, incoming, keys, additive, order, **merge_options),
     )
 
 
@@ -97,10 +140,29 @@ def merge_summary(warehouse: Warehouse, summary: Summary, batch_id: str, events:
     return deliver_once(warehouse, summary.table, batch_id, stage)
 
 
+def merge_backlog(warehouse: Warehouse, summary: Summary, batch_id: str, rows: DataFrame, order: Sequence[str]) -> bool:
+    """Merge rows that are already summarised, any number per key, into one of the five summaries.
+
+    The counters of all add up, and the last in ``order`` gives the averages. Rows without a key are set aside,
+    in a table named after the summary.
+    """
+    rows = rows.select(*summary.schema.names, *order)
+    keyed, unkeyed = rows.where(all_present(summary.key)), rows.where(F.isnull(summary.key))
+
+    def stage(transaction: Transaction) -> None:
+        steps = [
+            lambda: stage_upsert(transaction, summary.table, keyed, [summary.key], summary.additive, order),
+            lambda: transaction.append(f"{summary.table}_unkeyed", unkeyed),
+        ]
+        run_concurrently(warehouse.spark, steps)
+
+    return deliver_once(warehouse, summary.table, batch_id, stage)
+
+
 def merge_placements(warehouse: Warehouse, batch_id: str, events: DataFrame) -> bool:
     """Maintain counters and last-batch averages for each job on each publisher.
 
-    ``merge_action`` tells what the latest batch did to a row. Events that lack either id are set aside.
+    A batch rewrites only the ranges of jobs that it touches. Events that lack either id are set aside.
     """
     keys = ["job_id", "publisher_id"]
     counters = {"impressions": "impressions", "clicks": "clicks", "applies": "apply_count"}
@@ -116,7 +178,7 @@ def merge_placements(warehouse: Warehouse, batch_id: str, events: DataFrame) ->
 
     def stage(transaction: Transaction) -> None:
         steps = [
-            lambda: stage_upsert(transaction, PLACEMENTS, delta, keys, counters, action_column="merge_action"),
+            lambda: stage_range_upsert(transaction, PLACEMENTS, delta, keys, counters),
             lambda: transaction.append(SET_ASIDE, unkeyed_groups(events, {PLACEMENTS: keys})),
         ]
         run_concurrently(warehouse.spark, steps)
@@ -124,6 +186,14 @@ def merge_placements(warehouse: Warehouse, batch_id: str, events: DataFrame) ->
     return deliver_once(warehouse, PLACEMENTS, batch_id, stage)
 
 
+def placements(warehouse: Warehouse) -> DataFrame:
+    """The stored placements; ``merge_action`` tells what the latest batch did to a row."""
+    snapshot = warehouse.snapshot()
+    rows, latest = snapshot.read(PLACEMENTS), snapshot.progress[PLACEMENTS]["version"]
+    action = F.when(F.col("inserted_in") == latest, "inserted").when(F.col("changed_in") == latest, "updated")
+    return rows.withColumn("merge_action", action.otherwise("kept")).drop("inserted_in", "changed_in")
+
+
 def import_jobs(warehouse: Warehouse, jobs: DataFrame) -> bool:
     """Start the job dimension from the present postings."""
     return import_table(warehouse, JOBS, conform(jobs, JOB_POSTING))

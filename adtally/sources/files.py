@@ -1,5 +1,6 @@
 """Small files and folder listings, on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,8 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
@@ -19,6 +21,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything exists under a path that may hold wildcards."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
@@ -32,6 +38,13 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def parquet_columns(self, uri: str) -> list[str]:
+        """The names at the top level of a Parquet file, from its footer."""
+        path = self._path(getattr(self._jvm, "java.net.URI")(uri))
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        layout = reader.readFooter(self._system.getConf(), path).getFileMetaData().getSchema().toString()
+        return re.findall(r"^  \w+ \S+ (.+?)(?: \(.*\))?(?: = \d+)?(?:;| \{)$", layout, re.MULTILINE)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -13,17 +13,26 @@ from adtally.operators.conform import conform
 from adtally.schemas import EVENT, INPUT_TABLES, TIME, declare
 from adtally.sources.files import Files
 
+CHECKED_FILES = 64
+
 _TEXT_FORMATS = ("csv", "json")
 # Fail on a bad record or a header that differs from the schema, and take times without an offset as UTC.
 _STRICT_TEXT = {"mode": "FAILFAST", "enforceSchema": "false", "timeZone": "UTC"}
 
 
+class MissingColumns(ValueError):
+    """A source lacks declared columns, which would otherwise be loaded as null."""
+
+
 @dataclass(frozen=True)
 class Source:
     """Where a table lies: a Spark data source ``format``, its ``options`` and, for files, a ``path``.
 
     ``date_column`` names a partition column that holds the UTC date of ``ts``; a scan from a cursor then
     skips the older partitions without opening them.
+
+    Reading or streaming Parquet raises ``MissingColumns`` if a file lacks a declared column. Of more than
+    ``CHECKED_FILES`` files, that many are looked at, evenly spread from the first to the last.
     """
 
     path: str | None = None
@@ -37,6 +46,8 @@ class Source:
         if file_schema := self._file_schema(schema):
             reader = reader.schema(file_schema)
         rows = reader.load(self.path)
+        if self.format == "parquet":
+            _require_columns(rows, schema)
         if after is not None:
             rows = self._newer_rows(rows, after)
         return conform(rows, schema)
@@ -45,6 +56,8 @@ class Source:
         """The rows of the table, present and future, as a stream in the declared schema."""
         reader = spark.readStream.format(self.format).options(**self._reader_options())
         path = self.path
+        if self.format == "parquet" and Files(spark, path).matches(path):
+            self.read(spark, schema)
         if path and Files(spark, path).is_file(path):
             # A stream watches a folder or a pattern, so a single file is given as a pattern.
             folder, slash, name = path.rpartition("/")
@@ -52,13 +65,6 @@ class Source:
         rows = reader.schema(self._file_schema(schema) or schema).load(path) if path else reader.load()
         return conform(rows, schema)
 
-    def missing_columns(self, spark: SparkSession, schema: StructType) -> list[str]:
-        """The declared columns that Parquet files lack, and that would therefore be read as null."""
-        if self.format != "parquet":
-            return []
-        found = {name.lower() for name in spark.read.options(**self.options).load(self.path, self.format).columns}
-        return [name for name in schema.names if name not in found]
-
     def _reader_options(self) -> dict[str, str]:
         return {**(_STRICT_TEXT if self.format in _TEXT_FORMATS else {}), **self.options}
 
@@ -79,6 +85,17 @@ class Source:
         return newer_than(rows, cursor)
 
 
+def _require_columns(rows: DataFrame, schema: StructType) -> None:
+    # The list stays in the JVM, as it may hold millions of names.
+    listed = rows._jdf.inputFiles()
+    last = len(listed) - 1
+    for number in sorted({step * last // (CHECKED_FILES - 1) for step in range(CHECKED_FILES) if last >= 0}):
+        file = listed[number]
+        found = {name.lower() for name in Files(rows.sparkSession, file).parquet_columns(file)}
+        if missing := [name for name in schema.names if name not in found and f"/{name}=" not in file]:
+            raise MissingColumns(f"{file} lacks the columns {', '.join(missing)}")
+
+
 def input_table(data_dir: str, name: str) -> Source:
     """The input table ``name`` of a data folder, where it lies as ``<name>.parquet``."""
     return Source(f"{data_dir.rstrip('/')}/{name}.parquet")

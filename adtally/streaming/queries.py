@@ -1,11 +1,42 @@
 """Let each streaming job catch up with the tables of a data folder, and return what it stored."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.totals import AMOUNTS
-from adtally.sources.readers import read_table, stream_table
+from adtally.operators.batches import split_at
+from adtally.operators.summaries import stack_summaries
+from adtally.period import LAST_FORTNIGHT, LAST_WEEK
+from adtally.plans.drills import DrillFailure, FailsAfterCommit, FaultyWarehouse
+from adtally.plans.refresh import reset
+from adtally.plans.status import campaign_control_totals
+from adtally.session import scratch_folder
+from adtally.sources.readers import Source, read_table, read_tracking, stream_table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming import billing, flights, live_totals, messages, windows
+from adtally.streaming.refresh import stream_refresh
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five summaries after the stream has caught up with each of three weekly deliveries."""
+    warehouse, landing = reset(Warehouse.scratch(spark)).warehouse, scratch_folder(spark, "landing")
+    for delivery in _deliveries(spark, data_dir):
+        stream_refresh(warehouse, _arrive(delivery, landing))
+    return stack_summaries(warehouse.snapshot().read)
+
+
+def streaming_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows beside campaign counters, after the stream died between a batch's outputs and its progress."""
+    warehouse, landing = reset(Warehouse.scratch(spark)).warehouse, scratch_folder(spark, "landing")
+    first, second, third = _deliveries(spark, data_dir)
+    stream_refresh(warehouse, _arrive(first, landing))
+    try:
+        stream_refresh(FaultyWarehouse(warehouse, FailsAfterCommit), _arrive(second, landing))
+    except StreamingQueryException as failure:
+        if DrillFailure.__name__ not in str(failure):
+            raise
+    stream_refresh(warehouse, _arrive(third, landing))
+    return campaign_control_totals(warehouse.snapshot())
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +89,13 @@ def stream_correction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     streams = [stream_table(spark, data_dir, name) for name in ("tracking", "tracking_writes")]
     billing.publish_corrections(warehouse, *streams)
     return billing.corrections(warehouse)
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return split_at(read_tracking(spark, data_dir), "written_at", LAST_FORTNIGHT, LAST_WEEK)
+
+
+def _arrive(rows: DataFrame, landing: str) -> DataFrame:
+    """Add the rows to the landing folder, and return that folder as a stream."""
+    rows.write.mode("append").parquet(landing)
+    return Source(landing).stream(rows.sparkSession)

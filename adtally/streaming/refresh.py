@@ -8,29 +8,42 @@ from adtally.plans.refresh import RAW_EVENTS, stage_batch
 from adtally.plans.relational import deliver_batch
 from adtally.schemas import EVENT
 from adtally.sources.database import Database
+from adtally.sources.files import Files
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.runner import run_stream, start_batches
+from adtally.streaming.runner import AlreadyLoaded, run_stream, start_batches
 
 
-def stream_refresh(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_refresh(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, add_to_existing: bool = False
+) -> StreamingQuery:
     """Keep the raw table and the five summaries current as events arrive.
 
-    Progress follows the source's files or offsets rather than event time, so late rows count too.
+    Progress follows the source's files or offsets rather than event time, so late rows count too. A new
+    stream over a loaded warehouse is refused, unless ``add_to_existing`` says that its events are other ones.
     """
-    return run_stream(warehouse, RAW_EVENTS, conform(events, EVENT), stage_batch, every)
+    return run_stream(warehouse, RAW_EVENTS, conform(events, EVENT), stage_batch, every, add_to_existing)
 
 
 def stream_to_database(
-    database: Database, events: DataFrame, checkpoint: str, every: str | None = None
+    database: Database,
+    events: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    add_to_existing: bool = False,
+    raw_name: str = RAW_EVENTS,
 ) -> StreamingQuery:
     """Keep a reporting database current as events arrive, late ones included.
 
     The database logs each batch under the stream's id, so a repeated batch has no effect. That id lives
     in the shared ``checkpoint`` folder: a new folder is a new stream, which loads the whole source again.
+    It is therefore refused over a loaded database, unless ``add_to_existing`` says that its events are other ones.
     """
+    is_new = not Files(database.spark, checkpoint).names_in(checkpoint)
+    if is_new and not add_to_existing and database.holds_rows(raw_name):
+        raise AlreadyLoaded(f"{raw_name} already holds rows, which a new stream might count again")
 
     def deliver(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        deliver_batch(database, f"stream {stream_id} batch {number}", batch)
+        deliver_batch(database, f"stream {stream_id} batch {number}", batch, raw_name)
 
     return start_batches(conform(events, EVENT), deliver, checkpoint, every)

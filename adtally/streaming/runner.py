@@ -13,12 +13,17 @@ from adtally.sources.warehouse import Transaction, Warehouse
 GATHER_EVERY = 100
 
 
+class AlreadyLoaded(ValueError):
+    """A new stream was pointed at outputs that another job has filled."""
+
+
 def run_stream(
     warehouse: Warehouse,
     table: str,
     rows: DataFrame,
     stage: Callable[[Transaction, DataFrame], Any],
     every: str | None = None,
+    add_to_existing: bool = False,
 ) -> StreamingQuery:
     """Commit what ``stage`` writes for each micro-batch of ``rows``; progress is kept with ``table``.
 
@@ -28,8 +33,11 @@ def run_stream(
     A batch's number is committed together with its outputs. If the job stops before Spark has recorded
     the same progress, Spark delivers that batch again, and it is skipped. Spark cannot push filters or
     projections from ``stage`` into the scan, so apply them to ``rows``.
+
+    A new stream reads its source from the start. So it refuses a ``table`` that already holds rows, unless
+    ``add_to_existing`` says that they came from elsewhere.
     """
-    checkpoint = _checkpoint_folder(warehouse, table)
+    checkpoint = _checkpoint_folder(warehouse, table, add_to_existing)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         transaction = warehouse.begin()
@@ -61,11 +69,13 @@ def start_batches(
     return query
 
 
-def _checkpoint_folder(warehouse: Warehouse, table: str) -> str:
+def _checkpoint_folder(warehouse: Warehouse, table: str, add_to_existing: bool) -> str:
     """The folder's name is part of the table's progress, so clearing the table starts the stream afresh."""
     transaction = warehouse.begin()
     position = transaction.progress.get(table)
     if position is None:
+        if transaction.base.folders(table) and not add_to_existing:
+            raise AlreadyLoaded(f"{table} already holds rows, which a new stream might count again")
         position = {"checkpoint": f"streams/{table}-{uuid.uuid4().hex[:12]}", "last_batch": -1}
         transaction.progress[table] = position
         transaction.commit()

@@ -1,14 +1,15 @@
 """Totals over event-time windows, corrected whenever late events arrive."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adtally.functions.metrics import all_present, ratio
-from adtally.functions.times import week_start
+from adtally.functions.times import utc_date, week_start
 from adtally.functions.totals import AMOUNTS, TRAFFIC, traffic_totals
 from adtally.operators.merge import accumulate
 from adtally.schemas import EVENT, TIME, TRAFFIC_TOTALS, declare, pick
@@ -19,13 +20,14 @@ from adtally.streaming.runner import run_stream
 
 @dataclass(frozen=True)
 class WindowTable:
-    """``measures`` per ``key`` and window, stored by week so that a batch rewrites only those it touches."""
+    """``measures`` per ``key`` and window, stored by ``period`` so that a batch rewrites only those it touches."""
 
     name: str
     key: str
     length: str
     slide: str
     measures: tuple[str, ...]
+    period: Callable[[str], Column]
 
     @property
     def schema(self) -> StructType:
@@ -40,19 +42,24 @@ class WindowTable:
 
     def _stage(self, transaction: Transaction, events: DataFrame) -> None:
         """Events are summed per slide first, so overlapping windows multiply sums and not events."""
-        week = week_start("window_start")
+        period = self.period("window_start")
         slide_start = F.window("ts", self.slide)["start"].alias("ts")
         with cached(events.groupBy(self.key, slide_start).agg(*traffic_totals(*self.measures))) as slides:
             windowed = slides.withColumn("window_start", F.window("ts", self.length, self.slide)["start"])
-            touched = [monday for (monday,) in windowed.select(week).distinct().collect()]
+            touched = [first_day for (first_day,) in windowed.select(period).distinct().collect()]
             stored = transaction.base.read(self.name, self.schema, dates=touched)
             totals = accumulate(stored, windowed.select(*self.schema.names), [self.key, "window_start"])
-            transaction.replace_dates(self.name, totals, week, touched)
+            transaction.replace_dates(self.name, totals, period, touched)
 
 
-PUBLISHER_HOURS = WindowTable("publisher_hours", "publisher_id", "1 hour", "1 hour", TRAFFIC)
+PUBLISHER_HOURS = WindowTable("publisher_hours", "publisher_id", "1 hour", "1 hour", TRAFFIC, week_start)
 CAMPAIGN_DAYS = WindowTable(
-    "campaign_sliding_days", "campaign_id", "24 hours", "6 hours", ("event_count", "clicks", "applies", "cost")
+    "campaign_sliding_days",
+    "campaign_id",
+    "24 hours",
+    "6 hours",
+    ("event_count", "clicks", "applies", "cost"),
+    utc_date,
 )
 
 

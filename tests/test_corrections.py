@@ -1,9 +1,11 @@
 from datetime import date, datetime
 
-from adtally.plans import corrections, raw_log
-from adtally.plans.refresh import RAW_EVENTS
+import pytest
+
+from adtally.plans import corrections, drills, raw_log
+from adtally.plans.refresh import EXPIRED_TOTALS, RAW_EVENTS, backfill, refresh, reset
 from adtally.schemas import TRACKING_WRITE
-from tests.odd_tables import NAN
+from tests.odd_tables import NAN, TICK
 from tests.support import assert_rows, event, frame
 
 
@@ -21,6 +23,18 @@ def test_a_rewrite_moves_its_event_and_heals_a_corrupt_cost(spark, warehouse):
     assert_rows(corrections.campaign_totals(warehouse), expected)
 
 
+@pytest.mark.parametrize(("corrupt", "sound"), [(9e11, 0.07), (1e300, 5e12)])
+def test_taking_back_a_large_cost_leaves_the_other_spend_exact(spark, warehouse, corrupt, sound):
+    counted = frame(spark, [event("corrupt", cost=corrupt), event("sound", cost=sound)])
+    writes = frame(spark, [event("corrupt", write_id=1, cost=0.0)], TRACKING_WRITE)
+    corrections.store_campaign_totals(warehouse, counted)
+    corrections.store_daily_totals(warehouse, counted)
+    corrections.correct_campaign_totals(warehouse, "monday", counted, writes)
+    corrections.restate_days(warehouse, "monday", counted, writes)
+    assert corrections.campaign_totals(warehouse).first().cost == sound
+    assert corrections.daily_totals(warehouse).first().cost == sound
+
+
 def test_restating_drops_emptied_dates_and_keeps_the_files_of_others(spark, warehouse):
     counted = frame(spark, [on_day("quiet", 1), on_day("moves", 2), on_day("same", 3)])
     writes = frame(spark, [on_day("moves", 4, write_id=1), on_day("same", 3, write_id=2)], TRACKING_WRITE)
@@ -53,3 +67,31 @@ def test_compaction_rewrites_only_the_dates_that_gained_rows(spark, warehouse):
     again = raw_log.compact_raw(warehouse)
     assert again.read(RAW_EVENTS).count() == 2
     assert first_day in again.folders(RAW_EVENTS) and second_day not in again.folders(RAW_EVENTS)
+
+
+def test_retention_rolls_up_each_old_row_once_and_opens_no_newer_date(spark, warehouse):
+    as_of, edge = datetime(2024, 1, 10, 12), datetime(2024, 1, 3, 12)
+    times = {"just": edge - TICK, "edge": edge, "none": None}
+    events = [on_day("old", 1), on_day("new", 9), *(event(name, ts=ts) for name, ts in times.items())]
+    loaded = raw_log.append_raw(warehouse, frame(spark, events))
+    with pytest.raises(drills.DrillFailure):
+        raw_log.expire_raw(drills.FaultyWarehouse(warehouse, drills.FailsBeforeCommit), as_of, 7)
+    assert warehouse.snapshot() == loaded
+
+    first = raw_log.expire_raw(warehouse, as_of, 7)
+    assert_rows(first.read(RAW_EVENTS).select("event_id"), [("edge",), ("new",), ("none",)])
+    assert raw_log.expire_raw(warehouse, as_of, 7) == first
+
+    raw_log.append_raw(warehouse, frame(spark, [on_day("late", 1)]))
+    second = raw_log.expire_raw(warehouse, as_of, 7)
+    days = raw_log.campaign_days(second).selectExpr("day(event_date)", "expired_rows", "raw_rows", "clicks")
+    assert_rows(days, [(1, 2, 0, 100), (3, 1, 1, 100), (9, 0, 1, 50), (None, 0, 1, 50)])
+    assert any("2024-01-09" in folder for folder in set(first.folders(RAW_EVENTS)) & set(second.folders(RAW_EVENTS)))
+
+
+def test_expired_events_are_not_backfilled_and_go_with_a_reset(spark, warehouse):
+    source = frame(spark, [on_day("old", 1), on_day("new", 9)])
+    refresh(warehouse, source)
+    raw_log.expire_raw(warehouse, datetime(2024, 1, 10), 7)
+    assert backfill(warehouse, source).event_count == 0
+    assert reset(warehouse).read(EXPIRED_TOTALS).isEmpty()

@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from adtally.operators.enrich import enrich
 from adtally.operators.merge import GREATEST, KEEP, merge_keyed
 from adtally.operators.summaries import CAMPAIGN, PUBLISHER
-from adtally.plans import upserts
-from adtally.plans.refresh import SET_ASIDE
+from adtally.plans import drills, upserts
+from adtally.plans.refresh import SET_ASIDE, reset
+from adtally.plans.upkeep import expired_folders, gather_small_batches
 from adtally.schemas import BIGINT, CAMPAIGN_STATE, DOUBLE, TEXT, declare
 from tests.odd_tables import INT_MAX
 from tests.support import assert_rows, event, frame
@@ -83,3 +84,57 @@ def test_opening_balances_never_replace_counted_events(spark, warehouse):
     upserts.merge_summary(warehouse, CAMPAIGN, "monday", frame(spark, [event("a")]))
     with pytest.raises(ValueError, match="already has content"):
         upserts.import_summary(warehouse, CAMPAIGN, frame(spark, [], CAMPAIGN_STATE))
+
+
+def test_a_repeated_key_is_folded_as_if_its_rows_came_one_by_one(spark, warehouse):
+    upserts.upsert(warehouse, "totals", "first", table(spark, (1, "a", 10, 1.0)), KEYS, ["clicks"])
+    rows = [(1, "a", 2, None, 3), (1, "a", 1, 9.0, 2), (2, "a", None, 5.0, 1), (2, "a", None, 4.0, 2)]
+    dated = spark.createDataFrame(rows, declare(TABLE, day=BIGINT))
+    upserts.upsert(warehouse, "totals", "second", dated, KEYS, ["clicks"], order=["day"])
+    assert_rows(warehouse.read("totals"), [(1, "a", 13, None), (2, "a", None, 4.0)])
+
+    upserts.upsert(warehouse, "totals", "unordered", dated.drop("day"), KEYS, ["clicks"])
+    assert_rows(warehouse.read("totals"), [(1, "a", 16, 9.0), (2, "a", None, 5.0)])
+    with pytest.raises(PySparkException, match="Cannot fold mean"):
+        upserts.upsert(warehouse, "totals", "unfoldable", dated.drop("day"), KEYS, rules={"mean": "{old} * {new}"})
+
+
+def test_a_backlog_sets_rows_without_a_key_aside(spark, warehouse):
+    rows = [{"campaign_id": key, "total_clicks": 5, "day": day} for key in (1, None) for day in (1, 2)]
+    backlog = frame(spark, rows, declare(CAMPAIGN.schema, day=BIGINT))
+    upserts.merge_backlog(warehouse, CAMPAIGN, "backlog", backlog, ["day"])
+    assert_rows(warehouse.read(CAMPAIGN.table).select("campaign_id", "total_clicks"), [(1, 10)])
+    assert_rows(warehouse.read("campaign_summary_unkeyed").select("day"), [(1,), (2,)])
+
+
+def test_a_small_batch_leaves_the_files_of_other_jobs_alone(spark, warehouse):
+    def merge(name, *jobs):
+        upserts.merge_placements(warehouse, name, frame(spark, [event("e", job_id=job) for job in jobs]))
+        return set(warehouse.snapshot().folders(upserts.PLACEMENTS))
+
+    def changes():
+        return upserts.placements(warehouse).where("merge_action != 'kept'").select("job_id", "clicks", "merge_action")
+
+    before, after = merge("history", *range(16_000)), merge("small", 7, -1)
+    assert len(before) == 8 and len(before - after) == len(after - before) == 1
+    assert_rows(changes(), [(7, 100, "updated"), (-1, 50, "inserted")])
+    assert expired_folders(warehouse, 1) == [warehouse.path(file) for file in before - after]
+
+    assert after <= merge("empty")
+    gather_small_batches(warehouse)
+    assert changes().isEmpty()
+    merge("after gathering", 7)
+    assert_rows(changes(), [(7, 150, "updated")])
+    assert upserts.placements(warehouse).count() == 16_001
+
+
+def test_delivered_batches_are_remembered_outside_the_commit_record(warehouse):
+    def deliver(target, name):
+        return upserts.deliver_once(target, CAMPAIGN.table, name, lambda _: None)
+
+    with pytest.raises(drills.DrillFailure):
+        deliver(drills.FaultyWarehouse(warehouse, drills.FailsBeforeCommit), "failed")
+    assert [deliver(warehouse, name) for name in ("first", "failed", "last") * 2] == [True] * 3 + [False] * 3
+    assert "first" not in warehouse.files.read_text(warehouse.commit_path(3))
+    reset(warehouse)
+    assert deliver(warehouse, "last") and deliver(warehouse, "first")

@@ -10,7 +10,7 @@ from adtally.plans.refresh import RAW_EVENTS, SET_ASIDE, backfill, refresh, rese
 from adtally.plans.status import counter_mismatches, output_figures
 from adtally.schemas import RAW_EVENT
 from adtally.sources.cursor import load_cursor
-from adtally.sources.readers import Source
+from adtally.sources.readers import MissingColumns, Source
 from adtally.sources.warehouse import Transaction
 from tests.odd_tables import TICK
 from tests.support import arrow_table, assert_rows, event, frame
@@ -133,3 +133,19 @@ def test_backfill_can_be_confined_to_recent_events(spark, warehouse):
     refresh(warehouse, frame(spark, FIRST_RUN))
     source = frame(spark, [*FIRST_RUN, *SECOND_RUN, event("ancient", ts=datetime(2020, 1, 1))])
     assert backfill(warehouse, source, since=datetime(2024, 1, 1, 9, 15)).event_count == 1
+
+
+def test_a_confined_backfill_recovers_an_event_without_a_time_once(spark, warehouse):
+    refresh(warehouse, frame(spark, [*FIRST_RUN, event("loaded", ts=None)]))
+    source = frame(spark, [*FIRST_RUN, event("loaded", ts=None), event("skipped", ts=None)])
+    assert [backfill(warehouse, source, since=datetime(2024, 1, 1)).event_count for _ in range(2)] == [1, 0]
+
+
+def test_a_file_that_lacks_a_column_stops_the_run_before_any_commit(spark, warehouse, tmp_path):
+    (folder := tmp_path / "source files").mkdir()
+    pq.write_table(arrow_table(FIRST_RUN), folder / "1.parquet")
+    pq.write_table(arrow_table(SECOND_RUN).rename_columns({"cost": "cost in cents"}), folder / "2.parquet")
+    for start in (lambda source: refresh(warehouse, source), lambda source: source.stream(spark)):
+        with pytest.raises(MissingColumns, match="2.parquet lacks the columns cost"):
+            start(Source(str(folder)))
+    assert warehouse.snapshot().version == 0
