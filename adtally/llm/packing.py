@@ -96,12 +96,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece, placed in turn where the sum of squared gap counts becomes least.
 
-    Ties go to the tightest gap, and a new sequence counts as the widest. Full sequences are in no count.
+    Ties go to the tightest gap, and full sequences are in no count. A sequence is opened only when no gap fits:
+    with the longest pieces first, one that was opened just to even out the counts would never be filled.
     """
     counts = np.zeros(capacity + 1, np.int64)
     # What the sum gains when a sequence leaves the count of a gap, and when one enters it.
     leaving, entering = np.full(capacity + 1, _NO_GAP), np.ones(capacity + 1, np.int64)
-    leaving[capacity] = entering[0] = 0
+    leaving[capacity], entering[0] = _NO_GAP // 2, 0
     with_gap, opened = defaultdict(list), 0
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
     for piece, length in enumerate(lengths):

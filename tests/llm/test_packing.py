@@ -32,15 +32,15 @@ def sequence_lengths(placed, capacity=2048):
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 12), max_size=60))
-def test_every_placement_leaves_the_least_sum_of_squares(lengths):
+def test_each_piece_takes_the_gap_that_leaves_the_least_sum_of_squares(lengths):
     gaps = []
     for length, sequence, offset in zip(lengths, *place_by_sum_of_squares(lengths, 12), strict=True):
         options = {}
         for number, gap in enumerate([*gaps, 12]):
             if gap >= length:
                 after = Counter([*gaps[:number], gap - length, *gaps[number + 1 :]])
-                options[number] = sum(count**2 for size, count in after.items() if size), gap
-        assert options[sequence] == min(options.values()) and offset == 12 - options[sequence][1]
+                options[number] = gap == 12, sum(count**2 for size, count in after.items() if size), gap
+        assert options[sequence] == min(options.values()) and offset == 12 - options[sequence][2]
         gaps[sequence : sequence + 1] = [12 - offset - length]
 
 
@@ -73,4 +73,4 @@ def test_the_query_needs_hardly_more_sequences_than_the_tokens_fill(spark, libra
     pieces = plain_pieces(library_ids, [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")])
     assert_rows([row[:5] for row in placed], [(*piece, zlib.crc32(ids)) for *piece, ids in pieces])
     lengths = sequence_lengths(placed)
-    assert len(lengths) <= math.ceil(1.015 * sum(lengths.values()) / 2048)
+    assert len(lengths) <= math.ceil(sum(lengths.values()) / 2048) + 1
