@@ -96,8 +96,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, settings
     """Draw a mix from rows with ``doc_id`` and ``source``, given a ``weight`` per ``source`` and each row's ``size``.
 
     Sources share the volume by weight. A target stops at ``max_epochs`` times its source's size, and the
-    excess is shared among the others. A source's taken words lie within half of its longest document of the
-    target, and its documents' numbers of copies differ by one at most. The same rows and seed give the same mix.
+    excess is shared among the others. A source's taken words miss its target by a few as a rule, and by half
+    a document at most. Its documents' numbers of copies differ by one at most. The same rows and seed give the
+    same mix.
 
     Null is a source like any other. A source without a positive weight, and a row of null or no size, is not
     taken. Every row counts on its own, also if its id is null or repeats. Other columns are carried along.
@@ -146,17 +147,30 @@ def _targets(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
 
 
 def _copies(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The copies whose middle lies before the target in their source's stream, each with the block it starts in."""
+    """The copies in each source's stream up to its target, each with the block that it starts in.
+
+    The place of the copy that would cross the target goes to the remaining document that comes nearest to it.
+    """
     lot = F.xxhash64(F.lit(settings.seed), "doc_id", "size")
     filled = rows.where("size > 0").select("row", "source", "size", lot.alias("lot"))
     in_order = over_ordered_groups(filled, ["source"], ["lot", "row"], end=running_sum("size"))
-    streamed = attach(in_order, sources, ["source"])
-    start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size")
-    return (
-        streamed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
-        .where(start + F.col("size") / 2 < F.col("target"))
-        .withColumns({"block": F.floor(start / settings.block_words), "place": F.xxhash64("lot", start)})
+    stream = materialize(attach(in_order, sources, ["source"]).drop("source"))
+    stream = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
+    stream = stream.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size"))
+
+    gap, copy = F.col("target") - F.col("start"), ["lot", "row", "epoch", "start"]
+    taken, spare = stream.where(F.col("size") <= gap), stream.where(F.col("size") > gap)
+    last = (
+        spare.drop("start")
+        .join(spare.where(gap > 0).select("source_number", "epoch", "start"), ["source_number", "epoch"])
+        .where(F.col("size") < 2 * gap)
+        .groupBy("source_number")
+        .agg(F.min(F.struct(F.abs(F.col("size") - gap).alias("miss"), *copy)).alias("nearest"))
+        .select("source_number", "nearest.*")
     )
+    copies = taken.select("source_number", *copy).union(last.drop("miss"))
+    block = F.floor(F.col("start") / settings.block_words)
+    return copies.withColumns({"block": block, "place": F.xxhash64("lot", "start")})
 
 
 def _blocks_of_shards(sources: DataFrame, settings: MixSettings) -> DataFrame:

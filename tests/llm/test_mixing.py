@@ -93,6 +93,12 @@ def test_shards_get_equal_numbers_of_blocks_and_are_shuffled(spark):
     assert all(sources != sorted(sources) for sources in shards.values())
 
 
+def test_the_last_copy_is_chosen_to_close_the_gap(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "'only' AS source")
+    mix = mix_sources(documents, cyclic_weights(documents), F.col("doc_id"), MixSettings(volume=0.1))
+    assert mix.ledger().agg(F.sum("taken")).first()[0] == pytest.approx(199_900, abs=1)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = table(spark, [], COLUMNS)
     assert mix_sources(documents, cyclic_weights(documents), word_count(spark)).ledger().collect() == []
