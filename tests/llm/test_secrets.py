@@ -84,8 +84,8 @@ def test_unseen_kinds_of_key_are_added_and_harmless_strings_are_not(spark, model
 
 
 def test_base_spans_of_odd_rows_equal_the_plain_patterns(spark, model):
-    parts = ["password", "API_KEY", "apikey", "Token", "to\u212aen", "=", ":", " ", '"', "\n", "\U0001f600", "abcde", "f"]
-    parts += ["AKIA", "ABCDEFGHIJKLMNO", "P", "0123456789abcdef0123456", "deadbeefdead"]
+    parts = ["password", "API_KEY", "apikey", "Token", "to\u212aen", "=", ":", " ", '"', "\n", "\U0001f600"]
+    parts += ["abcde", "f", "AKIA", "ABCDEFGHIJKLMNO", "P", "0123456789abcdef0123456", "deadbeefdead"]
     random = Random(4)
     texts = ["".join(random.choices(parts, k=30)) for _ in range(1500)]
     texts += [*ODD_TEXTS, "é\n" * 300_000 + "secret=abcdef", "0f" * 100_000]
