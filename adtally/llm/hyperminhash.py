@@ -14,10 +14,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from adtally.llm.ragged import GOLDEN, offsets_of, owners, ranges, run_starts, run_sums, scramble, starts_run
-from adtally.llm.words import split_words
+from adtally.llm.words import hash_words
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
@@ -46,17 +45,17 @@ class ShingleSets:
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
     """Runs of ``shingle_words`` words with A-Z in lower case. A shorter text is one shingle, a wordless one none."""
-    words = split_words(pc.ascii_lower(texts))
-    room = offsets_of(np.maximum(words.counts, shingle_words))
+    words, lengths = hash_words(texts)
+    room = offsets_of(np.maximum(lengths, shingle_words))
     padded = np.zeros(room[-1] + shingle_words, np.uint64)
-    padded[ranges(room[:-1], words.counts)] = words.hashes()[:, 0][words.codes]
+    padded[ranges(room[:-1], lengths)] = words
     windows = np.zeros(room[-1], np.uint64)
     for step in range(shingle_words):
         windows *= GOLDEN
         windows ^= windows >> 32
         windows += padded[step : step + len(windows)]
 
-    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
+    counts = np.maximum(lengths - shingle_words + 1, lengths > 0)
     listed = ShingleSets(scramble(windows[ranges(room[:-1], counts)]), counts)
     for hashes in listed.each():
         hashes.sort()

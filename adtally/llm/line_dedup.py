@@ -21,18 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.ragged import from_binary, offsets_of, owners, ranges, run_sums, scramble, starts_run, to_binary
+from adtally.llm.ragged import from_binary, offsets_of, ranges, run_sums, scramble, starts_run, to_binary
 from adtally.llm.runtime import (
-    DOCUMENT_KEY,
+    KEY_BYTES,
     Columns,
     document_key,
     map_batches,
     map_groups,
+    raw_text,
     slices,
     store,
     text_measure,
     unused_name,
-    whole_text,
     with_fields,
 )
 from adtally.llm.set_filters import POSTING, are_similar, describe_lines, find_candidates, make_postings
@@ -40,8 +40,12 @@ from adtally.llm.tiles import BLOCKS, host_guest_tiles
 from adtally.llm.word_rarity import measure_rarity
 from adtally.llm.words import has_words, split_lines
 
-_QUOTA_GROWTH = 16
-_SLICE_BYTES = 1 << 20
+_QUOTA_GROWTH = 32
+_SHARDS_PER_TASK = 4
+
+# A line travels as one binary record: this head, then its prefix tokens. Records sort in corpus order.
+_HEAD = np.dtype([("key", f"V{KEY_BYTES}"), ("line", ">i4"), ("size", "<i4"), ("parities", "<u8", 2)])
+_PLACE_BYTES = KEY_BYTES + 4
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class LineSimilarity:
     threshold: float = 0.8
     counter_bits: int = 22
     block_postings: int = 4096
-    shard_postings: int = 100_000
+    shard_postings: int = 50_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 14 <= self.counter_bits <= 28:
@@ -89,68 +93,66 @@ def drop_duplicate_lines(documents: DataFrame, similarity: LineSimilarity = Line
 def _cleaned(documents: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Column, list[str]]:
     """The documents beside their lines to remove, the expression that removes them, and the columns added."""
     key, removed = unused_name(documents, "_key"), unused_name(documents, "_removed")
-    later = _later_matches(documents.select(document_key().alias("key"), whole_text().alias("text")), similarity)
+    later = _later_matches(documents.select(document_key().alias("key"), raw_text().alias("text")), similarity)
     joined = documents.join(later.toDF(key, removed), document_key() == F.col(key), "left")
     schema = "text string, n_lines long, n_removed long, removed_lines array<int>"
     remove = text_measure(documents.sparkSession, _without_lines, schema)
-    return joined, remove(whole_text(), F.coalesce(removed, F.array().cast("array<int>"))), [key, removed]
+    return joined, remove(raw_text(), F.coalesce(removed, F.array().cast("array<int>"))), [key, removed]
 
 
 def _later_matches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``key`` that loses lines, with their sorted numbers."""
     rarity = texts.sparkSession.sparkContext.broadcast(measure_rarity(texts, similarity.counter_bits))
     lines = store(_line_sets(texts, rarity, similarity))
-    place = F.struct(F.coalesce("key.doc_id", F.lit(2**63 - 1)).alias("rank"), "key", "line")
-    sets = store(
-        lines.groupBy("digest")
-        .agg(F.min(F.struct(place.alias("place"), "size", "parity", "prefix")).alias("first"), F.count("*").alias("copies"))
-        .select("digest", "copies", "first.place.*", "first.size", "first.parity", "first.prefix")
-        .orderBy("rank", "key", "line")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    matched = _matched_nodes(sets, texts, rarity, similarity).withColumn("is_matched", F.lit(True))
-    repeated = sets.join(matched, "node", "left").where("is_matched OR copies > 1")
-    repeated = repeated.select("digest", F.when(F.isnull("is_matched"), F.struct("key", "line")).alias("stays"))
-    later = lines.join(repeated, "digest").where(~F.struct("key", "line").eqNullSafe(F.col("stays")))
-    return store(later.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
+    first_lines = lines.groupBy("digest").agg(F.min("record").alias("record"), F.count("*").alias("copies"))
+    sets = store(first_lines.orderBy("record").withColumn("node", F.monotonically_increasing_id()))
+    matched = _matched_nodes(sets, texts, rarity, similarity)
+
+    place = F.substring("record", 1, _PLACE_BYTES)
+    repeated = sets.select("node", "digest", "copies", F.when(F.col("copies") > 1, place).alias("first"))
+    repeated = repeated.join(matched, "node", "left").where("is_matched OR copies > 1")
+    occurrences = lines.select("digest", place.alias("record"))
+    later = occurrences.join(repeated, "digest").where("is_matched OR record != first")
+    return store(later.select(*_key_and_line()).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
+
+
+def _key_and_line() -> list[Column]:
+    line = F.conv(F.hex(F.substring("record", KEY_BYTES + 1, _PLACE_BYTES - KEY_BYTES)), 16, 10).cast("int")
+    return [F.substring("record", 1, KEY_BYTES).alias("key"), line.alias("line")]
 
 
 def _line_sets(texts: DataFrame, rarity: Broadcast, similarity: LineSimilarity) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows in slices(batch["text"], _SLICE_BYTES):
+        for rows in slices(batch["text"]):
             lines, counts = split_lines(batch["text"][rows])
             sets = describe_lines(lines, rarity.value, similarity.fraction)
-            has_word = sets.sizes > 0
-            yield {
-                "key": batch["key"][rows].take(owners(counts)[has_word]),
-                "line": ranges(0, counts)[has_word],
-                "size": sets.sizes[has_word],
-                "digest": to_binary(sets.digests[has_word]),
-                "parity": to_binary(sets.parities[has_word]),
-                "prefix": to_binary(sets.prefixes, sets.prefix_sizes[has_word]),
-            }
+            heads, has_word = np.empty(len(lines), _HEAD), sets.sizes > 0
+            heads["key"] = np.repeat(from_binary(batch["key"][rows], _HEAD["key"])[0], counts)
+            heads["line"], heads["size"], heads["parities"] = ranges(0, counts), sets.sizes, sets.parities
+            prefixes = to_binary(sets.prefixes, sets.prefix_sizes[has_word])
+            records = pc.binary_join_element_wise(to_binary(heads[has_word]), prefixes, b"")
+            yield {"digest": to_binary(sets.digests[has_word]), "record": records}
 
-    schema = f"key {DOCUMENT_KEY}, line int, size int, digest binary, parity binary, prefix binary"
-    return map_batches(texts, describe, schema)
+    return map_batches(texts, describe, "digest binary, record binary")
 
 
 def _matched_nodes(sets: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: LineSimilarity) -> DataFrame:
-    """The nodes that match an earlier one."""
+    """Each ``node`` that ``is_matched`` by an earlier one."""
     live = store(_live_postings(sets, rarity, similarity))
-    lines = store(_lines_of(sets.join(live.select("node").distinct(), "node"), texts))
+    places = sets.select("node", F.substring("record", 1, _PLACE_BYTES).alias("record"))
+    wanted = places.join(live.select("node").distinct(), "node").select("node", *_key_and_line())
+    lines = store(_lines_of(wanted, texts))
     has_more = F.bool_or("unfinished") | (F.min("partner") != F.max("partner"))
     offers = live.groupBy("node").agg(F.min_by("partner", "distance").alias("partner"), has_more.alias("has_more"))
 
-    matched, quota = sets.select("node").limit(0), 1
-    while True:
-        offers = store(offers)
-        confirmed = store(_verified(offers.select("node", "partner").dropna(), lines, similarity))
-        matched = matched.union(confirmed)
-        undecided = store(offers.where("has_more").select("node").distinct().join(confirmed, "node", "anti"))
-        if undecided.isEmpty():
-            return matched
+    matched = latest = store(_verified(offers.where("partner IS NOT NULL OR has_more"), lines, similarity))
+    quota = 1
+    while not (undecided := latest.where("NOT is_matched")).isEmpty():
         quota *= _QUOTA_GROWTH
         offers = _further_offers(live.select("token", "node", "posting"), undecided, quota, similarity)
+        latest = store(_verified(offers, lines, similarity))
+        matched = matched.union(latest)
+    return matched.where("is_matched")
 
 
 def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarity) -> DataFrame:
@@ -158,8 +160,9 @@ def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarit
 
     Postings travel packed, one value for each batch of nodes and shard of lists.
     """
-    words, nodes = sets.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    shards = math.ceil((1 + nodes + words * (1 - similarity.threshold)) / similarity.shard_postings)
+    postings = 1 + sets.count() + rarity.value.total_at_most() * (1 - similarity.threshold)
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(math.ceil(postings / similarity.shard_postings), _SHARDS_PER_TASK * tasks)
 
     def lists_of(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each posting's token and block, and whether the token's list has several blocks."""
@@ -168,8 +171,8 @@ def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarit
         return scramble(block << 32 | postings["token"]), blocks > 1
 
     def post(batch: pa.RecordBatch) -> Iterator[Columns]:
-        parities = from_binary(batch["parity"], "<u8")[0].reshape(-1, 2)
-        described = batch["node"].to_numpy(), batch["size"].to_numpy(), parities, *from_binary(batch["prefix"], "<u4")
+        heads, _ = from_binary(batch["head"], _HEAD)
+        described = batch["node"].to_numpy(), heads["size"], heads["parities"], *from_binary(batch["prefix"], "<u4")
         postings = make_postings(*described, similarity.fraction)
         shard = (lists_of(postings)[0] % shards).astype(np.min_scalar_type(shards))
         used, counts = np.unique(shard, return_counts=True)
@@ -195,7 +198,9 @@ def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarit
             }
         )
 
-    posted = map_batches(sets.select("node", "size", "parity", "prefix"), post, "shard long, postings binary")
+    head, prefix = F.substring("record", 1, _HEAD.itemsize), F.substr("record", F.lit(_HEAD.itemsize + 1))
+    parts = sets.select("node", head.alias("head"), prefix.alias("prefix"))
+    posted = map_batches(parts, post, "shard long, postings binary")
     schema = "token long, node long, posting binary, partner long, distance long, unfinished boolean"
     return posted.groupBy("shard").applyInArrow(screen, schema)
 
@@ -207,9 +212,10 @@ def _further_offers(live: DataFrame, undecided: DataFrame, quota: int, similarit
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
         postings, is_guest = from_binary(batch["posting"], POSTING)[0], batch["is_guest"].to_numpy(zero_copy_only=False)
         tiles = np.cumsum(starts_run(*(batch[key].to_numpy() for key in keys)))
-        guests = postings[is_guest]
-        found = find_candidates(postings[~is_guest], tiles[~is_guest], guests, tiles[is_guest], similarity.fraction, quota)
-        yield {"node": guests["node"][found.probes], "partner": found.partners, "has_more": found.unfinished[found.probes]}
+        hosts, guests = postings[~is_guest], postings[is_guest]
+        found = find_candidates(hosts, tiles[~is_guest], guests, tiles[is_guest], similarity.fraction, quota)
+        asking = found.probes
+        yield {"node": guests["node"][asking], "partner": found.partners, "has_more": found.unfinished[asking]}
 
     guests = live.join(undecided, "node", "semi").withColumn("is_guest", F.lit(True))
     sides = live.withColumn("is_guest", F.lit(False)).unionByName(guests)
@@ -231,14 +237,18 @@ def _lines_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(texts.join(wanted, "key").drop("key"), pick, "node long, text string").distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows in slices(batch["text"], _SLICE_BYTES):
-            matches = are_similar(batch["text"][rows], batch["partner_text"][rows], similarity.fraction)
-            yield {"node": batch["node"][rows].filter(matches)}
+def _verified(offers: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Whether each ``node`` ``is_matched`` by a partner on offer. One that is not, and has no more, is left out."""
 
-    both = pairs.join(lines.toDF("partner", "partner_text"), "partner").join(lines, "node")
-    return map_batches(both, verify, "node long").distinct()
+    def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows in slices(batch["text"]):
+            part = batch[rows]
+            matches = are_similar(part["text"], part["partner_text"].fill_null(""), similarity.fraction)
+            yield {"node": part["node"], "is_matched": matches, "has_more": part["has_more"]}
+
+    pairs = offers.join(lines.toDF("partner", "partner_text"), "partner", "left").join(lines, "node")
+    verdicts = map_batches(pairs, verify, "node long, is_matched boolean, has_more boolean")
+    return verdicts.where("is_matched OR has_more").groupBy("node").agg(F.bool_or("is_matched").alias("is_matched"))
 
 
 def _without_lines(texts: pa.Array, removed: pa.ListArray) -> Columns:

@@ -24,23 +24,20 @@ from adtally.llm import hyperminhash
 from adtally.llm.hyperminhash import BUCKETS, REGISTER
 from adtally.llm.ragged import from_binary, offsets_of, ranges, run_sums, to_binary
 from adtally.llm.runtime import (
-    DOCUMENT_KEY,
     Columns,
     document_key,
     each_group,
     map_batches,
     map_groups,
+    raw_text,
     slices,
     store,
     unused_name,
-    whole_text,
 )
 from adtally.llm.tiles import BLOCKS, component_ids, host_guest_tiles, with_root
 from adtally.operators.components import connected_components
 from adtally.operators.joins import attach
 
-_SLICE_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,11 +63,14 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     others, so such a row is kept only in a group without any id. Other columns are ignored.
     """
     sketches, nodes = _link(documents, similarity)
-    groups = component_ids(nodes.select("digest", "root", F.col("key.doc_id").alias("first_id")))
-    rows = sketches.select("key.doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+    groups = component_ids(nodes.select("digest", "root", "first_id"))
+    rows = sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component_id = F.coalesce("component_id", "doc_id")
     return rows.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -80,8 +80,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of rows that are equal in id and text, one stays.
     """
     sketches, nodes = _link(documents, similarity)
-    chosen = nodes.groupBy("root").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")).select("key")
-    chosen = chosen.union(sketches.where("n_shingles = 0").select("key").distinct()).withColumn("is_chosen", F.lit(True))
+    chosen = nodes.groupBy("root").agg(F.min("key").alias("key")).select("key")
+    wordless = sketches.where("n_shingles = 0").select("key").distinct()
+    chosen = chosen.union(wordless).withColumn("is_chosen", F.lit(True))
     keys = sketches.groupBy("key").count().join(chosen, "key", "left")
     surplus = store(keys.where("is_chosen IS NULL OR count > 1"))
 
@@ -95,32 +96,33 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's sketch, and each distinct set's ``digest``, first ``key`` and ``root``."""
-    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), document_key().alias("key"), raw_text().alias("text"))
     sketches = store(_sketches(texts, similarity))
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key", "weight", "sketch")).alias("first")
     nodes = store(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(first)
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first.key", "first.weight", "first.sketch")
+        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("key", "weight", "sketch")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "first.*")
     )
     members = store(_shared_bands(nodes, similarity))
     anchors = members.groupBy("node").agg(F.min("least").alias("anchor"))
-    suspects = store(nodes.join(anchors, "node").join(texts, "key").drop("key", "digest").dropDuplicates(["node"]))
+    fetched = nodes.join(anchors, "node").join(texts, "key").select("node", "anchor", "weight", "sketch", "text")
+    suspects = store(fetched.dropDuplicates(["node"]))
 
     blocks = suspects.groupBy("anchor").agg(F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks"))
     early_roots = connected_components(_links_around_anchors(attach(suspects, blocks, ["anchor"]), similarity))
     families = store(_families(with_root(attach(suspects, blocks, ["anchor"]), early_roots), similarity))
     late_roots = connected_components(_remaining_links(members, families, suspects, similarity))
-    return sketches, with_root(with_root(nodes.select("node", "digest", "key"), early_roots), late_roots, "root")
+    return sketches, with_root(with_root(nodes.drop("weight", "sketch"), early_roots), late_roots, "root")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows in slices(batch["text"], _SLICE_BYTES):
+        for rows in slices(batch["text"]):
             sets = hyperminhash.shingle_sets(batch["text"][rows], similarity.shingle_words)
             stored_bytes = pc.binary_length(batch["text"][rows]).to_numpy() + BUCKETS * REGISTER.itemsize
             yield {
+                "doc_id": batch["doc_id"][rows],
                 "key": batch["key"][rows],
                 "n_shingles": sets.sizes,
                 "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets.each()],
@@ -129,7 +131,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 "sketch": to_binary(hyperminhash.sketch(sets)),
             }
 
-    return map_batches(texts, describe, f"key {DOCUMENT_KEY}, n_shingles long, digest binary, weight long, sketch binary")
+    schema = "doc_id long, key binary, n_shingles long, digest binary, weight long, sketch binary"
+    return map_batches(texts, describe, schema)
 
 
 def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,9 +148,8 @@ def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _links_around_anchors(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Two independent deals tie the blocks of a large group together."""
     deals = [F.pmod(F.xxhash64("node", F.lit(deal)), 2 * F.col("blocks") - 1) for deal in range(2)]
-    dealt = suspects.select(
-        "anchor", F.explode(F.array_distinct(F.array(*deals))).alias("block"), F.col("node").alias("root"), "sketch", "text"
-    )
+    block = F.explode(F.array_distinct(F.array(*deals)))
+    dealt = suspects.select("anchor", block.alias("block"), F.col("node").alias("root"), "sketch", "text")
     return _confirmed_links(dealt, ["anchor", "block"], similarity)
 
 

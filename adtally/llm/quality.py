@@ -17,7 +17,6 @@ from adtally.llm.words import has_words, split_lines, split_words
 SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
-_SLICE_BYTES = 1 << 19
 _SIGNALS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, covered_fraction double, longest_repeat long
@@ -59,7 +58,7 @@ def drop_low_quality(documents: DataFrame, limits: QualityLimits = QualityLimits
 
 
 def _signals(documents: DataFrame, limits: QualityLimits) -> Column:
-    return text_measure(documents.sparkSession, partial(_measure, limits), _SIGNALS, _SLICE_BYTES)(whole_text())
+    return text_measure(documents.sparkSession, partial(_measure, limits), _SIGNALS)(whole_text())
 
 
 def _measure(limits: QualityLimits, texts: pa.Array) -> Columns:

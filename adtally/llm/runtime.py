@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from adtally.llm.ragged import run_starts
 from adtally.session import materialize, ship_library
 
-SLICE_BYTES = 2 << 20
-DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
+SLICE_BYTES = 1 << 19
+KEY_BYTES = 17
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -27,9 +27,15 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def raw_text() -> Column:
+    """The column ``text`` for operators that only compare bytes: null is empty, and nothing else is changed."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def document_key() -> Column:
-    """What tells documents apart even where ids are null or repeat. Repeated rows share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """``KEY_BYTES`` that sort as ``doc_id`` does, null last, and tell apart different texts with one id."""
+    unsigned_id = F.coalesce(F.col("doc_id").cast("long").bitwiseXOR(-(2**63)), F.lit(-1))
+    return F.unhex(F.format_string("%016x%02x%016x", unsigned_id, F.isnull("doc_id").cast("int"), F.xxhash64("text")))
 
 
 def store(rows: DataFrame) -> DataFrame:

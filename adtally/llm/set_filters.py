@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from adtally.llm.ragged import offsets_of, owners, ranges, reduce_runs, run_sums, starts_run
+from adtally.llm.ragged import offsets_of, owners, ranges, reduce_runs, run_sums, scramble, starts_run
 from adtally.llm.word_rarity import WordRarity, tokens_of
-from adtally.llm.words import split_words
+from adtally.llm.words import hash_words, split_words
 
 # One set in the list of one of its prefix tokens. ``longest`` is the largest set that it can match if that
 # token is the first they share.
@@ -37,28 +37,34 @@ class LineSets:
 
 def describe_lines(lines: pa.Array, rarity: WordRarity, threshold: Fraction) -> LineSets:
     """With all words in one order, two sets that match share a word among the first ``n - ceil(t n) + 1`` of each."""
-    words = split_words(pc.ascii_lower(lines))
-    hashes = words.hashes()
-    by_hash = np.argsort(hashes[:, 0])
-    by_rarity = by_hash[np.argsort(rarity.level(tokens_of(hashes))[by_hash], kind="stable")]
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(ranks))
-    hashes = hashes.take(by_rarity, axis=0)
-
-    keys = np.sort(owners(words.counts) << 32 | ranks[words.codes])
-    is_new = starts_run(keys)
-    members, sizes = keys[is_new] & 0xFFFFFFFF, run_sums(is_new, words.counts)
-    bits = (hashes[:, 1:] >> 6 & 1 == np.arange(2)).astype(np.uint64) << (hashes[:, 1:] & 63)
+    hashes, counts = hash_words(lines)
+    line = owners(counts)
+    hashes = _by_rarity(line, rarity.level(tokens_of(hashes)), hashes)
+    is_new = starts_run(line, hashes)
+    hashes, sizes = hashes[is_new], run_sums(is_new, counts)
+    bit = np.uint64(1) << (hashes & 63)
+    high_bit = bit * (hashes >> 6 & 1)
     prefix_sizes = np.minimum(sizes - _shortest_match(sizes, threshold) + 1, sizes)
     return LineSets(
         sizes,
-        reduce_runs(np.add, hashes.take(members, axis=0), sizes),
-        reduce_runs(np.bitwise_xor, bits.take(members, axis=0), sizes),
-        tokens_of(hashes)[members[ranges(offsets_of(sizes)[:-1], prefix_sizes)]],
+        np.column_stack([reduce_runs(np.add, half, sizes) for half in (hashes, scramble(hashes))]),
+        np.column_stack([reduce_runs(np.bitwise_xor, half, sizes) for half in (bit ^ high_bit, high_bit)]),
+        tokens_of(hashes[ranges(offsets_of(sizes)[:-1], prefix_sizes)]),
         prefix_sizes,
     )
 
 
+def _by_rarity(line: np.ndarray, levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes sorted by line, level and hash. One packed key does it, unless two agree in the bits that fit."""
+    leading = line.view(np.uint64) << 8 | levels
+    bits = int(leading.max(initial=1)).bit_length()
+    keys = leading << (64 - bits) | hashes >> bits
+    order = np.argsort(keys)
+    if (starts_run(ordered := hashes[order]) & ~starts_run(keys[order])).any():
+        return hashes[np.lexsort((hashes, leading))]
+    return ordered
+
+
 def make_postings(
     nodes: np.ndarray,
     sizes: np.ndarray,
@@ -93,7 +99,12 @@ class Candidates:
 
 
 def find_candidates(
-    index: np.ndarray, index_lists: np.ndarray, probes: np.ndarray, probe_lists: np.ndarray, threshold: Fraction, quota: int
+    index: np.ndarray,
+    index_lists: np.ndarray,
+    probes: np.ndarray,
+    probe_lists: np.ndarray,
+    threshold: Fraction,
+    quota: int,
 ) -> Candidates:
     """Search each probe's list for postings that pass all filters, until ``quota`` earlier nodes are found.
 

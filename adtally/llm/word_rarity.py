@@ -5,19 +5,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from adtally.llm.ragged import from_binary, to_binary
 from adtally.llm.runtime import Columns, map_partitions, slices
-from adtally.llm.words import split_words
+from adtally.llm.words import hash_words
 
 _SECTION_BITS = 14
+_COUNT_BOUNDS = 2 ** (np.arange(256) / 4)
 
 
 def tokens_of(hashes: np.ndarray) -> np.ndarray:
     """The 32-bit names under which words are counted and listed. Words that share one are counted together."""
-    return (hashes[:, 0] >> 32).astype(np.uint32)
+    return (hashes >> 32).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,15 @@ class WordRarity:
     levels: np.ndarray
 
     def level(self, tokens: np.ndarray) -> np.ndarray:
-        return self.levels[tokens & (len(self.levels) - 1)]
+        return self.levels.take(tokens & (len(self.levels) - 1))
 
     def at_most(self, tokens: np.ndarray) -> np.ndarray:
         """An upper bound on how often each token occurs."""
-        return (2 ** (np.arange(256) / 4))[self.level(tokens)]
+        return _COUNT_BOUNDS[self.level(tokens)]
+
+    def total_at_most(self) -> float:
+        """An upper bound on the number of words that occur more than once."""
+        return np.bincount(self.levels, minlength=256)[1:] @ _COUNT_BOUNDS[1:]
 
 
 def measure_rarity(texts: DataFrame, counter_bits: int) -> WordRarity:
@@ -42,13 +46,13 @@ def measure_rarity(texts: DataFrame, counter_bits: int) -> WordRarity:
         counts = np.zeros(1 << counter_bits, np.int64)
         for batch in batches:
             for rows in slices(batch["text"]):
-                words = split_words(pc.ascii_lower(batch["text"][rows]))
-                counters = tokens_of(words.hashes()) & (len(counts) - 1)
-                np.add.at(counts, counters, np.bincount(words.codes, minlength=len(counters)))
+                hashes, _ = hash_words(batch["text"][rows])
+                np.add.at(counts, tokens_of(hashes) & (len(counts) - 1), 1)
         used = np.flatnonzero(counts)
         sizes = np.bincount(used // section_size, minlength=sections)
         counters = (used % section_size).astype("<u2")
-        yield {"section": np.arange(sections), "counters": to_binary(counters, sizes), "counts": to_binary(counts[used], sizes)}
+        packed = {"counters": to_binary(counters, sizes), "counts": to_binary(counts[used], sizes)}
+        yield {"section": np.arange(sections), **packed}
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(section_size, np.int64)

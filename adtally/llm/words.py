@@ -5,9 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from adtally.llm.ragged import from_binary, offsets_of, run_sums
+from adtally.llm.ragged import GOLDEN, from_binary, offsets_of, ranges, reduce_runs, run_sums, scramble
+
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -18,11 +19,6 @@ class Words:
     codes: np.ndarray
     counts: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """Two independent 64-bit hashes for each entry of the vocabulary, the same on every machine."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), "<u8").reshape(-1, 2)
-
 
 def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts)
@@ -46,8 +42,35 @@ def has_words(texts: pa.Array) -> np.ndarray:
 
 
 def count_words(texts: pa.Array) -> np.ndarray:
-    content, sizes = from_binary(texts, np.uint8)
-    is_space = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
-    follows_gap = np.concatenate([[True], is_space])
-    follows_gap[offsets_of(sizes)] = True
-    return run_sums(follows_gap[:-1] & ~is_space, sizes)
+    return _word_spans(*from_binary(texts, np.uint8))[2]
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, with A-Z in lower case, and the number of words in each text.
+
+    All words are hashed at once, eight bytes at a time, so none becomes a Python object.
+    """
+    content, sizes = from_binary(pc.ascii_lower(texts), np.uint8)
+    starts, lengths, counts = _word_spans(content, sizes)
+    eights = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+
+    def block(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        values = eights[positions] & _FIRST_BYTES.take(remaining, mode="clip")
+        return scramble(values + remaining.view(np.uint64) * GOLDEN)
+
+    hashes = block(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    blocks = (lengths[long] - 1) >> 3
+    word, skipped = np.repeat(long, blocks), 8 * ranges(1, blocks)
+    tails = reduce_runs(np.add, block(starts[word] + skipped, lengths[word] - skipped), blocks)
+    hashes[long] = scramble(hashes[long] + tails)
+    return hashes, counts
+
+
+def _word_spans(content: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's start and length in bytes, and the number of words in each text."""
+    offsets, in_word = offsets_of(sizes), (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+    continues = np.append(False, in_word) & np.append(in_word, False)
+    continues[offsets] = False
+    starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
+    return starts, lasts - starts + 1, np.diff(np.searchsorted(starts, offsets))
