@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from adtally.functions.times import instant
 
 
-def newer_than(events: DataFrame, cursor: datetime | None) -> DataFrame:
-    """The events strictly after the cursor. Without a cursor, all of them, also those without a time."""
-    return events if cursor is None else events.where(F.col("ts") > instant(cursor))
+def newer_than(events: DataFrame, cursor: datetime | None, or_untimed: bool = False) -> DataFrame:
+    """The events strictly after the cursor. Those without a time are taken on request, or if there is no cursor."""
+    if cursor is None:
+        return events
+    is_newer = F.col("ts") > instant(cursor)
+    return events.where(is_newer | F.isnull("ts") if or_untimed else is_newer)
 
 
 def batch_extent(events: DataFrame) -> DataFrame:

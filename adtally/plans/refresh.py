@@ -53,11 +53,13 @@ def refresh(warehouse: Warehouse, source: Source | DataFrame, start_after: datet
     return RunResult(event_count, transaction.commit())
 
 
-def pending_events(spark: SparkSession, source: Source | DataFrame, cursor: datetime | None) -> DataFrame:
-    """The source's events after the cursor, in the declared schema."""
+def pending_events(
+    spark: SparkSession, source: Source | DataFrame, cursor: datetime | None, or_untimed: bool = False
+) -> DataFrame:
+    """The source's events after the cursor, and on request those without a time, in the declared schema."""
     if isinstance(source, Source):
-        return source.read(spark, EVENT, after=cursor)
-    return newer_than(conform(source, EVENT), cursor)
+        return source.read(spark, EVENT, cursor, or_untimed)
+    return newer_than(conform(source, EVENT), cursor, or_untimed)
 
 
 def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime | None = None) -> RunResult:
@@ -75,12 +77,10 @@ def backfill(warehouse: Warehouse, source: Source | DataFrame, since: datetime |
 
     ts = F.col("ts")
     in_span = ts <= instant(cursor)
-    if since is not None:
-        in_span &= ts > instant(since)
     if retention := transaction.progress.get(EXPIRED_TOTALS):
         in_span &= ts >= instant(parse_utc(retention["before"]))
-    passed = pending_events(warehouse.spark, source, None).where(ts.isNull() | in_span)
-    loaded = transaction.base.read(RAW_EVENTS).where(ts.isNull() | in_span).select("event_id")
+    passed = pending_events(warehouse.spark, source, since, or_untimed=True).where(ts.isNull() | in_span)
+    loaded = newer_than(transaction.base.read(RAW_EVENTS), since, or_untimed=True).select("event_id")
     # Only ids are compared. Whole rows are then fetched just from the span of time in which some are missing.
     missing = materialize(passed.select("event_id", "ts").join(loaded, "event_id", "anti"))
     if missing.isEmpty():

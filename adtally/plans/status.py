@@ -51,8 +51,8 @@ def campaign_control_totals(snapshot: Snapshot) -> DataFrame:
 def counter_mismatches(snapshot: Snapshot) -> DataFrame:
     """Each stored counter that differs from a recount of the raw table, and by how much.
 
-    Refreshes and backfills keep this empty. Opening balances show up in it, and so do repeated rows that
-    were counted before a compaction removed them. It reads the whole raw table.
+    Refreshes and backfills keep this empty. Opening balances show up in it, and so do rows that were
+    counted before a compaction removed them or they expired. It reads the whole raw table.
     """
 
     def differences(summary: Summary) -> DataFrame:

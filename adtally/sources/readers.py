@@ -32,7 +32,7 @@ class Source:
     skips the older partitions without opening them.
 
     Reading or streaming Parquet raises ``MissingColumns`` if a file lacks a declared column. Of more than
-    ``CHECKED_FILES`` files, that many are looked at, evenly spread from the first to the last.
+    ``CHECKED_FILES`` files, the newest that many are looked at, since a producer's change shows there.
     """
 
     path: str | None = None
@@ -40,16 +40,18 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     date_column: str | None = None
 
-    def read(self, spark: SparkSession, schema: StructType = EVENT, after: datetime | None = None) -> DataFrame:
-        """The table in its declared schema; with ``after``, only the rows whose ``ts`` is later."""
+    def read(
+        self, spark: SparkSession, schema: StructType = EVENT, after: datetime | None = None, or_untimed: bool = False
+    ) -> DataFrame:
+        """The table in its declared schema; with ``after``, only the rows whose ``ts`` is later, ``or_untimed``."""
         reader = spark.read.format(self.format).options(**self._reader_options())
         if file_schema := self._file_schema(schema):
             reader = reader.schema(file_schema)
         rows = reader.load(self.path)
         if self.format == "parquet":
-            _require_columns(rows, schema)
+            self._require_columns(rows, schema)
         if after is not None:
-            rows = self._newer_rows(rows, after)
+            rows = self._newer_rows(rows, after, or_untimed)
         return conform(rows, schema)
 
     def stream(self, spark: SparkSession, schema: StructType = EVENT) -> DataFrame:
@@ -75,25 +77,28 @@ class Source:
             return declare(**{f.name: TimestampType() if f.dataType == TIME else f.dataType for f in schema})
         return schema if self.format == "parquet" else None
 
-    def _newer_rows(self, rows: DataFrame, cursor: datetime) -> DataFrame:
+    def _newer_rows(self, rows: DataFrame, cursor: datetime, or_untimed: bool) -> DataFrame:
         """Filter in the source's own types, before any conversion, so that the source can do it."""
         zoned = cursor.astimezone(UTC) if cursor.tzinfo else cursor.replace(tzinfo=UTC)
         if self.date_column:
-            rows = rows.where(F.col(self.date_column) >= zoned.date().isoformat())
+            day = F.col(self.date_column)
+            rows = rows.where((day >= zoned.date().isoformat()) | (day.isNull() & F.lit(or_untimed)))
         if rows.select("ts").schema[0].dataType == TimestampType():
-            return rows.where(F.col("ts") > F.lit(zoned.isoformat()).cast("timestamp"))
-        return newer_than(rows, cursor)
-
-
-def _require_columns(rows: DataFrame, schema: StructType) -> None:
-    # The list stays in the JVM, as it may hold millions of names.
-    listed = rows._jdf.inputFiles()
-    last = len(listed) - 1
-    for number in sorted({step * last // (CHECKED_FILES - 1) for step in range(CHECKED_FILES) if last >= 0}):
-        file = listed[number]
-        found = {name.lower() for name in Files(rows.sparkSession, file).parquet_columns(file)}
-        if missing := [name for name in schema.names if name not in found and f"/{name}=" not in file]:
-            raise MissingColumns(f"{file} lacks the columns {', '.join(missing)}")
+            is_newer = F.col("ts") > F.lit(zoned.isoformat()).cast("timestamp")
+            return rows.where(is_newer | (F.isnull("ts") & F.lit(or_untimed)))
+        return newer_than(rows, cursor, or_untimed)
+
+    def _require_columns(self, rows: DataFrame, schema: StructType) -> None:
+        # The list stays in the JVM, as it may hold millions of names.
+        spark, files = rows.sparkSession, rows._jdf.inputFiles()
+        if len(files) > CHECKED_FILES:
+            listing = spark.read.options(**self.options).load(self.path, "binaryFile")
+            newest = listing.orderBy(F.desc("modificationTime")).select("_metadata.file_path")
+            files = [file for (file,) in newest.take(CHECKED_FILES)]
+        for file in files:
+            found = {name.lower() for name in Files(spark, file).parquet_columns(file)}
+            if missing := [name for name in schema.names if name not in found and f"/{name}=" not in file]:
+                raise MissingColumns(f"{file} lacks the columns {', '.join(missing)}")
 
 
 def input_table(data_dir: str, name: str) -> Source:

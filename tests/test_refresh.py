@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -141,11 +142,26 @@ def test_a_confined_backfill_recovers_an_event_without_a_time_once(spark, wareho
     assert [backfill(warehouse, source, since=datetime(2024, 1, 1)).event_count for _ in range(2)] == [1, 0]
 
 
-def test_a_file_that_lacks_a_column_stops_the_run_before_any_commit(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("older_files", [1, 100])
+def test_a_file_that_lacks_a_column_stops_the_run_before_any_commit(spark, warehouse, tmp_path, older_files):
     (folder := tmp_path / "source files").mkdir()
-    pq.write_table(arrow_table(FIRST_RUN), folder / "1.parquet")
+    for number in range(older_files):
+        pq.write_table(arrow_table(FIRST_RUN), older := folder / f"{number}-older.parquet")
+        os.utime(older, (number, number))
     pq.write_table(arrow_table(SECOND_RUN).rename_columns({"cost": "cost in cents"}), folder / "2.parquet")
     for start in (lambda source: refresh(warehouse, source), lambda source: source.stream(spark)):
         with pytest.raises(MissingColumns, match="2.parquet lacks the columns cost"):
             start(Source(str(folder)))
     assert warehouse.snapshot().version == 0
+
+
+def test_a_refresh_takes_one_probe_and_one_action_for_each_of_its_seven_tables(spark, warehouse):
+    def actions_so_far():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+    source = frame(spark, FIRST_RUN)
+    source.count()
+    before = actions_so_far()
+    refresh(warehouse, source)
+    assert actions_so_far() - before == 8
