@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -33,6 +34,7 @@ DEFAULT_SETTINGS = {
 }
 
 _supplied_contexts = WeakSet()
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -82,9 +84,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _working_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def result_only(job: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store what ``job`` returns with ``keep``, and then remove the tables that it materialized on the way."""
+    outer = _working_tables.set(made := [])
+    try:
+        result = job()
+    finally:
+        _working_tables.reset(outer)
+    result = keep(result)
+    for path in made:
+        Files(result.sparkSession, path).remove_folder(path)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block. The lineage stays, so lost parts are recomputed."""

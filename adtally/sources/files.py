@@ -1,4 +1,4 @@
-"""Small files and folder listings, on any file system that Spark can reach. Nothing here deletes."""
+"""Small files and folder listings, on any file system that Spark can reach."""
 
 import re
 import uuid
@@ -65,3 +65,7 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    def remove_folder(self, folder: str) -> None:
+        """Only for a scratch folder that this run has made itself."""
+        self._system.delete(self._path(folder), True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import utc_date
 from adtally.plans.upkeep import expired_folders, gather_small_batches
 from adtally.schemas import BIGINT, TEXT, declare
-from adtally.session import materialize
+from adtally.session import materialize, result_only
 from adtally.sources.keyed import KeyedTable
 from tests.support import assert_rows, event, frame, plan_of, settings
 
@@ -117,6 +117,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_leaves_its_result_and_removes_only_its_own_working_tables(spark):
+    given, shared = materialize(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = result_only(lambda: materialize(given).union(result_only(lambda: materialize(given))))
+    assert (result.count(), given.count()) == (6, 3)
+    assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
+
+
 def operators_above_scans(plan, above=()):
     """Each file scan of a physical plan, with the names of the operators between it and the join that it feeds."""
     if plan.nodeName().startswith("Scan parquet"):
