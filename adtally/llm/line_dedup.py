@@ -2,8 +2,8 @@
 
 1. All words are counted, which orders each line's words by rarity.
 2. Lines with equal word sets become one *node*. Nodes are numbered in corpus order.
-3. Each node is posted to the lists of its rarest words, where filters leave few candidates. The list of a
-   common word is split, so a large group of similar lines is spread over many tasks.
+3. Each node is posted to the lists of its rarest words, where filters leave few candidates. A long list
+   is split, so a large group of similar lines is spread over many tasks.
 4. Each node's closest candidate is verified on the actual words. One match is enough to remove it.
 5. Nodes without a match that have not seen all their candidates search their whole lists, in tiles, with a
    growing quota, until they have a match or no candidate is left.
@@ -40,7 +40,10 @@ from adtally.llm.tiles import BLOCKS, host_guest_tiles
 from adtally.llm.word_rarity import measure_rarity
 from adtally.llm.words import has_words, split_lines
 
+MAX_SPLIT_LISTS = 1_000_000
+
 _QUOTA_GROWTH = 32
+_SAMPLED_PER_BLOCK = 32
 _SHARDS_PER_TASK = 4
 
 # A line travels as one binary record: this head, then its prefix tokens. Records sort in corpus order.
@@ -160,13 +163,18 @@ def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarit
 
     Postings travel packed, one value for each batch of nodes and shard of lists.
     """
+    head, prefix = F.substring("record", 1, _HEAD.itemsize), F.substr("record", F.lit(_HEAD.itemsize + 1))
+    parts = sets.select("node", head.alias("head"), prefix.alias("prefix"))
+    long_lists = sets.sparkSession.sparkContext.broadcast(_long_lists(parts.select("prefix"), similarity))
     postings = 1 + sets.count() + rarity.value.total_at_most() * (1 - similarity.threshold)
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(math.ceil(postings / similarity.shard_postings), _SHARDS_PER_TASK * tasks)
 
     def lists_of(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each posting's token and block, and whether the token's list has several blocks."""
-        blocks = np.ceil(rarity.value.at_most(postings["token"]) / similarity.block_postings).astype(np.uint64)
+        tokens, blocks = long_lists.value
+        found = np.searchsorted(tokens, postings["token"])
+        blocks = np.where(tokens[found] == postings["token"], blocks[found], 1).astype(np.uint64)
         block = scramble(postings["node"].astype(np.uint64)) % blocks
         return scramble(block << 32 | postings["token"]), blocks > 1
 
@@ -198,13 +206,27 @@ def _live_postings(sets: DataFrame, rarity: Broadcast, similarity: LineSimilarit
             }
         )
 
-    head, prefix = F.substring("record", 1, _HEAD.itemsize), F.substr("record", F.lit(_HEAD.itemsize + 1))
-    parts = sets.select("node", head.alias("head"), prefix.alias("prefix"))
     posted = map_batches(parts, post, "shard long, postings binary")
     schema = "token long, node long, posting binary, partner long, distance long, unfinished boolean"
     return posted.groupBy("shard").applyInArrow(screen, schema)
 
 
+def _long_lists(prefixes: DataFrame, similarity: LineSimilarity) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens whose lists take several blocks, in order and followed by an end mark, and how many each takes.
+
+    A sample finds up to ``MAX_SPLIT_LISTS`` of them. It decides only where lists are cut; results are exact.
+    """
+    share = min(_SAMPLED_PER_BLOCK / similarity.block_postings, 1.0)
+
+    def unpack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        yield {"token": from_binary(batch["prefix"], "<u4")[0]}
+
+    blocks = F.ceil(F.count("*") / share / similarity.block_postings).alias("blocks")
+    lists = map_batches(prefixes.sample(share, seed=0), unpack, "token long").groupBy("token").agg(blocks)
+    longest = lists.where("blocks > 1").orderBy(F.desc("blocks")).limit(MAX_SPLIT_LISTS).toArrow().sort_by("token")
+    return np.append(longest["token"].to_numpy(), 1 << 32), np.append(longest["blocks"].to_numpy(), 1)
+
+
 def _further_offers(live: DataFrame, undecided: DataFrame, quota: int, similarity: LineSimilarity) -> DataFrame:
     """Up to ``quota`` candidates from every block of each list of the undecided nodes."""
     keys = ["token", *BLOCKS]

@@ -12,7 +12,6 @@ from adtally.llm.runtime import Columns, map_partitions, slices
 from adtally.llm.words import hash_words
 
 _SECTION_BITS = 14
-_COUNT_BOUNDS = 2 ** (np.arange(256) / 4)
 
 
 def tokens_of(hashes: np.ndarray) -> np.ndarray:
@@ -29,13 +28,9 @@ class WordRarity:
     def level(self, tokens: np.ndarray) -> np.ndarray:
         return self.levels.take(tokens & (len(self.levels) - 1))
 
-    def at_most(self, tokens: np.ndarray) -> np.ndarray:
-        """An upper bound on how often each token occurs."""
-        return _COUNT_BOUNDS[self.level(tokens)]
-
     def total_at_most(self) -> float:
         """An upper bound on the number of words that occur more than once."""
-        return np.bincount(self.levels, minlength=256)[1:] @ _COUNT_BOUNDS[1:]
+        return np.bincount(self.levels, minlength=256)[1:] @ 2 ** (np.arange(1, 256) / 4)
 
 
 def measure_rarity(texts: DataFrame, counter_bits: int) -> WordRarity:
