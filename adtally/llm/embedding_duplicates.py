@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.ragged import from_binary, reduce_runs, run_sums, to_binary
-from adtally.llm.runtime import Columns, each_group, map_batches, map_groups
+from adtally.llm.runtime import Columns, each_group, map_batches, map_groups, stored
 from adtally.llm.tiles import BLOCKS, component_ids, mutual_tiles, with_root
 from adtally.operators.components import connected_components
 from adtally.session import materialize
@@ -78,6 +78,7 @@ class PivotIndex:
         return self.nearest
 
 
+@stored
 def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 

@@ -31,6 +31,7 @@ from adtally.llm.runtime import (
     raw_text,
     slices,
     store,
+    stored,
     text_measure,
     unused_name,
     with_fields,
@@ -103,6 +104,7 @@ def _cleaned(documents: DataFrame, similarity: LineSimilarity) -> tuple[DataFram
     return joined, remove(raw_text(), F.coalesce(removed, F.array().cast("array<int>"))), [key, removed]
 
 
+@stored
 def _later_matches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each ``key`` that loses lines, with their sorted numbers."""
     rarity = texts.sparkSession.sparkContext.broadcast(measure_rarity(texts, similarity.counter_bits))
@@ -116,7 +118,7 @@ def _later_matches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     repeated = repeated.join(matched, "node", "left").where("is_matched OR copies > 1")
     occurrences = lines.select("digest", place.alias("record"))
     later = occurrences.join(repeated, "digest").where("is_matched OR record != first")
-    return store(later.select(*_key_and_line()).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
+    return later.select(*_key_and_line()).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _key_and_line() -> list[Column]:

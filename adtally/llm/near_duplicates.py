@@ -32,6 +32,7 @@ from adtally.llm.runtime import (
     raw_text,
     slices,
     store,
+    stored,
     unused_name,
 )
 from adtally.llm.tiles import BLOCKS, component_ids, host_guest_tiles, with_root
@@ -55,6 +56,7 @@ class Similarity:
             raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
 
 
+@stored
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and ``kept``.
 
@@ -79,14 +81,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that are equal in id and text, one stays.
     """
-    sketches, nodes = _link(documents, similarity)
-    chosen = nodes.groupBy("root").agg(F.min("key").alias("key")).select("key")
-    wordless = sketches.where("n_shingles = 0").select("key").distinct()
-    chosen = chosen.union(wordless).withColumn("is_chosen", F.lit(True))
-    keys = sketches.groupBy("key").count().join(chosen, "key", "left")
-    surplus = store(keys.where("is_chosen IS NULL OR count > 1"))
-
-    key = unused_name(documents, "_key")
+    surplus, key = _keys_with_surplus(documents, similarity), unused_name(documents, "_key")
     keyed = documents.withColumn(key, document_key())
     kept = keyed.join(surplus.select(F.col("key").alias(key)), key, "anti")
     if not (repeated := surplus.where("is_chosen").select(F.col("key").alias(key))).isEmpty():
@@ -94,6 +89,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.drop(key)
 
 
+@stored
+def _keys_with_surplus(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``key`` whose rows all go, or, if it ``is_chosen`` and repeats, all but one."""
+    sketches, nodes = _link(documents, similarity)
+    chosen = nodes.groupBy("root").agg(F.min("key").alias("key")).select("key")
+    wordless = sketches.where("n_shingles = 0").select("key").distinct()
+    chosen = chosen.union(wordless).withColumn("is_chosen", F.lit(True))
+    keys = sketches.groupBy("key").count().join(chosen, "key", "left")
+    return keys.where("is_chosen IS NULL OR count > 1")
+
+
 def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's sketch, and each distinct set's ``digest``, first ``key`` and ``root``."""
     texts = documents.select(F.col("doc_id").cast("long"), document_key().alias("key"), raw_text().alias("text"))

@@ -1,6 +1,7 @@
 """How the corpus operators hand Arrow batches to numpy, and keep the tables between their steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, wraps
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adtally.llm.ragged import run_starts
-from adtally.session import materialize, ship_library
+from adtally.session import materialize, result_only, ship_library
 
 SLICE_BYTES = 1 << 19
 KEY_BYTES = 17
@@ -49,6 +50,16 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job, so that its result is stored and the working tables behind it are removed."""
+
+    @wraps(job)
+    def run(*arguments, **settings) -> DataFrame:
+        return result_only(partial(job, *arguments, **settings), store)
+
+    return run
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts of about ``limit`` bytes, which bounds the arrays made from them."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -13,7 +13,8 @@ from adtally.llm.mixing import cyclic_weights, mix_sources, word_count
 from adtally.llm.near_duplicates import drop_near_duplicates
 from adtally.llm.packing import cut_pieces, pack_pieces
 from adtally.llm.quality import drop_low_quality
-from adtally.session import build_session, materialize
+from adtally.llm.runtime import stored
+from adtally.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +51,17 @@ STAGES = [
 ]
 
 
+@stored
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder and read again. In the end only the last one stays there.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        docs = stored(stage)(spark, docs, sf_dir)
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import corpus_pipeline
@@ -36,6 +37,9 @@ def test_each_stage_removes_what_is_planted_for_it_and_keeps_the_rest(spark, lib
     assert sequence_lengths(results[-1])
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_leaves_no_working_tables(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*-table-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(shared.glob("*-table-*")) - before) == 1
