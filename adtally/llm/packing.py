@@ -20,7 +20,7 @@ from adtally.llm.tokens import SLICE_BYTES, CompiledTokenizer
 from adtally.session import materialize, ship_library
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_POOL = 20_000
+PIECES_PER_POOL = 5000
 
 _NO_GAP = 1 << 40
 
