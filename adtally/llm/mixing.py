@@ -115,7 +115,9 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, settings
         )
     )
     sources = materialize(_targets(rows, weights, settings))
-    draws = _copies(rows, sources, settings).join(_blocks_of_shards(sources, settings), ["source_number", "block"])
+    # Spark would take the blocks to be as few as the sources that they come from, and broadcast them.
+    blocks = _blocks_of_shards(sources, settings).hint("merge")
+    draws = _copies(rows, sources, settings).join(blocks, ["source_number", "block"])
     return Mix(rows, sources, draws.select("row", "epoch", "shard", "place"), documents.columns)
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from adtally.llm import queries
 from adtally.llm.mixing import MixSettings, cyclic_weights, draw_hypergeometric, mix_sources, permute, word_count
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, table, with_clashing_columns, words_of
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, plan_of
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -93,9 +94,10 @@ def test_shards_get_equal_numbers_of_blocks_and_are_shuffled(spark):
     assert all(sources != sorted(sources) for sources in shards.values())
 
 
-def test_the_last_copy_is_chosen_to_close_the_gap(spark):
+def test_blocks_are_never_broadcast_and_the_last_copy_closes_the_gap(spark):
     documents = spark.range(2000).selectExpr("id AS doc_id", "'only' AS source")
     mix = mix_sources(documents, cyclic_weights(documents), F.col("doc_id"), MixSettings(volume=0.1))
+    assert re.search(r"SortMergeJoin.*\nLeft keys.*block", plan_of(mix.draws))
     assert mix.ledger().agg(F.sum("taken")).first()[0] == pytest.approx(199_900, abs=1)
 
 
