@@ -16,7 +16,7 @@ from adtally.llm.secret_rules import CANDIDATE_KINDS, CONTEXT_CHARS, Finding
 
 VALUE_CHARS = 48
 EMBEDDING, WIDTH, FILTERS, HIDDEN = 12, 5, 32, 24
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 400, 64, 0.01
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE, WEIGHT_DECAY = 400, 64, 0.01, 0.3
 
 # Code 0 is padding, and the last code stands for every character beyond ASCII.
 _CODES = 129
@@ -141,7 +141,7 @@ def _logits(weights: Weights, findings: Sequence[Finding]) -> np.ndarray:
 
 
 def _train(labelled: Mapping[Finding, bool], random: np.random.Generator) -> Weights:
-    """Adam on random batches, with a rate that falls to zero."""
+    """Adam with weight decay on random batches, with a rate that falls to zero."""
     codes, counts = encode(list(labelled))
     labels = np.repeat(list(labelled.values()), counts)
     weights = initial_weights(random)
@@ -152,7 +152,7 @@ def _train(labelled: Mapping[Finding, bool], random: np.random.Generator) -> Wei
         for name, gradient in Pass(weights, codes[batch]).gradients(labels[batch]).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])
-            weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            weights[name] -= rate * (means[name] / (np.sqrt(squares[name]) + 1e-8) + WEIGHT_DECAY * weights[name])
     return weights
 
 

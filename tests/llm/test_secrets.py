@@ -76,6 +76,7 @@ def test_unseen_kinds_of_key_are_added_and_harmless_strings_are_not(spark, model
         *["readAllRecordsFromDisk", "maximum_retry_count_limit", "docs/guides/getting-started", "4111222233334444"],
         *["pwd = changeme", "key: optional", "2024-01-01/2024-02-26", "Donaudampfschifffahrt", "ann.93@example.com"],
         *["DEFAULT_CONNECTION_TIMEOUT", "annual_report_2023_final", "AbstractSingletonFactory", "the key: patience"],
+        *["3f2b8c1e-9a47-4d06-b5e3-71c0a8d4f692", "XMLConfigurationReader"],
     ]
     rows = enumerate(f"Some words before {value} and after." for value in secrets + harmless)
     flagged = {row.doc_id for row in scan_secrets(table(spark, rows), model).where("size(secrets) > 0").collect()}
