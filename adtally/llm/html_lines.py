@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from adtally.llm.html_names import FURNITURE_WORDS, names_only_furniture, words_of_names
+
 # Elements by their role in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARTS_OF_PROSE = HEADINGS | set("p pre blockquote address ul ol li dl dt dd figure figcaption details summary".split())
@@ -15,17 +17,6 @@ BLOCKS = PARTS_OF_PROSE | TABLE_PARTS | FURNITURE | CONTAINERS | {"br", "hr"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("title script style noscript template iframe object svg canvas select textarea button".split())
 
-# Words in a class, id or role with which sites name what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-
-_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The open blocks that the start of an element ends, since their end tags may be left out.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -37,7 +28,8 @@ class Element:
     """Besides its parent, an element knows the nearest block, article and furniture around it, itself included."""
 
     tag: str
-    name: str = ""
+    classes: str = ""
+    is_named: bool = False
     parent: "Element | None" = None
     block: "Element | None" = None
     article: "Element | None" = None
@@ -47,6 +39,11 @@ class Element:
     first_line: int = 0
     end_line: int = 0
 
+    @property
+    def kind(self) -> tuple["Element | None", str, str]:
+        """What like siblings have in common."""
+        return self.parent, self.tag, self.classes
+
 
 @dataclass(slots=True)
 class Line:
@@ -54,20 +51,24 @@ class Line:
 
     text: str
     link_chars: int
+    links: int
+    has_time: bool
     tags: int
     block: Element
 
 
 class LineReader(HTMLParser):
-    """Keeps only the open elements and the finished lines. Unclosed and stray tags are tolerated."""
+    """Keeps the finished lines, and the ``groups``: blocks of several lines. Unclosed and stray tags are tolerated."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.groups: list[Element] = []
         self._current = Element("html")
         self._current.block = self._current
         self._open = Counter()
-        self._parts, self._link_chars, self._tags = [], 0, 0
+        self._tags = 0
+        self._start_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._current.is_unseen:
@@ -75,6 +76,8 @@ class LineReader(HTMLParser):
         if tag in BLOCKS and tag != "br":
             self._close_implied(tag)
         self._tags += 1
+        self._links += tag == "a"
+        self._has_time |= tag == "time"
         if tag not in VOID:
             self._current = self._describe(tag, dict(attrs))
             self._open[tag] += 1
@@ -109,16 +112,19 @@ class LineReader(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._current
-        name = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        element = Element(tag, name, parent, parent.block, parent.article, parent.furniture, first_line=len(self.lines))
+        classes, names = attributes.get("class") or "", _names(tag, attributes) if attributes else ""
+        element = Element(tag, classes, bool(names), parent, parent.block, parent.article, parent.furniture)
+        element.first_line = len(self.lines)
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element.is_unseen = parent.is_unseen or tag in UNSEEN or bool(is_hidden and tag not in ("html", "body"))
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         if tag in BLOCKS:
             element.block = element
-        if tag == "article" or attributes.get("itemprop") == "articleBody":
+        if tag == "article" or (attributes.get("itemprop") == "articleBody" and not parent.article):
             element.article = element
-        if _is_furniture(element):
+        # In listings, names only choose the colours of the syntax.
+        in_listing = tag not in BLOCKS and (self._open["pre"] or self._open["code"])
+        if not in_listing and _is_furniture(element, words_of_names(names), attributes):
             element.furniture = element
         return element
 
@@ -133,25 +139,37 @@ class LineReader(HTMLParser):
         if element.block is element and not element.is_unseen:
             self._end_line()
         element.end_line = len(self.lines)
+        if element.block is element and element.end_line - element.first_line > 1:
+            self.groups.append(element)
         self._open[element.tag] -= 1
         self._current = element.parent
         return element
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._current.block))
+            link_chars = min(self._link_chars, len(text))
+            self.lines.append(Line(text, link_chars, self._links, self._has_time, self._tags, self._current.block))
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._start_line()
+
+    def _start_line(self) -> None:
+        self._parts, self._link_chars, self._links, self._has_time = [], 0, 0, False
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    """An element's class, role, id and label. The id of a heading or section is as a rule made from its title."""
+    labels = ("aria-label", "id") if tag in HEADINGS or tag == "section" else ("aria-label",)
+    given = ((key, attributes.get(key)) for key in ("class", "role", "id", "aria-label"))
+    return " ".join(value for key, value in given if value and (key not in labels or names_only_furniture(value)))
 
 
-def _is_furniture(element: Element) -> bool:
+def _is_furniture(element: Element, words: frozenset[str], attributes: dict[str, str | None]) -> bool:
     """An article's own header holds its title. The names of a whole page or an article describe what it contains."""
     if element.tag in ("html", "body", "main"):
         return False
-    words = {word.lower() for word in _NAME_WORDS.findall(element.name)}
     if element.tag == "article":
         return "comment" in words
-    if not words.isdisjoint(FURNITURE_WORDS):
+    if not words.isdisjoint(FURNITURE_WORDS) or attributes.get("aria-hidden") == "true":
         return True
     if element.tag == "header" or "header" in words:
         return element.article is None and words.isdisjoint(("article", "entry", "post"))

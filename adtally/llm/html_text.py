@@ -3,21 +3,21 @@
 Prose has many characters per tag, and what surrounds it has few. The lines' ratios are smoothed and split
 into two clusters, and the high cluster shows where the article is. The element that holds most of those lines
 is the content region. Taking that element whole keeps its headings and short paragraphs, which no threshold
-could tell from a menu.
+could tell from a menu. The region then grows along the page's outline, to its sibling sections and its title.
 """
 
 from collections import Counter
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adtally.llm.html_lines import FURNITURE, HEADINGS, PARTS_OF_PROSE, TABLE_PARTS, Element, Line, LineReader
+from adtally.llm.html_furniture import in_furniture, in_threads, link_lists
+from adtally.llm.html_lines import HEADINGS, PARTS_OF_PROSE, TABLE_PARTS, Element, Line, LineReader
+from adtally.llm.html_names import is_closing_heading
 from adtally.llm.runtime import Columns, text_measure, whole_text, with_fields
 
 SMOOTHING_LINES = 1.0
-MAX_LINK_SHARE = 0.5
 # How much more a line counts if it is dense, and a container if it is an article or holds a main heading.
 EVIDENCE = 4
 
@@ -45,13 +45,15 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     lines = reader.lines
-    may_stay = ~_in_furniture(lines) & ~np.array([_is_link_list(line) for line in lines], bool)
+    is_link_list, is_furniture = link_lists(lines), in_furniture(lines)
+    may_stay = ~(is_link_list | is_furniture | in_threads(lines, reader.groups, is_link_list))
     if not may_stay.any():
         return ""
     ratios = may_stay * np.array([(len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines])
     smoothed = may_stay * smooth(ratios)
     is_dense = may_stay & (smoothed >= two_means_threshold(smoothed))
-    return "\n".join(lines[number].text for number in _content_region(lines, is_dense, may_stay) if may_stay[number])
+    region = _content_region(lines, reader.groups, is_dense, may_stay, is_link_list & ~is_furniture)
+    return "\n".join(lines[number].text for number in _before_closing(lines, region, may_stay) if may_stay[number])
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -70,38 +72,10 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _is_link_list(line: Line) -> bool:
-    """A title or paragraph of the article itself may well be one link."""
-    is_prose = line.block.article is not None and (line.block.tag == "p" or line.block.tag in HEADINGS)
-    return line.link_chars > MAX_LINK_SHARE * len(line.text) and not is_prose
-
-
-def _in_furniture(lines: list[Line]) -> np.ndarray:
-    """A form or named element that holds the title and most of the text is only a wrapper of the page."""
-    chars = [0, *accumulate(len(line.text) for line in lines)]
-    titles = [0, *accumulate(line.block.tag == "h1" for line in lines)]
-    verdicts = {None: False}
-
-    def is_furniture(element: Element | None) -> bool:
-        wrappers = []
-        while element not in verdicts:
-            first, end = element.first_line, element.end_line
-            if element.tag in FURNITURE or titles[first] == titles[end] or 2 * (chars[end] - chars[first]) <= chars[-1]:
-                verdicts[element] = True
-            else:
-                wrappers.append(element)
-                element = element.parent.furniture
-        verdicts.update(dict.fromkeys(wrappers, verdicts[element]))
-        return verdicts[element]
-
-    return np.array([is_furniture(line.block.furniture) for line in lines], bool)
-
-
-def _content_region(lines: list[Line], is_dense: np.ndarray, may_stay: np.ndarray) -> range:
-    """The lines of the container with most dense text, of its like siblings, and of the title above.
-
-    Siblings without a name are alike only if they have dense text too.
-    """
+def _content_region(
+    lines: list[Line], groups: list[Element], is_dense: np.ndarray, may_stay: np.ndarray, is_menu: np.ndarray
+) -> range:
+    """The lines of the container with most dense text, of its like siblings, and from the title down to them."""
     scores, containers, titled, dense = Counter(), {}, set(), set()
     for number in np.flatnonzero(may_stay):
         line = lines[number]
@@ -111,16 +85,87 @@ def _content_region(lines: list[Line], is_dense: np.ndarray, may_stay: np.ndarra
             dense.add(container)
         if line.block.tag == "h1":
             titled.add(container)
-    best = max(scores, key=lambda part: scores[part] * EVIDENCE ** ((part.article is part) + (part in titled)))
-    alike = [part for part in scores if (part.parent, part.tag, part.name) == (best.parent, best.tag, best.name)]
-    parts = [part for part in alike if part is best or part.name or part in dense]
+    menu_lines = np.append(0, np.cumsum(is_menu))
+
+    def menu_share(part: Element) -> float:
+        return (menu_lines[part.end_line] - menu_lines[part.first_line]) / (part.end_line - part.first_line)
+
+    def merit(part: Element) -> float:
+        return scores[part] * (1 - menu_share(part)) * EVIDENCE ** ((part.article is part) + (part in titled))
+
+    best = _outermost_section(lines, max(scores, key=merit), may_stay)
+
+    def continues(part: Element) -> bool:
+        """Without a class to show that they are alike, siblings must be sections, or nameless and dense."""
+        if part is best or part.classes:
+            return True
+        is_alike = part.tag == "section" or (part in dense and not part.is_named and not best.is_named)
+        return is_alike and not menu_share(part)
+
+    parts = [part for part in (*scores, *groups) if part.kind == best.kind and continues(part)]
     if best.parent and best.parent.tag == "main" and best.article is None:
         parts = [best.parent]
-    first, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
-    if best.article is None:
-        while first and (not may_stay[first - 1] or lines[first - 1].block.tag in HEADINGS):
-            first -= 1
-    return range(first, end)
+    region = range(min(part.first_line for part in parts), max(part.end_line for part in parts))
+    if best.article or any(may_stay[number] and lines[number].block.tag == "h1" for number in region):
+        return region
+    return _with_title(lines, region, may_stay, containers)
+
+
+def _outermost_section(lines: list[Line], part: Element, may_stay: np.ndarray) -> Element:
+    """Follow the outline upwards, while the element around a part starts with a heading of higher rank.
+
+    A main heading counts only at the start of a ``section``; elsewhere it may be the name of the site.
+    """
+    around = part
+    while part.article is None and lines[part.first_line].block.tag in HEADINGS and around.parent:
+        around = around.parent.block
+        if around.first_line == part.first_line:
+            continue
+        rank, outer_rank = (lines[element.first_line].block.tag for element in (part, around))
+        is_section = around.tag == "section" or (outer_rank != "h1" and around.tag not in ("html", "body"))
+        if not (is_section and may_stay[around.first_line] and outer_rank in HEADINGS and outer_rank < rank):
+            break
+        part = around
+    return part
+
+
+def _with_title(lines: list[Line], region: range, may_stay: np.ndarray, containers: dict[Element, Element]) -> range:
+    """Widen a region to the story around it, which starts at the title, or else to the headings just above it.
+
+    A region with a heading of its own does not reach over a menu, beyond which the site's name stands.
+    """
+    has_heading = lines[region.start].block.tag in HEADINGS
+    first, only_headings = region.start, True
+    for number in reversed(range(region.start)):
+        line = lines[number]
+        if not may_stay[number]:
+            if has_heading and line.link_chars and (not line.block.furniture or line.block.furniture.tag == "nav"):
+                break
+            continue
+        only_headings &= line.block.tag in HEADINGS
+        first = number if only_headings else first
+        if line.block.tag == "h1":
+            story = containers[line.block]
+            if story.tag in ("html", "body") or story.end_line < region.stop:
+                break
+            blocks = ((later, lines[later].block) for later in range(region.stop, story.end_line))
+            ends = [later + 1 for later, block in blocks if block.tag in PARTS_OF_PROSE and block.parent is story]
+            return range(number, max(ends, default=region.stop))
+    return range(first, region.stop)
+
+
+def _before_closing(lines: list[Line], region: range, may_stay: np.ndarray) -> range:
+    """Cut off a region's last sections if their headings announce comments or links, or head only furniture."""
+    end, has_text = region.stop, False
+    for number in reversed([number for number in region if may_stay[number]][1:]):
+        line = lines[number]
+        if line.block.tag not in HEADINGS:
+            has_text = True
+        elif line.block.tag != "h1" and (is_closing_heading(line.text) or (not has_text and number + 1 < end)):
+            end, has_text = number, False
+        else:
+            break
+    return range(region.start, end)
 
 
 def _container_of(block: Element, known: dict[Element, Element]) -> Element:
@@ -129,7 +174,7 @@ def _container_of(block: Element, known: dict[Element, Element]) -> Element:
     while block not in known:
         holds_one_line = block.end_line - block.first_line <= 1
         is_part = block.tag in PARTS_OF_PROSE or (block.tag in TABLE_PARTS and block.tag != "td")
-        if block.article or not block.parent or not (is_part or (holds_one_line and not block.name)):
+        if block.article or not block.parent or not (is_part or (holds_one_line and not block.is_named)):
             known[block] = block.article or block
         else:
             passed.append(block)

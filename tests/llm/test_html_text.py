@@ -20,6 +20,8 @@ BODY = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p><p>{}</p>".format(*ARTICLE)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "<p>" + "I read all of this twice and have much to say about it. " * 20 + "</p>"
 
+POST = "<div><b>Ann</b> <i>today</i><p>Thanks, that was well worth the read for me.</p><a href=#>Reply</a></div>"
+
 LAYOUTS = {
     "named by tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}",
     "named by classes": (
@@ -44,6 +46,21 @@ LAYOUTS = {
     ),
     "beside a teaser": f"<div>{BODY}</div><article><h2>Read next</h2><p>Another story, in brief.</p></article>",
     "beside longer text": f"<div>{CHATTER * 2}</div><section><article>{BODY}</article></section>",
+    "nameless posts": f"<main><div>{BODY}</div><div>{POST * 3}</div></main>",
+    "dated posts": f"<article>{BODY}<ol>" + f"<li><p>Ann, <time>today</time>{CHATTER}" * 2 + "</ol></article>",
+    "posts as inner articles": f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+    "posts under a heading": f"<article>{BODY}<h2>3 Comments</h2>{CHATTER}<h2>Leave a reply</h2><p>Sign in.</article>",
+    "links under a heading": f"<article>{BODY}<div><h3>From our archive</h3>{LINKS}</div></article>",
+    "a row of links": f"<article>{BODY}<p><a href=/a>Print</a> | <a href=/b>Send</a></p></article>",
+    "a wordy nameless sidebar": f"<div>{BODY}</div><div><h3>About us</h3>{CHATTER}{LINKS}</div>",
+    "columns with ids": f"<div id=left>{BODY}</div><div id=right><h3>About us</h3><p>{FIRST}</div>",
+    "the site's name above": f"<div><h1>Site</h1></div><div>{LINKS}</div><div>{BODY}</div>",
+    "names of topics": f'<div class="post category-social tag-ads">{BODY}</div><div id=comments>{CHATTER * 3}</div>',
+    "a wrapper and many posts": f"<div class=sidebar-left><article>{BODY}</article></div><div id=replies>{CHATTER}",
+    "joined and foreign names": f"<article>{BODY}<div class=werbung>Kauf</div><ol class=commentlist><li>{CHATTER}",
+    "labels": f"<article>{BODY}<div aria-hidden=true>x</div><div aria-label=Advertisement>Buy now</div></article>",
+    "a marked body": "<article><h1>{}</h1><p>{}<div itemprop=articleBody><p>{}<p>{}<p>{}".format(*ARTICLE),
+    "lead and body": "<div><h1>{}</h1><div class=lead>{}</div><p>{}<div class=text><p>{}</div><p>{}".format(*ARTICLE),
     "unseen parts": (
         f'<title>Site</title><style>p {{}}</style><article>{BODY}<script>x = "</p><p>no"</script><!-- no -->'
         '<div hidden><p>no</p></div><p style="display: none">no<form><p>Your name<button>Send</button></form></article>'
@@ -56,6 +73,47 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").split("\n") == ARTICLE
 
 
+PARTS = {
+    "sections": (
+        f"<div><h1>Title</h1><p>Lead.<section id=a><h2>One</h2><p>{FIRST}<p>{FIRST}</section>"
+        f"<section id=social-effects><h2>Two</h2><p>Brief.</section><p>Last.</div><div>{LINKS}</div>",
+        ["Title", "Lead.", "One", FIRST, FIRST, "Two", "Brief.", "Last."],
+    ),
+    "sections within sections": (
+        f"<div class=s1><h2>One</h2><div class=s2><h3>Inner</h3><p>{FIRST}</div></div>"
+        "<div class=s1><h2>Two</h2><p>Brief.</div>",
+        ["One", "Inner", FIRST, "Two", "Brief."],
+    ),
+    "a lead": (
+        f"<div><h1>Title</h1><div class=lead>Lead.</div><div class=text><p>{FIRST}<p>{SECOND}</div></div>",
+        ["Title", "Lead.", FIRST, SECOND],
+    ),
+    "a lesser title": (
+        f'<h1>Site</h1>{LINKS}<div class="page has-sidebar"><div><h2>Title</h2><p>{FIRST}</div><p class=sidebar>Sale',
+        ["Title", FIRST],
+    ),
+    "links in prose": (
+        f"<div><p>{FIRST}<p>See <a href=/>the full report</a>.<ul><li>First<li><a href=/>Second</a><li>Third</ul>",
+        [FIRST, "See the full report.", "First", "Second", "Third"],
+    ),
+    "links in a table": (
+        f"<article><p>{FIRST}<table><tr><td><a href=/>Bridge</a><td>closed since Monday</table>",
+        [FIRST, "Bridge", "closed since Monday"],
+    ),
+    "a listing": (f"<article><p>{FIRST}<pre>x = 1 <span class=comment># one</span></pre>", [FIRST, "x = 1 # one"]),
+    "a section about comments": (
+        f"<article><h1>Title</h1><h2>Comments</h2><p>{FIRST}<h2 id=sharing-code>Sharing code</h2><p>{SECOND}",
+        ["Title", "Comments", FIRST, "Sharing code", SECOND],
+    ),
+}
+
+
+@pytest.mark.parametrize("case", PARTS)
+def test_no_part_of_an_article_is_lost(case):
+    page, blocks = PARTS[case]
+    assert main_text(f"<html><body>{page}").split("\n") == blocks
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a\n\t&lt;b&gt;&nbsp;&amp;amp; &#233;&#x1F600; "
     page += "un<b>bro</b>ken <span class=share>Tell</span><ul><li>x<li>y"
@@ -71,9 +129,10 @@ def test_smoothing_and_the_threshold():
 def test_broken_markup_never_fails():
     parts = "<p> </p> <div> </div> <li> <td> <a href> </a> <b hidden> <br/> <div/> <nav> <article> </article>".split()
     parts += "<form> <h1> </h1> <main> <button> </button> <svg> </html> <![x <!-- <? < > &# &#x110000; \x00 a".split()
+    parts += "<h2> </h2> <section> </section> <time> <pre> <ul> <tr>".split()
     parts += ["<p hidden>", "<span class=ad>", "<p class=ad>", " some more words "]
     random = Random(1)
-    for _ in range(3000):
+    for _ in range(10_000):
         assert "\n\n" not in main_text("".join(random.choices(parts, k=25)))
 
 
