@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.http_bodies import page_text
 from adtally.llm.runtime import Columns, map_batches, map_partitions, slices, whole_text
 from adtally.llm.warc_format import Record, pack_record, read_records, whole_number
 from adtally.operators.joins import attach
@@ -33,7 +34,8 @@ _NOT_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BUFFER_BYTES = 4 << 20
 _RECORDS = """
     path string, offset long, status string, record_type string, record_id string, page_id long, url string,
-    payload_bytes long, payload_digest string, refers_to long, refers_to_record string, payload binary
+    payload_bytes long, payload_digest string, refers_to long, refers_to_record string, payload binary,
+    content_type string, codings string
 """
 
 
@@ -98,23 +100,35 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or the reason why a record is damaged; one that is has no payload and stops nothing.
     ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-256) describe the full payload, which for a revisit
     means what its headers state. A revisit has no ``payload``, and ``refers_to`` the page that has it.
+    A payload is the body as it was sent: of the HTTP ``content_type``, with its ``codings`` applied in that order.
     """
 
     def read(batch: pa.RecordBatch) -> Iterator[Columns]:
         for path in batch["path"].to_pylist():
             system, location = _locate(path)
             with io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES) as stream:
-                yield from _in_batches(_record_row(path, record) for record in read_records(stream))
+                yield from _in_batches((_record_row(path, record) for record in read_records(stream)), "payload")
 
     paths = archives.select("path")
     return map_batches(paths.repartition(max(paths.count(), 1)), read, _RECORDS)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of the sound responses and revisits. ``html`` is null without the response."""
+    """``page_id``, ``url`` and ``html`` of the sound responses and revisits.
+
+    Bodies are unpacked and decoded from their own character sets, by the rules of ``page_text``. ``html`` is null
+    where that fails, and for a revisit without its response. Other writers' records have no ``page_id``.
+    """
+    carried = ["page_id", "url", "record_type", "record_id", "refers_to_record"]
+
+    def decode(batch: pa.RecordBatch) -> Iterator[Columns]:
+        bodies = zip(*(batch[name].to_pylist() for name in ("payload", "content_type", "codings")), strict=True)
+        texts = (None if body is None else page_text(body, *headers) for body, *headers in bodies)
+        rows = zip(batch.select(carried).to_pylist(), texts, strict=True)
+        return _in_batches((row | {"html": text} for row, text in rows), "html")
+
     records = records.where("status = 'ok' AND record_type IN ('response', 'revisit')")
-    html = F.make_valid_utf8(F.col("payload").cast("string"))
-    records = materialize(records.withColumn("html", html).drop("payload"))
+    records = materialize(map_batches(records, decode, f"{records.select(*carried).schema.toDDL()}, html string"))
     responses = records.where("record_type = 'response'")
     originals = responses.select("record_id", "html").dropna().dropDuplicates(["record_id"])
     originals = originals.withColumnRenamed("record_id", "refers_to_record")
@@ -176,6 +190,7 @@ def _record_row(path: str, record: Record) -> dict:
     algorithm, _, stated = headers.get("warc-payload-digest", "").lower().partition(":")
     digest = stated if algorithm == "sha256" and len(stated) == 64 else None
     url = headers.get("warc-target-uri", _NO_URL)
+    codings = filter(None, map(record.http_headers.get, ("content-encoding", "transfer-encoding")))
     return {
         "path": path,
         "offset": record.offset,
@@ -189,13 +204,16 @@ def _record_row(path: str, record: Record) -> dict:
         "refers_to": whole_number(headers.get("warc-refers-to-page-id")),
         "refers_to_record": headers.get("warc-refers-to"),
         "payload": payload,
+        "content_type": record.http_headers.get("content-type"),
+        "codings": ", ".join(codings),
     }
 
 
-def _in_batches(rows: Iterator[dict]) -> Iterator[Columns]:
+def _in_batches(rows: Iterator[dict], bulky: str) -> Iterator[Columns]:
+    """Batches of about ``_BUFFER_BYTES``, as measured by the column ``bulky``."""
     for first in rows:
         batch, size = [first], 0
-        while (size := size + len(batch[-1]["payload"] or b"") + 1000) < _BUFFER_BYTES and (row := next(rows, None)):
+        while (size := size + len(batch[-1][bulky] or "") + 1000) < _BUFFER_BYTES and (row := next(rows, None)):
             batch.append(row)
         yield {name: [row[name] for row in batch] for name in first}
 

@@ -88,5 +88,18 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert_rows(records.select("status", "page_id", "payload"), [("ok", None, b"<p>")])
 
 
+def test_pages_are_restored_from_the_form_in_which_they_were_sent(spark, tmp_path):
+    def response(url, headers, body):
+        record = {"WARC-Type": "response", "WARC-Target-URI": url, "Content-Type": "application/http"}
+        return pack_record(record, f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body, 6)
+
+    packed = gzip.compress("<p>Grüße".encode("latin-1"))
+    headers = "Content-Type: text/html; charset=ISO-8859-1\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip"
+    members = response("sound", headers, b"%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed))
+    (tmp_path / "crawl.warc.gz").write_bytes(members + response("broken", headers, packed[:9]))
+    pages = restore_pages(read_archives(list_archives(spark, str(tmp_path))))
+    assert_rows(pages, [(None, "sound", "<p>Grüße"), (None, "broken", None)])
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert read_archives(write_archives(table(spark, [], COLUMNS), str(tmp_path))).collect() == []
