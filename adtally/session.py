@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -34,7 +34,7 @@ DEFAULT_SETTINGS = {
 }
 
 _supplied_contexts = WeakSet()
-_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+_working_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("working_tables")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -83,22 +83,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     a join broadcasts it only if it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     path = scratch_folder(rows.sparkSession, "table")
+    _working_tables.get([]).append((rows.sparkSession, path))
     rows.write.parquet(path)
-    _working_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def result_only(job: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
-    """Store what ``job`` returns with ``keep``, and then remove the tables that it materialized on the way."""
-    outer = _working_tables.set(made := [])
+    """Store what ``job`` returns with ``keep``. The tables that it materialized on the way go, also if it fails."""
+    made = []
+    context = copy_context()
+    context.run(_working_tables.set, made)
     try:
-        result = job()
+        return keep(context.run(job))
     finally:
-        _working_tables.reset(outer)
-    result = keep(result)
-    for path in made:
-        Files(result.sparkSession, path).remove_folder(path)
-    return result
+        for spark, path in made:
+            Files(spark, path).remove_folder(path)
 
 
 @contextmanager

@@ -125,6 +125,15 @@ def test_a_job_leaves_its_result_and_removes_only_its_own_working_tables(spark):
     assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
 
 
+def test_a_job_that_fails_leaves_no_working_tables(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    given = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(Exception, match="out of order"):
+        result_only(lambda: materialize(materialize(given).where(F.raise_error("out of order").cast("boolean"))))
+    assert set(shared.iterdir()) == before
+
+
 def operators_above_scans(plan, above=()):
     """Each file scan of a physical plan, with the names of the operators between it and the join that it feeds."""
     if plan.nodeName().startswith("Scan parquet"):
