@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.hot_keys import HotKeys
 from adtally.llm.ragged import from_binary, reduce_runs, run_sums, to_binary
 from adtally.llm.runtime import Columns, each_group, map_batches, map_groups, stored
 from adtally.llm.tiles import BLOCKS, component_ids, mutual_tiles, with_root
@@ -88,12 +89,12 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
     kept only in a group without any id. Other columns are ignored.
     """
     rows = materialize(_unit_vectors(embeddings))
-    nodes = materialize(
-        rows.where("dimension > 0")
-        .groupBy("digest", "dimension", "vector")
+    distinct = materialize(
+        rows.groupBy("digest", "dimension", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    nodes = distinct.where("dimension > 0")
     described = materialize(_described(nodes, index))
     lists = described.select("node", "dimension", F.explode("pivots").alias("pivot"))
     tiles = mutual_tiles(lists, ["dimension", "pivot"], index.block_rows).join(described.drop("dimension"), "node")
@@ -107,7 +108,8 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
     groups = component_ids(with_root(nodes.drop("vector"), connected_components(found.select("node", "least"))))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(groups.join(degrees, "node", "left"), "digest", "left").select(
+    hot = HotKeys(distinct.select("digest", "copies"))
+    return hot.join(rows.select("vec_id", "digest"), groups.join(degrees, "node", "left"), "digest", "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),

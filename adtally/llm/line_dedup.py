@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.hot_keys import HotKeys, hot_documents
 from adtally.llm.ragged import from_binary, offsets_of, ranges, run_sums, scramble, starts_run, to_binary
 from adtally.llm.runtime import (
     KEY_BYTES,
@@ -97,27 +98,29 @@ def drop_duplicate_lines(documents: DataFrame, similarity: LineSimilarity = Line
 def _cleaned(documents: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Column, list[str]]:
     """The documents beside their lines to remove, the expression that removes them, and the columns added."""
     key, removed = unused_name(documents, "_key"), unused_name(documents, "_removed")
-    later = _later_matches(documents.select(document_key().alias("key"), raw_text().alias("text")), similarity)
-    joined = documents.join(later.toDF(key, removed), document_key() == F.col(key), "left")
+    hot = hot_documents(documents)
+    later = _later_matches(documents.select(document_key().alias("key"), raw_text().alias("text")), hot, similarity)
+    joined = hot.join(documents.withColumn(key, document_key()), later.toDF(key, removed), key, "left")
     schema = "text string, n_lines long, n_removed long, removed_lines array<int>"
     remove = text_measure(documents.sparkSession, _without_lines, schema)
     return joined, remove(raw_text(), F.coalesce(removed, F.array().cast("array<int>"))), [key, removed]
 
 
 @stored
-def _later_matches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _later_matches(texts: DataFrame, hot: HotKeys, similarity: LineSimilarity) -> DataFrame:
     """Each ``key`` that loses lines, with their sorted numbers."""
     rarity = texts.sparkSession.sparkContext.broadcast(measure_rarity(texts, similarity.counter_bits))
     lines = store(_line_sets(texts, rarity, similarity))
     first_lines = lines.groupBy("digest").agg(F.min("record").alias("record"), F.count("*").alias("copies"))
     sets = store(first_lines.orderBy("record").withColumn("node", F.monotonically_increasing_id()))
-    matched = _matched_nodes(sets, texts, rarity, similarity)
+    matched = _matched_nodes(sets, texts, hot, rarity, similarity)
 
     place = F.substring("record", 1, _PLACE_BYTES)
     repeated = sets.select("node", "digest", "copies", F.when(F.col("copies") > 1, place).alias("first"))
     repeated = repeated.join(matched, "node", "left").where("is_matched OR copies > 1")
     occurrences = lines.select("digest", place.alias("record"))
-    later = occurrences.join(repeated, "digest").where("is_matched OR record != first")
+    later = HotKeys(sets.select("digest", "copies")).join(occurrences, repeated, "digest")
+    later = later.where("is_matched OR record != first")
     return later.select(*_key_and_line()).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
@@ -141,12 +144,14 @@ def _line_sets(texts: DataFrame, rarity: Broadcast, similarity: LineSimilarity)
     return map_batches(texts, describe, "digest binary, record binary")
 
 
-def _matched_nodes(sets: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: LineSimilarity) -> DataFrame:
+def _matched_nodes(
+    sets: DataFrame, texts: DataFrame, hot: HotKeys, rarity: Broadcast, similarity: LineSimilarity
+) -> DataFrame:
     """Each ``node`` that ``is_matched`` by an earlier one."""
     live = store(_live_postings(sets, rarity, similarity))
     places = sets.select("node", F.substring("record", 1, _PLACE_BYTES).alias("record"))
     wanted = places.join(live.select("node").distinct(), "node").select("node", *_key_and_line())
-    lines = store(_lines_of(wanted, texts))
+    lines = store(_lines_of(wanted, texts, hot))
     has_more = F.bool_or("unfinished") | (F.min("partner") != F.max("partner"))
     offers = live.groupBy("node").agg(F.min_by("partner", "distance").alias("partner"), has_more.alias("has_more"))
 
@@ -248,7 +253,7 @@ def _further_offers(live: DataFrame, undecided: DataFrame, quota: int, similarit
     return offers.groupBy("node", "partner").agg(F.bool_or("has_more").alias("has_more"))
 
 
-def _lines_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _lines_of(sets: DataFrame, texts: DataFrame, hot: HotKeys) -> DataFrame:
     """``node`` and ``text`` of the first line of each set."""
 
     def pick(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -258,7 +263,7 @@ def _lines_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
         yield {"node": wanted.field("node"), "text": lines.take(starts + wanted.field("line").to_numpy())}
 
     wanted = sets.groupBy("key").agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
-    return map_batches(texts.join(wanted, "key").drop("key"), pick, "node long, text string").distinct()
+    return map_batches(hot.join(texts, wanted, "key").drop("key"), pick, "node long, text string").distinct()
 
 
 def _verified(offers: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -270,6 +275,8 @@ def _verified(offers: DataFrame, lines: DataFrame, similarity: LineSimilarity) -
             matches = are_similar(part["text"], part["partner_text"].fill_null(""), similarity.fraction)
             yield {"node": part["node"], "is_matched": matches, "has_more": part["has_more"]}
 
+    # Offers without a partner would all go to one task, so each asks for a number of its own that no node has.
+    offers = offers.withColumn("partner", F.coalesce("partner", -1 - F.col("node")))
     pairs = offers.join(lines.toDF("partner", "partner_text"), "partner", "left").join(lines, "node")
     verdicts = map_batches(pairs, verify, "node long, is_matched boolean, has_more boolean")
     return verdicts.where("is_matched OR has_more").groupBy("node").agg(F.bool_or("is_matched").alias("is_matched"))

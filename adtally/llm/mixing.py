@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.llm.hot_keys import HotKeys
 from adtally.llm.ragged import GOLDEN, owners, ranges, scramble
 from adtally.llm.runtime import Columns, each_group, map_batches, map_groups, text_measure, whole_text
 from adtally.llm.words import count_words
@@ -59,7 +60,7 @@ class Mix:
         copies = self.draws.groupBy("row").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array().cast("array<long>"))
         taken = F.col("size") * F.size(shards)
-        return attach(self.rows.join(copies, "row", "left"), self.sources, ["source"]).select(
+        return _with_source(self.rows.drop("content").join(copies, "row", "left"), self.sources).select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards")
         )
 
@@ -127,7 +128,7 @@ def _targets(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
     Sources reach their caps in the order of cap per weight. If those before a source were capped, the rest
     would share what is left at some level of words per weight; the greatest such level is the true one.
     """
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight")).where("weight > 0")
     sources = attach(sizes, weights, ["source"], "left").withColumn("cap", F.col("source_size") * settings.max_epochs)
     ranked = over_ordered_groups(
@@ -144,8 +145,12 @@ def _targets(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
     weight_left = F.col("all_weight") - F.col("weight_so_far") + F.col("weight")
     (level,) = ranked.agg(F.coalesce(F.max(words_left / weight_left), F.lit(0.0))).first()
     target = F.least(F.col("cap").cast("double"), F.coalesce("weight", F.lit(0.0)) * level)
-    quota = F.ceil(target / settings.block_words)
-    return ranked.select("source", "source_number", "source_size", target.alias("target"), quota.alias("quota"))
+    quota = F.ceil(target / settings.block_words).alias("quota")
+    return ranked.select("source", "source_number", "source_rows", "source_size", target.alias("target"), quota)
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return HotKeys(sources.select("source", "source_rows")).join(rows, sources, "source")
 
 
 def _copies(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -156,16 +161,17 @@ def _copies(rows: DataFrame, sources: DataFrame, settings: MixSettings) -> DataF
     lot = F.xxhash64(F.lit(settings.seed), "doc_id", "size")
     filled = rows.where("size > 0").select("row", "source", "size", lot.alias("lot"))
     in_order = over_ordered_groups(filled, ["source"], ["lot", "row"], end=running_sum("size"))
-    stream = materialize(attach(in_order, sources, ["source"]).drop("source"))
+    stream = materialize(_with_source(in_order, sources).drop("source"))
     stream = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
     stream = stream.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size"))
 
     gap, copy = F.col("target") - F.col("start"), ["lot", "row", "epoch", "start"]
     taken, spare = stream.where(F.col("size") <= gap), stream.where(F.col("size") > gap)
+    crossing = spare.where(gap > 0).select("source_number", F.col("epoch").alias("last_epoch"), "start")
     last = (
-        spare.drop("start")
-        .join(spare.where(gap > 0).select("source_number", "epoch", "start"), ["source_number", "epoch"])
-        .where(F.col("size") < 2 * gap)
+        HotKeys(sources.select("source_number", "source_rows"))
+        .join(spare.drop("start"), crossing, "source_number")
+        .where((F.col("epoch") == F.col("last_epoch")) & (F.col("size") < 2 * gap))
         .groupBy("source_number")
         .agg(F.min(F.struct(F.abs(F.col("size") - gap).alias("miss"), *copy)).alias("nearest"))
         .select("source_number", "nearest.*")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm import hyperminhash
+from adtally.llm.hot_keys import HotKeys, hot_documents
 from adtally.llm.hyperminhash import BUCKETS, REGISTER
 from adtally.llm.ragged import from_binary, offsets_of, ranges, run_sums, to_binary
 from adtally.llm.runtime import (
@@ -64,9 +65,9 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     an id are judged each by its own text, and repeated rows get the same answer. A null id ranks after all
     others, so such a row is kept only in a group without any id. Other columns are ignored.
     """
-    sketches, nodes = _link(documents, similarity)
+    sketches, copies, nodes = _link(documents, similarity)
     groups = component_ids(nodes.select("digest", "root", "first_id"))
-    rows = sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+    rows = HotKeys(copies).join(sketches.select("doc_id", "n_shingles", "digest"), groups, "digest", "left")
     component_id = F.coalesce("component_id", "doc_id")
     return rows.select(
         "doc_id",
@@ -82,17 +83,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of rows that are equal in id and text, one stays.
     """
     surplus, key = _keys_with_surplus(documents, similarity), unused_name(documents, "_key")
-    keyed = documents.withColumn(key, document_key())
-    kept = keyed.join(surplus.select(F.col("key").alias(key)), key, "anti")
+    keyed, hot = documents.withColumn(key, document_key()), HotKeys(surplus.select("key", "count"))
+    kept = hot.join(keyed, surplus.select(F.col("key").alias(key)), key, "anti")
     if not (repeated := surplus.where("is_chosen").select(F.col("key").alias(key))).isEmpty():
-        kept = kept.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
+        kept = kept.union(hot.join(keyed, repeated, key, "semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
 @stored
 def _keys_with_surplus(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``key`` whose rows all go, or, if it ``is_chosen`` and repeats, all but one."""
-    sketches, nodes = _link(documents, similarity)
+    sketches, _, nodes = _link(documents, similarity)
     chosen = nodes.groupBy("root").agg(F.min("key").alias("key")).select("key")
     wordless = sketches.where("n_shingles = 0").select("key").distinct()
     chosen = chosen.union(wordless).withColumn("is_chosen", F.lit(True))
@@ -100,26 +101,28 @@ def _keys_with_surplus(documents: DataFrame, similarity: Similarity) -> DataFram
     return keys.where("is_chosen IS NULL OR count > 1")
 
 
-def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's sketch, and each distinct set's ``digest``, first ``key`` and ``root``."""
+def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's sketch, each ``digest`` with its number of rows, and the nodes with first ``key`` and ``root``."""
     texts = documents.select(F.col("doc_id").cast("long"), document_key().alias("key"), raw_text().alias("text"))
     sketches = store(_sketches(texts, similarity))
-    nodes = store(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("key", "weight", "sketch")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "first.*")
+    first = F.min(F.struct("key", "n_shingles", "weight", "sketch"))
+    sets = store(
+        sketches.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), first.alias("first"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first_id", "first.*")
     )
+    nodes = sets.where("n_shingles > 0").drop("n_shingles", "copies")
     members = store(_shared_bands(nodes, similarity))
     anchors = members.groupBy("node").agg(F.min("least").alias("anchor"))
-    fetched = nodes.join(anchors, "node").join(texts, "key").select("node", "anchor", "weight", "sketch", "text")
-    suspects = store(fetched.dropDuplicates(["node"]))
+    fetched = hot_documents(documents).join(texts, nodes.join(anchors, "node"), "key")
+    suspects = store(fetched.select("node", "anchor", "weight", "sketch", "text").dropDuplicates(["node"]))
 
     blocks = suspects.groupBy("anchor").agg(F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks"))
     early_roots = connected_components(_links_around_anchors(attach(suspects, blocks, ["anchor"]), similarity))
     families = store(_families(with_root(attach(suspects, blocks, ["anchor"]), early_roots), similarity))
     late_roots = connected_components(_remaining_links(members, families, suspects, similarity))
-    return sketches, with_root(with_root(nodes.drop("weight", "sketch"), early_roots), late_roots, "root")
+    rooted = with_root(with_root(nodes.drop("weight", "sketch"), early_roots), late_roots, "root")
+    return sketches, sets.select("digest", "copies"), rooted
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -16,7 +16,8 @@ from adtally.llm.ragged import run_starts
 from adtally.session import materialize, result_only, ship_library
 
 SLICE_BYTES = 1 << 19
-KEY_BYTES = 17
+ID_BYTES = 9
+KEY_BYTES = ID_BYTES + 8
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -33,10 +34,19 @@ def raw_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def document_key() -> Column:
-    """``KEY_BYTES`` that sort as ``doc_id`` does, null last, and tell apart different texts with one id."""
+def id_key() -> Column:
+    """``ID_BYTES`` that sort as ``doc_id`` does, null last."""
     unsigned_id = F.coalesce(F.col("doc_id").cast("long").bitwiseXOR(-(2**63)), F.lit(-1))
-    return F.unhex(F.format_string("%016x%02x%016x", unsigned_id, F.isnull("doc_id").cast("int"), F.xxhash64("text")))
+    return F.concat(_big_endian(unsigned_id, 8), _big_endian(F.isnull("doc_id").cast("long"), 1))
+
+
+def document_key() -> Column:
+    """``KEY_BYTES`` that start with ``id_key``, and tell apart different texts with one id."""
+    return F.concat(id_key(), _big_endian(F.xxhash64("text"), 8))
+
+
+def _big_endian(number: Column, size: int) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 2 * size, "0"))
 
 
 def store(rows: DataFrame) -> DataFrame:

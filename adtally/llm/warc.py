@@ -18,10 +18,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.hot_keys import HotKeys
 from adtally.llm.http_bodies import page_text
 from adtally.llm.runtime import Columns, map_batches, map_partitions, slices, whole_text
 from adtally.llm.warc_format import Record, pack_record, read_records, whole_number
-from adtally.operators.joins import attach
 from adtally.session import materialize
 from adtally.sources.files import Files
 
@@ -132,7 +132,9 @@ def restore_pages(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     originals = responses.select("record_id", "html").dropna().dropDuplicates(["record_id"])
     originals = originals.withColumnRenamed("record_id", "refers_to_record")
-    revisits = attach(records.where("record_type = 'revisit'").drop("html"), originals, ["refers_to_record"], "left")
+    revisits = records.where("record_type = 'revisit'").drop("html")
+    hot = HotKeys(revisits.groupBy("refers_to_record").count())
+    revisits = hot.join(revisits, originals, "refers_to_record", "left")
     return responses.unionByName(revisits).select("page_id", "url", "html")
 
 
@@ -142,14 +144,15 @@ def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"length": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
-    originals = materialize(
+    repeated = materialize(
         rows.groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("pages"), F.max("length").alias("length"))
-        .where((F.col("pages") > 1) & (F.col("length") >= layout.min_revisit_bytes))
-        .select("digest", F.col("first.page_id").alias("original_id"), F.col("first.url").alias("original_url"))
+        .where("pages > 1")
+        .selectExpr("digest", "pages", "length", "first.page_id AS original_id", "first.url AS original_url")
     )
+    originals = repeated.where(F.col("length") >= layout.min_revisit_bytes).drop("pages", "length")
     original_id = F.when(~F.col("page_id").eqNullSafe(F.col("original_id")), F.col("original_id"))
-    return rows.join(originals, "digest", "left").withColumns(
+    return HotKeys(repeated.select("digest", "pages")).join(rows, originals, "digest", "left").withColumns(
         {"original_id": original_id, "payload": F.when(original_id.isNull(), F.col("payload")).otherwise(F.lit(b""))}
     )
 
