@@ -6,6 +6,9 @@ Chávez and Navarro, "Succinct nearest neighbor search", 2013).
 
 The pivots are seeded random directions. The chance of finding a pair then depends only on its angle, so recall
 holds for any data. Pivots sampled from the data would crowd into a large group of near copies and cut it apart.
+
+A large group of near-equal vectors is listed like all others, but its members meet only outsiders there; the links
+among them follow from their distances to one centre (see ``vector_cliques``).
 """
 
 import math
@@ -24,6 +27,7 @@ from adtally.llm.hot_keys import HotKeys
 from adtally.llm.ragged import from_binary, reduce_runs, run_sums, to_binary
 from adtally.llm.runtime import Columns, each_group, map_batches, map_groups, stored
 from adtally.llm.tiles import BLOCKS, component_ids, mutual_tiles, with_root
+from adtally.llm.vector_cliques import find_cliques, links_within_cliques
 from adtally.operators.components import connected_components
 from adtally.session import materialize
 
@@ -38,7 +42,7 @@ class PivotIndex:
 
     The number of pivots grows with the root of the number of vectors, up to ``max_pivot_values`` numbers in
     all. It is halved until ``recall`` of simulated pairs exactly at the threshold are found; closer pairs are
-    found more surely. A list is cut into blocks of about ``block_rows``, which does not change the result.
+    found more surely. A list is cut into blocks of about ``block_rows``, and a clique must fill one.
     """
 
     threshold: float = 0.95
@@ -96,14 +100,16 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
     )
     nodes = distinct.where("dimension > 0")
     described = materialize(_described(nodes, index))
-    lists = described.select("node", "dimension", F.explode("pivots").alias("pivot"))
-    tiles = mutual_tiles(lists, ["dimension", "pivot"], index.block_rows).join(described.drop("dimension"), "node")
+    lists = described.select("node", "dimension", "clique", F.explode("pivots").alias("pivot"))
+    tiles = mutual_tiles(lists, ["dimension", "pivot"], index.block_rows).drop("clique")
+    tiles = tiles.join(described.drop("dimension", "clique"), "node")
 
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
         found = [_search_tile(tile, index) for tile in each_group(batch, _TILE)]
         yield {name: np.concatenate([part[name] for part in found]) for name in found[0]}
 
-    found = materialize(map_groups(tiles, _TILE, search, "node long, least long, links long"))
+    compared = map_groups(tiles, _TILE, search, "node long, least long, links long")
+    found = materialize(compared.union(links_within_cliques(described)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = component_ids(with_root(nodes.drop("vector"), connected_components(found.select("node", "least"))))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
@@ -137,17 +143,20 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add ``pivots``. What is collected is one count for each length that vectors have."""
-    counts = {size: index.pivot_count(size, rows) for size, rows in nodes.groupBy("dimension").count().collect()}
+    """Add ``pivots`` and ``clique``. One count for each length that vectors have is collected."""
+    sizes = dict(nodes.groupBy("dimension").count().collect())
+    counts = {dimension: index.pivot_count(dimension, rows) for dimension, rows in sizes.items()}
+    cliques = find_cliques(nodes, sizes, index.threshold, index.block_rows)
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for alike in each_group(batch.sort_by("dimension"), ["dimension"]):
             vectors = _vectors_of(alike)
             nearest = index.describe(vectors, counts[vectors.shape[1]])
             pivots = pa.FixedSizeListArray.from_arrays(nearest.ravel(), index.nearest)
-            yield {name: alike[name] for name in alike.column_names} | {"pivots": pivots.cast(pa.list_(pa.int32()))}
+            added = {"pivots": pivots.cast(pa.list_(pa.int32())), "clique": cliques.assign(vectors)}
+            yield {name: alike[name] for name in alike.column_names} | added
 
-    schema = "node long, dimension int, copies long, vector binary, pivots array<int>"
+    schema = "node long, dimension int, copies long, vector binary, pivots array<int>, clique int"
     return map_batches(nodes.select("node", "dimension", "copies", "vector"), describe, schema)
 
 

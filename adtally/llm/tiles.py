@@ -5,7 +5,7 @@ A tile is a pair of blocks. Its rows are compared inside the task, so no pairs a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import attach
@@ -38,12 +38,18 @@ def host_guest_tiles(rows: DataFrame, group: str, weight: Column, capacity: int)
 
 
 def mutual_tiles(rows: DataFrame, group: Sequence[str], capacity: int) -> DataFrame:
-    """Repeat each ``node`` so that every two of a ``group`` meet once: in their block's tile, or as host and guest."""
-    blocks = rows.groupBy(*group).agg(F.ceil(F.count("*") / capacity).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    """Repeat each ``node`` so that every two of a ``group`` meet once: in their block's tile, or as host and guest.
+
+    Nodes with the same positive ``clique`` do not meet. A clique has blocks of its own, and skips those.
+    """
+    whole, blocks = Window.partitionBy(*group), F.col("blocks")
+    parts = rows.groupBy(*group, "clique").agg(F.ceil(F.count("*") / capacity).alias("blocks"))
+    parts = parts.withColumns({"end": F.sum(blocks).over(whole.orderBy("clique")), "all": F.sum(blocks).over(whole)})
+    steps = F.col("all") - F.when(F.col("clique") > 0, blocks).otherwise(0)
+    own, other = F.col("end") - 1 - F.pmod(F.xxhash64("node"), blocks), (F.col("end") + F.col("step")) % F.col("all")
     return (
-        attach(rows, blocks, group)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        attach(rows, parts.where(steps > 0), [*group, "clique"])
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
         .withColumns({"host_block": F.least(own, other), "guest_block": F.greatest(own, other)})
         .withColumn("is_guest", own > other)
         .select(*rows.columns, *BLOCKS, "is_guest")

@@ -1,10 +1,14 @@
 import math
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from adtally.llm import queries
 from adtally.llm.embedding_duplicates import PivotIndex, group_near_vectors
+from adtally.llm.tiles import mutual_tiles
+from adtally.llm.vector_cliques import MAX_SAMPLE_ROWS, find_cliques
 from tests.llm.support import least_id, linked_groups, sample_rows, table, with_clashing_columns
 from tests.support import assert_rows, data_folder
 
@@ -50,6 +54,43 @@ def test_links_and_groups_equal_those_from_all_pairs(spark, block_rows):
     assert_rows(group_near_vectors(embeddings, PivotIndex(block_rows=block_rows)), plain_groups(rows))
 
 
+def test_cliques_keep_exact_links_with_their_rims_and_with_each_other(spark):
+    random = np.random.default_rng(4)
+    centre = random.standard_normal((1, 16))
+    cores = [turned(random, np.repeat(at, 150, axis=0), 0.9999) for at in (centre, turned(random, centre, 0.94))]
+    rim = turned(random, np.repeat(centre, 4, axis=0), 0.987)
+    # Mirrored at the centre, a vector of the rim is at a cosine of 0.948 to itself.
+    opposite = 2 * 0.987 * centre / np.linalg.norm(centre) - rim
+    rows = list(enumerate(np.vstack([*cores, cores[0][:9], rim, opposite, cores[0][:3] + cores[1][:3]]).tolist()))
+    every_pair_is_a_candidate = PivotIndex(block_rows=40, max_pivot_values=160)
+    assert_rows(group_near_vectors(table(spark, rows, COLUMNS), every_pair_is_a_candidate), plain_groups(rows))
+
+
+def test_a_sample_finds_the_whole_of_a_large_clique(spark):
+    random = np.random.default_rng(5)
+    originals = random.standard_normal((3 * MAX_SAMPLE_ROWS, 16))
+    originals[::3] = originals[0]
+    vectors = turned(random, originals, 0.99)
+    nodes = table(spark, [(16, *[row.tobytes()] * 2) for row in vectors], "dimension int, digest binary, vector binary")
+    cliques = find_cliques(nodes, {16: len(vectors)}, threshold=0.95, min_rows=512)
+    assert cliques.assign(vectors).tolist() == [1, 0, 0] * MAX_SAMPLE_ROWS
+
+
+def test_nodes_of_a_list_meet_once_unless_they_share_a_clique(spark):
+    rows = [(node, int(node >= 60), 1 if node >= 60 else node % 3) for node in range(90)]
+    tiles = defaultdict(list)
+    for row in mutual_tiles(table(spark, rows, "node long, pivot int, clique int"), ["pivot"], 7).collect():
+        tiles[row.pivot, row.host_block, row.guest_block].append(row)
+    met = [
+        (one.node, other.node)
+        for tile in tiles.values()
+        for one, other in combinations(sorted(tile), 2)
+        if one.host_block == one.guest_block or one.is_guest != other.is_guest
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(range(60), 2) if not 0 < a % 3 == b % 3]
+    assert {pivot for pivot, _, _ in tiles} == {0}
+
+
 def test_nearly_all_pairs_at_the_very_threshold_are_found(spark):
     random = np.random.default_rng(3)
     originals = random.standard_normal((2000, 64)) + 0.5
