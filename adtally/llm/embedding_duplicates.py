@@ -18,16 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.hot_keys import HotKeys
-from adtally.llm.ragged import from_binary, reduce_runs, run_sums, to_binary
 from adtally.llm.runtime import Columns, each_group, map_batches, map_groups, stored
 from adtally.llm.tiles import BLOCKS, component_ids, mutual_tiles, with_root
 from adtally.llm.vector_cliques import find_cliques, links_within_cliques
+from adtally.llm.vectors import pack_vectors, unit, unit_vectors
 from adtally.operators.components import connected_components
 from adtally.session import materialize
 
@@ -71,8 +69,8 @@ class PivotIndex:
         if dimension == 1:
             return self.nearest
         random = np.random.default_rng([self.seed, dimension])
-        one, aside = _unit(random.standard_normal((2, _TRIAL_PAIRS, dimension)))
-        aside = _unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
+        one, aside = unit(random.standard_normal((2, _TRIAL_PAIRS, dimension)))
+        aside = unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
         other = self.threshold * one + math.sqrt(1 - self.threshold**2) * aside
         count = min(self.nearest * math.isqrt(vectors), self.max_pivot_values // dimension)
         while count > self.nearest:
@@ -92,7 +90,7 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
     on its own, so repeated rows are linked with each other. A null id ranks after all others, so such a row is
     kept only in a group without any id. Other columns are ignored.
     """
-    rows = materialize(_unit_vectors(embeddings))
+    rows = materialize(pack_vectors(embeddings))
     distinct = materialize(
         rows.groupBy("digest", "dimension", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
@@ -123,25 +121,6 @@ def group_near_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex())
     )
 
 
-def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``vector`` at length 1, as doubles, and its ``digest``. An unusable one has ``dimension`` 0."""
-
-    def normalize(batch: pa.RecordBatch) -> Iterator[Columns]:
-        lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
-        values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
-        largest = reduce_runs(np.fmax, np.abs(values), lengths)
-        is_usable = (largest > 0) & (run_sums(~np.isfinite(values), lengths) == 0)
-        values, lengths = values[np.repeat(is_usable, lengths)], lengths * is_usable
-        # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-        values = values / np.repeat(largest, lengths)
-        vectors = to_binary(values / np.repeat(np.sqrt(reduce_runs(np.add, values**2, lengths)), lengths), lengths)
-        digests = [xxhash.xxh3_128_digest(vector) for vector in vectors.to_numpy(zero_copy_only=False)]
-        yield {"vec_id": batch["vec_id"], "dimension": lengths, "vector": vectors, "digest": digests}
-
-    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return map_batches(typed, normalize, "vec_id long, dimension int, vector binary, digest binary")
-
-
 def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     """Add ``pivots`` and ``clique``. One count for each length that vectors have is collected."""
     sizes = dict(nodes.groupBy("dimension").count().collect())
@@ -150,7 +129,7 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for alike in each_group(batch.sort_by("dimension"), ["dimension"]):
-            vectors = _vectors_of(alike)
+            vectors = unit_vectors(alike)
             nearest = index.describe(vectors, counts[vectors.shape[1]])
             pivots = pa.FixedSizeListArray.from_arrays(nearest.ravel(), index.nearest)
             added = {"pivots": pivots.cast(pa.list_(pa.int32())), "clique": cliques.assign(vectors)}
@@ -162,7 +141,7 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
 def _search_tile(tile: pa.RecordBatch, index: PivotIndex) -> dict[str, np.ndarray]:
     """For each node with links in the tile: how many rows they lead to, and the ``least`` node they connect it with."""
-    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _vectors_of(tile)
+    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), unit_vectors(tile)
     pairs = np.stack(_candidates(tile, index))
     parts = np.array_split(pairs, 1 + pairs.shape[1] * vectors.shape[1] // _VALUES_AT_ONCE, axis=1)
     cosines = np.concatenate([np.einsum("ij,ij->i", vectors[one], vectors[other]) for one, other in parts])
@@ -203,14 +182,6 @@ def _candidates(tile: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np
     return np.nonzero(is_own & (shared >= index.min_shared))
 
 
-def _vectors_of(batch: pa.RecordBatch) -> np.ndarray:
-    return from_binary(batch["vector"], np.float64)[0].reshape(batch.num_rows, -1)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
-
-
 @lru_cache(maxsize=1)
 def _directions(seed: int, dimension: int, count: int) -> np.ndarray:
-    return _unit(np.random.default_rng([seed, dimension, count]).standard_normal((count, dimension), np.float32))
+    return unit(np.random.default_rng([seed, dimension, count]).standard_normal((count, dimension), np.float32))

@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.ragged import from_binary
+from adtally.llm.runtime import each_group
+from adtally.llm.vectors import unit_vectors
 
 MAX_SAMPLE_ROWS = 4096
 MAX_SAMPLE_VALUES = 1 << 22
@@ -50,10 +50,9 @@ def find_cliques(nodes: DataFrame, counts: Mapping[int, int], threshold: float,
     sample = nodes.where(lot <= share).orderBy(lot).limit(size).select("dimension", "vector").toArrow()
     radius, least = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN, max(min_rows * share, _MIN_SAMPLED_MEMBERS)
     centres = {}
-    for dimension in sample["dimension"].unique().to_pylist():
-        alike = sample.filter(pc.field("dimension") == dimension)["vector"].combine_chunks()
-        vectors = from_binary(alike, np.float64)[0].reshape(-1, dimension)
-        centres[dimension] = _centres(vectors, threshold, radius, least)
+    for batch in sample.sort_by("dimension").combine_chunks().to_batches():
+        for vectors in map(unit_vectors, each_group(batch, ["dimension"])):
+            centres[vectors.shape[1]] = _centres(vectors, threshold, radius, least)
     return Cliques(centres, radius)
 
 

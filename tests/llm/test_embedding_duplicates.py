@@ -100,6 +100,17 @@ def test_nearly_all_pairs_at_the_very_threshold_are_found(spark):
     assert 0.98 <= sum(row.n_links for row in found) / 4000 <= 1
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    random = np.random.default_rng(6)
+    originals = random.standard_normal((150, 32))
+    vectors = np.vstack([originals, turned(random, originals, 0.95)]).astype(np.float32).tolist()
+    rows = list(enumerate([*vectors, [3e38, 3e38], [3e38, 2.9e38], [1e-45, 1e-45], [1.0, None], [0.0, -0.0], None]))
+    expected = plain_groups(rows)
+    assert 60 < sum(links for _, links, _, _ in expected) < 240
+    embeddings = table(spark, rows, "vec_id long, embedding array<float>")
+    assert_rows(group_near_vectors(embeddings, PivotIndex(max_pivot_values=20)), expected)
+
+
 def test_few_dimensions_get_fewer_pivots():
     assert PivotIndex().pivot_count(3, 10**5) < PivotIndex().pivot_count(64, 10**5) / 4
 
