@@ -152,7 +152,8 @@ def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     )
     originals = repeated.where(F.col("length") >= layout.min_revisit_bytes).drop("pages", "length")
     original_id = F.when(~F.col("page_id").eqNullSafe(F.col("original_id")), F.col("original_id"))
-    return HotKeys(repeated.select("digest", "pages")).join(rows, originals, "digest", "left").withColumns(
+    hot = HotKeys(repeated.select("digest", "pages"))
+    return hot.join(rows, originals, "digest", "left").withColumns(
         {"original_id": original_id, "payload": F.when(original_id.isNull(), F.col("payload")).otherwise(F.lit(b""))}
     )
 
