@@ -40,11 +40,12 @@ _TRIGGER = f"{NOT_A_WORD}|[:=]|AKIA|[a-f]{{24}}|Bearer |Basic "
 
 
 class Span(NamedTuple):
-    """Positions count code points, and ``end`` is exclusive."""
+    """Positions count code points, and ``end`` is exclusive. A base rule's match begins ``lead`` before ``start``."""
 
     kind: str
     start: int
     end: int
+    lead: int = 0
 
 
 class Finding(NamedTuple):
@@ -68,7 +69,7 @@ def suspicious_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
 def base_spans(line: str) -> list[Span]:
     """The secrets of each rule's leftmost matches that do not overlap one another."""
     return [
-        Span(kind, *found.span(1))
+        Span(kind, *found.span(1), found.start(1) - found.start())
         for kind, pattern, least in _BASE
         for found in pattern.finditer(line)
         if len(found[1]) >= least

@@ -22,7 +22,7 @@ RULES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("
 
 def plain_spans(text):
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, (pattern, group, least) in RULES.items()
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -110,3 +110,14 @@ def test_the_query_keeps_the_base_spans_and_leaves_clean_documents_alone(spark):
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_an_assignment_spans_its_name_and_tells_where_the_value_starts(spark, model, tmp_path):
+    documents = table(spark, [(1, f"\U0001f600\nmy Token = '{'0a' * 12}' passwd:short apikey=AKIA{'Z' * 16}")])
+    secrets = scan_secrets(documents, model).first().secrets
+    assert [(span.start, span.value_start) for span in secrets] == [(5, 14), (14, 14), (53, 60), (60, 60)]
+
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:5:38,hex:14:38,assign:53:80,access:60:80"
+    expected = (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [expected]
